@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MONTH_FIRST = ("Y/M/D h:m:s", "Y-M-DTh:m:s", "Y-M-DTh:m:sZ", "M-D-Y", "Y-M-D h:m:s", "Y-M-D")
 DAY_FIRST = ("Y/M/D h:m:s", "Y-M-DTh:m:s", "Y-M-DTh:m:sZ", "D-M-Y", "Y-M-D h:m:s", "Y-M-D")
 
+EPOCH = datetime(1970, 1, 1)
+
 _PART_PATTERNS = {"Y": "(?!0000)[0-9]{4}", **dict.fromkeys("MDhms", "[0-9]{1,2}")}
 
 
@@ -37,6 +39,16 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def to_micros(time: Column) -> Column:
+    """A zoneless timestamp as microseconds since 1970."""
+    return ((time - time_literal(EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
+def from_micros(micros: Column) -> Column:
+    """Microseconds since 1970 as a zoneless timestamp."""
+    return time_literal(EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def day_of(column: str) -> Column:
     """The calendar day of a timestamp column."""
     return F.col(column).cast("date")

@@ -10,7 +10,7 @@ from starmart.reports.calendar import date_dimension
 from starmart.runtime import run_together
 from starmart.sources.filesystem import Location
 from starmart.sources.tables import Table
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import GOLD, Warehouse
 
 
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -29,9 +29,8 @@ def _publish_all(
 
 def publish_report_pack(warehouse: Warehouse, output_dir: str) -> dict[str, DataFrame]:
     """Publish the five standard reports from one state of gold, which stays queryable in SQL."""
-    views = ("gold_transactions", "gold_products")
-    warehouse.register_views(*views, "gold_customers")
-    facts, products = map(warehouse.spark.table, views)
+    gold = warehouse.register_views(*GOLD)
+    facts, products = gold["gold_transactions"], gold["gold_products"]
     reports = {
         "sales_by_region_category": standard.sales_by_region_category(facts, products),
         "top_products": standard.top_products(facts, products),

@@ -14,7 +14,7 @@ from starmart.plans.promotion import PromotionOptions, run_gold_promotion
 from starmart.plans.sales_load import SalesOptions, load_new_sales, run_sales_load
 from starmart.reports.standard import refresh_report
 from starmart.runtime import run_together
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import GOLD, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def run_rebuild(warehouse: Warehouse, run_time: datetime, options: Options = STA
     """Empty silver, gold and the watermarks, derive them from raw again, and open gold to SQL."""
     warehouse.init_layers(reset=True)
     _catch_up(warehouse, run_time, options)
-    warehouse.register_views("gold_transactions", "gold_customers", "gold_products")
+    warehouse.register_views(*GOLD)
 
 
 def _progress(warehouse: Warehouse, quarter_start: date) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.stacking import stack
 from starmart.plans.publish import publish, publish_dashboard, store_calendar
-from starmart.queries.sandbox import GOLD, output_folder, sandbox
+from starmart.queries.sandbox import output_folder, sandbox
 from starmart.reports import calendar, dashboard, estimates, products, subtotals
 from starmart.reports.dashboard import Filters
 from starmart.sources.snapshot import read_table, read_tables
+from starmart.sources.warehouse import GOLD
 
 FACTS, CUSTOMERS, PRODUCTS = GOLD
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.layers import customers as customer_layer
 from starmart.models import discounts, forecast, lapse, recommendations, segments
-from starmart.queries.sandbox import GOLD
 from starmart.reports import baskets, customers, products
 from starmart.sources.snapshot import read_table, read_tables
+from starmart.sources.warehouse import GOLD
 
 FACTS, CUSTOMERS, PRODUCTS = GOLD
 

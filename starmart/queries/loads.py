@@ -12,17 +12,10 @@ from starmart.plans import promotion, refresh
 from starmart.plans.customer_load import customer_load_tasks, merge_customers, run_customer_load
 from starmart.plans.sales_load import land_sales, load_new_sales, run_name, run_sales_load
 from starmart.plans.watermarks import read_watermark
-from starmart.queries.sandbox import (
-    CUSTOMER_STATE,
-    GOLD,
-    RUN_TIME,
-    SALES_STATE,
-    landing_folder,
-    sandbox,
-)
+from starmart.queries.sandbox import CUSTOMER_STATE, RUN_TIME, SALES_STATE, landing_folder, sandbox
 from starmart.runtime import run_together
 from starmart.sources.snapshot import read_table
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import GOLD, Warehouse
 
 
 def _unloaded_sales(spark: SparkSession, snapshot_dir: str) -> tuple[datetime, DataFrame]:
@@ -154,9 +147,10 @@ def warehouse_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def warehouse_rebuild(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Sales, buyers, products and revenue per month of a fact table rebuilt from raw alone."""
-    refresh.run_rebuild(sandbox(spark, snapshot_dir, "sales_raw", "customers_raw"), RUN_TIME)
+    warehouse = sandbox(spark, snapshot_dir, "sales_raw", "customers_raw")
+    refresh.run_rebuild(warehouse, RUN_TIME)
     return (
-        spark.table("gold_transactions")
+        warehouse.gold_transactions.read_with_month()
         .groupBy("sales_month")
         .agg(
             F.count("*").alias("transactions"),

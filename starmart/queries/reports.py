@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.stacking import stack
 from starmart.plans.publish import publish, publish_report_pack
-from starmart.queries.sandbox import GOLD, output_folder, sandbox
+from starmart.queries.sandbox import output_folder, sandbox
 from starmart.reports import recomputed, standard
 from starmart.reports.star import join_star
 from starmart.sources.snapshot import read_table, read_tables
+from starmart.sources.warehouse import GOLD
 
 FACTS, CUSTOMERS, PRODUCTS = GOLD
 

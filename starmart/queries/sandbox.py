@@ -15,12 +15,9 @@ from starmart.sources.warehouse import Warehouse
 RUN_TIME = datetime(2026, 4, 1)
 
 JDBC_URL_SETTING = "spark.starmart.jdbc.url"
-# Derby would otherwise leave a log file in the working directory.
-_DISCARD_DERBY_LOG = "java.io.OutputStream.nullOutputStream"
 
 SALES_STATE = ("sales_raw", "etl_metadata", "silver_sales")
 CUSTOMER_STATE = ("customers_raw", "silver_customers")
-GOLD = ("gold_transactions", "gold_customers", "gold_products")
 
 
 def sandbox(spark: SparkSession, snapshot_dir: str, *tables: str) -> Warehouse:
@@ -41,17 +38,21 @@ def output_folder(spark: SparkSession) -> str:
     return scratch_folder(spark, "output").path
 
 
+def _embedded_database(spark: SparkSession) -> Database:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach")
+    folder = scratch_folder(spark, "database").uri().removeprefix("file:")
+    jvm = spark._jvm
+    jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    in_utc = jvm.java.time.ZoneId.systemDefault().normalized().getId() == "Z"
+    return Database(f"jdbc:derby:{folder}/sandbox;create=true", times_as_micros=not in_utc)
+
+
 def database_table(spark: SparkSession, prefix: str) -> tuple[Database, str]:
     """A database and an unused table name in it.
 
     The database is the one that ``spark.starmart.jdbc.url`` names. A session that runs in one
     process can do without: it gets an embedded Derby database, which no other process can reach.
     """
-    table = f"{prefix}_{uuid.uuid4().hex}"
     url = spark.conf.get(JDBC_URL_SETTING, None)
-    if url is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach")
-        spark._jvm.System.setProperty("derby.stream.error.method", _DISCARD_DERBY_LOG)
-        url = "jdbc:derby:memory:starmart;create=true"
-    return Database(url), table
+    return Database(url) if url else _embedded_database(spark), f"{prefix}_{uuid.uuid4().hex}"

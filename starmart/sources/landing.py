@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.dates import from_micros
 from starmart.runtime import literal_table
 from starmart.sources.filesystem import Location
 
@@ -24,8 +25,7 @@ def _describe(binary_files: DataFrame) -> DataFrame:
     stamped = name.rlike(_STAMPED_NAME)
     original_name = F.try_url_decode(F.regexp_extract(name, _STAMPED_NAME, 7))
     stamp = F.regexp_replace(name, _STAMPED_NAME, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
-    since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL '0.000001' SECOND")
-    modified_utc = F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+    modified_utc = from_micros(F.unix_micros("modificationTime"))
     return binary_files.select(
         F.coalesce(F.when(stamped, original_name), name).alias("file_name"),
         F.coalesce(F.when(stamped, stamp), modified_utc).alias("received_at"),

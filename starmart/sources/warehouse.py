@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.runtime import run_together
 from starmart.sources.filesystem import Location
 from starmart.sources.tables import BatchTable, MonthlyTable, Table
 
+GOLD = ("gold_transactions", "gold_customers", "gold_products")
+
 # Rejects are evidence, so both formats are set to give back exactly what was written.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 CSV_OPTIONS = {
@@ -131,10 +133,13 @@ class Warehouse:
         if stale:
             run_together(self.spark, *[table.clear for table in stale])
 
-    def register_views(self, *names: str) -> None:
-        """Make the named tables, or all, queryable in SQL as they are now."""
+    def register_views(self, *names: str) -> dict[str, DataFrame]:
+        """Make the named tables, or all, queryable in SQL as they are now, and return them."""
         tables = self.tables()
+        views = {}
         for name in names or tables:
             table = tables[name]
-            rows = table.read_with_month() if isinstance(table, MonthlyTable) else table.read()
-            rows.createOrReplaceTempView(name)
+            by_month = isinstance(table, MonthlyTable)
+            views[name] = table.read_with_month() if by_month else table.read()
+            views[name].createOrReplaceTempView(name)
+        return views

@@ -12,7 +12,7 @@ from starmart.operators.joins import lookup
 from starmart.runtime import cached
 from starmart.sources.tables import BatchTable, Table
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.job import ON_DISK_STATE, StreamJob
+from starmart.streaming.job import StreamJob
 
 NOTICES = schemas.columns(
     transaction_id=schemas.TEXT,
@@ -37,7 +37,7 @@ class HighValueNotices(StreamJob):
     """
 
     name = "high_value_notices"
-    state_store = ON_DISK_STATE
+    has_large_state = True
 
     def __init__(self, warehouse: Warehouse, threshold: int = HIGH_VALUE):
         super().__init__(warehouse)

@@ -6,7 +6,7 @@ Spark repeats a batch that was cut short, so every job makes sure that a repeat
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from starmart.sources.warehouse import Warehouse
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(
@@ -29,10 +29,10 @@ def stream_table(
 
 
 @contextmanager
-def _state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
-    """Choose the state store of the queries that are started in the block."""
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the queries that are started in the block keep their state outside the heap."""
     previous = spark.conf.get(_STATE_STORE_SETTING)
-    spark.conf.set(_STATE_STORE_SETTING, provider or previous)
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
     try:
         yield
     finally:
@@ -44,7 +44,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
-    state_store: str | None = None
+    has_large_state = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -70,7 +70,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", str(self.folder / "checkpoint"))
             .foreachBatch(lambda rows, batch_id: self.store(rows, f"stream-{batch_id:09d}"))
         )
-        with _state_store(stream.sparkSession, self.state_store):
+        with _state_on_disk(stream.sparkSession) if self.has_large_state else nullcontext():
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> None:
