@@ -1,0 +1,185 @@
+"""The command line. Cluster settings come from Spark's own configuration, or from ``--conf``."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.functions.dates import DAY_FIRST, MONTH_FIRST
+from starmart.functions.money import DiscountUnit
+from starmart.layers.audit import utc_now
+from starmart.plans import publish, refresh
+from starmart.plans.customer_load import CustomerOptions, run_customer_load
+from starmart.plans.promotion import PromotionOptions, run_gold_promotion
+from starmart.plans.sales_load import SalesOptions, run_sales_load
+from starmart.queries.catalog import named_queries
+from starmart.runtime import build_session
+from starmart.sources.warehouse import Warehouse
+
+Arguments = argparse.Namespace
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+_ARGUMENTS = {
+    "name": {"help": "a query that the command 'list' shows"},
+    "statement": {"help": "Spark SQL, in which every table has its name"},
+    "--warehouse": {"required": True, "help": "root folder of the warehouse"},
+    "--sales": {"required": True, "help": "landing folder of the sales feed"},
+    "--customers": {"required": True, "help": "landing folder of the customer feed"},
+    "--snapshot": {"required": True, "help": "folder with one <table>.parquet per table"},
+    "--to": {"required": True, "help": "folder in which the tables are published"},
+    "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
+    "--run-time": {"type": _moment, "help": "ISO time for the audit columns; default: now, in UTC"},
+    "--day-first": {"action": "store_true", "help": "read the sale date 03-05-2023 as 3 May"},
+    "--repair-quantities": {"action": "store_true", "help": "flip negative quantities"},
+    "--stamp-run-time": {"action": "store_true", "help": "date raw sales by run, not by file"},
+    "--trim": {"action": "store_true", "help": "trim customer fields at intake"},
+    "--discount-unit": {"choices": list(map(str, DiscountUnit)), "default": DiscountUnit.FRACTION},
+    "--fail-on-violation": {"action": "store_true", "help": "promote no sale if any is unfit"},
+}
+_JOB = ("--warehouse", "--run-time")
+_SALES = ("--day-first", "--repair-quantities", "--stamp-run-time")
+_PROMOTION = ("--discount-unit", "--fail-on-violation")
+_ALL_STAGES = (*_JOB, *_SALES, "--trim", *_PROMOTION)
+
+
+def _sales_options(args: Arguments) -> SalesOptions:
+    layouts = DAY_FIRST if args.day_first else MONTH_FIRST
+    return SalesOptions(layouts, args.repair_quantities, stamp_run_time=args.stamp_run_time)
+
+
+def _promotion_options(args: Arguments) -> PromotionOptions:
+    return PromotionOptions(DiscountUnit(args.discount_unit), args.fail_on_violation)
+
+
+def _options(args: Arguments) -> refresh.Options:
+    customers = CustomerOptions(args.trim)
+    return refresh.Options(_sales_options(args), customers, _promotion_options(args))
+
+
+def _init(spark: SparkSession, args: Arguments) -> None:
+    """Create the missing raw, silver, gold and watermark tables."""
+    Warehouse(spark, args.warehouse).init_layers()
+
+
+def _load_sales(spark: SparkSession, args: Arguments) -> None:
+    """Land new sales files and upsert their valid rows into silver."""
+    warehouse = Warehouse(spark, args.warehouse)
+    run_sales_load(warehouse, args.sales, args.run_time, _sales_options(args))
+
+
+def _load_customers(spark: SparkSession, args: Arguments) -> None:
+    """Land new customer files and upsert each customer's newest record into silver."""
+    warehouse = Warehouse(spark, args.warehouse)
+    run_customer_load(warehouse, args.customers, args.run_time, CustomerOptions(args.trim))
+
+
+def _promote(spark: SparkSession, args: Arguments) -> None:
+    """Merge silver into the gold dimensions and facts."""
+    run_gold_promotion(Warehouse(spark, args.warehouse), args.run_time, _promotion_options(args))
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run both loads and the promotion, and report revenue by region and category."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return refresh.run_refresh(warehouse, args.sales, args.customers, args.run_time, _options(args))
+
+
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Derive silver and gold afresh from the raw layer."""
+    refresh.run_rebuild(Warehouse(spark, args.warehouse), args.run_time, _options(args))
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Work through the raw backlog one quarter at a time."""
+    warehouse = Warehouse(spark, args.warehouse)
+    refresh.run_backfill(warehouse, args.run_time, _options(args))
+    return warehouse.backfill_log.read().sort("quarter_start")
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Store the calendar, and publish the standard reports and the dashboard's tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    publish.store_calendar(warehouse)
+    publish.publish_report_pack(warehouse, f"{args.to}/reports")
+    publish.publish_dashboard(warehouse, f"{args.to}/dashboard")
+
+
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a statement over the tables of a warehouse."""
+    Warehouse(spark, args.warehouse).register_views()
+    return spark.sql(args.statement)
+
+
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the superseded folders of a warehouse, for housekeeping."""
+    for table in Warehouse(spark, args.warehouse).tables().values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a named query on a snapshot."""
+    return named_queries()[args.name](spark, args.snapshot)
+
+
+_COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
+    "init": (_init, ["--warehouse"]),
+    "load-sales": (_load_sales, ["--sales", *_JOB, *_SALES]),
+    "load-customers": (_load_customers, ["--customers", *_JOB, "--trim"]),
+    "promote": (_promote, [*_JOB, *_PROMOTION]),
+    "refresh": (_refresh, ["--sales", "--customers", *_ALL_STAGES, "--output"]),
+    "rebuild": (_rebuild, _ALL_STAGES),
+    "backfill": (_backfill, [*_ALL_STAGES, "--output"]),
+    "publish": (_publish, ["--warehouse", "--to"]),
+    "sql": (_sql, ["statement", "--warehouse", "--output"]),
+    "unused": (_unused, ["--warehouse"]),
+    "query": (_query, ["name", "--snapshot", "--output"]),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starmart", description="A sales warehouse on Spark.")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
+    )
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("list", help="List the named queries.")
+    for name, (action, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+        command.set_defaults(action=action, run_time=utc_now())
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return
+    if args.command == "query" and args.name not in named_queries():
+        parser.error(f"there is no query {args.name!r}; see the command 'list'")
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
+    result = args.action(build_session(dict(args.conf)), args)
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(50, truncate=False)

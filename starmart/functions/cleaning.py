@@ -43,7 +43,8 @@ def default_discount(discount: Column) -> Column:
 
 def normalize_customer_id(text: Column) -> Column:
     """The first id in the text, which undoes padding, prefixes and doubling; null without one."""
-    return F.regexp_substr(text, F.lit(CUSTOMER_ID))
+    # regexp_substr gives the same, but searches twice.
+    return F.get(F.regexp_extract_all(text, F.lit(CUSTOMER_ID), 0), 0)
 
 
 def clean_name(text: Column) -> Column:

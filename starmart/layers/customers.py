@@ -18,6 +18,15 @@ MAX_CODE_LENGTH = 20
 # What a record gets for a field that it leaves out altogether.
 FIELD_DEFAULTS = {"region": cleaning.NOT_AVAILABLE, "loyalty_points": "0"}
 
+CLEANERS = {
+    "customer_id": cleaning.normalize_customer_id,
+    "customer_name": cleaning.clean_name,
+    "email": cleaning.clean_email,
+    "region": cleaning.clean_region,
+    "join_date": cleaning.parse_join_date,
+    "loyalty_points": cleaning.clamp_loyalty_points,
+}
+
 
 def standardize_customers(records: DataFrame, trim: bool = False) -> DataFrame:
     """Turn feed records into raw rows: empty text for missing values, emails in lower case."""
@@ -77,16 +86,8 @@ def apply_defaults(
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Normalise all six fields of the raw rows that have a usable id."""
-    cleaners = {
-        "customer_id": cleaning.normalize_customer_id,
-        "customer_name": cleaning.clean_name,
-        "email": cleaning.clean_email,
-        "region": cleaning.clean_region,
-        "join_date": cleaning.parse_join_date,
-        "loyalty_points": cleaning.clamp_loyalty_points,
-    }
     usable = raw.where(F.col("customer_id").rlike(cleaning.CUSTOMER_ID))
-    return usable.withColumns({name: clean(F.col(name)) for name, clean in cleaners.items()})
+    return usable.withColumns({name: clean(F.col(name)) for name, clean in CLEANERS.items()})
 
 
 def strict_rules(regions: Sequence[str]) -> list[Rule]:

@@ -2,14 +2,22 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import DiscountUnit, total_value, value_overflows
 from starmart.layers.audit import stamp_audit
 from starmart.operators.joins import lookup
 from starmart.operators.merge import latest_per_key, merge
-from starmart.operators.rules import Rule, Split, any_broken, max_lengths, not_null, tag_errors
+from starmart.operators.rules import (
+    ERRORS,
+    Rule,
+    Split,
+    any_broken,
+    max_lengths,
+    not_null,
+    split_by_rules,
+)
 
 
 def product_constraints() -> list[Rule]:
@@ -82,18 +90,29 @@ def foreign_key_rules() -> list[Rule]:
     ]
 
 
-def screen_sales(
-    flagged: DataFrame, is_new: Column, unit: DiscountUnit = DiscountUnit.FRACTION
+def held_sales(
+    sales: DataFrame,
+    facts: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    unit: DiscountUnit = DiscountUnit.FRACTION,
 ) -> DataFrame:
-    """Tag the output of ``flag_orphans`` with every reason to hold a sale back from gold.
+    """The sales that the fact table cannot take, with every reason in ``dq_errors``.
 
     Foreign keys matter only for new sales, because a stored fact keeps its customer and product.
     ``is_orphan`` marks the sales that lack nothing but a dimension row.
     """
     constraints = fact_constraints(unit)
+    stored = facts.select("transaction_id", F.lit(True).alias("is_stored"))
+    is_new = F.isnull("is_stored")
     foreign_keys = [Rule(message, is_new & broken) for message, broken in foreign_key_rules()]
-    tagged = tag_errors(flagged, [*constraints, *foreign_keys])
-    return tagged.withColumn("is_orphan", any_broken(foreign_keys) & ~any_broken(constraints))
+    suspects = (
+        flag_orphans(sales, customers, products)
+        .where(any_broken([*constraints, *foreign_key_rules()]))
+        .join(stored, "transaction_id", "left")
+    )
+    held = split_by_rules(suspects, [*constraints, *foreign_keys]).failed
+    return held.select(*sales.columns, ERRORS, (~any_broken(constraints)).alias("is_orphan"))
 
 
 def build_fact(

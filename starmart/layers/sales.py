@@ -60,7 +60,8 @@ def nested_sale() -> Column:
 
 def repair_quantity(sales: DataFrame) -> DataFrame:
     """Flip negative quantities. One whose opposite does not fit the column stays as it is."""
-    return sales.withColumn("quantity", F.greatest("quantity", F.try_subtract(F.lit(0), "quantity")))
+    opposite = F.try_subtract(F.lit(0), "quantity")
+    return sales.withColumn("quantity", F.greatest("quantity", opposite))
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:

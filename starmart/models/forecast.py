@@ -47,10 +47,13 @@ def _calendar_features(history_days: int) -> Column:
 
 
 def _shape(history: DataFrame, days: int) -> DataFrame:
-    """Per ``offset`` ahead, its ``shape``: expected revenue per unit of weighted past revenue."""
+    """Per ``offset`` ahead, its ``shape``: expected revenue per unit of weighted past revenue.
+
+    A day without any revenue is taken for a gap in the data, not for a lack of demand.
+    """
     totals = history.groupBy("offset").agg(F.sum("sales").alias("sales")).where(F.col("sales") > 0)
-    history_days, first_offset = totals.agg(F.count("*"), F.min("offset")).first()
-    calendar = history.sparkSession.range(first_offset or -1, days, 1, 1).toDF("offset")
+    history_days = totals.count()
+    calendar = totals.select("offset").union(history.sparkSession.range(0, days, 1, 1))
     if history_days > 7:
         features = _calendar_features(history_days)
         examples = totals.withColumns(
@@ -62,7 +65,7 @@ def _shape(history: DataFrame, days: int) -> DataFrame:
         calendar = calendar.withColumn("prediction", F.lit(0.0))
     expected = F.exp("prediction")
     weighted_past = F.sum(expected * _weight(LEVEL_HALF_LIFE)).over(Window.partitionBy())
-    shape = calendar.select("offset", (expected / weighted_past).alias("shape"))
+    shape = calendar.select("offset", F.try_divide(expected, weighted_past).alias("shape"))
     return shape.where(F.col("offset") >= 0)
 
 

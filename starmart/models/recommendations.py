@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_of
 from starmart.models.holdout import holdout_start
 from starmart.operators.joins import lookup
-from starmart.operators.ordering import running_totals
+from starmart.operators.ordering import number_rows
 from starmart.runtime import materialize
 
+Batches = Iterator[pa.RecordBatch]
+
 MODELLED_PRODUCTS = 20_000
 TASTES = 16
 # Iterating on twice as many directions as are kept makes those converge in a few passes.
@@ -39,9 +41,7 @@ CELLS_AT_ONCE = 2_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _matrix_slices(
-    batches: Iterator[pa.RecordBatch], products: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _matrix_slices(batches: Batches, products: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of customers, each with its 0/1 matrix of purchases among the modelled products."""
     height = max(1, CELLS_AT_ONCE // products)
     for batch in batches:
@@ -54,7 +54,7 @@ def _matrix_slices(
             yield customers, bought
 
 
-def _propagate(directions: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _propagate(directions: Broadcast, batches: Batches) -> Batches:
     """Add each customer's mean direction to every product they bought; one row per cell."""
     sums = np.zeros(directions.value.shape)
     for _, bought in _matrix_slices(batches, len(sums)):
@@ -82,9 +82,7 @@ def _learn_tastes(baskets: DataFrame, buyers: np.ndarray, seed: int) -> np.ndarr
     return (basis * np.sqrt(strengths) / scale)[:, :TASTES].astype(np.float32)
 
 
-def _recommend(
-    model: Broadcast, catalogue_size: int, count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _recommend(model: Broadcast, catalogue_size: int, count: int, batches: Batches) -> Batches:
     """For each customer, the ranks of the best ``count`` products that they have not bought."""
     tastes, buyers = model.value
     appeal = (tastes * buyers[:, None]).T.astype(np.float32)
@@ -114,7 +112,7 @@ def _recommend(
 
 def _catalogue(facts: DataFrame) -> DataFrame:
     popularity = facts.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers"))
-    ranked = running_totals(popularity, [F.desc("buyers"), "product_id"], {"place": F.lit(1)})
+    ranked = number_rows(popularity, "place", [F.desc("buyers"), "product_id"])
     return ranked.select("product_id", "buyers", (F.col("place") - 1).alias("rank"))
 
 
@@ -145,7 +143,8 @@ def product_recommendations(
         .agg(F.collect_set("rank").alias("ranks")),
         "purchases",
     )
-    model = facts.sparkSession.sparkContext.broadcast((_learn_tastes(baskets, buyers, seed), buyers))
+    tastes = _learn_tastes(baskets, buyers, seed)
+    model = facts.sparkSession.sparkContext.broadcast((tastes, buyers))
     picks = baskets.mapInArrow(
         partial(_recommend, model, catalogue.count(), count),
         "customer_id string, row_no int, rank long",

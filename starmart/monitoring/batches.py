@@ -45,12 +45,10 @@ def reject_rate_alerts(raw: DataFrame, baseline_batches: int = 7, factor: int =
         F.sum("invalid_rows").over(preceding).alias("baseline_invalid"),
     )
 
-    def product(left: str, right: str):
-        return F.col(left).cast("decimal(19,0)") * F.col(right)
-
-    return batches.where(
-        product("invalid_rows", "baseline_rows") > factor * product("baseline_invalid", "input_rows")
-    ).select(
+    # The two fractions are cross-multiplied, so the comparison is exact.
+    rate = F.col("invalid_rows").cast("decimal(19,0)") * F.col("baseline_rows")
+    baseline = F.col("baseline_invalid").cast("decimal(19,0)") * F.col("input_rows")
+    return batches.where(rate > factor * baseline).select(
         "insert_date",
         "input_rows",
         "invalid_rows",
@@ -72,11 +70,11 @@ def duplicate_batches(raw: DataFrame) -> DataFrame:
     batches = raw.groupBy("insert_date").agg(
         F.count("*").alias("batch_rows"), F.array(*sums).alias("fingerprint")
     )
-    alike = Window.partitionBy("batch_rows", "fingerprint")
+    earliest_alike = F.min("insert_date").over(Window.partitionBy("batch_rows", "fingerprint"))
     suspects = materialize(
-        batches.select(
-            "insert_date", F.min("insert_date").over(alike).alias("original_insert_date"), "batch_rows"
-        ).where(F.col("insert_date") > F.col("original_insert_date")),
+        batches.withColumn("original_insert_date", earliest_alike)
+        .where(F.col("insert_date") > F.col("original_insert_date"))
+        .select("insert_date", "original_insert_date", "batch_rows"),
         "suspect-batches",
     )
 

@@ -12,7 +12,7 @@ _ANY_OBJECT = MapType(schemas.TEXT, VariantType())
 
 
 def audit_files(files: DataFrame, record_type: StructType) -> DataFrame:
-    """Each file as loaded, empty or malformed, exactly as a load would judge it."""
+    """Each file as loaded, empty or malformed, exactly as a load would find it."""
     outcomes = file_outcomes(parse_files(files, record_type))
     return outcomes.select("file_name", "status", "records", "size_bytes")
 

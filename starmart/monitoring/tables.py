@@ -2,14 +2,21 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions.cleaning import is_blank, normalize_customer_id
+from starmart.functions.cleaning import (
+    NOT_AVAILABLE,
+    is_blank,
+    normalize_customer_id,
+    parse_integer,
+)
 from starmart.functions.measures import count_sum
+from starmart.layers import gold
+from starmart.layers.customers import CLEANERS
 from starmart.operators.frequent import frequent_values
-from starmart.operators.rules import check_primary_key
+from starmart.operators.rules import Rule, check_primary_key, count_violations
 from starmart.operators.stacking import stack
 
 
@@ -50,6 +57,49 @@ def key_violations(
     return stack("entity", checks)
 
 
+def gold_integrity(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``violations`` of every constraint of the stored star, which files cannot enforce."""
+
+    def check(rows: DataFrame, key: str, rules: list[Rule]) -> DataFrame:
+        bad_keys = check_primary_key(rows.select(key), F.col(key))
+        key_rule = bad_keys.agg(F.lit(f"{key}_key"), count_sum("occurrences"))
+        return count_violations(rows, rules).union(key_rule)
+
+    flagged = gold.flag_orphans(facts, customers, products)
+    fact_rules = [*gold.fact_constraints(time="transaction_datetime"), *gold.foreign_key_rules()]
+    checks = {
+        "gold_transactions": check(flagged, "transaction_id", fact_rules),
+        "gold_customers": check(customers, "customer_id", gold.customer_constraints()),
+        "gold_products": check(products, "product_id", gold.product_constraints()),
+    }
+    return stack("table_name", checks)
+
+
+def cleaning_impact(customers_raw: DataFrame) -> DataFrame:
+    """Per customer field, how many raw values are missing, kept, rewritten or lost in cleaning."""
+
+    def outcome(name: str) -> Column:
+        sent = F.col(name)
+        cleaned = CLEANERS[name](sent).cast("string")
+        lost = parse_integer(sent).isNull() if name == "loyalty_points" else cleaned.isNull()
+        return (
+            F.when(sent.isNull() | is_blank(sent), "missing")
+            .when(cleaned == sent, "kept")
+            .when(lost | (cleaned == NOT_AVAILABLE), "lost")
+            .otherwise("rewritten")
+            .alias(name)
+        )
+
+    return (
+        customers_raw.select(*map(outcome, CLEANERS))
+        .groupBy(*CLEANERS)
+        .count()
+        .unpivot("count", list(CLEANERS), "field", "outcome")
+        .groupBy("field", "outcome")
+        .agg(F.sum("count").alias("row_count"))
+    )
+
+
 def layer_reconciliation(raw: DataFrame, silver: DataFrame, facts: DataFrame) -> DataFrame:
     """Count sales by the layers that hold them, and those on which silver and gold disagree."""
     compared = ["quantity", "discount", F.col("price").cast(schemas.GOLD_PRICE), "region"]

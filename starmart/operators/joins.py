@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.frequent import MIN_SHARE, frequent_values
+from starmart.runtime import shuffle_width
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
@@ -19,7 +20,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def _total_pieces(rows: DataFrame) -> int:
-    return PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
 
 
 def _hot_key_pieces(rows: DataFrame, key_hash: Column) -> dict[int, int]:

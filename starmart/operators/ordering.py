@@ -1,11 +1,15 @@
-"""Ranks, running totals and as-of lookups over a total order."""
+"""Ranks, running totals and as-of lookups over a total order.
+
+Large tables are cut into ranges of the order that are worked through in parallel. What a range
+needs from those before it is broadcast; that is one row per shuffle partition, whatever the data.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.runtime import materialize
+from starmart.runtime import materialize, shuffle_width
 
 Order = Sequence[Column | str]
 
@@ -31,30 +35,49 @@ def top_k_per_group(rows: DataFrame, groups: Sequence[str], k: int, order: Order
 
 
 def _cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Tag rows with ``_range``, the number of an evenly sized stretch of the order.
+    """Sort rows into evenly sized stretches, and tag each with its ``_range`` and ``_position``.
 
     The bounds come from a sample, so the tagged rows are stored: every later pass, and every
-    retry of one, must see the same ranges.
+    retry of one, must see the same ranges. Positions are consecutive within a range.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    tags = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(tags)
     return materialize(ranged, "ranges")
 
 
-def _earlier_ranges() -> Window:
+def _one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Hashing the few range numbers would give some tasks several ranges and others none."""
+    return ranged.repartitionById(shuffle_width(ranged.sparkSession), "_range")
+
+
+def _earlier_ranges() -> WindowSpec:
     return Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _so_far_in_range(order: Order) -> Window:
-    in_range = Window.partitionBy("_range").orderBy(*order)
+def _so_far_in_range() -> WindowSpec:
+    in_range = Window.partitionBy("_range").orderBy("_position")
     return in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def number_rows(rows: DataFrame, name: str, order: Order = ()) -> DataFrame:
+    """Number a table of any size from 1, by ``order`` and then by the rows' values alone."""
+    # Equal rows are interchangeable, so the partition they came from may split a long run of them.
+    tagged = rows.withColumns({"_hash": F.xxhash64("*"), "_origin": F.spark_partition_id()})
+    ranged = _cut_into_ranges(tagged, [*order, "_hash", *rows.columns, "_origin"])
+    rows_before = F.coalesce(F.sum("size").over(_earlier_ranges()), F.lit(0))
+    shifts = (
+        ranged.groupBy("_range")
+        .agg(F.count("*").alias("size"), F.min("_position").alias("first"))
+        .select("_range", (rows_before + 1 - F.col("first")).alias("_shift"))
+    )
+    number = (F.col("_position") + F.col("_shift")).alias(name)
+    return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, number)
+
+
 def running_totals(rows: DataFrame, order: Order, sums: Mapping[str, Column]) -> DataFrame:
-    """Add running sums of non-null values over the whole table, without a single-task sort.
+    """Add running sums of non-null values over a table of any size.
 
-    Each name in ``sums`` becomes a column, and ``<name>_total`` holds its final value. Ranges are
-    summed in parallel, starting from the totals of the ranges before them. Those totals have one
-    row per shuffle partition, which bounds the broadcast.
+    Each name in ``sums`` becomes a column, and ``<name>_total`` holds its final value.
     """
     ranged = _cut_into_ranges(rows, order)
     all_ranges = Window.partitionBy()
@@ -68,17 +91,15 @@ def running_totals(rows: DataFrame, order: Order, sums: Mapping[str, Column]) ->
         )
     )
     running = {
-        name: F.coalesce(name, F.lit(0)) + F.sum(value).over(_so_far_in_range(order))
+        name: F.coalesce(name, F.lit(0)) + F.sum(value).over(_so_far_in_range())
         for name, value in sums.items()
     }
-    return ranged.join(F.broadcast(offsets), "_range").withColumns(running).drop("_range")
-
-
-def number_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1 in the order of their values, however the input is partitioned."""
-    # Equal rows are interchangeable, so the partition they came from may split a long run of them.
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return running_totals(tagged, tagged.columns, {name: F.lit(1)}).select(*rows.columns, name)
+    return (
+        _one_task_per_range(ranged)
+        .join(F.broadcast(offsets), "_range")
+        .withColumns(running)
+        .drop("_range", "_position")
+    )
 
 
 def as_of(
@@ -89,7 +110,7 @@ def as_of(
     ``states`` has one row per key and time. Events without an earlier state get nulls. Both inputs
     are laid out on one timeline that is cut into even ranges, so a key with very many events and
     states spans many tasks and is never joined with itself. ``spread_by`` splits simultaneous
-    events. The broadcast has one row per range: the state in force where the range starts.
+    events.
     """
     values = [name for name in states.columns if name not in (key, time)]
     changes = states.select(key, time, F.struct(key, time, *values).alias("_state"))
@@ -101,10 +122,11 @@ def as_of(
         .agg(F.max("_state").alias("_state"))
         .select("_range", F.max("_state").over(_earlier_ranges()).alias("_opening"))
     )
-    latest = F.last("_state", ignorenulls=True).over(_so_far_in_range(order))
+    latest = F.last("_state", ignorenulls=True).over(_so_far_in_range())
     own_state = F.when(F.col("_state")[key] == F.col(key), F.col("_state"))
     return (
-        ranged.join(F.broadcast(openings), "_range")
+        _one_task_per_range(ranged)
+        .join(F.broadcast(openings), "_range")
         .withColumn("_state", F.coalesce(latest, "_opening"))
         .where("_is_event")
         .select(*events.columns, *[own_state[name].alias(name) for name in values])

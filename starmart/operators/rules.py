@@ -66,6 +66,15 @@ def check_constraints(rows: DataFrame, rules: Sequence[Rule], *keep: Column | st
     )
 
 
+def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """For every ``rule``, broken or not, its number of ``violations``, in one pass."""
+    counts = [
+        F.struct(F.lit(message).alias("rule"), F.count_if(broken).alias("violations"))
+        for message, broken in rules
+    ]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def check_primary_key(rows: DataFrame, key: Column) -> DataFrame:
     """The null and repeated values of ``key``, with their numbers of rows and of distinct rows."""
     return (

@@ -12,8 +12,8 @@ from starmart.layers import customers
 from starmart.layers.audit import incremental_scan, last_arrival, stamp_audit
 from starmart.operators.rules import Rule
 from starmart.plans import intake
-from starmart.runtime import cached, run_together
-from starmart.sources.feeds import file_records, parse_files
+from starmart.runtime import run_together
+from starmart.sources.feeds import file_records
 from starmart.sources.filesystem import Location
 from starmart.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def land_customers(
     warehouse: Warehouse, files: DataFrame, batch: str, options: CustomerOptions = STANDARD
 ) -> None:
     """Append accepted records to raw, write rejected ones as CSV, and note the files read."""
-    with cached(parse_files(files, schemas.CUSTOMER_RECORD)) as parsed:
+    with intake.parsed_once(files, schemas.CUSTOMER_RECORD) as parsed:
         records = customers.standardize_customers(file_records(parsed), options.trim)
         accepted, rejected = customers.split_customers(records)
         entries = intake.log_entries(parsed, batch)
@@ -44,7 +44,7 @@ def land_customers(
             lambda: warehouse.customers_raw.write_batch(batch, accepted),
             lambda: warehouse.customer_rejects.write_batch(batch, rejected),
             lambda: warehouse.customer_files_landed.write(entries),
-            lambda: intake.warn_of_skipped_files(entries, "customer"),
+            lambda: intake.warn_of_idle_files(entries, "customer"),
         )
 
 

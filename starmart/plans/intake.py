@@ -6,11 +6,16 @@ replaces what the stopped run left behind.
 """
 
 import logging
+from contextlib import AbstractContextManager
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.sources.feeds import LOADED, file_outcomes
+from starmart.functions.dates import time_literal
+from starmart.runtime import cached, shuffle_width
+from starmart.sources.feeds import LOADED, file_outcomes, parse_files
 from starmart.sources.landing import read_landing_folder
 from starmart.sources.tables import BatchTable
 
@@ -42,13 +47,28 @@ def pending_files(file_log: BatchTable, landing_dir: str) -> DataFrame | None:
     return unseen.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
 
 
+def parsed_once(files: DataFrame, record_type: StructType) -> AbstractContextManager[DataFrame]:
+    """Parse a batch of files for all the outputs that are written in the block.
+
+    Spark's scan gives a task only a few dozen files however small they are, and the largest all to
+    one. Dealing them out afresh evens out the parsing and keeps the outputs from fragmenting.
+    """
+    dealt = files.repartition(shuffle_width(files.sparkSession), "file_name")
+    return cached(parse_files(dealt, record_type))
+
+
 def log_entries(parsed: DataFrame, batch: str) -> DataFrame:
     """The file log's rows for a batch of parsed files."""
-    return file_outcomes(parsed).withColumn("batch", F.lit(batch))
+    added = {"batch": F.lit(batch), "insert_date": F.col("received_at")}
+    return file_outcomes(parsed).withColumns(added)
 
 
-def warn_of_skipped_files(entries: DataFrame, feed: str) -> None:
-    """Say how many files gave no records. The file log has their names."""
-    skipped = entries.where(F.col("status") != LOADED).groupBy("status").count().collect()
-    for status, files in skipped:
-        log.warning("Skipped %d %s %s file(s); see the file log", files, status, feed)
+def warn_of_idle_files(entries: DataFrame, feed: str, mark: datetime = datetime.min) -> None:
+    """Say how many files gave no records, or only ones that the watermark has already passed."""
+    problem = (
+        F.when(F.col("status") != LOADED, F.col("status"))
+        .when(F.col("insert_date") <= time_literal(mark), "not after the watermark")
+        .alias("problem")
+    )
+    for reason, files in entries.select(problem).dropna().groupBy("problem").count().collect():
+        log.warning("%d %s file(s) will not reach silver: %s", files, feed, reason)

@@ -4,16 +4,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.money import DiscountUnit
 from starmart.layers import gold
 from starmart.layers.audit import stamp_audit
 from starmart.layers.customers import upsert_customers
 from starmart.operators.rules import ERRORS, any_broken
-from starmart.runtime import cached, materialize, run_together
-from starmart.sources.tables import STORED_MONTH
-from starmart.sources.warehouse import Warehouse
+from starmart.runtime import materialize, run_together
+from starmart.sources.warehouse import GOLD, Warehouse
 
 
 @dataclass(frozen=True)
@@ -50,26 +48,16 @@ def promote_transactions(
 
     Held sales stay in silver, so every promotion tries them again and replaces that list.
     """
-    facts = warehouse.gold_transactions
-    flagged = gold.flag_orphans(
-        warehouse.silver_sales.read(),
-        warehouse.gold_customers.read(),
-        warehouse.gold_products.read(),
-    )
-    screened = gold.screen_sales(
-        facts.locate(flagged), F.isnull(STORED_MONTH), options.discount_unit
-    )
-    with cached(screened):
-        held = screened.where(F.col(ERRORS) != "")
-        if options.fail_on_violation and (sale := held.first()):
-            raise ConstraintViolation(f"Sale {sale.transaction_id}: {sale[ERRORS]}")
-        promoted = screened.where(F.col(ERRORS) == "")
-        changes = gold.build_fact(promoted, run_time, options.discount_unit)
-        run_together(
-            warehouse.spark,
-            lambda: facts.upsert(changes, gold.upsert_facts),
-            lambda: warehouse.sales_quarantine.write(held),
-        )
+    sales = warehouse.silver_sales.read()
+    star = [warehouse.tables()[name].read() for name in GOLD]
+    warehouse.sales_quarantine.write(gold.held_sales(sales, *star, options.discount_unit))
+
+    held = warehouse.sales_quarantine.read()
+    if options.fail_on_violation and (sale := held.first()):
+        raise ConstraintViolation(f"Sale {sale.transaction_id}: {sale[ERRORS]}")
+    accepted = sales.join(held, "transaction_id", "left_anti")
+    changes = gold.build_fact(accepted, run_time, options.discount_unit)
+    warehouse.gold_transactions.upsert(changes, gold.upsert_facts)
 
 
 def run_gold_promotion(
@@ -94,7 +82,7 @@ def apply_corrections(
     facts = warehouse.gold_transactions
     unit = options.discount_unit
     fit = warehouse.silver_sales.read().where(~any_broken(gold.fact_constraints(unit)))
-    stored = facts.locate(fit).where(F.isnotnull(STORED_MONTH))
+    stored = facts.locate(fit, how="inner")
     corrections = materialize(gold.build_fact(stored, run_time, unit), "corrections")
     facts.upsert(corrections, gold.upsert_facts)
     return corrections

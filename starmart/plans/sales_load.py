@@ -16,8 +16,8 @@ from starmart.layers.audit import incremental_scan, stamp_audit
 from starmart.operators.rules import Rule
 from starmart.plans import intake
 from starmart.plans.watermarks import advance_watermark, read_watermark
-from starmart.runtime import cached, literal_table, run_together
-from starmart.sources.feeds import file_records, parse_files
+from starmart.runtime import literal_table, run_together
+from starmart.sources.feeds import file_records
 from starmart.sources.filesystem import Location
 from starmart.sources.warehouse import Warehouse
 
@@ -26,11 +26,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SalesOptions:
-    """Departures from the standard treatment of sales."""
+    """Departures from the standard treatment of sales.
+
+    Rows normally take their file's arrival as ``insert_date``. Where files can turn up with a time
+    that the watermark has passed, ``stamp_run_time`` gives them the run time instead.
+    """
 
     date_layouts: Sequence[str] = MONTH_FIRST
     repair_quantities: bool = False
     extra_rules: Sequence[Rule] = ()
+    stamp_run_time: bool = False
 
 
 STANDARD = SalesOptions()
@@ -48,28 +53,39 @@ class LoadCounts(NamedTuple):
 
 
 def land_sales_batch(
-    warehouse: Warehouse, files: DataFrame, batch: str, options: SalesOptions = STANDARD
+    warehouse: Warehouse,
+    files: DataFrame,
+    batch: str,
+    run_time: datetime,
+    options: SalesOptions = STANDARD,
 ) -> None:
     """Append the records of ``files`` to raw as one batch, then enter the files in the log."""
-    with cached(parse_files(files, schemas.SALE_RECORD)) as parsed:
+    with intake.parsed_once(files, schemas.SALE_RECORD) as parsed:
         rows = sales.flatten_sales(file_records(parsed), options.date_layouts)
-        warehouse.sales_raw.write_batch(batch, rows)
         entries = intake.log_entries(parsed, batch)
+        if options.stamp_run_time:
+            rows = stamp_audit(rows, run_time, "insert_date")
+            entries = stamp_audit(entries, run_time, "insert_date")
+        marks = warehouse.etl_metadata.read()
         run_together(
             warehouse.spark,
-            lambda: warehouse.sales_file_log.write_batch(batch, entries),
-            lambda: intake.warn_of_skipped_files(entries, "sales"),
+            lambda: warehouse.sales_raw.write_batch(batch, rows),
+            lambda: intake.warn_of_idle_files(entries, "sales", read_watermark(marks)),
         )
+        warehouse.sales_file_log.write_batch(batch, entries.hint("rebalance"))
 
 
-def land_sales(warehouse: Warehouse, landing_dir: str, options: SalesOptions = STANDARD) -> None:
+def land_sales(
+    warehouse: Warehouse, landing_dir: str, run_time: datetime, options: SalesOptions = STANDARD
+) -> None:
     """Land every new file once. A missing folder or a bad file is reported, and stops nothing."""
     if not Location(warehouse.spark, landing_dir).exists():
         log.warning("No sales landing folder at %s", landing_dir)
         return
     files = intake.pending_files(warehouse.sales_file_log, landing_dir)
     if files is not None:
-        land_sales_batch(warehouse, files, intake.next_batch(warehouse.sales_file_log), options)
+        batch = intake.next_batch(warehouse.sales_file_log)
+        land_sales_batch(warehouse, files, batch, run_time, options)
 
 
 def run_name(mark: datetime) -> str:
@@ -78,12 +94,12 @@ def run_name(mark: datetime) -> str:
 
 
 def _raw_since(warehouse: Warehouse, mark: datetime, before: datetime | None) -> DataFrame:
-    """Raw rows after the mark, without opening batches whose files all arrived up to it."""
+    """Raw rows after the mark, without opening the batches that it has passed."""
     finished = set()
     if len(warehouse.sales_file_log.batches()) > 1:
-        arrivals = warehouse.sales_file_log.read().groupBy("batch")
-        latest = arrivals.agg(F.max("received_at").alias("latest"))
-        finished = {row.batch for row in latest.where(latest.latest <= time_literal(mark)).collect()}
+        batches = warehouse.sales_file_log.read().groupBy("batch")
+        passed = batches.agg(F.every(F.col("insert_date") <= time_literal(mark)).alias("passed"))
+        finished = {row.batch for row in passed.where("passed").collect()}
     return incremental_scan(warehouse.sales_raw.read_without(finished), mark, before)
 
 
@@ -109,12 +125,13 @@ def store_new_sales(
     if not counts.input_rows:
         return counts
 
+    spark = warehouse.spark
     valid, invalid = sales.split_sales(new_rows, options.extra_rules)
     changes = stamp_audit(sales.collapse_batch(valid), run_time)
     rejects = sales.reject_records(invalid, run_time)
-    log_entry = literal_table(warehouse.spark, [{"run_time": run_time, **metrics}], schemas.LOAD_LOG)
+    log_entry = literal_table(spark, [{"run_time": run_time, **metrics}], schemas.LOAD_LOG)
     run_together(
-        warehouse.spark,
+        spark,
         lambda: warehouse.silver_sales.upsert(changes, sales.upsert_sales),
         lambda: warehouse.sales_rejects.write_batch(run_name(mark), rejects),
         lambda: warehouse.sales_load_log.write_batch(run_name(mark), log_entry),
@@ -139,5 +156,5 @@ def run_sales_load(
     warehouse: Warehouse, landing_dir: str, run_time: datetime, options: SalesOptions = STANDARD
 ) -> LoadCounts:
     """The whole job, from the landing folder to silver. It can be rerun after a stop anywhere."""
-    land_sales(warehouse, landing_dir, options)
+    land_sales(warehouse, landing_dir, run_time, options)
     return load_new_sales(warehouse, run_time, options)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import money_sum, total_value
+from starmart.functions.money import DiscountUnit, money_sum, total_value
 from starmart.layers import sales
 from starmart.layers.audit import incremental_scan
 from starmart.plans import promotion, refresh
@@ -17,6 +17,8 @@ from starmart.runtime import run_together
 from starmart.sources.snapshot import read_table
 from starmart.sources.warehouse import GOLD, Warehouse
 
+_SILVER_AND_GOLD = ("silver_sales", "silver_customers", *GOLD)
+
 
 def _unloaded_sales(spark: SparkSession, snapshot_dir: str) -> tuple[datetime, DataFrame]:
     mark = read_watermark(read_table(spark, snapshot_dir, "etl_metadata"))
@@ -30,17 +32,10 @@ def _with_customers_landed(spark: SparkSession, snapshot_dir: str) -> Warehouse:
     return warehouse
 
 
-def _promoted(spark: SparkSession, snapshot_dir: str, *further_tables: str) -> Warehouse:
-    tables = ("silver_sales", "silver_customers", *GOLD, *further_tables)
-    warehouse = sandbox(spark, snapshot_dir, *tables)
-    promotion.run_gold_promotion(warehouse, RUN_TIME)
-    return warehouse
-
-
 def sales_landing(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The flat, typed rows that the waiting sales files add to raw, with file and position."""
     warehouse = sandbox(spark, snapshot_dir)
-    land_sales(warehouse, landing_folder(spark, snapshot_dir, "sales_files"))
+    land_sales(warehouse, landing_folder(spark, snapshot_dir, "sales_files"), RUN_TIME)
     return warehouse.sales_raw.read()
 
 
@@ -51,6 +46,13 @@ def sales_incremental_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return warehouse.silver_sales.read()
 
 
+def advance_watermark(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """All watermarks after an incremental sales load, which moves only its own."""
+    warehouse = sandbox(spark, snapshot_dir, *SALES_STATE)
+    load_new_sales(warehouse, RUN_TIME)
+    return warehouse.etl_metadata.read()
+
+
 def sales_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Silver sales after the whole sales job: landing, validation, upsert and watermark."""
     warehouse = sandbox(spark, snapshot_dir, *SALES_STATE)
@@ -115,12 +117,23 @@ def product_dimension(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def gold_promotion(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The fact table after the whole promotion job."""
-    return _promoted(spark, snapshot_dir).gold_transactions.read()
+    warehouse = sandbox(spark, snapshot_dir, *_SILVER_AND_GOLD)
+    promotion.run_gold_promotion(warehouse, RUN_TIME)
+    return warehouse.gold_transactions.read()
+
+
+def gold_promotion_percent(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The values that a promotion books if it reads discounts as percentages."""
+    warehouse = sandbox(spark, snapshot_dir, *_SILVER_AND_GOLD)
+    options = promotion.PromotionOptions(DiscountUnit.PERCENT)
+    promotion.run_gold_promotion(warehouse, RUN_TIME, options)
+    return warehouse.gold_transactions.read().select("transaction_id", "total_value")
 
 
 def orphan_retry(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The orphans of a promotion, and whether a customer load and a retry release them."""
-    warehouse = _promoted(spark, snapshot_dir, "customers_raw")
+    warehouse = sandbox(spark, snapshot_dir, *_SILVER_AND_GOLD, "customers_raw")
+    promotion.run_gold_promotion(warehouse, RUN_TIME)
     orphans = warehouse.sales_quarantine.read().where("is_orphan")
     run_customer_load(warehouse, landing_folder(spark, snapshot_dir, "customer_files"), RUN_TIME)
     promotion.run_gold_promotion(warehouse, RUN_TIME)

@@ -9,12 +9,13 @@ from starmart.functions.money import DiscountUnit, total_value
 from starmart.layers import customers, gold, sales
 from starmart.layers.audit import stamp_audit
 from starmart.monitoring.feeds import sale_date_readings
-from starmart.monitoring.tables import key_violations
+from starmart.monitoring.tables import cleaning_impact, gold_integrity, key_violations
 from starmart.operators.rules import check_constraints, split_by_rules
 from starmart.queries.sandbox import RUN_TIME
 from starmart.runtime import spread
 from starmart.sources.feeds import file_records, parse_files
 from starmart.sources.snapshot import read_table, read_tables
+from starmart.sources.warehouse import GOLD
 
 # The regions in which a customer can live.
 CUSTOMER_REGIONS = (
@@ -50,6 +51,16 @@ def customer_cleaning(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return customers.clean_customers(read_table(spark, snapshot_dir, "customers_raw"))
 
 
+def customer_cleaning_impact(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """For each customer field, how many raw values cleaning keeps, rewrites or has to give up."""
+    return cleaning_impact(read_table(spark, snapshot_dir, "customers_raw"))
+
+
+def customer_quarantine(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The raw customer rows that silver cannot hold, as they were sent and with the reasons."""
+    return customers.screen_customers(read_table(spark, snapshot_dir, "customers_raw")).failed
+
+
 def customer_defaults(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Every record of the customer files, with defaults for the fields that it leaves out."""
     files = spread(read_table(spark, snapshot_dir, "customer_files"))
@@ -78,6 +89,16 @@ def foreign_key_orphans(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
+def sales_quarantine(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The silver sales that the stored star cannot take as it is, with all the reasons."""
+    return gold.held_sales(*read_tables(spark, snapshot_dir, "silver_sales", *GOLD))
+
+
+def gold_integrity_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How many rows of the stored star break each key, not-null, length and range constraint."""
+    return gold_integrity(*read_tables(spark, snapshot_dir, *GOLD))
+
+
 def primary_key_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The null and repeated keys among raw sales, raw customers and the products in silver."""
     tables = read_tables(spark, snapshot_dir, "sales_raw", "customers_raw", "silver_sales")

@@ -44,8 +44,11 @@ def _embedded_database(spark: SparkSession) -> Database:
     folder = scratch_folder(spark, "database").uri().removeprefix("file:")
     jvm = spark._jvm
     jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    # The database ends with the session, so commits need not wait for the disk.
+    jvm.System.setProperty("derby.system.durability", "test")
     in_utc = jvm.java.time.ZoneId.systemDefault().normalized().getId() == "Z"
-    return Database(f"jdbc:derby:{folder}/sandbox;create=true", times_as_micros=not in_utc)
+    url = f"jdbc:derby:{folder}/sandbox;create=true"
+    return Database(url, connections=4, times_as_micros=not in_utc)
 
 
 def database_table(spark: SparkSession, prefix: str) -> tuple[Database, str]:

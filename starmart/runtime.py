@@ -72,6 +72,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

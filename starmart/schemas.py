@@ -151,6 +151,7 @@ FILE_LOG = columns(
     status=TEXT,
     records=COUNT,
     processed=BooleanType(),
+    insert_date=TIME,
 )
 LOAD_LOG = columns(
     run_time=TIME,

@@ -14,6 +14,7 @@ from starmart import schemas
 from starmart.functions.dates import from_micros
 from starmart.runtime import literal_table
 from starmart.sources.filesystem import Location
+from starmart.sources.streams import stream_folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _STAMPED_NAME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})--(.*)\z"
@@ -53,11 +54,8 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landing_folder(
     spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of a folder as a stream. They must appear whole, for example by a rename."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _describe(reader.load(folder))
+    """The files of a folder as a stream. Files without content do not show in it."""
+    return _describe(stream_folder(spark, folder, _BINARY_FILES, "binaryFile", max_bytes_per_batch))
 
 
 def restore_files(files: DataFrame, folder: Location, subfolder: Column | None = None) -> None:

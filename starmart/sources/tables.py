@@ -1,12 +1,13 @@
 """Stored tables as numbered output folders.
 
 Plain files cannot be updated in place, so every write is an ordinary Spark write to a new folder,
-``version=<number>-<label>``. Readers see only folders with Spark's ``_SUCCESS`` marker. That makes
-each write all or nothing, and lets a job read the table it is replacing. Nothing is ever deleted;
+``version=<number>-<label>``. Readers see only folders that have their ``_SUCCESS`` marker. That
+makes each write all or nothing, and lets a job read the table it replaces. Nothing is ever deleted;
 ``unused_folders`` tells housekeeping what may go. A table takes one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from starmart import schemas
 from starmart.functions.dates import month_label
-from starmart.runtime import cached, literal_table
+from starmart.runtime import literal_table
 from starmart.sources.filesystem import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -24,6 +25,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 STORED_MONTH = "stored_month"
 
 _PREFIX = "version="
+_MARKER = "_SUCCESS"
 # The label of a version that replaces all before it.
 _FULL = "full"
 
@@ -55,7 +57,8 @@ class Table:
 
     def write(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._save(rows.to(self.schema), self._next_folder(_FULL))
+        with self._new_version(_FULL) as folder:
+            self._save(rows.to(self.schema), folder)
 
     def clear(self) -> None:
         """Create the table without rows, or empty it."""
@@ -78,7 +81,7 @@ class Table:
         """The finished versions from the latest full one on, oldest first."""
         versions = []
         for name in reversed(self._folder_names()):
-            if (self.location / name / "_SUCCESS").exists():
+            if (self.location / name / _MARKER).exists():
                 versions.append(_Version(name.partition("-")[2], self.location / name))
                 if versions[-1].label == _FULL:
                     break
@@ -92,19 +95,23 @@ class Table:
         paths = {} if self.seed is None else {_FULL: self.seed}
         return paths | {version.label: version.folder.path for version in self._versions()}
 
-    def _next_folder(self, label: str) -> Location:
-        numbers = [int(name[len(_PREFIX) :].partition("-")[0]) for name in self._folder_names()]
-        return self.location / f"{_PREFIX}{max(numbers, default=0) + 1:09d}-{label}"
-
     def _load(self, paths: list[str]) -> DataFrame:
         spark = self.location.spark
         if not paths:
             return literal_table(spark, [], self.schema)
         return spark.read.load(paths, self.file_format, self.schema, **self.options)
 
+    @contextmanager
+    def _new_version(self, label: str) -> Iterator[Location]:
+        """A folder to write in. It becomes visible if the block ends without an error."""
+        numbers = [int(name[len(_PREFIX) :].partition("-")[0]) for name in self._folder_names()]
+        folder = self.location / f"{_PREFIX}{max(numbers, default=0) + 1:09d}-{label}"
+        yield folder
+        (folder / _MARKER).touch()
+
     def _save(self, rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
-        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.save(folder.path, self.file_format, "append", partition_by, **options)
+        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        rows.write.save(folder.path, self.file_format, partitionBy=partition_by, **options)
 
 
 @dataclass(frozen=True)
@@ -118,10 +125,8 @@ class BatchTable(Table):
     def write_batch(self, batch: str, rows: DataFrame) -> None:
         if batch == _FULL or not batch.replace("-", "").isalnum():
             raise ValueError(f"{batch!r} cannot name a batch")
-        self._save(rows.to(self.schema), self._next_folder(batch))
-
-    def read_batch(self, batch: str) -> DataFrame:
-        return self._load([self._current()[batch]])
+        with self._new_version(batch) as folder:
+            self._save(rows.to(self.schema), folder)
 
     def read_without(self, batches: Collection[str]) -> DataFrame:
         """All rows but those of ``batches``, whose files are not even listed."""
@@ -140,6 +145,9 @@ class MonthlyTable(Table):
     time: str
     month: str
     sort_by: Sequence[str]
+    # A finished version never changes, so its folders need to be listed only once.
+    _months_in: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
+    _last_scan: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows of the given ``yyyy-MM`` months, or of all."""
@@ -148,12 +156,9 @@ class MonthlyTable(Table):
     def read_with_month(self, months: Collection[str] | None = None) -> DataFrame:
         """As ``read``, plus the month as a column on which filters skip whole folders."""
         folders = self.month_folders()
-        if months is not None:
-            folders = {month: path for month, path in folders.items() if month in months}
-        if folders:
-            schema = schemas.extend(self.schema, **{self.month: schemas.TEXT})
-            reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
-            return reader.parquet(*folders.values()).select(*schema.names)
+        paths = tuple(path for month, path in folders.items() if months is None or month in months)
+        if paths:
+            return self._scan(paths)
         seed = [] if self.seed is None or self._versions() else [self.seed]
         rows = self._load(seed).withColumn(self.month, month_label(self.time))
         return rows if months is None else rows.where(F.col(self.month).isin(list(months)))
@@ -166,52 +171,62 @@ class MonthlyTable(Table):
         }
 
     def write(self, rows: DataFrame) -> None:
-        self._save_by_month(rows, self._next_folder(_FULL))
+        with self._new_version(_FULL) as folder:
+            self._save_by_month(rows, folder)
 
-    def locate(self, rows: DataFrame) -> DataFrame:
+    def locate(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add ``stored_month``: where the table holds the row's key, null if it does not."""
         stored = self.read_with_month().select(self.key, F.col(self.month).alias(STORED_MONTH))
-        return rows.join(stored, self.key, "left")
+        return rows.join(stored, self.key, how)
 
     def upsert(self, changes: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored rows, changes)``, rewriting only the months this can affect.
 
         Those are the months in which a changed key is stored and the months of the changes
-        themselves. ``changes`` has one row per key, and may have been through ``locate`` already.
+        themselves. Finding them reads only keys, or nothing if ``changes`` is already located.
         """
-        if not self.month_folders():
-            super().upsert(changes.drop(STORED_MONTH), combine)
-        elif STORED_MONTH in changes.columns:
-            self._upsert_located(changes, combine)
-        else:
-            with cached(self.locate(changes)) as located:
-                self._upsert_located(located, combine)
-
-    def _upsert_located(self, changes: DataFrame, combine: Combine) -> None:
-        touched = changes.select(F.explode(F.array(STORED_MONTH, month_label(self.time))))
+        stored_months = self.month_folders().keys()
+        if not stored_months:
+            super().upsert(changes, combine)
+            return
+        located = changes if STORED_MONTH in changes.columns else self.locate(changes)
+        touched = located.select(F.explode(F.array(STORED_MONTH, month_label(self.time))))
         months = {month for (month,) in touched.dropna().distinct().collect()}
         if not months:
             return
-        rows = combine(self.read(months), changes.drop(STORED_MONTH))
-        folder = self._next_folder("months")
-        # A month that loses its last row still needs a folder, to hide the earlier one.
-        for month in months & self.month_folders().keys():
-            (folder / f"{self.month}={month}").make_folder()
-        self._save_by_month(rows, folder)
+        rows = combine(self.read(months), changes)
+        with self._new_version(_FULL if months >= stored_months else "months") as folder:
+            self._save_by_month(rows, folder)
+            # A month that loses its last row still needs a folder, to hide the earlier one.
+            for month in (months & stored_months).difference(self._months(folder)):
+                (folder / f"{self.month}={month}").make_folder()
+
+    def _months(self, folder: Location) -> list[str]:
+        prefix = f"{self.month}="
+        return [name.removeprefix(prefix) for name in folder.children() if name.startswith(prefix)]
 
     def _version_by_month(self) -> dict[str, _Version]:
-        prefix = f"{self.month}="
-        return {
-            name.removeprefix(prefix): version
-            for version in self._versions()
-            for name in version.folder.children()
-            if name.startswith(prefix)
-        }
+        latest = {}
+        for version in self._versions():
+            if version.folder.path not in self._months_in:
+                self._months_in[version.folder.path] = self._months(version.folder)
+            latest |= dict.fromkeys(self._months_in[version.folder.path], version)
+        return latest
 
     def _versions_in_use(self) -> Collection[_Version]:
         # The full version stays even when all its months are replaced: it hides older versions.
         return [*self._versions()[:1], *self._version_by_month().values()]
 
+    def _scan(self, paths: tuple[str, ...]) -> DataFrame:
+        scan = self._last_scan.get(paths)
+        if scan is None:
+            schema = schemas.extend(self.schema, **{self.month: schemas.TEXT})
+            reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
+            scan = reader.parquet(*paths).select(*schema.names)
+            self._last_scan.clear()
+            self._last_scan[paths] = scan
+        return scan
+
     def _save_by_month(self, rows: DataFrame, folder: Location) -> None:
         # Rebalancing splits a large month over many tasks and packs small ones together.
         arranged = (

@@ -10,7 +10,6 @@ from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starmart.sources.warehouse import Warehouse
 
@@ -18,16 +17,6 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(
-    spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream of their rows."""
-    reader = spark.readStream.schema(schema)
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(folder)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have the queries that are started in the block keep their state outside the heap."""

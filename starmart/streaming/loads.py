@@ -16,8 +16,8 @@ from starmart.layers.audit import last_arrival, utc_now
 from starmart.operators.merge import latest_per_key
 from starmart.plans import intake
 from starmart.plans.sales_load import land_sales_batch
-from starmart.runtime import cached, run_together
-from starmart.sources.feeds import file_records, parse_files
+from starmart.runtime import run_together
+from starmart.sources.feeds import file_records
 from starmart.sources.filesystem import Location
 from starmart.sources.tables import BatchTable, MonthlyTable, Table
 from starmart.sources.warehouse import Warehouse
@@ -57,7 +57,7 @@ class SalesIngest(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         # The file log is shared with the batch load, so neither lands what the other has.
         logged = self.warehouse.sales_file_log.read_without([batch])
-        land_sales_batch(self.warehouse, intake.unseen_files(rows, logged), batch)
+        land_sales_batch(self.warehouse, intake.unseen_files(rows, logged), batch, utc_now())
 
     def result(self) -> DataFrame:
         return self.warehouse.sales_raw.read()
@@ -98,7 +98,7 @@ class CustomerUpsert(StreamJob):
         self.file_log = BatchTable(self.folder / "files", schemas.FILE_LOG)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        with cached(parse_files(rows, schemas.CUSTOMER_RECORD)) as parsed:
+        with intake.parsed_once(rows, schemas.CUSTOMER_RECORD) as parsed:
             records = customers.standardize_customers(file_records(parsed))
             accepted, rejected = customers.split_customers(records)
             cleaned, quarantined = customers.screen_customers(accepted)

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.runtime import scratch_folder
+from starmart.sources.filesystem import Location
 from starmart.sources.landing import restore_files, stream_landing_folder
-from starmart.streaming.job import StreamJob, stream_table
+from starmart.sources.streams import stream_folder
+from starmart.streaming.job import StreamJob
 
 
 class Replay:
@@ -17,14 +19,14 @@ class Replay:
 
     def __init__(self, deliveries: int = 3):
         self.deliveries = deliveries
-        self._folders = []
+        self._folders: list[Location] = []
 
     def rows(self, table: DataFrame) -> DataFrame:
         """A stream of all rows of a raw table."""
         folder = self._new_folder(table)
         dealt = table.withColumn("delivery", self._deal("insert_date"))
         dealt.write.parquet(str(folder / "waiting"), "append", partitionBy="delivery")
-        return stream_table(table.sparkSession, f"{folder}/delivered/*", table.schema)
+        return stream_folder(table.sparkSession, f"{folder}/delivered/*", table.schema)
 
     def files(self, files: DataFrame) -> DataFrame:
         """A stream of all files in a table of landed files."""
@@ -44,7 +46,7 @@ class Replay:
     def _deal(self, column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(self.deliveries))
 
-    def _new_folder(self, source: DataFrame):
+    def _new_folder(self, source: DataFrame) -> Location:
         folder = scratch_folder(source.sparkSession, "replay")
         (folder / "delivered").make_folder()
         for delivery in range(self.deliveries):

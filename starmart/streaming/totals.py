@@ -77,7 +77,7 @@ class CorrectedRevenue(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         valid = sales.split_sales(rows.select(*schemas.SALES_RAW.names)).passed
         with cached(sales.collapse_batch(valid)) as arrived:
-            # Totals go first: while they are missing, the versions are still those before the batch.
+            # Totals go first: while they are missing, this batch has not touched the versions.
             if batch not in self.totals_after.batches():
                 self.totals_after.write_batch(batch, self._totals_with(arrived))
             self.versions.upsert(arrived, newest_sales)
