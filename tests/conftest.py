@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from starmart.runtime import build_session
+from starmart.sources.filesystem import Location
 from starmart.sources.warehouse import Warehouse
+from tests.support import Stop
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +33,18 @@ def data_dir() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stop_before(monkeypatch) -> set[str]:
+    """Add a path to stop, once, just before a write under it becomes visible."""
+    paths, touch = set(), Location.touch
+
+    def touch_or_stop(marker: Location) -> None:
+        for path in [path for path in list(paths) if marker.path.startswith(path)]:
+            paths.remove(path)
+            raise Stop(path)
+        touch(marker)
+
+    monkeypatch.setattr(Location, "touch", touch_or_stop)
+    return paths

@@ -34,14 +34,14 @@ SALE_TIMES = [
 ]
 AWKWARD_TEXTS = [' a,"b"\\ ', "line\nbreak", "crlf\r\nand\rcr", "Ölmü 😀", "#", '""', "\\", "\ttab"]
 
-SALE_IDS = [f"T{n}" for n in range(120)] + ["", " T1", "t1", "T" * 30, "￿", "😀"]
+SALE_IDS = [f"T{n}" for n in range(120)] + ["", " T1", "t1", "T" * 30, "\uffff", "😀"]
 CUSTOMER_IDS = [f"C{n}" for n in range(1, 25)]
 PRODUCT_IDS = ["P41000", "P1", "P2", "P3", "P4", "P5", "p1", ""]
 REGIONS = ["Varnmark", "Kestmoor", "varnmark", "Varnmark ", "Ølvmere", "", None]
 CATEGORIES = ["Audio", "Optics", "Toys, Games", "", None]
 NAMES = ["Ada Vell", "Ada Vell 12", "Ada 12 ", "123", "A&B", "  ", "", "é" * 50, "é" * 51, None]
 EMAILS = [f"User{n}@Mail.Example" for n in range(150)] + [None, "", " a@b.io", "a@b.io\n"] * 30
-JOIN_DATES = ["2021-04-07", "2021/04/07", "2021-04-07T23:00:00Z", "2021-4-7", "2021-02-30", "", None]
+JOIN_DATES = ["2021-04-07", "2021/04/07", "2021-04-07T23:00Z", "2021-4-7", "2021-02-30", "", None]
 POINTS = ["10", " 7 ", "+5", "-3", "1000000", "1000001", "99999999999", "1.5", "n/a", "", None]
 
 

@@ -13,11 +13,17 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.queries.expected import expected_sql
+from starmart.runtime import literal_table
 from starmart.sources.snapshot import SNAPSHOT_SCHEMAS, table_path
+from starmart.sources.tables import Table
 
 RUN_TIME = datetime(2026, 4, 1)
 
 
+class Stop(Exception):
+    """Stands for the sudden end of the process."""
+
+
 def day(number: int, month: int = 1, year: int = 2025) -> datetime:
     return datetime(year, month, number)
 
@@ -99,6 +105,10 @@ def deliver(folder: Path, name: str, content: str | list, arrival: datetime) ->
     return str(folder)
 
 
+def fill(table: Table, made: list[dict]) -> None:
+    table.write(literal_table(table.location.spark, made, table.schema))
+
+
 def stored_files(root) -> dict[Path, int]:
     """Every file under a folder, with the time it was last written."""
     return {p: p.stat().st_mtime_ns for p in Path(str(root)).rglob("*") if p.is_file()}
@@ -155,3 +165,9 @@ def assert_matches_sql(name: str, result: DataFrame, snapshot_dir) -> None:
     for got, wanted in zip(actual, expected):
         assert all(map(same, got, wanted)), f"{name}: got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"{name}: got {len(actual)} rows, expected {len(expected)}"
+
+
+def sql_rows(name: str, snapshot_dir) -> list[tuple]:
+    """What the query's SQL returns."""
+    with open_snapshot(snapshot_dir) as database:
+        return database.sql(expected_sql(name)).fetchall()
