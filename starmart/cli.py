@@ -6,10 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.dates import DAY_FIRST, MONTH_FIRST
 from starmart.functions.money import DiscountUnit
 from starmart.layers.audit import utc_now
+from starmart.operators.rules import Rule
 from starmart.plans import publish, refresh
 from starmart.plans.customer_load import CustomerOptions, run_customer_load
 from starmart.plans.promotion import PromotionOptions, run_gold_promotion
@@ -33,6 +35,7 @@ def _moment(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+_RULES = {"type": _setting, "action": "append", "default": [], "metavar": "MESSAGE=CONDITION"}
 _ARGUMENTS = {
     "name": {"help": "a query that the command 'list' shows"},
     "statement": {"help": "Spark SQL, in which every table has its name"},
@@ -46,28 +49,44 @@ _ARGUMENTS = {
     "--day-first": {"action": "store_true", "help": "read the sale date 03-05-2023 as 3 May"},
     "--repair-quantities": {"action": "store_true", "help": "flip negative quantities"},
     "--stamp-run-time": {"action": "store_true", "help": "date raw sales by run, not by file"},
+    "--sales-rule": {**_RULES, "help": "also reject the cleaned sales that meet the SQL condition"},
+    "--customer-rule": {**_RULES, "help": "also quarantine the raw customers that meet it"},
     "--trim": {"action": "store_true", "help": "trim customer fields at intake"},
     "--discount-unit": {"choices": list(map(str, DiscountUnit)), "default": DiscountUnit.FRACTION},
+    "--changed-only": {"action": "store_true", "help": "promote only changed and held sales"},
     "--fail-on-violation": {"action": "store_true", "help": "promote no sale if any is unfit"},
 }
 _JOB = ("--warehouse", "--run-time")
-_SALES = ("--day-first", "--repair-quantities", "--stamp-run-time")
-_PROMOTION = ("--discount-unit", "--fail-on-violation")
-_ALL_STAGES = (*_JOB, *_SALES, "--trim", *_PROMOTION)
+_SALES = ("--day-first", "--repair-quantities", "--stamp-run-time", "--sales-rule")
+_CUSTOMERS = ("--trim", "--customer-rule")
+_PROMOTION = ("--discount-unit", "--fail-on-violation", "--changed-only")
+_ALL_STAGES = (*_JOB, *_SALES, *_CUSTOMERS, *_PROMOTION)
+
+
+def _rules(conditions: Sequence[tuple[str, str]]) -> list[Rule]:
+    return [Rule(message, F.expr(condition)) for message, condition in conditions]
 
 
 def _sales_options(args: Arguments) -> SalesOptions:
-    layouts = DAY_FIRST if args.day_first else MONTH_FIRST
-    return SalesOptions(layouts, args.repair_quantities, stamp_run_time=args.stamp_run_time)
+    return SalesOptions(
+        date_layouts=DAY_FIRST if args.day_first else MONTH_FIRST,
+        repair_quantities=args.repair_quantities,
+        extra_rules=_rules(args.sales_rule),
+        stamp_run_time=args.stamp_run_time,
+    )
+
+
+def _customer_options(args: Arguments) -> CustomerOptions:
+    return CustomerOptions(args.trim, _rules(args.customer_rule))
 
 
 def _promotion_options(args: Arguments) -> PromotionOptions:
-    return PromotionOptions(DiscountUnit(args.discount_unit), args.fail_on_violation)
+    unit = DiscountUnit(args.discount_unit)
+    return PromotionOptions(unit, args.fail_on_violation, args.changed_only)
 
 
 def _options(args: Arguments) -> refresh.Options:
-    customers = CustomerOptions(args.trim)
-    return refresh.Options(_sales_options(args), customers, _promotion_options(args))
+    return refresh.Options(_sales_options(args), _customer_options(args), _promotion_options(args))
 
 
 def _init(spark: SparkSession, args: Arguments) -> None:
@@ -84,7 +103,7 @@ def _load_sales(spark: SparkSession, args: Arguments) -> None:
 def _load_customers(spark: SparkSession, args: Arguments) -> None:
     """Land new customer files and upsert each customer's newest record into silver."""
     warehouse = Warehouse(spark, args.warehouse)
-    run_customer_load(warehouse, args.customers, args.run_time, CustomerOptions(args.trim))
+    run_customer_load(warehouse, args.customers, args.run_time, _customer_options(args))
 
 
 def _promote(spark: SparkSession, args: Arguments) -> None:
@@ -139,7 +158,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "init": (_init, ["--warehouse"]),
     "load-sales": (_load_sales, ["--sales", *_JOB, *_SALES]),
-    "load-customers": (_load_customers, ["--customers", *_JOB, "--trim"]),
+    "load-customers": (_load_customers, ["--customers", *_JOB, *_CUSTOMERS]),
     "promote": (_promote, [*_JOB, *_PROMOTION]),
     "refresh": (_refresh, ["--sales", "--customers", *_ALL_STAGES, "--output"]),
     "rebuild": (_rebuild, _ALL_STAGES),

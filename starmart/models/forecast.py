@@ -27,6 +27,7 @@ SEASON_HARMONICS = 3
 # The age in days at which a day counts half: the shape changes slowly, a category's level faster.
 SHAPE_HALF_LIFE = 365
 LEVEL_HALF_LIFE = 60
+MAX_LOG_SALES = 100.0
 
 
 def _weight(half_life: int) -> Column:
@@ -63,7 +64,8 @@ def _shape(history: DataFrame, days: int) -> DataFrame:
         calendar = model.transform(calendar.withColumn("features", features))
     else:
         calendar = calendar.withColumn("prediction", F.lit(0.0))
-    expected = F.exp("prediction")
+    # Carried back to a stray date of long ago, the trend must not overflow.
+    expected = F.exp(F.least("prediction", F.lit(MAX_LOG_SALES)))
     weighted_past = F.sum(expected * _weight(LEVEL_HALF_LIFE)).over(Window.partitionBy())
     shape = calendar.select("offset", F.try_divide(expected, weighted_past).alias("shape"))
     return shape.where(F.col("offset") >= 0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.dates import day_of
 from starmart.layers.sales import load_metrics
+from starmart.operators.ordering import number_rows
 from starmart.operators.quantiles import exact_percentiles
 from starmart.runtime import materialize
 
@@ -35,14 +36,18 @@ def load_freshness(raw: DataFrame) -> DataFrame:
 
 def reject_rate_alerts(raw: DataFrame, baseline_batches: int = 7, factor: int = 2) -> DataFrame:
     """The batches whose reject rate is more than ``factor`` times that of the batches before."""
-    # One row per batch passes through this window, however many sales the batches hold.
-    preceding = Window.orderBy("insert_date").rowsBetween(-baseline_batches, -1)
-    batches = load_metrics(raw, "insert_date").select(
-        "insert_date",
-        "input_rows",
-        "invalid_rows",
-        F.sum("input_rows").over(preceding).alias("baseline_rows"),
-        F.sum("invalid_rows").over(preceding).alias("baseline_invalid"),
+    counts = load_metrics(raw, "insert_date").select("insert_date", "input_rows", "invalid_rows")
+    own, earlier = F.col("distance") == 0, F.col("distance") > 0
+    # Each batch hands its counts to the next few, so no one task has to see all batches in order.
+    batches = (
+        number_rows(counts, "batch_no", ["insert_date"])
+        .withColumn("distance", F.explode(F.sequence(F.lit(0), F.lit(baseline_batches))))
+        .groupBy(F.col("batch_no") + F.col("distance"))
+        .agg(
+            *[F.max(F.when(own, F.col(name))).alias(name) for name in counts.columns],
+            F.sum(F.when(earlier, F.col("input_rows"))).alias("baseline_rows"),
+            F.sum(F.when(earlier, F.col("invalid_rows"))).alias("baseline_invalid"),
+        )
     )
 
     # The two fractions are cross-multiplied, so the comparison is exact.

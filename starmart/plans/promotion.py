@@ -4,22 +4,35 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starmart.functions.dates import time_literal
 from starmart.functions.money import DiscountUnit
 from starmart.layers import gold
 from starmart.layers.audit import stamp_audit
 from starmart.layers.customers import upsert_customers
 from starmart.operators.rules import ERRORS, any_broken
+from starmart.plans.watermarks import advance_watermark, read_watermark
 from starmart.runtime import materialize, run_together
-from starmart.sources.warehouse import GOLD, Warehouse
+from starmart.sources.warehouse import Warehouse
+
+PROMOTION = "sales_gold"
 
 
 @dataclass(frozen=True)
 class PromotionOptions:
-    """How to read discounts, and whether an unfit sale fails the run instead of being held."""
+    """Departures from the standard promotion.
+
+    With ``fail_on_violation``, an unfit sale fails the run instead of being held back.
+
+    The standard promotion takes all of silver and renews every fact's ``update_date``. With
+    ``changed_only`` it takes just the sales that were updated since its last run or are still
+    held, so that a large fact table is rewritten only where something happened.
+    """
 
     discount_unit: DiscountUnit = DiscountUnit.FRACTION
     fail_on_violation: bool = False
+    changed_only: bool = False
 
 
 STANDARD = PromotionOptions()
@@ -35,55 +48,70 @@ def promote_customers(warehouse: Warehouse, run_time: datetime) -> None:
     warehouse.gold_customers.upsert(changes, upsert_customers)
 
 
-def promote_products(warehouse: Warehouse, run_time: datetime) -> None:
-    """Upsert the products described on silver sales into the product dimension."""
-    changes = gold.build_products(warehouse.silver_sales.read(), run_time)
-    warehouse.gold_products.upsert(changes, gold.upsert_products)
+def promote_products(warehouse: Warehouse, sales: DataFrame, run_time: datetime) -> None:
+    """Upsert the products described on silver ``sales`` into the product dimension."""
+    warehouse.gold_products.upsert(gold.build_products(sales, run_time), gold.upsert_products)
 
 
 def promote_transactions(
-    warehouse: Warehouse, run_time: datetime, options: PromotionOptions = STANDARD
+    warehouse: Warehouse, sales: DataFrame, run_time: datetime, options: PromotionOptions = STANDARD
 ) -> None:
-    """Upsert the silver sales that the fact table accepts, and list the others with reasons.
+    """Upsert the silver ``sales`` that the fact table accepts, and list the others with reasons.
 
-    Held sales stay in silver, so every promotion tries them again and replaces that list.
+    That list replaces the previous one only after the facts are stored, so a stop cannot make a
+    released sale vanish from both.
     """
-    sales = warehouse.silver_sales.read()
-    star = [warehouse.tables()[name].read() for name in GOLD]
-    warehouse.sales_quarantine.write(gold.held_sales(sales, *star, options.discount_unit))
+    unfit = gold.held_sales(
+        sales,
+        warehouse.gold_transactions.read(),
+        warehouse.gold_customers.read(),
+        warehouse.gold_products.read(),
+        options.discount_unit,
+    )
+    with warehouse.sales_quarantine.staged(unfit) as held:
+        if options.fail_on_violation and (sale := held.first()):
+            raise ConstraintViolation(f"Sale {sale.transaction_id}: {sale[ERRORS]}")
+        accepted = sales.join(held, "transaction_id", "left_anti")
+        changes = gold.build_fact(accepted, run_time, options.discount_unit)
+        warehouse.gold_transactions.upsert(changes, gold.upsert_facts)
 
-    held = warehouse.sales_quarantine.read()
-    if options.fail_on_violation and (sale := held.first()):
-        raise ConstraintViolation(f"Sale {sale.transaction_id}: {sale[ERRORS]}")
-    accepted = sales.join(held, "transaction_id", "left_anti")
-    changes = gold.build_fact(accepted, run_time, options.discount_unit)
-    warehouse.gold_transactions.upsert(changes, gold.upsert_facts)
+
+def _changed_or_held_sales(warehouse: Warehouse) -> DataFrame:
+    mark = read_watermark(warehouse.etl_metadata.read(), PROMOTION)
+    # Sales at the mark are taken again, because two loads may share a run time.
+    changed = warehouse.silver_sales.read().where(F.col("update_date") >= time_literal(mark))
+    held = warehouse.sales_quarantine.read().select(*changed.columns)
+    return changed.unionByName(held.join(changed, "transaction_id", "left_anti"))
 
 
 def run_gold_promotion(
     warehouse: Warehouse, run_time: datetime, options: PromotionOptions = STANDARD
 ) -> None:
     """The whole job. Dimensions go first, so no stored fact ever lacks its customer or product."""
+    if options.changed_only:
+        sales = _changed_or_held_sales(warehouse)
+    else:
+        sales = warehouse.silver_sales.read()
     run_together(
         warehouse.spark,
         lambda: promote_customers(warehouse, run_time),
-        lambda: promote_products(warehouse, run_time),
+        lambda: promote_products(warehouse, sales, run_time),
     )
-    promote_transactions(warehouse, run_time, options)
+    promote_transactions(warehouse, sales, run_time, options)
+    if options.changed_only and (latest := sales.agg(F.max("update_date")).first()[0]):
+        advance_watermark(warehouse.etl_metadata, latest, PROMOTION)
 
 
 def apply_corrections(
-    warehouse: Warehouse, run_time: datetime, options: PromotionOptions = STANDARD
+    warehouse: Warehouse, run_time: datetime, unit: DiscountUnit = DiscountUnit.FRACTION
 ) -> DataFrame:
     """Promote only the silver sales that correct a stored fact, and return them as facts.
 
     Each carries the ``stored_month`` it was in before. Other months' files are not touched.
     """
     facts = warehouse.gold_transactions
-    unit = options.discount_unit
     fit = warehouse.silver_sales.read().where(~any_broken(gold.fact_constraints(unit)))
-    stored = facts.locate(fit, how="inner")
-    corrections = materialize(gold.build_fact(stored, run_time, unit), "corrections")
+    corrections = materialize(gold.build_fact(facts.locate(fit), run_time, unit), "corrections")
     facts.upsert(corrections, gold.upsert_facts)
     return corrections
 

@@ -51,9 +51,10 @@ def run_refresh(
     return refresh_report(warehouse.gold_transactions.read(), warehouse.gold_products.read())
 
 
-def _catch_up(
+def catch_up(
     warehouse: Warehouse, run_time: datetime, options: Options, before: datetime | None = None
 ) -> None:
+    """Bring silver and gold up to date with raw, or with what was loaded ``before`` a moment."""
     run_together(
         warehouse.spark,
         lambda: load_new_sales(warehouse, run_time, options.sales, before),
@@ -65,7 +66,7 @@ def _catch_up(
 def run_rebuild(warehouse: Warehouse, run_time: datetime, options: Options = STANDARD) -> None:
     """Empty silver, gold and the watermarks, derive them from raw again, and open gold to SQL."""
     warehouse.init_layers(reset=True)
-    _catch_up(warehouse, run_time, options)
+    catch_up(warehouse, run_time, options)
     warehouse.register_views(*GOLD)
 
 
@@ -96,6 +97,6 @@ def run_backfill(warehouse: Warehouse, run_time: datetime, options: Options = ST
     finished = warehouse.backfill_log.batches()
     for start, end in sorted(quarters.select("start", F.add_months("start", 3)).collect()):
         if start.isoformat() not in finished:
-            _catch_up(warehouse, run_time, options, before=datetime.combine(end, time.min))
+            catch_up(warehouse, run_time, options, before=datetime.combine(end, time.min))
             warehouse.backfill_log.write_batch(start.isoformat(), _progress(warehouse, start))
             log.info("Backfilled the quarter from %s", start)

@@ -111,7 +111,7 @@ def customer_promotion(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def product_dimension(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The product dimension after each product's latest description in silver is upserted."""
     warehouse = sandbox(spark, snapshot_dir, "silver_sales", "gold_products")
-    promotion.promote_products(warehouse, RUN_TIME)
+    promotion.promote_products(warehouse, warehouse.silver_sales.read(), RUN_TIME)
     return warehouse.gold_products.read()
 
 
@@ -130,6 +130,15 @@ def gold_promotion_percent(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return warehouse.gold_transactions.read().select("transaction_id", "total_value")
 
 
+def gold_incremental_promotion(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The fact table after a promotion, new loads from raw, and a promotion of what changed."""
+    warehouse = sandbox(spark, snapshot_dir, *SALES_STATE, *CUSTOMER_STATE, *GOLD)
+    changed_only = promotion.PromotionOptions(changed_only=True)
+    promotion.run_gold_promotion(warehouse, RUN_TIME, changed_only)
+    refresh.catch_up(warehouse, RUN_TIME, refresh.Options(promotion=changed_only))
+    return warehouse.gold_transactions.read()
+
+
 def orphan_retry(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The orphans of a promotion, and whether a customer load and a retry release them."""
     warehouse = sandbox(spark, snapshot_dir, *_SILVER_AND_GOLD, "customers_raw")

@@ -36,6 +36,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in store.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        store, path = self._open()
+        return store.getContentSummary(path).getLength()
+
     def zero_byte_files(self) -> dict[str, int]:
         """The files without content in this folder, with their modification time in millis."""
         store, path = self._open()

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,8 @@ class Table:
     seed: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    # A finished version never changes, so what has been learned about it is remembered.
+    _finished: set[str] = field(default_factory=set, init=False, repr=False)
 
     def exists(self) -> bool:
         return self.seed is not None or bool(self._versions())
@@ -58,7 +60,14 @@ class Table:
     def write(self, rows: DataFrame) -> None:
         """Replace all rows."""
         with self._new_version(_FULL) as folder:
-            self._save(rows.to(self.schema), folder)
+            self._save(rows, folder)
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write ``rows`` and yield them as stored. They replace the table if the block succeeds."""
+        with self._new_version(_FULL) as folder:
+            self._save(rows, folder)
+            yield self._load([folder.path])
 
     def clear(self) -> None:
         """Create the table without rows, or empty it."""
@@ -81,7 +90,8 @@ class Table:
         """The finished versions from the latest full one on, oldest first."""
         versions = []
         for name in reversed(self._folder_names()):
-            if (self.location / name / _MARKER).exists():
+            if name in self._finished or (self.location / name / _MARKER).exists():
+                self._finished.add(name)
                 versions.append(_Version(name.partition("-")[2], self.location / name))
                 if versions[-1].label == _FULL:
                     break
@@ -109,9 +119,12 @@ class Table:
         yield folder
         (folder / _MARKER).touch()
 
-    def _save(self, rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _save(self, rows: DataFrame, folder: Location) -> None:
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        rows.write.save(folder.path, self.file_format, partitionBy=partition_by, **options)
+        self._writer(rows.to(self.schema)).save(folder.path, self.file_format, **options)
 
 
 @dataclass(frozen=True)
@@ -126,13 +139,48 @@ class BatchTable(Table):
         if batch == _FULL or not batch.replace("-", "").isalnum():
             raise ValueError(f"{batch!r} cannot name a batch")
         with self._new_version(batch) as folder:
-            self._save(rows.to(self.schema), folder)
+            self._save(rows, folder)
 
     def read_without(self, batches: Collection[str]) -> DataFrame:
         """All rows but those of ``batches``, whose files are not even listed."""
         return self._load([path for name, path in self._current().items() if name not in batches])
 
 
+@dataclass(frozen=True, kw_only=True)
+class FoldedTable(BatchTable):
+    """A keyed table for frequent small upserts, which cannot each afford to rewrite it.
+
+    ``fold`` reduces any rows to one per key, whatever their order and however often they repeat.
+    An upsert is stored as a batch that readers fold in. Only when the batches have grown to half
+    the size of the rest, or too many, is the table written afresh.
+    """
+
+    fold: Callable[[DataFrame], DataFrame]
+    max_batches: int = 100
+
+    def read(self) -> DataFrame:
+        current = self._current()
+        rows = self._load(list(current.values()))
+        return self.fold(rows) if len(current) > 1 else rows
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys`` in all its columns. Only those are folded."""
+        return self.fold(super().read().join(keys, keys.columns, "left_semi"))
+
+    def upsert_batch(self, batch: str, changes: DataFrame) -> None:
+        """Fold ``changes`` into the table. Doing so again changes nothing."""
+        changes = changes.to(self.schema)
+        if self._is_rewrite_due():
+            self.write(self.fold(super().read().union(changes)))
+        else:
+            self.write_batch(batch, self.fold(changes))
+
+    def _is_rewrite_due(self) -> bool:
+        sizes = {version.label: version.folder.size() for version in self._versions()}
+        settled = sizes.pop(_FULL, 0)
+        return len(sizes) >= self.max_batches or 2 * sum(sizes.values()) >= settled
+
+
 @dataclass(frozen=True, kw_only=True)
 class MonthlyTable(Table):
     """A keyed table with a folder per month of the non-null ``time`` column.
@@ -145,7 +193,6 @@ class MonthlyTable(Table):
     time: str
     month: str
     sort_by: Sequence[str]
-    # A finished version never changes, so its folders need to be listed only once.
     _months_in: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
     _last_scan: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -170,33 +217,29 @@ class MonthlyTable(Table):
             for month, version in self._version_by_month().items()
         }
 
-    def write(self, rows: DataFrame) -> None:
-        with self._new_version(_FULL) as folder:
-            self._save_by_month(rows, folder)
-
-    def locate(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add ``stored_month``: where the table holds the row's key, null if it does not."""
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is stored, each with the ``stored_month`` that holds it."""
         stored = self.read_with_month().select(self.key, F.col(self.month).alias(STORED_MONTH))
-        return rows.join(stored, self.key, how)
+        return rows.join(stored, self.key)
 
     def upsert(self, changes: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored rows, changes)``, rewriting only the months this can affect.
 
         Those are the months in which a changed key is stored and the months of the changes
-        themselves. Finding them reads only keys, or nothing if ``changes`` is already located.
+        themselves. Finding them reads nothing but keys and times.
         """
         stored_months = self.month_folders().keys()
         if not stored_months:
             super().upsert(changes, combine)
             return
-        located = changes if STORED_MONTH in changes.columns else self.locate(changes)
-        touched = located.select(F.explode(F.array(STORED_MONTH, month_label(self.time))))
-        months = {month for (month,) in touched.dropna().distinct().collect()}
+        origins = self.locate(changes.select(self.key)).select(STORED_MONTH)
+        touched = origins.union(changes.select(month_label(self.time))).distinct()
+        months = {month for (month,) in touched.collect()}
         if not months:
             return
         rows = combine(self.read(months), changes)
         with self._new_version(_FULL if months >= stored_months else "months") as folder:
-            self._save_by_month(rows, folder)
+            self._save(rows, folder)
             # A month that loses its last row still needs a folder, to hide the earlier one.
             for month in (months & stored_months).difference(self._months(folder)):
                 (folder / f"{self.month}={month}").make_folder()
@@ -227,12 +270,11 @@ class MonthlyTable(Table):
             self._last_scan[paths] = scan
         return scan
 
-    def _save_by_month(self, rows: DataFrame, folder: Location) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing splits a large month over many tasks and packs small ones together.
-        arranged = (
-            rows.to(self.schema)
-            .withColumn(self.month, month_label(self.time))
+        return (
+            rows.withColumn(self.month, month_label(self.time))
             .hint("rebalance", self.month)
             .sortWithinPartitions(self.month, *self.sort_by)
+            .write.partitionBy(self.month)
         )
-        self._save(arranged, folder, partition_by=self.month)

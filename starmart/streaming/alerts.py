@@ -14,6 +14,8 @@ from starmart.sources.tables import BatchTable, Table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.job import StreamJob
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 NOTICES = schemas.columns(
     transaction_id=schemas.TEXT,
     customer_id=schemas.TEXT,
@@ -34,16 +36,27 @@ class HighValueNotices(StreamJob):
     """Announces each high-value sale once, with its buyer. Takes a stream of raw sales.
 
     A row may be resent at any time, so the announced sales are remembered for good, on disk.
+    That state is split into ``state_partitions``, by default one per core.
     """
 
     name = "high_value_notices"
-    has_large_state = True
 
-    def __init__(self, warehouse: Warehouse, threshold: int = HIGH_VALUE):
+    def __init__(
+        self, warehouse: Warehouse, threshold: int = HIGH_VALUE, state_partitions: int | None = None
+    ):
         super().__init__(warehouse)
         self.threshold = threshold
+        self.state_partitions = state_partitions
         self.notices = BatchTable(self.folder / "notices", NOTICES)
 
+    def state_settings(self) -> dict[str, str]:
+        cores = self.warehouse.spark.sparkContext.defaultParallelism
+        return {
+            "spark.sql.shuffle.partitions": str(self.state_partitions or cores),
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             split_sales(stream)

@@ -4,28 +4,34 @@ None of them sets an event-time watermark: a sale may be corrected years later a
 Spark repeats a batch that was cut short, so every job makes sure that a repeat changes nothing.
 """
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.sources.warehouse import Warehouse
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have the queries that are started in the block keep their state outside the heap."""
-    previous = spark.conf.get(_STATE_STORE_SETTING)
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE_SETTING, previous)
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a starting query to take its copy of them."""
+    with _STARTING:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -33,12 +39,15 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
-    has_large_state = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.folder = warehouse.root / "live" / self.name
 
+    def state_settings(self) -> dict[str, str]:
+        """Spark settings for the job's state. The checkpoint fixes them at the first start."""
+        return {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before ``store``."""
         return stream
@@ -59,7 +68,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", str(self.folder / "checkpoint"))
             .foreachBatch(lambda rows, batch_id: self.store(rows, f"stream-{batch_id:09d}"))
         )
-        with _state_on_disk(stream.sparkSession) if self.has_large_state else nullcontext():
+        with _starting_with(stream.sparkSession, self.state_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> None:

@@ -16,10 +16,9 @@ from starmart.layers.audit import last_arrival, utc_now
 from starmart.operators.merge import latest_per_key
 from starmart.plans import intake
 from starmart.plans.sales_load import land_sales_batch
-from starmart.runtime import run_together
-from starmart.sources.feeds import file_records
-from starmart.sources.filesystem import Location
-from starmart.sources.tables import BatchTable, MonthlyTable, Table
+from starmart.runtime import cached, run_together
+from starmart.sources.feeds import file_records, parse_files
+from starmart.sources.tables import BatchTable, FoldedTable
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.job import StreamJob
 
@@ -29,26 +28,23 @@ LIVE_CUSTOMERS = schemas.extend(
 )
 
 
-def live_sales_table(location: Location) -> MonthlyTable:
-    """The current version of each sale, by the month in which it was first loaded."""
-    return MonthlyTable(
-        location,
-        LIVE_SALES,
-        key="transaction_id",
-        time="insert_date",
-        month="load_month",
-        sort_by=("transaction_id",),
-    )
+def sale_versions(valid: DataFrame) -> DataFrame:
+    """Valid raw rows as sales that were loaded just once."""
+    return valid.select(*schemas.SALES_RAW.names, F.col("insert_date").alias("last_insert_date"))
 
 
-def newest_sales(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Of each sale in either input, the version loaded last and the time of the first load."""
-    both = stored.unionByName(arrived.select(*stored.columns))
+def newest_sales(versions: DataFrame) -> DataFrame:
+    """Of each sale, the version that was loaded last, with the time of the first load."""
     order = ["last_insert_date", *schemas.SALE_ATTRIBUTES]
-    newest = latest_per_key(both, ["transaction_id"], order, first_load=F.min("insert_date"))
+    newest = latest_per_key(versions, ["transaction_id"], order, first_load=F.min("insert_date"))
     return newest.withColumn("insert_date", F.col("first_load")).drop("first_load")
 
 
+def newest_customers(records: DataFrame) -> DataFrame:
+    """Of each customer, the record that arrived last."""
+    return last_arrival(records, "customer_id")
+
+
 class SalesIngest(StreamJob):
     """Appends each arriving sales file to the raw table once. Takes a stream of landed files."""
 
@@ -71,14 +67,14 @@ class SalesUpsert(StreamJob):
     def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
         super().__init__(warehouse)
         self.run_time = run_time
-        self.silver = live_sales_table(self.folder / "sales")
+        self.silver = FoldedTable(self.folder / "sales", LIVE_SALES, fold=newest_sales)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        valid, invalid = sales.split_sales(rows.select(*schemas.SALES_RAW.names))
+        valid, invalid = sales.split_sales(rows)
         rejects = sales.reject_records(invalid, self.run_time or utc_now())
         run_together(
             rows.sparkSession,
-            lambda: self.silver.upsert(sales.collapse_batch(valid), newest_sales),
+            lambda: self.silver.upsert_batch(batch, sale_versions(valid)),
             lambda: self.warehouse.sales_rejects.write_batch(batch, rejects),
         )
 
@@ -93,19 +89,18 @@ class CustomerUpsert(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.silver = Table(self.folder / "customers", LIVE_CUSTOMERS)
+        self.silver = FoldedTable(self.folder / "customers", LIVE_CUSTOMERS, fold=newest_customers)
         self.quarantine = BatchTable(self.folder / "quarantine", schemas.CUSTOMER_QUARANTINE)
         self.file_log = BatchTable(self.folder / "files", schemas.FILE_LOG)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        with intake.parsed_once(rows, schemas.CUSTOMER_RECORD) as parsed:
+        with cached(parse_files(rows, schemas.CUSTOMER_RECORD)) as parsed:
             records = customers.standardize_customers(file_records(parsed))
             accepted, rejected = customers.split_customers(records)
             cleaned, quarantined = customers.screen_customers(accepted)
-            newest = last_arrival(self.silver.read().unionByName(cleaned), "customer_id")
             run_together(
                 rows.sparkSession,
-                lambda: self.silver.write(newest),
+                lambda: self.silver.upsert_batch(batch, cleaned),
                 lambda: self.warehouse.customer_rejects.write_batch(batch, rejected),
                 lambda: self.quarantine.write_batch(batch, quarantined),
                 lambda: self.file_log.write_batch(batch, intake.log_entries(parsed, batch)),

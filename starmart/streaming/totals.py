@@ -9,11 +9,10 @@ from starmart.functions.money import money_sum, total_value
 from starmart.layers import sales
 from starmart.layers.gold import fact_constraints
 from starmart.operators.rules import Rule, any_broken, check_constraints
-from starmart.runtime import cached
-from starmart.sources.tables import BatchTable, Table
+from starmart.sources.tables import BatchTable, FoldedTable, Table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.job import StreamJob
-from starmart.streaming.loads import live_sales_table, newest_sales
+from starmart.streaming.loads import LIVE_SALES, newest_sales, sale_versions
 
 COUNTERS = schemas.columns(load_day=schemas.DATE, outcome=schemas.TEXT, row_count=schemas.COUNT)
 REVENUE = schemas.columns(
@@ -34,6 +33,10 @@ class QualityCounters(StreamJob):
         super().__init__(warehouse)
         self.counters = Table(self.folder / "counters", COUNTERS)
 
+    def state_settings(self) -> dict[str, str]:
+        # Tasks count their own rows first, so only a few counts per day are ever shuffled.
+        return {"spark.sql.shuffle.partitions": "4"}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         rules = sales.sales_rules()
         outcomes = [*rules, Rule("Valid", ~any_broken(rules))]
@@ -71,23 +74,22 @@ class CorrectedRevenue(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.versions = live_sales_table(self.folder / "sales")
+        self.versions = FoldedTable(self.folder / "sales", LIVE_SALES, fold=newest_sales)
         self.totals_after = BatchTable(self.folder / "totals", REVENUE)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        valid = sales.split_sales(rows.select(*schemas.SALES_RAW.names)).passed
-        with cached(sales.collapse_batch(valid)) as arrived:
-            # Totals go first: while they are missing, this batch has not touched the versions.
-            if batch not in self.totals_after.batches():
-                self.totals_after.write_batch(batch, self._totals_with(arrived))
-            self.versions.upsert(arrived, newest_sales)
+        arrived = sale_versions(sales.split_sales(rows).passed)
+        # Totals go first: while they are missing, this batch has not touched the versions.
+        if batch not in self.totals_after.batches():
+            self.totals_after.write_batch(batch, self._totals_with(arrived))
+        self.versions.upsert_batch(batch, arrived)
 
     def _totals_with(self, arrived: DataFrame) -> DataFrame:
-        before = self.versions.read().join(arrived, "transaction_id", "left_semi")
+        before = self.versions.read_keys(arrived.select("transaction_id").distinct())
         return (
             self.result()
             .unionByName(_contributions(before, -1))
-            .unionByName(_contributions(newest_sales(before, arrived), 1))
+            .unionByName(_contributions(newest_sales(before.unionByName(arrived)), 1))
             .groupBy("sales_month", "region")
             .agg(
                 F.sum("transactions").alias("transactions"),

@@ -25,6 +25,10 @@ def test_from_files_to_published_reports(spark, tmp_path, capsys):
     main(["publish", *warehouse, "--to", str(tmp_path / "out")])
     assert len(list(tmp_path.glob("out/*/*/*/_SUCCESS"))) == 10
 
+    main(["rebuild", *warehouse, "--sales-rule", "Test price=price = 10"])
+    main(["sql", "SELECT dq_errors FROM sales_rejects", *warehouse])
+    assert "|Invalid quantity; Test price|" in capsys.readouterr().out
+
     main(["unused", *warehouse])
     folders = capsys.readouterr().out.split()
     assert folders and all(Path(folder).is_dir() for folder in folders)

@@ -170,6 +170,29 @@ def test_an_orphan_waits_and_a_correction_keeps_its_buyer(warehouse):
     assert warehouse.sales_quarantine.read().isEmpty()
 
 
+def test_promoting_only_changes_spares_settled_months_and_survives_a_stop(warehouse, stop_before):
+    def sold(name: str, month: int, **changes) -> dict:
+        return sale(name, date=day(1, month), update_date=day(2, month), **changes)
+
+    changed_only = PromotionOptions(changed_only=True)
+    earlier = [sold("settled", 1), sold("orphan", 2, customer_id="C2"), sold("recent", 3)]
+    fill(warehouse.silver_customers, [customer("C1")])
+    fill(warehouse.silver_sales, earlier)
+    run_gold_promotion(warehouse, day(3, 3), changed_only)
+    january = warehouse.gold_transactions.month_folders()["2025-01"]
+
+    fill(warehouse.silver_customers, [customer("C2")])
+    fill(warehouse.silver_sales, [*earlier, sold("new", 4)])
+    stop_before.add(warehouse.gold_transactions.location.path)
+    with pytest.raises(Stop):
+        run_gold_promotion(warehouse, day(3, 4), changed_only)
+    run_gold_promotion(warehouse, day(3, 4), changed_only)
+
+    facts = warehouse.gold_transactions
+    assert values(facts.read(), "transaction_id") == ["new", "orphan", "recent", "settled"]
+    assert facts.month_folders()["2025-01"] == january
+
+
 def test_promotion_options(warehouse):
     fill(warehouse.silver_sales, [sale(price="10.10", discount="0.05")])
     with pytest.raises(ConstraintViolation, match="T1: customer_id_unknown"):

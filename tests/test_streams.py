@@ -1,5 +1,7 @@
 """Streaming jobs that fail in the middle of a batch, or get their rows in another order."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -79,6 +81,17 @@ def test_revenue_survives_a_stop_between_its_two_writes(spark, snapshot, warehou
     assert_matches_sql("stream_corrected_revenue", job.result(), snapshot)
 
 
+def test_state_settings_reach_the_query_and_leave_the_session_alone(spark, snapshot, warehouse):
+    replay, job = Replay(deliveries=1), HighValueNotices(warehouse, state_partitions=3)
+    before = {name: spark.conf.get(name, None) for name in job.state_settings()}
+    replay.run(job, replay.rows(read_table(spark, snapshot, "sales_raw")))
+    assert {name: spark.conf.get(name, None) for name in before} == before
+
+    checkpoint = Path(job.folder.path) / "checkpoint"
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets/0").read_text()
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == 3
+
+
 def test_stream_and_batch_load_do_not_land_the_same_file(spark, warehouse, tmp_path):
     landing = deliver(tmp_path / "in", "a", [sale_record("T1")], day(2))
     land_sales(warehouse, landing, day(9))

@@ -1,6 +1,7 @@
 """Stored tables: atomic writes, replaceable batches and month-wise upserts."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +9,11 @@ import pytest
 
 from starmart import schemas
 from starmart.layers.gold import upsert_facts
+from starmart.operators.merge import latest_per_key
 from starmart.queries.sandbox import database_table
 from starmart.runtime import literal_table
 from starmart.sources.database import Database
+from starmart.sources.tables import FoldedTable
 from starmart.sources.warehouse import Warehouse
 from tests.support import day, fact, plan_of, product, rows, sale, stored_files, values
 
@@ -70,6 +73,17 @@ def test_unsafe_batch_names_are_refused(spark, warehouse, name):
         warehouse.sales_raw.write_batch(name, sales(spark, "T1"))
 
 
+def test_small_upserts_leave_a_folded_table_in_place_until_they_pile_up(spark, warehouse):
+    schema = schemas.columns(key=schemas.COUNT, value=schemas.COUNT)
+    fold = partial(latest_per_key, keys=["key"])
+    table = FoldedTable(warehouse.root / "folded", schema, fold=fold, max_batches=2)
+    table.upsert_batch("0", spark.range(20_000).selectExpr("id AS key", "-id AS value"))
+    for batch, value, waiting in (("1", 7, ["1"]), ("2", 5, ["1", "2"]), ("3", 6, [])):
+        table.upsert_batch(batch, literal_table(spark, [{"key": 1, "value": value}], schema))
+        assert table.batches() == waiting
+        assert rows(table.read().where("key < 3")) == [(0, 0), (1, 7), (2, -2)]
+
+
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     table = warehouse.gold_transactions
     table.write(facts(spark, T1=1, T2=2, T3=3))
