@@ -19,9 +19,26 @@ from starmart.plans.sales_load import SalesOptions, run_sales_load
 from starmart.queries.catalog import named_queries
 from starmart.runtime import build_session
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.alerts import HighValueNotices, OrphanRelease
+from starmart.streaming.inputs import LandingFolders
+from starmart.streaming.loads import CustomerUpsert, SalesIngest, SalesUpsert
+from starmart.streaming.totals import CorrectedRevenue, QualityCounters
 
 Arguments = argparse.Namespace
 
+_STREAM_JOBS = {
+    job.name: job
+    for job in (
+        SalesIngest,
+        SalesUpsert,
+        CustomerUpsert,
+        CorrectedRevenue,
+        QualityCounters,
+        HighValueNotices,
+        OrphanRelease,
+    )
+}
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
@@ -39,6 +56,8 @@ _RULES = {"type": _setting, "action": "append", "default": [], "metavar": "MESSA
 _ARGUMENTS = {
     "name": {"help": "a query that the command 'list' shows"},
     "statement": {"help": "Spark SQL, in which every table has its name"},
+    "job": {"choices": _STREAM_JOBS},
+    "--every": {"help": "keep running at this interval, such as '5 minutes', instead of once"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--sales": {"required": True, "help": "landing folder of the sales feed"},
     "--customers": {"required": True, "help": "landing folder of the customer feed"},
@@ -129,6 +148,16 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return warehouse.backfill_log.read().sort("quarter_start")
 
 
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Resume a streaming job on the landing folders."""
+    job = _STREAM_JOBS[args.job](Warehouse(spark, args.warehouse))
+    stream = job.open(LandingFolders(spark, args.sales, args.customers))
+    if args.every:
+        job.start(stream, processingTime=args.every).awaitTermination()
+    else:
+        job.drain(stream)
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Store the calendar, and publish the standard reports and the dashboard's tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -138,16 +167,21 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a statement over the tables of a warehouse."""
-    Warehouse(spark, args.warehouse).register_views()
+    """Run a statement over a warehouse's tables; those of streaming jobs are live_<job>."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.register_views()
+    for name, job in _STREAM_JOBS.items():
+        job(warehouse).result().createOrReplaceTempView(f"live_{name}")
     return spark.sql(args.statement)
 
 
 def _unused(spark: SparkSession, args: Arguments) -> None:
     """List the superseded folders of a warehouse, for housekeeping."""
-    for table in Warehouse(spark, args.warehouse).tables().values():
-        for folder in table.unused_folders():
-            print(folder)
+    warehouse = Warehouse(spark, args.warehouse)
+    for owner in (warehouse, *[job(warehouse) for job in _STREAM_JOBS.values()]):
+        for table in owner.tables().values():
+            for folder in table.unused_folders():
+                print(folder)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -163,6 +197,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "refresh": (_refresh, ["--sales", "--customers", *_ALL_STAGES, "--output"]),
     "rebuild": (_rebuild, _ALL_STAGES),
     "backfill": (_backfill, [*_ALL_STAGES, "--output"]),
+    "stream": (_stream, ["job", "--warehouse", "--sales", "--customers", "--every"]),
     "publish": (_publish, ["--warehouse", "--to"]),
     "sql": (_sql, ["statement", "--warehouse", "--output"]),
     "unused": (_unused, ["--warehouse"]),

@@ -3,58 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.queries.sandbox import RUN_TIME, sandbox
-from starmart.sources.snapshot import read_table, read_tables
-from starmart.streaming.alerts import HighValueNotices, OrphanRelease, arrivals
-from starmart.streaming.job import StreamJob
+from starmart.streaming.alerts import HighValueNotices, OrphanRelease
 from starmart.streaming.loads import CustomerUpsert, SalesIngest, SalesUpsert
 from starmart.streaming.replay import Replay
 from starmart.streaming.totals import CorrectedRevenue, QualityCounters
 
 
-def _replay_files(job: StreamJob, snapshot_dir: str, table: str) -> DataFrame:
-    replay = Replay()
-    return replay.run(job, replay.files(read_table(job.warehouse.spark, snapshot_dir, table)))
-
-
-def _replay_sales(job: StreamJob, snapshot_dir: str) -> DataFrame:
-    replay = Replay()
-    return replay.run(job, replay.rows(read_table(job.warehouse.spark, snapshot_dir, "sales_raw")))
-
-
 def stream_sales_ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The raw table after every sales file has streamed into it exactly once."""
-    return _replay_files(SalesIngest(sandbox(spark, snapshot_dir)), snapshot_dir, "sales_files")
+    job = SalesIngest(sandbox(spark, snapshot_dir))
+    return Replay(spark, snapshot_dir).run(job)
 
 
 def stream_customer_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Silver customers as kept current from the stream of customer files."""
     job = CustomerUpsert(sandbox(spark, snapshot_dir))
-    return _replay_files(job, snapshot_dir, "customer_files")
+    return Replay(spark, snapshot_dir).run(job)
 
 
 def stream_sales_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Silver sales as kept current from the raw stream, late corrections included."""
-    return _replay_sales(SalesUpsert(sandbox(spark, snapshot_dir), RUN_TIME), snapshot_dir)
+    job = SalesUpsert(sandbox(spark, snapshot_dir), RUN_TIME)
+    return Replay(spark, snapshot_dir).run(job)
 
 
 def stream_corrected_revenue(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Revenue by month and region as kept current while sales are corrected."""
-    return _replay_sales(CorrectedRevenue(sandbox(spark, snapshot_dir)), snapshot_dir)
+    job = CorrectedRevenue(sandbox(spark, snapshot_dir))
+    return Replay(spark, snapshot_dir).run(job)
 
 
 def stream_dq_counters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Valid rows and rule failures per load day, counted as raw sales stream in."""
-    return _replay_sales(QualityCounters(sandbox(spark, snapshot_dir)), snapshot_dir)
+    job = QualityCounters(sandbox(spark, snapshot_dir))
+    return Replay(spark, snapshot_dir).run(job)
 
 
 def stream_high_value_sales(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """One notice per high-value sale in the raw stream, however often it is resent."""
     job = HighValueNotices(sandbox(spark, snapshot_dir, "gold_customers"))
-    return _replay_sales(job, snapshot_dir)
+    return Replay(spark, snapshot_dir).run(job)
 
 
 def stream_orphan_release(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The sales that streamed in ahead of their customer, and when each was released."""
-    replay = Replay()
-    streams = map(replay.rows, read_tables(spark, snapshot_dir, "sales_raw", "customers_raw"))
-    return replay.run(OrphanRelease(sandbox(spark, snapshot_dir)), arrivals(*streams))
+    job = OrphanRelease(sandbox(spark, snapshot_dir))
+    return Replay(spark, snapshot_dir).run(job)

@@ -12,6 +12,7 @@ from starmart.operators.joins import lookup
 from starmart.runtime import cached
 from starmart.sources.tables import BatchTable, Table
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.inputs import StreamInputs
 from starmart.streaming.job import StreamJob
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,7 +34,7 @@ HELD_SALES = schemas.columns(
 
 
 class HighValueNotices(StreamJob):
-    """Announces each high-value sale once, with its buyer. Takes a stream of raw sales.
+    """Announces each high-value sale once, with its buyer.
 
     A row may be resent at any time, so the announced sales are remembered for good, on disk.
     That state is split into ``state_partitions``, by default one per core.
@@ -57,9 +58,9 @@ class HighValueNotices(StreamJob):
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def open(self, inputs: StreamInputs) -> DataFrame:
         return (
-            split_sales(stream)
+            split_sales(inputs.sales_raw())
             .passed.select("transaction_id", "customer_id", total_value().alias("total_value"))
             .where(F.col("total_value") > self.threshold)
             .dropDuplicates()
@@ -77,20 +78,12 @@ class HighValueNotices(StreamJob):
         return self.notices.read()
 
 
-def arrivals(sales_raw: DataFrame, customers_raw: DataFrame) -> DataFrame:
-    """Valid sales and usable customer records as one stream; the latter have no transaction."""
-    sold = split_sales(sales_raw).passed.select("transaction_id", "customer_id", "insert_date")
-    customer_id = normalize_customer_id(F.col("customer_id")).alias("customer_id")
-    registered = customers_raw.select(customer_id, "insert_date").dropna()
-    return sold.unionByName(registered, allowMissingColumns=True)
-
-
 class OrphanRelease(StreamJob):
     """Lists the sales that were loaded before their customer, and when that customer came.
 
-    Takes the stream of ``arrivals``. A join of the two streams could never forget a row, as the
-    wait has no limit. But a customer's first load can only move earlier, so a sale that was not
-    ahead of it never will be. Only the held sales and one row per customer have to be kept.
+    A join of the two streams could never forget a row, as the wait has no limit. But a customer's
+    first load can only move earlier, so a sale that was not ahead of it never will be. Only the
+    held sales and one row per customer have to be kept.
     """
 
     name = "orphan_release"
@@ -100,6 +93,14 @@ class OrphanRelease(StreamJob):
         self.known = Table(self.folder / "customers", KNOWN_CUSTOMERS)
         self.held = Table(self.folder / "held", HELD_SALES)
 
+    def open(self, inputs: StreamInputs) -> DataFrame:
+        """Valid sales and usable customer records together; the latter have no transaction."""
+        valid = split_sales(inputs.sales_raw()).passed
+        sold = valid.select("transaction_id", "customer_id", "insert_date")
+        customer_id = normalize_customer_id(F.col("customer_id")).alias("customer_id")
+        registered = inputs.customers_raw().select(customer_id, "insert_date").dropna()
+        return sold.unionByName(registered, allowMissingColumns=True)
+
     def store(self, rows: DataFrame, batch: str) -> None:
         is_sale = F.isnotnull("transaction_id")
         self.known.write(

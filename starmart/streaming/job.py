@@ -12,7 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.inputs import StreamInputs
 
 _STARTING = threading.Lock()
 
@@ -44,13 +46,17 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.folder = warehouse.root / "live" / self.name
 
+    def tables(self) -> dict[str, Table]:
+        """The job's own tables by name."""
+        return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
+
     def state_settings(self) -> dict[str, str]:
         """Spark settings for the job's state. The checkpoint fixes them at the first start."""
         return {}
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations that come before ``store``."""
-        return stream
+    @abstractmethod
+    def open(self, inputs: StreamInputs) -> DataFrame:
+        """The stream whose batches the job stores."""
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: str) -> None:
@@ -61,10 +67,9 @@ class StreamJob(ABC):
         """The table that the job keeps current, as stored now."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        """Start or resume the job on its opened stream, with any of Spark's triggers."""
         writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
+            stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.folder / "checkpoint"))
             .foreachBatch(lambda rows, batch_id: self.store(rows, f"stream-{batch_id:09d}"))
         )

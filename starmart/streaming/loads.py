@@ -4,6 +4,7 @@ Batches can arrive in any order, so a stored row keeps the time it was loaded an
 rows on equal terms. That also makes a repeated batch harmless.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from starmart.runtime import cached, run_together
 from starmart.sources.feeds import file_records, parse_files
 from starmart.sources.tables import BatchTable, FoldedTable
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.inputs import StreamInputs
 from starmart.streaming.job import StreamJob
 
 LIVE_SALES = schemas.extend(schemas.SALES_RAW, last_insert_date=schemas.TIME)
@@ -46,10 +48,13 @@ def newest_customers(records: DataFrame) -> DataFrame:
 
 
 class SalesIngest(StreamJob):
-    """Appends each arriving sales file to the raw table once. Takes a stream of landed files."""
+    """Appends each arriving sales file to the raw table once."""
 
     name = "sales_ingest"
 
+    def open(self, inputs: StreamInputs) -> DataFrame:
+        return inputs.sales_files()
+
     def store(self, rows: DataFrame, batch: str) -> None:
         # The file log is shared with the batch load, so neither lands what the other has.
         logged = self.warehouse.sales_file_log.read_without([batch])
@@ -60,7 +65,7 @@ class SalesIngest(StreamJob):
 
 
 class SalesUpsert(StreamJob):
-    """Keeps a silver sales table current and writes the rejects. Takes a stream of raw sales."""
+    """Keeps a silver sales table current and writes the rejects."""
 
     name = "silver_sales"
 
@@ -68,6 +73,10 @@ class SalesUpsert(StreamJob):
         super().__init__(warehouse)
         self.run_time = run_time
         self.silver = FoldedTable(self.folder / "sales", LIVE_SALES, fold=newest_sales)
+        self.rejects = replace(warehouse.sales_rejects, location=self.folder / "rejects")
+
+    def open(self, inputs: StreamInputs) -> DataFrame:
+        return inputs.sales_raw()
 
     def store(self, rows: DataFrame, batch: str) -> None:
         valid, invalid = sales.split_sales(rows)
@@ -75,7 +84,7 @@ class SalesUpsert(StreamJob):
         run_together(
             rows.sparkSession,
             lambda: self.silver.upsert_batch(batch, sale_versions(valid)),
-            lambda: self.warehouse.sales_rejects.write_batch(batch, rejects),
+            lambda: self.rejects.write_batch(batch, rejects),
         )
 
     def result(self) -> DataFrame:
@@ -83,16 +92,20 @@ class SalesUpsert(StreamJob):
 
 
 class CustomerUpsert(StreamJob):
-    """Keeps a silver customer table current and writes what it refuses. Takes landed files."""
+    """Keeps a silver customer table current and writes what it refuses."""
 
     name = "silver_customers"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.silver = FoldedTable(self.folder / "customers", LIVE_CUSTOMERS, fold=newest_customers)
+        self.rejects = replace(warehouse.customer_rejects, location=self.folder / "rejects")
         self.quarantine = BatchTable(self.folder / "quarantine", schemas.CUSTOMER_QUARANTINE)
         self.file_log = BatchTable(self.folder / "files", schemas.FILE_LOG)
 
+    def open(self, inputs: StreamInputs) -> DataFrame:
+        return inputs.customer_files()
+
     def store(self, rows: DataFrame, batch: str) -> None:
         with cached(parse_files(rows, schemas.CUSTOMER_RECORD)) as parsed:
             records = customers.standardize_customers(file_records(parsed))
@@ -101,7 +114,7 @@ class CustomerUpsert(StreamJob):
             run_together(
                 rows.sparkSession,
                 lambda: self.silver.upsert_batch(batch, cleaned),
-                lambda: self.warehouse.customer_rejects.write_batch(batch, rejected),
+                lambda: self.rejects.write_batch(batch, rejected),
                 lambda: self.quarantine.write_batch(batch, quarantined),
                 lambda: self.file_log.write_batch(batch, intake.log_entries(parsed, batch)),
             )

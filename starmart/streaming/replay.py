@@ -1,55 +1,68 @@
-"""Replay of stored data as a stream, to start a job on history or to rehearse its recovery.
+"""Replay of a snapshot as streams, to run a job on history or to rehearse its recovery.
 
 Whole loads are dealt out to a few deliveries regardless of their age, so rows arrive late and out
 of order. The job stops after each delivery and resumes from its checkpoint for the next.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.runtime import scratch_folder
 from starmart.sources.filesystem import Location
 from starmart.sources.landing import restore_files, stream_landing_folder
+from starmart.sources.snapshot import read_table
 from starmart.sources.streams import stream_folder
 from starmart.streaming.job import StreamJob
 
 
 class Replay:
-    """Streams that deliver stored tables or files part by part."""
+    """Stream inputs that deliver every row or file of a snapshot's tables, part by part."""
 
-    def __init__(self, deliveries: int = 3):
+    def __init__(self, spark: SparkSession, snapshot_dir: str, deliveries: int = 3):
+        self.spark = spark
+        self.snapshot_dir = snapshot_dir
         self.deliveries = deliveries
-        self._folders: list[Location] = []
+        self._folders: dict[str, Location] = {}
 
-    def rows(self, table: DataFrame) -> DataFrame:
-        """A stream of all rows of a raw table."""
-        folder = self._new_folder(table)
-        dealt = table.withColumn("delivery", self._deal("insert_date"))
-        dealt.write.parquet(str(folder / "waiting"), "append", partitionBy="delivery")
-        return stream_folder(table.sparkSession, f"{folder}/delivered/*", table.schema)
+    def sales_files(self) -> DataFrame:
+        return self._files("sales_files")
 
-    def files(self, files: DataFrame) -> DataFrame:
-        """A stream of all files in a table of landed files."""
-        folder = self._new_folder(files)
-        subfolder = F.format_string("delivery=%d", self._deal("file_name"))
-        restore_files(files, folder / "waiting", subfolder)
-        return stream_landing_folder(files.sparkSession, f"{folder}/delivered/*")
+    def customer_files(self) -> DataFrame:
+        return self._files("customer_files")
+
+    def sales_raw(self) -> DataFrame:
+        return self._rows("sales_raw")
+
+    def customers_raw(self) -> DataFrame:
+        return self._rows("customers_raw")
 
-    def run(self, job: StreamJob, stream: DataFrame) -> DataFrame:
-        """Run ``job`` on ``stream`` once per delivery, and return its result."""
+    def run(self, job: StreamJob) -> DataFrame:
+        """Run ``job`` once per delivery, and return its result."""
+        stream = job.open(self)
         for delivery in range(self.deliveries):
-            for folder in self._folders:
+            for folder in self._folders.values():
                 (folder / f"waiting/delivery={delivery}").move_to(folder / f"delivered/{delivery}")
             job.drain(stream)
         return job.result()
 
+    def _rows(self, name: str) -> DataFrame:
+        table, folder = read_table(self.spark, self.snapshot_dir, name), self._new_folder(name)
+        dealt = table.withColumn("delivery", self._deal("insert_date"))
+        dealt.write.parquet(str(folder / "waiting"), "append", partitionBy="delivery")
+        return stream_folder(self.spark, f"{folder}/delivered/*", table.schema)
+
+    def _files(self, name: str) -> DataFrame:
+        files, folder = read_table(self.spark, self.snapshot_dir, name), self._new_folder(name)
+        subfolder = F.format_string("delivery=%d", self._deal("file_name"))
+        restore_files(files, folder / "waiting", subfolder)
+        return stream_landing_folder(self.spark, f"{folder}/delivered/*")
+
     def _deal(self, column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(self.deliveries))
 
-    def _new_folder(self, source: DataFrame) -> Location:
-        folder = scratch_folder(source.sparkSession, "replay")
+    def _new_folder(self, name: str) -> Location:
+        self._folders[name] = folder = scratch_folder(self.spark, "replay")
         (folder / "delivered").make_folder()
         for delivery in range(self.deliveries):
             (folder / f"waiting/delivery={delivery}").make_folder()
-        self._folders.append(folder)
         return folder

@@ -11,6 +11,7 @@ from starmart.layers.gold import fact_constraints
 from starmart.operators.rules import Rule, any_broken, check_constraints
 from starmart.sources.tables import BatchTable, FoldedTable, Table
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.inputs import StreamInputs
 from starmart.streaming.job import StreamJob
 from starmart.streaming.loads import LIVE_SALES, newest_sales, sale_versions
 
@@ -37,12 +38,12 @@ class QualityCounters(StreamJob):
         # Tasks count their own rows first, so only a few counts per day are ever shuffled.
         return {"spark.sql.shuffle.partitions": "4"}
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def open(self, inputs: StreamInputs) -> DataFrame:
         rules = sales.sales_rules()
         outcomes = [*rules, Rule("Valid", ~any_broken(rules))]
         load_day = day_of("insert_date").alias("load_day")
         return (
-            check_constraints(sales.clean_sales(stream), outcomes, load_day)
+            check_constraints(sales.clean_sales(inputs.sales_raw()), outcomes, load_day)
             .groupBy("load_day", F.col("rule").alias("outcome"))
             .agg(F.count("*").alias("row_count"))
         )
@@ -77,6 +78,9 @@ class CorrectedRevenue(StreamJob):
         self.versions = FoldedTable(self.folder / "sales", LIVE_SALES, fold=newest_sales)
         self.totals_after = BatchTable(self.folder / "totals", REVENUE)
 
+    def open(self, inputs: StreamInputs) -> DataFrame:
+        return inputs.sales_raw()
+
     def store(self, rows: DataFrame, batch: str) -> None:
         arrived = sale_versions(sales.split_sales(rows).passed)
         # Totals go first: while they are missing, this batch has not touched the versions.

@@ -32,7 +32,7 @@ SALE_TIMES = [
     datetime(2024, 12, 31, 23, 30),
     *LOADS,
 ]
-AWKWARD_TEXTS = [' a,"b"\\ ', "line\nbreak", "crlf\r\nand\rcr", "Ölmü 😀", "#", '""', "\\", "\ttab"]
+AWKWARD_TEXTS = [' a,"b"\\ ', "line\nbreak", "crlf\r\nand\rcr", "Ölmü 😀", "#", '"\0"', "\\", "\t"]
 
 SALE_IDS = [f"T{n}" for n in range(120)] + ["", " T1", "t1", "T" * 30, "\uffff", "😀"]
 CUSTOMER_IDS = [f"C{n}" for n in range(1, 25)]

@@ -34,6 +34,17 @@ def test_from_files_to_published_reports(spark, tmp_path, capsys):
     assert folders and all(Path(folder).is_dir() for folder in folders)
 
 
+def test_a_stream_resumes_on_the_landing_folders(spark, tmp_path, capsys):
+    sales = deliver(tmp_path / "sales", "a.json", [sale_record()], day(2))
+    customers = deliver(tmp_path / "customers", "a.json", [], day(2))
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    for release in ("NULL", str(day(3))):
+        main(["stream", "orphan_release", *warehouse, "--sales", sales, "--customers", customers])
+        main(["sql", "SELECT released_at FROM live_orphan_release", *warehouse])
+        assert f"|{release}" in capsys.readouterr().out
+        deliver(tmp_path / "customers", "b.json", [customer_record()], day(3))
+
+
 def test_named_queries(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert "top_products: The five products" in capsys.readouterr().out

@@ -9,13 +9,22 @@ from starmart.plans.sales_load import land_sales
 from starmart.queries.sandbox import sandbox
 from starmart.runtime import run_together
 from starmart.sources.landing import stream_landing_folder
-from starmart.sources.snapshot import read_table
-from starmart.streaming.alerts import HighValueNotices, OrphanRelease, arrivals
+from starmart.streaming.alerts import HighValueNotices, OrphanRelease
+from starmart.streaming.inputs import LandingFolders
 from starmart.streaming.loads import CustomerUpsert, SalesIngest, SalesUpsert
 from starmart.streaming.replay import Replay
 from starmart.streaming.totals import CorrectedRevenue, QualityCounters
 from tests.odd_snapshot import odd_tables, write_snapshot
-from tests.support import Stop, assert_matches_sql, day, deliver, sale_record, sql_rows, values
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    day,
+    deliver,
+    rows,
+    sale_record,
+    sql_rows,
+    values,
+)
 
 
 @pytest.fixture(scope="module")
@@ -46,45 +55,50 @@ def crash_after_last_write(job):
 def test_a_repeated_batch_changes_nothing(spark, snapshot):
     warehouse = sandbox(spark, snapshot, "gold_customers")
 
-    def check(name, job_type, *tables):
-        replay, job = Replay(deliveries=2), job_type(warehouse)
-        stage = replay.files if tables[0].endswith("_files") else replay.rows
-        streams = [stage(read_table(spark, snapshot, table)) for table in tables]
+    def check(name, job_type):
+        job = job_type(warehouse)
         stored = crash_after_last_write(job)
-        result = replay.run(job, arrivals(*streams) if len(streams) > 1 else streams[0])
+        result = Replay(spark, snapshot, deliveries=2).run(job)
         assert len(stored) == 3 and stored[1] == stored[2]
         assert_matches_sql(name, result, snapshot)
 
     run_together(
         spark,
-        lambda: check("stream_sales_ingest", SalesIngest, "sales_files"),
-        lambda: check("stream_customer_upsert", CustomerUpsert, "customer_files"),
-        lambda: check("stream_sales_upsert", SalesUpsert, "sales_raw"),
-        lambda: check("stream_corrected_revenue", CorrectedRevenue, "sales_raw"),
-        lambda: check("stream_dq_counters", QualityCounters, "sales_raw"),
-        lambda: check("stream_high_value_sales", HighValueNotices, "sales_raw"),
-        lambda: check("stream_orphan_release", OrphanRelease, "sales_raw", "customers_raw"),
+        lambda: check("stream_sales_ingest", SalesIngest),
+        lambda: check("stream_customer_upsert", CustomerUpsert),
+        lambda: check("stream_sales_upsert", SalesUpsert),
+        lambda: check("stream_corrected_revenue", CorrectedRevenue),
+        lambda: check("stream_dq_counters", QualityCounters),
+        lambda: check("stream_high_value_sales", HighValueNotices),
+        lambda: check("stream_orphan_release", OrphanRelease),
     )
     invalid = [row for row in sql_rows("sales_validation", snapshot) if row[-1]]
-    assert warehouse.sales_rejects.read().count() == len(invalid)
+    assert SalesUpsert(warehouse).rejects.read().count() == len(invalid)
     rejected = sql_rows("customer_rejects_csv", snapshot)
-    assert warehouse.customer_rejects.read().count() == len(rejected)
+    assert CustomerUpsert(warehouse).rejects.read().count() == len(rejected)
 
 
-def test_revenue_survives_a_stop_between_its_two_writes(spark, snapshot, warehouse, stop_before):
-    replay, job = Replay(deliveries=2), CorrectedRevenue(warehouse)
-    stream = replay.rows(read_table(spark, snapshot, "sales_raw"))
-    stop_before.add(f"{job.versions.location}/version=000000002")
+def test_a_moved_sale_counts_once_after_a_stop_between_writes(
+    spark, warehouse, tmp_path, stop_before
+):
+    landing = deliver(tmp_path / "in", "a", [sale_record(date="2025-01-01")], day(2))
+    job = CorrectedRevenue(warehouse)
+    stream = job.open(LandingFolders(spark, landing, landing))
+    job.drain(stream)
+    assert rows(job.result()) == [("2025-01", "Varnmark", 1, 10)]
+
+    deliver(tmp_path / "in", "b", [sale_record(date="2024-12-31", quantity=2)], day(3))
+    stop_before.add(job.versions.location.path)
     with pytest.raises(StreamingQueryException, match="Stop"):
-        replay.run(job, stream)
+        job.drain(stream)
     CorrectedRevenue(warehouse).drain(stream)
-    assert_matches_sql("stream_corrected_revenue", job.result(), snapshot)
+    assert rows(job.result()) == [("2024-12", "Varnmark", 1, 20)]
 
 
 def test_state_settings_reach_the_query_and_leave_the_session_alone(spark, snapshot, warehouse):
-    replay, job = Replay(deliveries=1), HighValueNotices(warehouse, state_partitions=3)
+    job = HighValueNotices(warehouse, state_partitions=3)
     before = {name: spark.conf.get(name, None) for name in job.state_settings()}
-    replay.run(job, replay.rows(read_table(spark, snapshot, "sales_raw")))
+    Replay(spark, snapshot, deliveries=1).run(job)
     assert {name: spark.conf.get(name, None) for name in before} == before
 
     checkpoint = Path(job.folder.path) / "checkpoint"
