@@ -61,7 +61,7 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--sales": {"required": True, "help": "landing folder of the sales feed"},
     "--customers": {"required": True, "help": "landing folder of the customer feed"},
-    "--snapshot": {"required": True, "help": "folder with one <table>.parquet per table"},
+    "--snapshot": {"required": True, "help": "a folder of <table>.parquet, or a warehouse"},
     "--to": {"required": True, "help": "folder in which the tables are published"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--run-time": {"type": _moment, "help": "ISO time for the audit columns; default: now, in UTC"},
@@ -185,7 +185,7 @@ def _unused(spark: SparkSession, args: Arguments) -> None:
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a named query on a snapshot."""
+    """Run a named query on a snapshot or a warehouse, without changing it."""
     return named_queries()[args.name](spark, args.snapshot)
 
 

@@ -58,7 +58,8 @@ def version_history(observations: DataFrame, key: str, time: str) -> DataFrame:
         F.col(time).alias("valid_from"),
         F.struct(*values).alias("state"),
     )
-    runs = _runs_within_months(states, key)
+    # With the join's null checks stated here, both its sides share one scan and one shuffle.
+    runs = _runs_within_months(states.where(F.isnotnull(key) & F.isnotnull("month")), key)
     return (
         runs.join(_month_seams(runs, key), [key, "month"])
         .where(~(F.col("continues") & (F.col("run_no") == 1)))

@@ -1,6 +1,6 @@
 """Recovery drills: stop a job at its most awkward moments and show what is stored after each.
 
-A warehouse keeps nothing in memory, so each attempt has only the stored state to go on.
+Jobs keep no progress in memory, so each attempt has only the stored state to go on.
 """
 
 from datetime import datetime

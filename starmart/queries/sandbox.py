@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from starmart.runtime import scratch_folder
 from starmart.sources.database import Database
 from starmart.sources.landing import restore_files
-from starmart.sources.snapshot import read_table, table_path
+from starmart.sources.snapshot import open_table, read_table
 from starmart.sources.warehouse import Warehouse
 
 # Sandbox runs share one fixed run time, so that their results can be compared.
@@ -22,7 +22,7 @@ CUSTOMER_STATE = ("customers_raw", "silver_customers")
 
 def sandbox(spark: SparkSession, snapshot_dir: str, *tables: str) -> Warehouse:
     """A new warehouse that starts with the named tables of the snapshot and is otherwise empty."""
-    seeds = {name: table_path(snapshot_dir, name) for name in tables}
+    seeds = {name: open_table(spark, snapshot_dir, name) for name in tables}
     return Warehouse(spark, scratch_folder(spark, "warehouse").path, seeds)
 
 

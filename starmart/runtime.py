@@ -23,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh compiles several hundred classes, and a backfill or stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default, listing a stream's batch takes one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

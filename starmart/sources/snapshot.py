@@ -1,11 +1,14 @@
 """Snapshots: read-only exports of a warehouse, one ``<table>.parquet`` per table in one folder.
 
 Besides the eight tables, a snapshot holds the two landing folders as tables with a row per file.
+The root of a live warehouse can stand in for a snapshot, except for those two.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
+from starmart.sources.filesystem import Location
+from starmart.sources.warehouse import Warehouse
 
 SNAPSHOT_SCHEMAS = {
     "sales_files": schemas.LANDED_FILES,
@@ -25,9 +28,20 @@ def table_path(snapshot_dir: str, name: str) -> str:
     return f"{snapshot_dir}/{name}.parquet"
 
 
+def open_table(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
+    """One table as it is stored. The raw tables of a live warehouse also tell each row's origin."""
+    path = table_path(snapshot_dir, name)
+    if Location(spark, path).exists():
+        return spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(path)
+    live = Warehouse(spark, snapshot_dir)
+    if live.exists() and name in live.tables():
+        return live.tables()[name].read()
+    raise FileNotFoundError(f"There is no table {name} in {snapshot_dir}")
+
+
 def read_table(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
-    """One table of a snapshot, with its declared schema."""
-    return spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(table_path(snapshot_dir, name))
+    """One table with exactly its declared columns."""
+    return open_table(spark, snapshot_dir, name).to(SNAPSHOT_SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, snapshot_dir: str, *names: str) -> list[DataFrame]:

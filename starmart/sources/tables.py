@@ -9,7 +9,7 @@ makes each write all or nothing, and lets a job read the table it replaces. Noth
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -30,21 +30,16 @@ _MARKER = "_SUCCESS"
 _FULL = "full"
 
 
-class _Version(NamedTuple):
-    label: str
-    folder: Location
-
-
 @dataclass(frozen=True)
 class Table:
     """A table that is replaced as a whole.
 
-    Until that first happens it holds the rows at ``seed``, which are read where they lie.
+    Until that first happens it holds the rows of ``seed``, which are read where they lie.
     """
 
     location: Location
     schema: StructType
-    seed: str | None = None
+    seed: DataFrame | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     # A finished version never changes, so what has been learned about it is remembered.
@@ -55,7 +50,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
-        return self._load(list(self._current().values()))
+        return self._load(self._current())
 
     def write(self, rows: DataFrame) -> None:
         """Replace all rows."""
@@ -67,11 +62,11 @@ class Table:
         """Write ``rows`` and yield them as stored. They replace the table if the block succeeds."""
         with self._new_version(_FULL) as folder:
             self._save(rows, folder)
-            yield self._load([folder.path])
+            yield self._load({_FULL: folder})
 
     def clear(self) -> None:
         """Create the table without rows, or empty it."""
-        self.write(self._load([]))
+        self.write(self._no_rows())
 
     def upsert(self, changes: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored rows, changes)``."""
@@ -79,37 +74,45 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished versions, which no new reader will open."""
-        in_use = {version.folder.path for version in self._versions_in_use()}
+        in_use = {folder.path for folder in self._folders_in_use()}
         folders = (self.location / name for name in self._folder_names())
         return [folder.path for folder in folders if folder.path not in in_use]
 
     def _folder_names(self) -> list[str]:
         return [name for name in self.location.children() if name.startswith(_PREFIX)]
 
-    def _versions(self) -> list[_Version]:
-        """The finished versions from the latest full one on, oldest first."""
+    def _versions(self) -> list[tuple[str, Location]]:
+        """Label and folder of the finished versions from the latest full one on, oldest first."""
         versions = []
         for name in reversed(self._folder_names()):
-            if name in self._finished or (self.location / name / _MARKER).exists():
+            label, folder = name.partition("-")[2], self.location / name
+            if name in self._finished or (folder / _MARKER).exists():
                 self._finished.add(name)
-                versions.append(_Version(name.partition("-")[2], self.location / name))
-                if versions[-1].label == _FULL:
+                versions.append((label, folder))
+                if label == _FULL:
                     break
         return versions[::-1]
 
-    def _versions_in_use(self) -> Collection[_Version]:
-        return {version.label: version for version in self._versions()}.values()
+    def _current(self) -> dict[str, Location]:
+        """The folder to read for each label; a later version replaces one with the same label."""
+        return dict(self._versions())
 
-    def _current(self) -> dict[str, str]:
-        """The path to read for each label; a later version replaces one with the same label."""
-        paths = {} if self.seed is None else {_FULL: self.seed}
-        return paths | {version.label: version.folder.path for version in self._versions()}
+    def _folders_in_use(self) -> Collection[Location]:
+        return self._current().values()
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        spark = self.location.spark
-        if not paths:
-            return literal_table(spark, [], self.schema)
-        return spark.read.load(paths, self.file_format, self.schema, **self.options)
+    def _no_rows(self) -> DataFrame:
+        return literal_table(self.location.spark, [], self.schema)
+
+    def _load(self, folders: Mapping[str, Location]) -> DataFrame:
+        """The rows in ``folders``, and those of the seed unless a full version is among them."""
+        parts = []
+        if self.seed is not None and _FULL not in folders:
+            parts.append(self.seed.to(self.schema))
+        if folders:
+            paths = [folder.path for folder in folders.values()]
+            reader = self.location.spark.read
+            parts.append(reader.load(paths, self.file_format, self.schema, **self.options))
+        return reduce(DataFrame.union, parts) if parts else self._no_rows()
 
     @contextmanager
     def _new_version(self, label: str) -> Iterator[Location]:
@@ -143,7 +146,8 @@ class BatchTable(Table):
 
     def read_without(self, batches: Collection[str]) -> DataFrame:
         """All rows but those of ``batches``, whose files are not even listed."""
-        return self._load([path for name, path in self._current().items() if name not in batches])
+        current = self._current()
+        return self._load({name: current[name] for name in current if name not in batches})
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -160,8 +164,8 @@ class FoldedTable(BatchTable):
 
     def read(self) -> DataFrame:
         current = self._current()
-        rows = self._load(list(current.values()))
-        return self.fold(rows) if len(current) > 1 else rows
+        rows = self._load(current)
+        return rows if current.keys() == {_FULL} else self.fold(rows)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys`` in all its columns. Only those are folded."""
@@ -176,7 +180,7 @@ class FoldedTable(BatchTable):
             self.write_batch(batch, self.fold(changes))
 
     def _is_rewrite_due(self) -> bool:
-        sizes = {version.label: version.folder.size() for version in self._versions()}
+        sizes = {label: folder.size() for label, folder in self._current().items()}
         settled = sizes.pop(_FULL, 0)
         return len(sizes) >= self.max_batches or 2 * sum(sizes.values()) >= settled
 
@@ -206,14 +210,14 @@ class MonthlyTable(Table):
         paths = tuple(path for month, path in folders.items() if months is None or month in months)
         if paths:
             return self._scan(paths)
-        seed = [] if self.seed is None or self._versions() else [self.seed]
-        rows = self._load(seed).withColumn(self.month, month_label(self.time))
+        unarranged = self._no_rows() if self._versions() else self._load({})
+        rows = unarranged.withColumn(self.month, month_label(self.time))
         return rows if months is None else rows.where(F.col(self.month).isin(list(months)))
 
     def month_folders(self) -> dict[str, str]:
         """The current folder of each month."""
         return {
-            month: f"{version.folder}/{self.month}={month}"
+            month: f"{version}/{self.month}={month}"
             for month, version in self._version_by_month().items()
         }
 
@@ -248,17 +252,18 @@ class MonthlyTable(Table):
         prefix = f"{self.month}="
         return [name.removeprefix(prefix) for name in folder.children() if name.startswith(prefix)]
 
-    def _version_by_month(self) -> dict[str, _Version]:
+    def _version_by_month(self) -> dict[str, Location]:
         latest = {}
-        for version in self._versions():
-            if version.folder.path not in self._months_in:
-                self._months_in[version.folder.path] = self._months(version.folder)
-            latest |= dict.fromkeys(self._months_in[version.folder.path], version)
+        for _, folder in self._versions():
+            if folder.path not in self._months_in:
+                self._months_in[folder.path] = self._months(folder)
+            latest |= dict.fromkeys(self._months_in[folder.path], folder)
         return latest
 
-    def _versions_in_use(self) -> Collection[_Version]:
+    def _folders_in_use(self) -> Collection[Location]:
         # The full version stays even when all its months are replaced: it hides older versions.
-        return [*self._versions()[:1], *self._version_by_month().values()]
+        full = [folder for label, folder in self._versions() if label == _FULL]
+        return [*full, *self._version_by_month().values()]
 
     def _scan(self, paths: tuple[str, ...]) -> DataFrame:
         scan = self._last_scan.get(paths)

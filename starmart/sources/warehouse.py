@@ -30,11 +30,13 @@ CSV_OPTIONS = {
 class Warehouse:
     """The tables under ``root``.
 
-    ``seeds`` maps names of the eight layer tables to Parquet data that they start from. Seeds are
+    ``seeds`` maps names of the eight layer tables to the rows that they start from. Seeds are
     neither copied nor changed, so existing data can be adopted, or a job tried out, at no cost.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, seeds: Mapping[str, DataFrame] | None = None
+    ):
         self.spark = spark
         self.root = folder = Location(spark, root)
         seed = dict(seeds or {}).get
@@ -101,6 +103,10 @@ class Warehouse:
         self.sales_load_log = BatchTable(folder / "control/sales_loads", schemas.LOAD_LOG)
         self.backfill_log = BatchTable(folder / "control/backfill", schemas.BACKFILL_LOG)
 
+    def exists(self) -> bool:
+        """Whether any layer has been stored under the root."""
+        return not {"raw", "silver", "gold"}.isdisjoint(self.root.children())
+
     def tables(self) -> dict[str, Table]:
         """Every table by name."""
         return {name: value for name, value in vars(self).items() if isinstance(value, Table)}

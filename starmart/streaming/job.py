@@ -71,7 +71,7 @@ class StreamJob(ABC):
         writer = (
             stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.folder / "checkpoint"))
-            .foreachBatch(lambda rows, batch_id: self.store(rows, f"stream-{batch_id:09d}"))
+            .foreachBatch(self._store_batch)
         )
         with _starting_with(stream.sparkSession, self.state_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -79,3 +79,8 @@ class StreamJob(ABC):
     def drain(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last stop, then stop again."""
         self.start(stream, availableNow=True).awaitTermination()
+
+    def _store_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # A new checkpoint counts from zero again, and must not replace the batches of an old one.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.store(rows, f"stream-{query_id}-{batch_id}")

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from starmart.cli import main
-from tests.support import customer_record, day, deliver, sale_record
+from tests.support import customer_record, day, deliver, sale_record, stored_files
 
 
 def test_from_files_to_published_reports(spark, tmp_path, capsys):
@@ -25,6 +25,10 @@ def test_from_files_to_published_reports(spark, tmp_path, capsys):
     main(["publish", *warehouse, "--to", str(tmp_path / "out")])
     assert len(list(tmp_path.glob("out/*/*/*/_SUCCESS"))) == 10
 
+    written = stored_files(warehouse[1])
+    main(["query", "gold_promotion", "--snapshot", warehouse[1]])
+    assert "|T1 " in capsys.readouterr().out and stored_files(warehouse[1]) == written
+
     main(["rebuild", *warehouse, "--sales-rule", "Test price=price = 10"])
     main(["sql", "SELECT dq_errors FROM sales_rejects", *warehouse])
     assert "|Invalid quantity; Test price|" in capsys.readouterr().out

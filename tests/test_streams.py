@@ -115,6 +115,15 @@ def test_stream_and_batch_load_do_not_land_the_same_file(spark, warehouse, tmp_p
     assert values(warehouse.sales_raw.read(), "transaction_id") == ["T1", "T2"]
 
 
+def test_a_new_checkpoint_does_not_replace_earlier_batches(spark, warehouse, tmp_path):
+    for name in ("T1", "T2"):
+        job = SalesIngest(warehouse)
+        job.folder = warehouse.root / name
+        landing = deliver(tmp_path / name, f"{name}.json", [sale_record(name)], day(2))
+        job.drain(stream_landing_folder(spark, landing))
+    assert values(warehouse.sales_raw.read(), "transaction_id") == ["T1", "T2"]
+
+
 def test_a_file_is_streamed_however_old_it_is(spark, warehouse, tmp_path):
     landing = deliver(tmp_path / "in", "a", [sale_record("T1")], day(1, 9))
     stream = stream_landing_folder(spark, landing)

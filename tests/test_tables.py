@@ -55,7 +55,8 @@ def test_batches_add_to_a_seed_and_replace_only_themselves(spark, tmp_path):
     seed = tmp_path / "seed"
     sales(spark, "seeded").write.parquet(str(seed))
     seed_files = stored_files(seed)
-    raw = Warehouse(spark, str(tmp_path / "warehouse"), {"sales_raw": str(seed)}).sales_raw
+    seeds = {"sales_raw": spark.read.parquet(str(seed))}
+    raw = Warehouse(spark, str(tmp_path / "warehouse"), seeds).sales_raw
     raw.write_batch("a", sales(spark, "first try"))
     raw.write_batch("b", sales(spark, "other"))
     raw.write_batch("a", sales(spark, "second try"))
