@@ -12,12 +12,13 @@ from starmart.functions.dates import DAY_FIRST, MONTH_FIRST
 from starmart.functions.money import DiscountUnit
 from starmart.layers.audit import utc_now
 from starmart.operators.rules import Rule
-from starmart.plans import publish, refresh
+from starmart.plans import publish, refresh, rejects
 from starmart.plans.customer_load import CustomerOptions, run_customer_load
-from starmart.plans.promotion import PromotionOptions, run_gold_promotion
+from starmart.plans.promotion import PromotionOptions, retry_held_sales, run_gold_promotion
 from starmart.plans.sales_load import SalesOptions, run_sales_load
 from starmart.queries.catalog import named_queries
 from starmart.runtime import build_session
+from starmart.sources.metastore import register_warehouse
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.alerts import HighValueNotices, OrphanRelease
 from starmart.streaming.inputs import LandingFolders
@@ -63,6 +64,8 @@ _ARGUMENTS = {
     "--customers": {"required": True, "help": "landing folder of the customer feed"},
     "--snapshot": {"required": True, "help": "a folder of <table>.parquet, or a warehouse"},
     "--to": {"required": True, "help": "folder in which the tables are published"},
+    "--register": {"action": "store_true", "help": "also enter the tables in the metastore"},
+    "--mended": {"required": True, "help": "a corrected copy of reject files, in their format"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--run-time": {"type": _moment, "help": "ISO time for the audit columns; default: now, in UTC"},
     "--day-first": {"action": "store_true", "help": "read the sale date 03-05-2023 as 3 May"},
@@ -130,6 +133,25 @@ def _promote(spark: SparkSession, args: Arguments) -> None:
     run_gold_promotion(Warehouse(spark, args.warehouse), args.run_time, _promotion_options(args))
 
 
+def _retry(spark: SparkSession, args: Arguments) -> None:
+    """Promote late customers, and the held sales that were waiting for them."""
+    retry_held_sales(Warehouse(spark, args.warehouse), args.run_time, _promotion_options(args))
+
+
+def _replay_sales(spark: SparkSession, args: Arguments) -> None:
+    """Load rejected sales that have been mended."""
+    warehouse = Warehouse(spark, args.warehouse)
+    mended = warehouse.sales_rejects.read_files(args.mended)
+    rejects.replay_sales_rejects(warehouse, mended, args.run_time, _sales_options(args))
+
+
+def _replay_customers(spark: SparkSession, args: Arguments) -> None:
+    """Load rejected customer records that have been mended."""
+    warehouse = Warehouse(spark, args.warehouse)
+    mended = warehouse.customer_rejects.read_files(args.mended)
+    rejects.replay_customer_rejects(warehouse, mended, args.run_time, _customer_options(args))
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run both loads and the promotion, and report revenue by region and category."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -162,14 +184,22 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     """Store the calendar, and publish the standard reports and the dashboard's tables."""
     warehouse = Warehouse(spark, args.warehouse)
     publish.store_calendar(warehouse)
-    publish.publish_report_pack(warehouse, f"{args.to}/reports")
-    publish.publish_dashboard(warehouse, f"{args.to}/dashboard")
+    packs = {"reports": publish.publish_report_pack, "dashboard": publish.publish_dashboard}
+    for name, publish_pack in packs.items():
+        published = publish_pack(warehouse, f"{args.to}/{name}")
+        if args.register:
+            publish.register_published(published, f"{args.to}/{name}", name)
+    if args.register:
+        register_warehouse(warehouse)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a statement over a warehouse's tables; those of streaming jobs are live_<job>."""
     warehouse = Warehouse(spark, args.warehouse)
     warehouse.register_views()
+    # A shared metastore changes only on request, but the session's own catalog ends with it.
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        register_warehouse(warehouse)
     for name, job in _STREAM_JOBS.items():
         job(warehouse).result().createOrReplaceTempView(f"live_{name}")
     return spark.sql(args.statement)
@@ -194,11 +224,14 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "load-sales": (_load_sales, ["--sales", *_JOB, *_SALES]),
     "load-customers": (_load_customers, ["--customers", *_JOB, *_CUSTOMERS]),
     "promote": (_promote, [*_JOB, *_PROMOTION]),
+    "retry": (_retry, [*_JOB, *_PROMOTION]),
+    "replay-sales": (_replay_sales, ["--mended", *_JOB, *_SALES]),
+    "replay-customers": (_replay_customers, ["--mended", *_JOB, *_CUSTOMERS]),
     "refresh": (_refresh, ["--sales", "--customers", *_ALL_STAGES, "--output"]),
     "rebuild": (_rebuild, _ALL_STAGES),
     "backfill": (_backfill, [*_ALL_STAGES, "--output"]),
     "stream": (_stream, ["job", "--warehouse", "--sales", "--customers", "--every"]),
-    "publish": (_publish, ["--warehouse", "--to"]),
+    "publish": (_publish, ["--warehouse", "--to", "--register"]),
     "sql": (_sql, ["statement", "--warehouse", "--output"]),
     "unused": (_unused, ["--warehouse"]),
     "query": (_query, ["name", "--snapshot", "--output"]),

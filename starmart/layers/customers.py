@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions import cleaning
+from starmart.layers.audit import last_arrival
 from starmart.operators.history import version_history
-from starmart.operators.merge import latest_per_key, merge
+from starmart.operators.joins import lookup
+from starmart.operators.merge import change_set, latest_per_key, merge
 from starmart.operators.rules import Rule, Split, any_broken, split_by_rules
 
 # The longest name or email accepted at intake, and the longest id or region that silver holds.
@@ -121,6 +123,30 @@ def upsert_customers(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return merge(stored, changes, "customer_id", keep=["insert_date"])
 
 
+def preview_upsert(silver: DataFrame, raw: DataFrame) -> DataFrame:
+    """What upserting each customer's newest raw row would do to them, column by column."""
+    winners = last_arrival(screen_customers(raw).passed, "customer_id")
+    changes = change_set(silver, winners, "customer_id", schemas.CUSTOMER_ATTRIBUTES)
+    return changes.select("customer_id", "change_type", "changed_columns")
+
+
+def mend_unknown_customers(rejects: DataFrame, silver: DataFrame) -> DataFrame:
+    """The rejected records of customers whom silver lacks, with their overlong values blanked.
+
+    The sales of such a customer would wait for good. Known customers are left out, because a blank
+    would replace what silver has.
+    """
+    customer_id = cleaning.normalize_customer_id(F.col("customer_id"))
+    named = rejects.withColumn("known_as", customer_id).where(F.isnotnull("known_as"))
+    known = silver.select(F.col("customer_id").alias("known_as"), F.lit(True).alias("is_known"))
+    blanked = {
+        name: F.when(F.length(name) <= MAX_INTAKE_LENGTH, F.col(name))
+        for name in ("customer_name", "email")
+    }
+    unknown = lookup(named, known, "known_as", spread_by="insert_date").where(F.isnull("is_known"))
+    return unknown.withColumns(blanked).select(*rejects.columns)
+
+
 def customer_states(raw: DataFrame) -> DataFrame:
     """One cleaned row per customer and load; the greatest where a load holds several."""
     cleaned = clean_customers(raw).select(*schemas.CUSTOMERS_RAW.names)

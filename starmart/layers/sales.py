@@ -15,7 +15,7 @@ from starmart.functions.cleaning import (
 )
 from starmart.functions.dates import MONTH_FIRST, format_seconds, parse_sale_timestamp
 from starmart.layers.audit import last_arrival, stamp_audit
-from starmart.operators.merge import merge
+from starmart.operators.merge import change_set, merge
 from starmart.operators.rules import Rule, Split, any_broken, split_by_rules, tag_errors
 
 
@@ -140,21 +140,28 @@ def upsert_sales(silver: DataFrame, changes: DataFrame) -> DataFrame:
     return merge(silver, changes, "transaction_id", keep=["insert_date"])
 
 
-def change_set(silver: DataFrame, winners: DataFrame) -> DataFrame:
+def preview_upsert(silver: DataFrame, winners: DataFrame) -> DataFrame:
     """What upserting the output of ``collapse_batch`` would do to each sale, column by column."""
-    stored = silver.select("transaction_id", F.struct(*schemas.SALE_ATTRIBUTES).alias("stored"))
-    is_new = F.isnull("stored")
-    differing = [
-        F.when(~is_new & ~F.col(name).eqNullSafe(F.col(f"stored.{name}")), name)
-        for name in schemas.SALE_ATTRIBUTES
-    ]
-    change_type = (
-        F.when(is_new, "insert")
-        .when(F.col("changed_columns") != "", "update")
-        .otherwise("unchanged")
+    changes = change_set(silver, winners, "transaction_id", schemas.SALE_ATTRIBUTES)
+    return changes.select("transaction_id", "change_type", "changed_columns", "versions")
+
+
+def rescued_sales(mended: DataFrame, raw: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """Of corrected ``reject_records``, each sale's newest one that is valid now.
+
+    A sale is left out if ``raw`` has a valid version from the same second or later, so a replay
+    never undoes a correction that the source has sent in the meantime.
+    """
+    times = {name: F.col(name).try_cast(schemas.TIME) for name in ("date", "insert_date")}
+    typed = mended.withColumns(times).select(*schemas.SALES_RAW.names)
+    settled = (
+        split_sales(raw, extra_rules)
+        .passed.groupBy("transaction_id")
+        .agg(F.max("insert_date").alias("settled_at"))
     )
     return (
-        winners.join(stored, "transaction_id", "left")
-        .withColumn("changed_columns", F.concat_ws(",", *differing))
-        .select("transaction_id", change_type.alias("change_type"), "changed_columns", "versions")
+        last_arrival(split_sales(typed, extra_rules).passed, "transaction_id")
+        .join(settled, "transaction_id", "left")
+        .where(F.isnull("settled_at") | (F.col("settled_at") < F.col("insert_date")))
+        .drop("settled_at")
     )

@@ -95,3 +95,20 @@ def revenue_revisions(raw: DataFrame) -> DataFrame:
         )
         .agg(F.sum("transactions").alias("transactions"), money_sum("sales").alias("total_sales"))
     )
+
+
+def region_spellings(facts: DataFrame) -> DataFrame:
+    """The revenue that reports split off a region because its name differs in case or spacing.
+
+    There is a row for every spelling but the ``usual_region``, which is the one with most sales.
+    """
+    normalised = F.upper(F.trim(F.regexp_replace("region", r"[ \t\r\n]+", " ")))
+    most_used_first = Window.partitionBy(normalised).orderBy(F.desc("transactions"), "region")
+    return (
+        facts.where(F.isnotnull("region"))
+        .groupBy("region")
+        .agg(F.count("*").alias("transactions"), money_sum("total_value").alias("total_sales"))
+        .withColumn("usual_region", F.first("region").over(most_used_first))
+        .where(F.col("region") != F.col("usual_region"))
+        .select("region", "usual_region", "transactions", "total_sales")
+    )

@@ -45,3 +45,28 @@ def merge(target: DataFrame, source: DataFrame, key: str, keep: Sequence[str] =
         .join(source.alias("source"), F.col(f"target.{key}") == F.col(f"source.{key}"), "full")
         .select(*[merged(name).alias(name) for name in target.columns])
     )
+
+
+def change_set(
+    target: DataFrame, source: DataFrame, key: str, compared: Sequence[str]
+) -> DataFrame:
+    """The rows of ``source`` with what merging them into ``target`` would do.
+
+    ``change_type`` is ``insert``, ``update`` or ``unchanged``. For an update, ``changed_columns``
+    lists the ``compared`` columns that differ; null equals only null.
+    """
+    stored = target.select(key, F.struct(*compared).alias("_stored"))
+    is_new = F.isnull("_stored")
+    differing = [
+        F.when(~is_new & ~F.col(name).eqNullSafe(F.col("_stored")[name]), name) for name in compared
+    ]
+    change_type = (
+        F.when(is_new, "insert")
+        .when(F.col("changed_columns") != "", "update")
+        .otherwise("unchanged")
+    )
+    return (
+        source.join(stored, key, "left")
+        .withColumn("changed_columns", F.concat_ws(",", *differing))
+        .select(*source.columns, change_type.alias("change_type"), "changed_columns")
+    )

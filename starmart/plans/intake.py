@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
 from starmart.sources.feeds import LOADED, file_outcomes
-from starmart.sources.landing import read_landing_folder
+from starmart.sources.filesystem import Location
+from starmart.sources.landing import deal_out, read_landing_folder
 from starmart.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
@@ -33,15 +34,16 @@ def unseen_files(files: DataFrame, logged: DataFrame) -> DataFrame:
 
 def pending_files(file_log: BatchTable, landing_dir: str) -> DataFrame | None:
     """The files that are left to read, or None if earlier batches have dealt with them all."""
-    files = read_landing_folder(file_log.location.spark, landing_dir)
+    spark = file_log.location.spark
+    files = read_landing_folder(spark, landing_dir)
     if not file_log.exists():
-        return files
+        return deal_out(files, Location(spark, landing_dir).size())
     unseen = unseen_files(files, file_log.read())
     # This first look needs only the listing. Its answer lets the scan skip older files unopened.
-    oldest = unseen.agg(F.min(F.unix_micros("modified_at"))).first()[0]
+    oldest, size = unseen.agg(F.min(F.unix_micros("modified_at")), F.sum("size_bytes")).first()
     if oldest is None:
         return None
-    return unseen.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+    return deal_out(unseen.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))), size)
 
 
 def log_entries(parsed: DataFrame, batch: str) -> DataFrame:

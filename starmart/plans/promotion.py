@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart import schemas
 from starmart.functions.dates import time_literal
 from starmart.functions.money import DiscountUnit
 from starmart.layers import gold
@@ -76,32 +77,48 @@ def promote_transactions(
         warehouse.gold_transactions.upsert(changes, gold.upsert_facts)
 
 
-def _changed_or_held_sales(warehouse: Warehouse) -> DataFrame:
+def _changed_sales(warehouse: Warehouse) -> DataFrame:
     mark = read_watermark(warehouse.etl_metadata.read(), PROMOTION)
     # Sales at the mark are taken again, because two loads may share a run time.
-    changed = warehouse.silver_sales.read().where(F.col("update_date") >= time_literal(mark))
-    held = warehouse.sales_quarantine.read().select(*changed.columns)
-    return changed.unionByName(held.join(changed, "transaction_id", "left_anti"))
+    return warehouse.silver_sales.read().where(F.col("update_date") >= time_literal(mark))
+
+
+def _held_sales(warehouse: Warehouse) -> DataFrame:
+    return warehouse.sales_quarantine.read().select(*schemas.SILVER_SALES.names)
 
 
 def run_gold_promotion(
     warehouse: Warehouse, run_time: datetime, options: PromotionOptions = STANDARD
 ) -> None:
     """The whole job. Dimensions go first, so no stored fact ever lacks its customer or product."""
-    if options.changed_only:
-        sales = _changed_or_held_sales(warehouse)
-    else:
-        sales = warehouse.silver_sales.read()
+    sales = _changed_sales(warehouse) if options.changed_only else warehouse.silver_sales.read()
     run_together(
         warehouse.spark,
         lambda: promote_customers(warehouse, run_time),
         lambda: promote_products(warehouse, sales, run_time),
     )
-    promote_transactions(warehouse, sales, run_time, options)
-    if options.changed_only and (latest := sales.agg(F.max("update_date")).first()[0]):
+    if not options.changed_only:
+        promote_transactions(warehouse, sales, run_time, options)
+        return
+
+    # Held sales join in only here: their product descriptions are older than the dimension's.
+    held = _held_sales(warehouse).join(sales, "transaction_id", "left_anti")
+    promote_transactions(warehouse, sales.unionByName(held), run_time, options)
+    if latest := sales.agg(F.max("update_date")).first()[0]:
         advance_watermark(warehouse.etl_metadata, latest, PROMOTION)
 
 
+def retry_held_sales(
+    warehouse: Warehouse, run_time: datetime, options: PromotionOptions = STANDARD
+) -> None:
+    """Promote the customers, then just the sales that the last promotion held back.
+
+    This releases the orphans of late customer records without reading silver sales again.
+    """
+    promote_customers(warehouse, run_time)
+    promote_transactions(warehouse, _held_sales(warehouse), run_time, options)
+
+
 def apply_corrections(
     warehouse: Warehouse, run_time: datetime, unit: DiscountUnit = DiscountUnit.FRACTION
 ) -> DataFrame:

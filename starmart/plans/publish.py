@@ -9,13 +9,18 @@ from starmart.reports import dashboard, standard
 from starmart.reports.calendar import date_dimension
 from starmart.runtime import run_together
 from starmart.sources.filesystem import Location
+from starmart.sources.metastore import register_table
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import GOLD, Warehouse
 
 
+def _published_table(rows: DataFrame, output_dir: str, name: str) -> Table:
+    return Table(Location(rows.sparkSession, output_dir) / name, rows.schema)
+
+
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Replace the table ``name`` in ``output_dir``, all or nothing, and return it as stored."""
-    table = Table(Location(rows.sparkSession, output_dir) / name, rows.schema)
+    table = _published_table(rows, output_dir, name)
     table.write(rows)
     return table.read()
 
@@ -58,3 +63,9 @@ def publish_dashboard(warehouse: Warehouse, output_dir: str) -> dict[str, DataFr
 def store_calendar(warehouse: Warehouse) -> None:
     """Replace the gold calendar by one that covers every year of the fact table."""
     warehouse.gold_calendar.write(date_dimension(warehouse.gold_transactions.read()))
+
+
+def register_published(published: Mapping[str, DataFrame], output_dir: str, database: str) -> None:
+    """Enter the tables just ``published`` in the catalog, as ``<database>.<name>``."""
+    for name, rows in published.items():
+        register_table(_published_table(rows, output_dir, name), f"{database}.{name}")

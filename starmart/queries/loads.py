@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import DiscountUnit, money_sum, total_value
-from starmart.layers import sales
+from starmart.layers import customers, sales
 from starmart.layers.audit import incremental_scan
 from starmart.plans import promotion, refresh
 from starmart.plans.customer_load import customer_load_tasks, merge_customers, run_customer_load
+from starmart.plans.rejects import replay_customer_rejects, replay_sales_rejects
 from starmart.plans.sales_load import land_sales, load_new_sales, run_name, run_sales_load
 from starmart.plans.watermarks import read_watermark
 from starmart.queries.sandbox import CUSTOMER_STATE, RUN_TIME, SALES_STATE, landing_folder, sandbox
 from starmart.runtime import run_together
-from starmart.sources.snapshot import read_table
+from starmart.sources.snapshot import read_table, read_tables
 from starmart.sources.warehouse import GOLD, Warehouse
 
 _SILVER_AND_GOLD = ("silver_sales", "silver_customers", *GOLD)
@@ -64,7 +65,7 @@ def sales_change_set(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """A preview of the next incremental load: which sales it inserts, and what it changes."""
     _, new_rows = _unloaded_sales(spark, snapshot_dir)
     winners = sales.collapse_batch(sales.split_sales(new_rows).passed)
-    return sales.change_set(read_table(spark, snapshot_dir, "silver_sales"), winners)
+    return sales.preview_upsert(read_table(spark, snapshot_dir, "silver_sales"), winners)
 
 
 def sales_rejects_json(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -76,6 +77,14 @@ def sales_rejects_json(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return rejects.read()
 
 
+def sales_reject_replay(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Silver sales after a load, and a replay of its rejects with negative quantities flipped."""
+    warehouse = sandbox(spark, snapshot_dir, *SALES_STATE)
+    load_new_sales(warehouse, RUN_TIME)
+    replay_sales_rejects(warehouse, sales.repair_quantity(warehouse.sales_rejects.read()), RUN_TIME)
+    return warehouse.silver_sales.read()
+
+
 def customer_landing(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The accepted records that the waiting customer files add to raw, with file and position."""
     return _with_customers_landed(spark, snapshot_dir).customers_raw.read()
@@ -101,6 +110,21 @@ def customer_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return warehouse.silver_customers.read()
 
 
+def customer_change_set(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """A preview of the next customer upsert: whom it inserts, and what it changes."""
+    tables = read_tables(spark, snapshot_dir, "silver_customers", "customers_raw")
+    return customers.preview_upsert(*tables)
+
+
+def customer_reject_replay(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Silver customers after a load, and the admission of those known only from its rejects."""
+    warehouse = sandbox(spark, snapshot_dir, *CUSTOMER_STATE)
+    run_customer_load(warehouse, landing_folder(spark, snapshot_dir, "customer_files"), RUN_TIME)
+    rejects, silver = warehouse.customer_rejects.read(), warehouse.silver_customers.read()
+    replay_customer_rejects(warehouse, customers.mend_unknown_customers(rejects, silver), RUN_TIME)
+    return warehouse.silver_customers.read()
+
+
 def customer_promotion(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The customer dimension after all silver customers have been upserted."""
     warehouse = sandbox(spark, snapshot_dir, "silver_customers", "gold_customers")
@@ -145,7 +169,7 @@ def orphan_retry(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     promotion.run_gold_promotion(warehouse, RUN_TIME)
     orphans = warehouse.sales_quarantine.read().where("is_orphan")
     run_customer_load(warehouse, landing_folder(spark, snapshot_dir, "customer_files"), RUN_TIME)
-    promotion.run_gold_promotion(warehouse, RUN_TIME)
+    promotion.retry_held_sales(warehouse, RUN_TIME)
     still_held = warehouse.sales_quarantine.read().select(
         "transaction_id", F.lit("waiting").alias("status")
     )

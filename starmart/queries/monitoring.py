@@ -76,6 +76,11 @@ def price_outliers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return sales.price_outliers(read_table(spark, snapshot_dir, "silver_sales"))
 
 
+def region_spellings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The stray spellings of sale regions, and the revenue that reports show under each."""
+    return sales.region_spellings(read_table(spark, snapshot_dir, "gold_transactions"))
+
+
 def raw_column_profile(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Nulls, blanks, variety and greatest length of every column of the two raw tables."""
     profiles = {

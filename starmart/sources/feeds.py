@@ -89,17 +89,21 @@ def file_outcomes(parsed: DataFrame) -> DataFrame:
 def write_feed(stored_rows: DataFrame, record: Column, folder: str, per_file: int = 5000) -> None:
     """Write ``record`` for every row to a new folder, in arrays of at most ``per_file``.
 
-    Files are filled in scan order. ``stored_rows`` must therefore be read from storage, where a
-    retried task finds the same order again.
+    Nothing is shuffled: each task fills files in scan order, and a first pass that reads no column
+    tells it which row closes its last array. ``stored_rows`` must therefore be read from storage,
+    where both passes and any retry find the same order.
     """
-    file_no = F.floor(F.monotonically_increasing_id() / per_file)
-    array_text = F.concat(F.lit("[\n"), F.array_join(F.collect_list("json"), ",\n"), F.lit("\n]"))
-    (
-        stored_rows.select(file_no.alias("file_no"), record.alias("record"))
-        .select("file_no", F.to_json("record", {"ignoreNullFields": "false"}).alias("json"))
-        .groupBy("file_no")
-        .agg(array_text)
-        .drop("file_no")
-        .write.option("maxRecordsPerFile", 1)
-        .text(folder)
+    tags = {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    tagged = stored_rows.withColumns(tags)
+    position = F.col("_position")
+    one_row_per_task = tagged.groupBy("_task").agg(
+        F.min(position).alias("_first"), F.max(position).alias("_last")
     )
+    place = (position - F.col("_first")) % per_file
+    line = F.concat(
+        F.when(place == 0, "[").otherwise(" "),
+        F.to_json(record, {"ignoreNullFields": "false"}),
+        F.when((place == per_file - 1) | (position == F.col("_last")), "]").otherwise(","),
+    )
+    lines = tagged.join(F.broadcast(one_row_per_task), "_task").select(line)
+    lines.write.option("maxRecordsPerFile", per_file).text(folder)

@@ -1,7 +1,13 @@
 """Folder operations through Spark's own Hadoop client, so any store Spark can read will do."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# Parts of the text by which Hadoop describes an entry of a folder.
+_NAME = r"/([^/]*); isDirectory="
+_ZERO_BYTE_FILE = _NAME + r"false; length=0;[^/]*? modification_time=(\d+)"
+
 
 class Location:
     """A file or folder on the cluster's shared storage."""
@@ -29,12 +35,21 @@ class Location:
         store, path = self._open()
         return store.exists(path)
 
-    def children(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def _listing(self) -> str:
+        """The whole folder as one text. Asking entry by entry takes a second per 2000 files."""
         store, path = self._open()
         if not store.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in store.listStatus(path))
+            return ""
+        entries = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(store.listStatus(path))
+        return entries.mkString("\n")
+
+    def children(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        listing = self._listing()
+        names = re.findall(_NAME, listing)
+        if listing and not names:
+            raise OSError(f"Cannot read the listing of {self}")
+        return sorted(names)
 
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
@@ -43,12 +58,7 @@ class Location:
 
     def zero_byte_files(self) -> dict[str, int]:
         """The files without content in this folder, with their modification time in millis."""
-        store, path = self._open()
-        return {
-            entry.getPath().getName(): entry.getModificationTime()
-            for entry in store.listStatus(path)
-            if entry.getLen() == 0 and entry.isFile()
-        }
+        return {name: int(millis) for name, millis in re.findall(_ZERO_BYTE_FILE, self._listing())}
 
     def make_folder(self) -> None:
         store, path = self._open()

@@ -23,11 +23,17 @@ _STAMPED_NAME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})--(.*)\z"
 _ZERO_BYTE_FILES = schemas.columns(path=schemas.TEXT, millis=schemas.COUNT)
 
 
-def _describe(binary_files: DataFrame, expected_bytes: int) -> DataFrame:
-    # Spark's scan gives a task only a few dozen files however small they are, and the largest all
-    # to one. Dealing them out afresh evens out the parsing and keeps outputs from fragmenting.
-    cores = binary_files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, expected_bytes // BYTES_PER_TASK)
+def deal_out(files: DataFrame, expected_bytes: int) -> DataFrame:
+    """Share files evenly among enough tasks to parse them.
+
+    Spark's scan gives a task only a few dozen files however small they are, and the largest all to
+    one. Left like that, parsing would be uneven and its outputs would fragment.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, expected_bytes // BYTES_PER_TASK), "file_name")
+
+
+def _describe(binary_files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     stamped = name.rlike(_STAMPED_NAME)
     original_name = F.try_url_decode(F.regexp_extract(name, _STAMPED_NAME, 7))
@@ -39,23 +45,22 @@ def _describe(binary_files: DataFrame, expected_bytes: int) -> DataFrame:
         F.col("content").cast("string").alias("body"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
-    ).repartition(tasks, "file_name")
+    )
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder, or one file. A file is opened only if its ``body`` is needed."""
-    location = Location(spark, folder)
     files = spark.read.format("binaryFile").schema(_BINARY_FILES).load(folder)
     # Spark's scan passes over files without content, but an empty delivery must be reported.
     zero_bytes = [
         {"path": name, "millis": millis}
-        for name, millis in location.zero_byte_files().items()
+        for name, millis in Location(spark, folder).zero_byte_files().items()
         if not name.startswith(("_", "."))
     ]
     unscanned = literal_table(spark, zero_bytes, _ZERO_BYTE_FILES).select(
         "path", F.timestamp_millis("millis"), F.lit(0), F.lit("").cast("binary")
     )
-    return _describe(files.union(unscanned.coalesce(1)), location.size())
+    return _describe(files.union(unscanned.coalesce(1)))
 
 
 def stream_landing_folder(
@@ -63,7 +68,7 @@ def stream_landing_folder(
 ) -> DataFrame:
     """The files of a folder as a stream. Files without content do not show in it."""
     files = stream_folder(spark, folder, _BINARY_FILES, "binaryFile", max_bytes_per_batch)
-    return _describe(files, max_bytes_per_batch or 0)
+    return deal_out(_describe(files), max_bytes_per_batch or 0)
 
 
 def restore_files(files: DataFrame, folder: Location, subfolder: Column | None = None) -> None:

@@ -52,6 +52,11 @@ class Table:
         """The rows as they are now. Later writes do not change the returned frame."""
         return self._load(self._current())
 
+    def read_files(self, *paths: str) -> DataFrame:
+        """Any files in the table's format, such as an edited copy of its own."""
+        reader = self.location.spark.read
+        return reader.load(list(paths), self.file_format, self.schema, **self.options)
+
     def write(self, rows: DataFrame) -> None:
         """Replace all rows."""
         with self._new_version(_FULL) as folder:
@@ -62,7 +67,7 @@ class Table:
         """Write ``rows`` and yield them as stored. They replace the table if the block succeeds."""
         with self._new_version(_FULL) as folder:
             self._save(rows, folder)
-            yield self._load({_FULL: folder})
+            yield self.read_files(folder.path)
 
     def clear(self) -> None:
         """Create the table without rows, or empty it."""
@@ -72,6 +77,10 @@ class Table:
         """Store ``combine(stored rows, changes)``."""
         self.write(combine(self.read(), changes))
 
+    def folders(self) -> dict[str, str]:
+        """The folders that hold the current rows, by label."""
+        return {label: folder.path for label, folder in self._current().items()}
+
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished versions, which no new reader will open."""
         in_use = {folder.path for folder in self._folders_in_use()}
@@ -109,9 +118,7 @@ class Table:
         if self.seed is not None and _FULL not in folders:
             parts.append(self.seed.to(self.schema))
         if folders:
-            paths = [folder.path for folder in folders.values()]
-            reader = self.location.spark.read
-            parts.append(reader.load(paths, self.file_format, self.schema, **self.options))
+            parts.append(self.read_files(*[folder.path for folder in folders.values()]))
         return reduce(DataFrame.union, parts) if parts else self._no_rows()
 
     @contextmanager
@@ -144,6 +151,9 @@ class BatchTable(Table):
         with self._new_version(batch) as folder:
             self._save(rows, folder)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        return self.read_files(self._current()[batch].path)
+
     def read_without(self, batches: Collection[str]) -> DataFrame:
         """All rows but those of ``batches``, whose files are not even listed."""
         current = self._current()
@@ -167,10 +177,6 @@ class FoldedTable(BatchTable):
         rows = self._load(current)
         return rows if current.keys() == {_FULL} else self.fold(rows)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys`` in all its columns. Only those are folded."""
-        return self.fold(super().read().join(keys, keys.columns, "left_semi"))
-
     def upsert_batch(self, batch: str, changes: DataFrame) -> None:
         """Fold ``changes`` into the table. Doing so again changes nothing."""
         changes = changes.to(self.schema)

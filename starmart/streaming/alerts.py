@@ -41,6 +41,7 @@ class HighValueNotices(StreamJob):
     """
 
     name = "high_value_notices"
+    output_mode = "update"
 
     def __init__(
         self, warehouse: Warehouse, threshold: int = HIGH_VALUE, state_partitions: int | None = None
@@ -59,11 +60,21 @@ class HighValueNotices(StreamJob):
         }
 
     def open(self, inputs: StreamInputs) -> DataFrame:
+        """The qualifying sales, each in the first batch that holds it.
+
+        ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation
+        collapses them before the shuffle. A batch keeps its timestamp when Spark repeats it.
+        """
+        notice = ["transaction_id", "customer_id", "total_value"]
+        added = {"total_value": total_value(), "batch_time": F.current_timestamp()}
         return (
             split_sales(inputs.sales_raw())
-            .passed.select("transaction_id", "customer_id", total_value().alias("total_value"))
+            .passed.withColumns(added)
             .where(F.col("total_value") > self.threshold)
-            .dropDuplicates()
+            .groupBy(*notice)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+            .where("is_first")
+            .select(*notice)
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:

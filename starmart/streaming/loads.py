@@ -28,6 +28,8 @@ LIVE_SALES = schemas.extend(schemas.SALES_RAW, last_insert_date=schemas.TIME)
 LIVE_CUSTOMERS = schemas.extend(
     StructType([*schemas.ORIGIN, *schemas.CUSTOMER]), insert_date=schemas.TIME
 )
+# Of the versions of a sale, the one that is greatest in these columns counts.
+VERSION_ORDER = ("last_insert_date", *schemas.SALE_ATTRIBUTES)
 
 
 def sale_versions(valid: DataFrame) -> DataFrame:
@@ -37,8 +39,8 @@ def sale_versions(valid: DataFrame) -> DataFrame:
 
 def newest_sales(versions: DataFrame) -> DataFrame:
     """Of each sale, the version that was loaded last, with the time of the first load."""
-    order = ["last_insert_date", *schemas.SALE_ATTRIBUTES]
-    newest = latest_per_key(versions, ["transaction_id"], order, first_load=F.min("insert_date"))
+    first_load = F.min("insert_date")
+    newest = latest_per_key(versions, ["transaction_id"], VERSION_ORDER, first_load=first_load)
     return newest.withColumn("insert_date", F.col("first_load")).drop("first_load")
 
 

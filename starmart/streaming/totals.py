@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions.dates import day_of, month_label
+from starmart.functions.dates import day_of, month_label, month_start
 from starmart.functions.money import money_sum, total_value
 from starmart.layers import sales
 from starmart.layers.gold import fact_constraints
 from starmart.operators.rules import Rule, any_broken, check_constraints
-from starmart.sources.tables import BatchTable, FoldedTable, Table
+from starmart.operators.stacking import stack
+from starmart.sources.tables import BatchTable, Table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.inputs import StreamInputs
 from starmart.streaming.job import StreamJob
-from starmart.streaming.loads import LIVE_SALES, newest_sales, sale_versions
+from starmart.streaming.loads import LIVE_SALES, VERSION_ORDER, newest_sales, sale_versions
 
 COUNTERS = schemas.columns(load_day=schemas.DATE, outcome=schemas.TEXT, row_count=schemas.COUNT)
 REVENUE = schemas.columns(
@@ -55,12 +56,28 @@ class QualityCounters(StreamJob):
         return self.counters.read()
 
 
-def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    return versions.where(~any_broken(fact_constraints())).select(
-        month_label("date").alias("sales_month"),
-        "region",
-        F.lit(sign).alias("transactions"),
-        (total_value() * sign).alias("total_sales"),
+def _revenue_changes(before: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per sale, what its newest version ``before`` takes back, and what the newest of all adds."""
+    counted = F.when(
+        ~any_broken(fact_constraints()),
+        F.struct(month_start("date").alias("month"), "region", total_value().alias("value")),
+    )
+    version = F.struct(*VERSION_ORDER, counted.alias("counted")).alias("version")
+    versions = stack("side", {"before": before, "arrived": arrived})
+    old = F.max(F.when(F.col("side") == "before", F.col("version")))["counted"]
+    new = F.max("version")["counted"]
+    return (
+        versions.select("transaction_id", "side", version)
+        .groupBy("transaction_id")
+        .agg(F.create_map(F.lit(-1), old, F.lit(1), new).alias("by_sign"))
+        .select(F.explode("by_sign").alias("sign", "counted"))
+        .where(F.isnotnull("counted"))
+        .select(
+            month_label("counted.month").alias("sales_month"),
+            "counted.region",
+            F.col("sign").alias("transactions"),
+            (F.col("counted.value") * F.col("sign")).alias("total_sales"),
+        )
     )
 
 
@@ -68,32 +85,39 @@ class CorrectedRevenue(StreamJob):
     """Keeps revenue by month and region current, counting each sale's newest version only.
 
     A batch takes back what its sales contributed before and adds what they contribute now, so the
-    totals are never recomputed from all sales.
+    totals are never recomputed from all sales. Superseded versions are dropped whenever more than
+    ``max_batches`` have piled up.
     """
 
     name = "corrected_revenue"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, max_batches: int = 100):
         super().__init__(warehouse)
-        self.versions = FoldedTable(self.folder / "sales", LIVE_SALES, fold=newest_sales)
+        self.max_batches = max_batches
+        self.versions = BatchTable(self.folder / "sales", LIVE_SALES)
         self.totals_after = BatchTable(self.folder / "totals", REVENUE)
 
     def open(self, inputs: StreamInputs) -> DataFrame:
         return inputs.sales_raw()
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        arrived = sale_versions(sales.split_sales(rows).passed)
-        # Totals go first: while they are missing, this batch has not touched the versions.
         if batch not in self.totals_after.batches():
-            self.totals_after.write_batch(batch, self._totals_with(arrived))
-        self.versions.upsert_batch(batch, arrived)
+            arrived = sale_versions(sales.split_sales(rows).passed)
+            self.versions.write_batch(batch, newest_sales(arrived))
+            self.totals_after.write_batch(batch, self._totals_with(self.versions.read_batch(batch)))
+        if len(self.versions.batches()) > self.max_batches:
+            self.versions.write(newest_sales(self._counted_versions()))
+
+    def _counted_versions(self) -> DataFrame:
+        """The versions that the stored totals have seen, without any that a stop left ahead."""
+        uncounted = set(self.versions.batches()).difference(self.totals_after.batches())
+        return self.versions.read_without(uncounted)
 
     def _totals_with(self, arrived: DataFrame) -> DataFrame:
-        before = self.versions.read_keys(arrived.select("transaction_id").distinct())
+        before = self._counted_versions().join(arrived, "transaction_id", "left_semi")
         return (
             self.result()
-            .unionByName(_contributions(before, -1))
-            .unionByName(_contributions(newest_sales(before.unionByName(arrived)), 1))
+            .unionByName(_revenue_changes(before, arrived))
             .groupBy("sales_month", "region")
             .agg(
                 F.sum("transactions").alias("transactions"),

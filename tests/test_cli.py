@@ -22,8 +22,10 @@ def test_from_files_to_published_reports(spark, tmp_path, capsys):
     main(["refresh", *warehouse, "--sales", sales, "--customers", customers])
     assert "|Varnmark|Cookware|1 " in capsys.readouterr().out
 
-    main(["publish", *warehouse, "--to", str(tmp_path / "out")])
+    main(["publish", *warehouse, "--to", str(tmp_path / "out"), "--register"])
     assert len(list(tmp_path.glob("out/*/*/*/_SUCCESS"))) == 10
+    main(["sql", "FROM reports.top_products JOIN gold.products USING (product_id)", *warehouse])
+    assert "|30.00 " in capsys.readouterr().out
 
     written = stored_files(warehouse[1])
     main(["query", "gold_promotion", "--snapshot", warehouse[1]])

@@ -1,13 +1,16 @@
 """Reading landed files. All bodies are made up, and the bad ones are damaged on purpose."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starmart import schemas
 from starmart.layers.customers import standardize_customers
 from starmart.layers.sales import flatten_sales
-from starmart.runtime import literal_table
-from starmart.sources.feeds import file_outcomes, file_records, parse_files
+from starmart.runtime import literal_table, materialize
+from starmart.sources.feeds import file_outcomes, file_records, parse_files, write_feed
 from starmart.sources.filesystem import Location
 from starmart.sources.landing import read_landing_folder, restore_files
 from tests.support import day, deliver, rows, settings
@@ -80,3 +83,21 @@ def test_restored_files_keep_name_arrival_and_bytes(spark, tmp_path):
     folder = Location(spark, tmp_path / "landing zone")
     restore_files(table, folder)
     assert rows(read_landing_folder(spark, folder.path), *table.columns) == rows(table)
+
+
+def test_a_listing_keeps_odd_names_apart(spark, tmp_path):
+    names = ["a, b", "c\nd", "e; length=0", "é {x}%41"]
+    for number, name in enumerate(names):
+        deliver(tmp_path, name, "" if number % 2 else "[]", day(1, 1, 1970))
+    (tmp_path / "folder").mkdir()
+    assert Location(spark, tmp_path).children() == sorted([*names, "folder"])
+    assert Location(spark, tmp_path).zero_byte_files() == dict.fromkeys(names[1::2], 0)
+    assert Location(spark, tmp_path / "absent").children() == []
+
+
+def test_written_files_are_whole_arrays_of_limited_length(spark, tmp_path):
+    stored = materialize(spark.range(0, 20, 1, 3), "test")
+    write_feed(stored, F.struct("id"), str(tmp_path / "feed"), per_file=3)
+    arrays = [json.loads(file.read_text()) for file in (tmp_path / "feed").glob("part-*")]
+    assert sorted(record["id"] for array in arrays for record in array) == list(range(20))
+    assert max(map(len, arrays)) == 3

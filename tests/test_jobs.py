@@ -19,7 +19,12 @@ from starmart.layers.customers import strict_rules
 from starmart.operators.rules import Rule
 from starmart.plans import refresh
 from starmart.plans.customer_load import CustomerOptions, customer_load_tasks, run_customer_load
-from starmart.plans.promotion import ConstraintViolation, PromotionOptions, run_gold_promotion
+from starmart.plans.promotion import (
+    ConstraintViolation,
+    PromotionOptions,
+    retry_held_sales,
+    run_gold_promotion,
+)
 from starmart.plans.sales_load import SalesOptions, run_sales_load
 from starmart.plans.watermarks import advance_watermark
 from starmart.runtime import run_together
@@ -193,6 +198,31 @@ def test_promoting_only_changes_spares_settled_months_and_survives_a_stop(wareho
     assert facts.month_folders()["2025-01"] == january
 
 
+def test_a_sale_that_stays_held_does_not_undo_a_product_rename(warehouse):
+    held = sale("T1", date=None, update_date=day(1))
+    renamed = sale("T2", product_name="Kettle II", update_date=day(2))
+    fill(warehouse.silver_sales, [held, renamed, sale("T3", product_id="P2", update_date=day(3))])
+    for night in (day(4), day(5)):
+        run_gold_promotion(warehouse, night, PromotionOptions(changed_only=True))
+        names = dict(rows(warehouse.gold_products.read(), "product_id", "product_name"))
+        assert names["P1"] == "Kettle II"
+
+
+def test_a_retry_releases_orphans_once_and_spares_other_months(warehouse):
+    orphans = [sale("T2", customer_id="C2", date=day(1, 2)), sale("T3", customer_id="C3")]
+    fill(warehouse.silver_customers, [customer("C1")])
+    fill(warehouse.silver_sales, [sale("T1"), *orphans])
+    run_gold_promotion(warehouse, RUN_TIME)
+    january = warehouse.gold_transactions.month_folders()["2025-01"]
+
+    fill(warehouse.silver_customers, [customer("C2")])
+    for _ in range(2):
+        retry_held_sales(warehouse, RUN_TIME)
+        assert values(warehouse.gold_transactions.read(), "transaction_id") == ["T1", "T2"]
+        assert values(warehouse.sales_quarantine.read(), "transaction_id") == ["T3"]
+    assert warehouse.gold_transactions.month_folders()["2025-01"] == january
+
+
 def test_promotion_options(warehouse):
     fill(warehouse.silver_sales, [sale(price="10.10", discount="0.05")])
     with pytest.raises(ConstraintViolation, match="T1: customer_id_unknown"):

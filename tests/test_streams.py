@@ -78,8 +78,9 @@ def test_a_repeated_batch_changes_nothing(spark, snapshot):
     assert CustomerUpsert(warehouse).rejects.read().count() == len(rejected)
 
 
+@pytest.mark.parametrize("table", ["versions", "totals_after"])
 def test_a_moved_sale_counts_once_after_a_stop_between_writes(
-    spark, warehouse, tmp_path, stop_before
+    spark, warehouse, tmp_path, stop_before, table
 ):
     landing = deliver(tmp_path / "in", "a", [sale_record(date="2025-01-01")], day(2))
     job = CorrectedRevenue(warehouse)
@@ -88,13 +89,29 @@ def test_a_moved_sale_counts_once_after_a_stop_between_writes(
     assert rows(job.result()) == [("2025-01", "Varnmark", 1, 10)]
 
     deliver(tmp_path / "in", "b", [sale_record(date="2024-12-31", quantity=2)], day(3))
-    stop_before.add(job.versions.location.path)
+    stop_before.add(job.tables()[table].location.path)
     with pytest.raises(StreamingQueryException, match="Stop"):
         job.drain(stream)
     CorrectedRevenue(warehouse).drain(stream)
     assert rows(job.result()) == [("2024-12", "Varnmark", 1, 20)]
 
 
+def test_dropping_superseded_versions_changes_no_total(spark, snapshot, warehouse):
+    job = CorrectedRevenue(warehouse, max_batches=1)
+    assert_matches_sql("stream_corrected_revenue", Replay(spark, snapshot).run(job), snapshot)
+    assert len(job.versions.batches()) == 1
+
+
+def test_copies_of_a_notice_collapse_before_the_shuffle(spark, warehouse, tmp_path, capsys):
+    landing = deliver(tmp_path / "in", "a", [sale_record(quantity=500)] * 50, day(2))
+    job = HighValueNotices(warehouse, state_partitions=2)
+    query = job.start(job.open(LandingFolders(spark, landing, landing)), availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.split("Exchange")[1]
+    assert values(job.result(), "total_value") == [5000]
+
+
 def test_state_settings_reach_the_query_and_leave_the_session_alone(spark, snapshot, warehouse):
     job = HighValueNotices(warehouse, state_partitions=3)
     before = {name: spark.conf.get(name, None) for name in job.state_settings()}
