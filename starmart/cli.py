@@ -2,8 +2,11 @@
 
 import argparse
 import logging
+import shlex
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from dataclasses import fields
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from starmart.plans.customer_load import CustomerOptions, run_customer_load
 from starmart.plans.promotion import PromotionOptions, retry_held_sales, run_gold_promotion
 from starmart.plans.sales_load import SalesOptions, run_sales_load
 from starmart.queries.catalog import named_queries
+from starmart.reports.dashboard import Filters
 from starmart.runtime import build_session
 from starmart.sources.metastore import register_warehouse
 from starmart.sources.warehouse import Warehouse
@@ -77,12 +81,21 @@ _ARGUMENTS = {
     "--discount-unit": {"choices": list(map(str, DiscountUnit)), "default": DiscountUnit.FRACTION},
     "--changed-only": {"action": "store_true", "help": "promote only changed and held sales"},
     "--fail-on-violation": {"action": "store_true", "help": "promote no sale if any is unfit"},
+    "--regions": {"nargs": "+", "help": "show only the sales made there"},
+    "--product-ids": {"nargs": "+", "help": "show only the sales of these products"},
+    "--product-names": {"nargs": "+", "help": "show only the sales of products so named"},
+    "--categories": {"nargs": "+", "help": "show only the sales in these categories"},
+    "--first-day": {"type": date.fromisoformat, "help": "show no earlier sales"},
+    "--last-day": {"type": date.fromisoformat, "help": "show no later sales"},
 }
 _JOB = ("--warehouse", "--run-time")
 _SALES = ("--day-first", "--repair-quantities", "--stamp-run-time", "--sales-rule")
 _CUSTOMERS = ("--trim", "--customer-rule")
 _PROMOTION = ("--discount-unit", "--fail-on-violation", "--changed-only")
 _ALL_STAGES = (*_JOB, *_SALES, *_CUSTOMERS, *_PROMOTION)
+_STREAM = ("--warehouse", "--sales", "--customers", *_SALES, *_CUSTOMERS, "--discount-unit")
+_CHOICES = ("--regions", "--product-ids", "--product-names", "--categories")
+_FILTERS = (*_CHOICES, "--first-day", "--last-day")
 
 
 def _rules(conditions: Sequence[tuple[str, str]]) -> list[Rule]:
@@ -172,8 +185,10 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Resume a streaming job on the landing folders."""
-    job = _STREAM_JOBS[args.job](Warehouse(spark, args.warehouse))
-    stream = job.open(LandingFolders(spark, args.sales, args.customers))
+    valuation = PromotionOptions(DiscountUnit(args.discount_unit))
+    options = refresh.Options(_sales_options(args), _customer_options(args), valuation)
+    job = _STREAM_JOBS[args.job](Warehouse(spark, args.warehouse), options)
+    stream = job.open(LandingFolders(spark, args.sales, args.customers, options))
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()
     else:
@@ -184,7 +199,11 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     """Store the calendar, and publish the standard reports and the dashboard's tables."""
     warehouse = Warehouse(spark, args.warehouse)
     publish.store_calendar(warehouse)
-    packs = {"reports": publish.publish_report_pack, "dashboard": publish.publish_dashboard}
+    filters = Filters(**{field.name: getattr(args, field.name) for field in fields(Filters)})
+    packs = {
+        "reports": publish.publish_report_pack,
+        "dashboard": partial(publish.publish_dashboard, filters=filters),
+    }
     for name, publish_pack in packs.items():
         published = publish_pack(warehouse, f"{args.to}/{name}")
         if args.register:
@@ -230,8 +249,8 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "refresh": (_refresh, ["--sales", "--customers", *_ALL_STAGES, "--output"]),
     "rebuild": (_rebuild, _ALL_STAGES),
     "backfill": (_backfill, [*_ALL_STAGES, "--output"]),
-    "stream": (_stream, ["job", "--warehouse", "--sales", "--customers", "--every"]),
-    "publish": (_publish, ["--warehouse", "--to", "--register"]),
+    "stream": (_stream, ["job", *_STREAM, "--every"]),
+    "publish": (_publish, ["--warehouse", "--to", "--register", *_FILTERS]),
     "sql": (_sql, ["statement", "--warehouse", "--output"]),
     "unused": (_unused, ["--warehouse"]),
     "query": (_query, ["name", "--snapshot", "--output"]),
@@ -239,7 +258,13 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmart", description="A sales warehouse on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="starmart",
+        description="A sales warehouse on Spark.",
+        epilog="@FILE stands for the arguments in that file, such as an environment's folders.",
+        fromfile_prefix_chars="@",
+    )
+    parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
     )

@@ -80,7 +80,8 @@ def promote_transactions(
 def _changed_sales(warehouse: Warehouse) -> DataFrame:
     mark = read_watermark(warehouse.etl_metadata.read(), PROMOTION)
     # Sales at the mark are taken again, because two loads may share a run time.
-    return warehouse.silver_sales.read().where(F.col("update_date") >= time_literal(mark))
+    changed = warehouse.silver_sales.read().where(F.col("update_date") >= time_literal(mark))
+    return materialize(changed, "changed-sales")
 
 
 def _held_sales(warehouse: Warehouse) -> DataFrame:

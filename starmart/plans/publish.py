@@ -46,18 +46,12 @@ def publish_report_pack(warehouse: Warehouse, output_dir: str) -> dict[str, Data
     return _publish_all(warehouse, reports, output_dir)
 
 
-def publish_dashboard(warehouse: Warehouse, output_dir: str) -> dict[str, DataFrame]:
+def publish_dashboard(
+    warehouse: Warehouse, output_dir: str, filters: dashboard.Filters = dashboard.NO_FILTERS
+) -> dict[str, DataFrame]:
     """Publish one table per dashboard visual from one state of gold."""
-    facts = warehouse.gold_transactions.read()
-    customers = warehouse.gold_customers.read()
-    visuals = {
-        "region_bar": dashboard.sales_by_region(facts),
-        "month_line": standard.monthly_sales_trend(facts),
-        "product_table": standard.top_products(facts, warehouse.gold_products.read()),
-        "loyalty_donut": dashboard.loyalty_share_by_region(customers),
-        "cards": dashboard.kpi_summary(facts, customers),
-    }
-    return _publish_all(warehouse, visuals, output_dir)
+    gold = [warehouse.tables()[name].read() for name in GOLD]
+    return _publish_all(warehouse, dashboard.visuals(*gold, filters), output_dir)
 
 
 def store_calendar(warehouse: Warehouse) -> None:

@@ -37,6 +37,10 @@ class SalesOptions:
     extra_rules: Sequence[Rule] = ()
     stamp_run_time: bool = False
 
+    def repaired(self, raw: DataFrame) -> DataFrame:
+        """Raw rows with the chosen repairs made."""
+        return sales.repair_quantity(raw) if self.repair_quantities else raw
+
 
 STANDARD = SalesOptions()
 
@@ -115,9 +119,7 @@ def store_new_sales(
     after ``before`` are left for a later run. Without new rows nothing is written.
     """
     mark = read_watermark(warehouse.etl_metadata.read())
-    new_rows = _raw_since(warehouse, mark, before)
-    if options.repair_quantities:
-        new_rows = sales.repair_quantity(new_rows)
+    new_rows = options.repaired(_raw_since(warehouse, mark, before))
 
     metrics = sales.load_metrics(new_rows, extra_rules=options.extra_rules).first().asDict()
     counts = LoadCounts(**metrics)

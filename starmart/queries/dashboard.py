@@ -20,6 +20,7 @@ FOCUS_REGIONS = ("Varnmark", "Kestmoor")
 FOCUS_PRODUCT = "P41000"
 FOCUS_CATEGORIES = ("Audio", "Optics")
 FOCUS_PERIOD = {"first_day": date(2023, 4, 1), "last_day": date(2023, 9, 30)}
+FOCUS = Filters(regions=FOCUS_REGIONS, categories=FOCUS_CATEGORIES, **FOCUS_PERIOD)
 
 # Which column of each published chart is its label and which its value, and the cards on show.
 _CHART_COLUMNS = {
@@ -68,7 +69,7 @@ def slice_measures(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         "product_name": Filters(product_names=[focus.product_name] if focus else []),
         "category": Filters(categories=FOCUS_CATEGORIES),
         "period": Filters(**FOCUS_PERIOD),
-        "combined": Filters(regions=FOCUS_REGIONS, categories=FOCUS_CATEGORIES, **FOCUS_PERIOD),
+        "combined": FOCUS,
     }
     return dashboard.slice_measures(facts, catalogue, slices)
 
@@ -105,12 +106,22 @@ def approx_value_percentiles(spark: SparkSession, snapshot_dir: str) -> DataFram
     return estimates.value_percentiles(*read_tables(spark, snapshot_dir, FACTS, PRODUCTS))
 
 
-def dashboard_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The five visuals, published as tables and read back as labels and values."""
-    published = publish_dashboard(sandbox(spark, snapshot_dir, *GOLD), output_folder(spark))
+def _labels_and_values(published: dict[str, DataFrame]) -> DataFrame:
     points = {
         name: published[name].select(label, F.col(value).cast("double")).toDF("label", "value")
         for name, (label, value) in _CHART_COLUMNS.items()
     }
     cards = published["cards"].select(*[F.col(card).cast("double") for card in _CARDS])
     return stack("visual", {**points, "cards": cards.unpivot([], _CARDS, "label", "value")})
+
+
+def dashboard_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The five visuals, published as tables and read back as labels and values."""
+    warehouse = sandbox(spark, snapshot_dir, *GOLD)
+    return _labels_and_values(publish_dashboard(warehouse, output_folder(spark)))
+
+
+def dashboard_filtered(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The five visuals under the saved region, category and period filters."""
+    warehouse = sandbox(spark, snapshot_dir, *GOLD)
+    return _labels_and_values(publish_dashboard(warehouse, output_folder(spark), FOCUS))

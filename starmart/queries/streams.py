@@ -23,7 +23,7 @@ def stream_customer_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def stream_sales_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Silver sales as kept current from the raw stream, late corrections included."""
-    job = SalesUpsert(sandbox(spark, snapshot_dir), RUN_TIME)
+    job = SalesUpsert(sandbox(spark, snapshot_dir), run_time=RUN_TIME)
     return Replay(spark, snapshot_dir).run(job)
 
 

@@ -1,16 +1,19 @@
 """The data behind the dashboard's cards, charts and filters."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, datetime, time
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions.dates import day_of
+from starmart.functions.dates import day_of, time_literal
 from starmart.functions.measures import HIGH_VALUE, cell_measures, count_sum, sales_measures
 from starmart.functions.money import money_sum
+from starmart.reports.standard import monthly_sales_trend, top_products
 from starmart.reports.star import join_products
 from starmart.runtime import literal_table
 
@@ -42,6 +45,24 @@ class Filters:
                 condition &= F.col(column).isin(list(values))
         return condition
 
+    def matches(self) -> Column:
+        """Whether a fact passes all filters, in a form by which the scan can skip files."""
+        condition, sold = self.matches_at_any_time(), F.col("transaction_datetime")
+        if self.first_day is not None:
+            condition &= sold >= time_literal(datetime.combine(self.first_day, time.min))
+        if self.last_day is not None:
+            condition &= sold <= time_literal(datetime.combine(self.last_day, time.max))
+        return condition
+
+    def with_year_to_date(self) -> "Filters":
+        """These filters, with the period reaching back far enough to hold its year to date."""
+        if self.first_day is None or self.last_day is None:
+            return replace(self, first_day=None)
+        return replace(self, first_day=min(self.first_day, date(self.last_day.year, 1, 1)))
+
+
+NO_FILTERS = Filters()
+
 
 def kpi_summary(facts: DataFrame, customers: DataFrame, threshold: int = HIGH_VALUE) -> DataFrame:
     """The cards in one row. Customer figures come from the dimension, buyers or not.
@@ -90,8 +111,10 @@ def slice_measures(
     period starts. Without a last day it covers the year of the latest sale.
     """
     memberships = [F.when(filters.matches_at_any_time(), name) for name, filters in slices.items()]
+    needed = reduce(or_, (filters.with_year_to_date().matches() for filters in slices.values()))
     days = (
         join_products(facts, products, "product_name", "category")
+        .where(needed)
         .withColumn("slice", F.explode(F.array(*memberships)))
         .where(F.isnotnull("slice"))
         .groupBy("slice", *by, day_of("transaction_datetime").alias("day"))
@@ -116,3 +139,26 @@ def slice_measures(
         .groupBy("slice", *by)
         .agg(*sales_measures(), money_sum("year_part").alias("sales_ytd"))
     )
+
+
+def visuals(
+    facts: DataFrame, customers: DataFrame, products: DataFrame, filters: Filters = NO_FILTERS
+) -> dict[str, DataFrame]:
+    """The data of the five visuals. Filters select sales, so they leave customer figures alone."""
+    shown, cards = facts, kpi_summary(facts, customers)
+    if filters != NO_FILTERS:
+        described = join_products(facts, products, "product_name", "category")
+        shown = described.where(filters.matches()).select(*facts.columns)
+        membership = {
+            "total_customers": customers.agg(F.count("*")).scalar(),
+            "total_loyalty_points": customers.agg(F.sum("loyalty_points")).scalar(),
+        }
+        measures = slice_measures(facts, products, {"shown": filters})
+        cards = measures.withColumns(membership).select(*cards.columns)
+    return {
+        "region_bar": sales_by_region(shown),
+        "month_line": monthly_sales_trend(shown),
+        "product_table": top_products(shown, products),
+        "loyalty_donut": loyalty_share_by_region(customers),
+        "cards": cards,
+    }

@@ -19,8 +19,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A name repeated inside a JSON object keeps its last value instead of spoiling the file.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh compiles several hundred classes, and a backfill or stream needs them again.

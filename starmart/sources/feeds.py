@@ -31,6 +31,9 @@ def parse_files(files: DataFrame, record_type: DataType, numbers_as_text: bool =
 
     ``records`` is null unless the whole body is an array of objects.
     """
+    # A name repeated inside a product keeps its last value instead of spoiling the file. Spark has
+    # no option for this, only a session setting.
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = _quote_numbers(F.col("body")) if numbers_as_text else F.col("body")
     # At the top level Spark takes a lone object for an array and ignores trailing text. Nested in
     # an envelope and followed by a marker, the body has to be exactly one array.

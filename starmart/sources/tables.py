@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from starmart import schemas
 from starmart.functions.dates import month_label
+from starmart.operators.joins import fits_broadcast
 from starmart.runtime import literal_table
 from starmart.sources.filesystem import Location
 
@@ -129,12 +130,12 @@ class Table:
         yield folder
         (folder / _MARKER).touch()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
-
     def _save(self, rows: DataFrame, folder: Location) -> None:
+        self._write_files(rows.to(self.schema).write, folder)
+
+    def _write_files(self, writer: DataFrameWriter, folder: Location) -> None:
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        self._writer(rows.to(self.schema)).save(folder.path, self.file_format, **options)
+        writer.save(folder.path, self.file_format, **options)
 
 
 @dataclass(frozen=True)
@@ -236,7 +237,8 @@ class MonthlyTable(Table):
         """Store ``combine(stored rows, changes)``, rewriting only the months this can affect.
 
         Those are the months in which a changed key is stored and the months of the changes
-        themselves. Finding them reads nothing but keys and times.
+        themselves. Finding them reads nothing but keys and times. If the changes are few enough to
+        broadcast, the other rows of those months are copied without a shuffle.
         """
         stored_months = self.month_folders().keys()
         if not stored_months:
@@ -247,9 +249,13 @@ class MonthlyTable(Table):
         months = {month for (month,) in touched.collect()}
         if not months:
             return
-        rows = combine(self.read(months), changes)
+        stored, unchanged = self.read_with_month(months), None
+        if fits_broadcast(changes) and not fits_broadcast(stored):
+            keys = F.broadcast(changes.select(self.key))
+            unchanged = stored.join(keys, self.key, "left_anti")
+            stored = stored.join(keys, self.key, "left_semi")
         with self._new_version(_FULL if months >= stored_months else "months") as folder:
-            self._save(rows, folder)
+            self._save(combine(stored.drop(self.month), changes), folder, copied=unchanged)
             # A month that loses its last row still needs a folder, to hide the earlier one.
             for month in (months & stored_months).difference(self._months(folder)):
                 (folder / f"{self.month}={month}").make_folder()
@@ -281,11 +287,12 @@ class MonthlyTable(Table):
             self._last_scan[paths] = scan
         return scan
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _save(self, rows: DataFrame, folder: Location, copied: DataFrame | None = None) -> None:
+        """Write ``rows``, and any ``copied`` ones that come straight from their month's files."""
+        labelled = rows.to(self.schema).withColumn(self.month, month_label(self.time))
         # Rebalancing splits a large month over many tasks and packs small ones together.
-        return (
-            rows.withColumn(self.month, month_label(self.time))
-            .hint("rebalance", self.month)
-            .sortWithinPartitions(self.month, *self.sort_by)
-            .write.partitionBy(self.month)
-        )
+        by_month = labelled.hint("rebalance", self.month)
+        if copied is not None:
+            by_month = by_month.unionByName(copied)
+        ordered = by_month.sortWithinPartitions(self.month, *self.sort_by)
+        self._write_files(ordered.write.partitionBy(self.month), folder)

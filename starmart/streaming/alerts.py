@@ -7,8 +7,8 @@ from starmart import schemas
 from starmart.functions.cleaning import normalize_customer_id
 from starmart.functions.measures import HIGH_VALUE
 from starmart.functions.money import total_value
-from starmart.layers.sales import split_sales
 from starmart.operators.joins import lookup
+from starmart.plans.refresh import STANDARD, Options
 from starmart.runtime import cached
 from starmart.sources.tables import BatchTable, Table
 from starmart.sources.warehouse import Warehouse
@@ -44,9 +44,13 @@ class HighValueNotices(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, warehouse: Warehouse, threshold: int = HIGH_VALUE, state_partitions: int | None = None
+        self,
+        warehouse: Warehouse,
+        options: Options = STANDARD,
+        threshold: int = HIGH_VALUE,
+        state_partitions: int | None = None,
     ):
-        super().__init__(warehouse)
+        super().__init__(warehouse, options)
         self.threshold = threshold
         self.state_partitions = state_partitions
         self.notices = BatchTable(self.folder / "notices", NOTICES)
@@ -66,10 +70,10 @@ class HighValueNotices(StreamJob):
         collapses them before the shuffle. A batch keeps its timestamp when Spark repeats it.
         """
         notice = ["transaction_id", "customer_id", "total_value"]
-        added = {"total_value": total_value(), "batch_time": F.current_timestamp()}
+        value = total_value(self.options.promotion.discount_unit)
         return (
-            split_sales(inputs.sales_raw())
-            .passed.withColumns(added)
+            self._split_sales(inputs.sales_raw())
+            .passed.withColumns({"total_value": value, "batch_time": F.current_timestamp()})
             .where(F.col("total_value") > self.threshold)
             .groupBy(*notice)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
@@ -99,14 +103,14 @@ class OrphanRelease(StreamJob):
 
     name = "orphan_release"
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, options: Options = STANDARD):
+        super().__init__(warehouse, options)
         self.known = Table(self.folder / "customers", KNOWN_CUSTOMERS)
         self.held = Table(self.folder / "held", HELD_SALES)
 
     def open(self, inputs: StreamInputs) -> DataFrame:
         """Valid sales and usable customer records together; the latter have no transaction."""
-        valid = split_sales(inputs.sales_raw()).passed
+        valid = self._split_sales(inputs.sales_raw()).passed
         sold = valid.select("transaction_id", "customer_id", "insert_date")
         customer_id = normalize_customer_id(F.col("customer_id")).alias("customer_id")
         registered = inputs.customers_raw().select(customer_id, "insert_date").dropna()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import schemas
 from starmart.layers.customers import split_customers, standardize_customers
 from starmart.layers.sales import flatten_sales
+from starmart.plans.refresh import STANDARD, Options
 from starmart.sources.feeds import file_records, parse_files
 from starmart.sources.landing import stream_landing_folder
 
@@ -31,6 +32,7 @@ class LandingFolders:
     spark: SparkSession
     sales_dir: str
     customers_dir: str
+    options: Options = STANDARD
     max_bytes_per_batch: int | None = None
 
     def sales_files(self) -> DataFrame:
@@ -40,8 +42,9 @@ class LandingFolders:
         return stream_landing_folder(self.spark, self.customers_dir, self.max_bytes_per_batch)
 
     def sales_raw(self) -> DataFrame:
-        return flatten_sales(file_records(parse_files(self.sales_files(), schemas.SALE_RECORD)))
+        records = file_records(parse_files(self.sales_files(), schemas.SALE_RECORD))
+        return flatten_sales(records, self.options.sales.date_layouts)
 
     def customers_raw(self) -> DataFrame:
         records = file_records(parse_files(self.customer_files(), schemas.CUSTOMER_RECORD))
-        return split_customers(standardize_customers(records)).passed
+        return split_customers(standardize_customers(records, self.options.customers.trim)).passed

@@ -12,6 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.layers.sales import split_sales
+from starmart.operators.rules import Split
+from starmart.plans.refresh import STANDARD, Options
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.inputs import StreamInputs
@@ -37,13 +40,17 @@ def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 
 class StreamJob(ABC):
-    """A job whose progress and own tables lie in the warehouse folder ``live/<name>``."""
+    """A job whose progress and own tables lie in the warehouse folder ``live/<name>``.
+
+    It takes the ``options`` of the batch jobs, so that both judge and value a row alike.
+    """
 
     name: str
     output_mode = "append"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, options: Options = STANDARD):
         self.warehouse = warehouse
+        self.options = options
         self.folder = warehouse.root / "live" / self.name
 
     def tables(self) -> dict[str, Table]:
@@ -80,6 +87,9 @@ class StreamJob(ABC):
         """Process all that has arrived since the last stop, then stop again."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def _split_sales(self, raw: DataFrame) -> Split:
+        return split_sales(self.options.sales.repaired(raw), self.options.sales.extra_rules)
+
     def _store_batch(self, rows: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts from zero again, and must not replace the batches of an old one.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

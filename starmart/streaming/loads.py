@@ -16,6 +16,7 @@ from starmart.layers import customers, sales
 from starmart.layers.audit import last_arrival, utc_now
 from starmart.operators.merge import latest_per_key
 from starmart.plans import intake
+from starmart.plans.refresh import STANDARD, Options
 from starmart.plans.sales_load import land_sales_batch
 from starmart.runtime import cached, run_together
 from starmart.sources.feeds import file_records, parse_files
@@ -60,7 +61,8 @@ class SalesIngest(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         # The file log is shared with the batch load, so neither lands what the other has.
         logged = self.warehouse.sales_file_log.read_without([batch])
-        land_sales_batch(self.warehouse, intake.unseen_files(rows, logged), batch, utc_now())
+        files = intake.unseen_files(rows, logged)
+        land_sales_batch(self.warehouse, files, batch, utc_now(), self.options.sales)
 
     def result(self) -> DataFrame:
         return self.warehouse.sales_raw.read()
@@ -71,8 +73,10 @@ class SalesUpsert(StreamJob):
 
     name = "silver_sales"
 
-    def __init__(self, warehouse: Warehouse, run_time: datetime | None = None):
-        super().__init__(warehouse)
+    def __init__(
+        self, warehouse: Warehouse, options: Options = STANDARD, run_time: datetime | None = None
+    ):
+        super().__init__(warehouse, options)
         self.run_time = run_time
         self.silver = FoldedTable(self.folder / "sales", LIVE_SALES, fold=newest_sales)
         self.rejects = replace(warehouse.sales_rejects, location=self.folder / "rejects")
@@ -81,7 +85,7 @@ class SalesUpsert(StreamJob):
         return inputs.sales_raw()
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        valid, invalid = sales.split_sales(rows)
+        valid, invalid = self._split_sales(rows)
         rejects = sales.reject_records(invalid, self.run_time or utc_now())
         run_together(
             rows.sparkSession,
@@ -98,8 +102,8 @@ class CustomerUpsert(StreamJob):
 
     name = "silver_customers"
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, options: Options = STANDARD):
+        super().__init__(warehouse, options)
         self.silver = FoldedTable(self.folder / "customers", LIVE_CUSTOMERS, fold=newest_customers)
         self.rejects = replace(warehouse.customer_rejects, location=self.folder / "rejects")
         self.quarantine = BatchTable(self.folder / "quarantine", schemas.CUSTOMER_QUARANTINE)
@@ -109,10 +113,11 @@ class CustomerUpsert(StreamJob):
         return inputs.customer_files()
 
     def store(self, rows: DataFrame, batch: str) -> None:
+        options = self.options.customers
         with cached(parse_files(rows, schemas.CUSTOMER_RECORD)) as parsed:
-            records = customers.standardize_customers(file_records(parsed))
+            records = customers.standardize_customers(file_records(parsed), options.trim)
             accepted, rejected = customers.split_customers(records)
-            cleaned, quarantined = customers.screen_customers(accepted)
+            cleaned, quarantined = customers.screen_customers(accepted, options.extra_rules)
             run_together(
                 rows.sparkSession,
                 lambda: self.silver.upsert_batch(batch, cleaned),

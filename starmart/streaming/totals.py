@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.dates import day_of, month_label, month_start
-from starmart.functions.money import money_sum, total_value
+from starmart.functions.money import DiscountUnit, money_sum, total_value
 from starmart.layers import sales
 from starmart.layers.gold import fact_constraints
 from starmart.operators.rules import Rule, any_broken, check_constraints
 from starmart.operators.stacking import stack
+from starmart.plans.refresh import STANDARD, Options
 from starmart.sources.tables import BatchTable, Table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.inputs import StreamInputs
@@ -31,8 +32,8 @@ class QualityCounters(StreamJob):
     name = "quality_counters"
     output_mode = "complete"
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, options: Options = STANDARD):
+        super().__init__(warehouse, options)
         self.counters = Table(self.folder / "counters", COUNTERS)
 
     def state_settings(self) -> dict[str, str]:
@@ -40,11 +41,12 @@ class QualityCounters(StreamJob):
         return {"spark.sql.shuffle.partitions": "4"}
 
     def open(self, inputs: StreamInputs) -> DataFrame:
-        rules = sales.sales_rules()
+        cleaned = sales.clean_sales(self.options.sales.repaired(inputs.sales_raw()))
+        rules = sales.sales_rules(self.options.sales.extra_rules)
         outcomes = [*rules, Rule("Valid", ~any_broken(rules))]
         load_day = day_of("insert_date").alias("load_day")
         return (
-            check_constraints(sales.clean_sales(inputs.sales_raw()), outcomes, load_day)
+            check_constraints(cleaned, outcomes, load_day)
             .groupBy("load_day", F.col("rule").alias("outcome"))
             .agg(F.count("*").alias("row_count"))
         )
@@ -56,11 +58,11 @@ class QualityCounters(StreamJob):
         return self.counters.read()
 
 
-def _revenue_changes(before: DataFrame, arrived: DataFrame) -> DataFrame:
+def _revenue_changes(before: DataFrame, arrived: DataFrame, unit: DiscountUnit) -> DataFrame:
     """Per sale, what its newest version ``before`` takes back, and what the newest of all adds."""
     counted = F.when(
-        ~any_broken(fact_constraints()),
-        F.struct(month_start("date").alias("month"), "region", total_value().alias("value")),
+        ~any_broken(fact_constraints(unit)),
+        F.struct(month_start("date").alias("month"), "region", total_value(unit).alias("value")),
     )
     version = F.struct(*VERSION_ORDER, counted.alias("counted")).alias("version")
     versions = stack("side", {"before": before, "arrived": arrived})
@@ -91,8 +93,8 @@ class CorrectedRevenue(StreamJob):
 
     name = "corrected_revenue"
 
-    def __init__(self, warehouse: Warehouse, max_batches: int = 100):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, options: Options = STANDARD, max_batches: int = 100):
+        super().__init__(warehouse, options)
         self.max_batches = max_batches
         self.versions = BatchTable(self.folder / "sales", LIVE_SALES)
         self.totals_after = BatchTable(self.folder / "totals", REVENUE)
@@ -102,7 +104,7 @@ class CorrectedRevenue(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         if batch not in self.totals_after.batches():
-            arrived = sale_versions(sales.split_sales(rows).passed)
+            arrived = sale_versions(self._split_sales(rows).passed)
             self.versions.write_batch(batch, newest_sales(arrived))
             self.totals_after.write_batch(batch, self._totals_with(self.versions.read_batch(batch)))
         if len(self.versions.batches()) > self.max_batches:
@@ -117,7 +119,7 @@ class CorrectedRevenue(StreamJob):
         before = self._counted_versions().join(arrived, "transaction_id", "left_semi")
         return (
             self.result()
-            .unionByName(_revenue_changes(before, arrived))
+            .unionByName(_revenue_changes(before, arrived, self.options.promotion.discount_unit))
             .groupBy("sales_month", "region")
             .agg(
                 F.sum("transactions").alias("transactions"),

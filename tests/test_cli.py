@@ -51,6 +51,20 @@ def test_a_stream_resumes_on_the_landing_folders(spark, tmp_path, capsys):
         deliver(tmp_path / "customers", "b.json", [customer_record()], day(3))
 
 
+def test_a_stream_follows_the_options_in_a_file(spark, tmp_path, capsys):
+    sold = [sale_record("T1", quantity=-2, date="03-05-2023"), sale_record("T2", quantity=9)]
+    sales = deliver(tmp_path / "sales", "a.json", sold, day(2))
+    options = tmp_path / "test.args"
+    options.write_text(
+        f"--sales {sales} --customers {sales}  # this job reads no customers\n"
+        "--day-first --repair-quantities --sales-rule 'Bulk order=quantity > 5'\n"
+    )
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    main(["stream", "corrected_revenue", *warehouse, f"@{options}"])
+    main(["sql", "SELECT collect_list(sales_month) FROM live_corrected_revenue", *warehouse])
+    assert "|[2023-05] " in capsys.readouterr().out
+
+
 def test_named_queries(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert "top_products: The five products" in capsys.readouterr().out

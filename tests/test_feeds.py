@@ -60,6 +60,13 @@ def test_a_bad_value_becomes_null_and_spares_its_row(spark):
     ]
 
 
+def test_a_repeated_name_keeps_its_last_value_in_any_session(spark):
+    body = '[{"product": {"id": "P1", "id": "P2"}, "region": "a", "region": "b"}]'
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        sales = flatten_sales(file_records(parsed(spark, [body])))
+        assert rows(sales, "product_id", "region") == [("P2", "b")]
+
+
 def test_long_texts_and_long_files_are_read_whole(spark):
     body = '[{"region": "' + '1\\"' * 200_000 + '"}' + ',{"quantity": 1}' * 20_000 + "]"
     sales = flatten_sales(file_records(parsed(spark, [body])))

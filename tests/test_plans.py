@@ -1,12 +1,15 @@
 """Properties of physical plans that decide how the jobs behave on large data."""
 
 import re
+from datetime import date
 
 import pytest
 
 from starmart.layers.sales import collapse_batch, split_sales
 from starmart.queries.catalog import named_queries
-from starmart.sources.snapshot import read_table
+from starmart.reports.dashboard import Filters, visuals
+from starmart.sources.snapshot import read_table, read_tables
+from starmart.sources.warehouse import GOLD
 from tests.support import plan_of, settings
 
 
@@ -31,6 +34,17 @@ def test_reports_read_only_the_columns_and_rows_they_need(plan):
     assert "GreaterThan(total_value,1000.00)" in plan("high_value_transactions")
 
 
+def test_dashboard_filters_reach_the_scan(spark, data_dir):
+    gold = read_tables(spark, str(data_dir / "sf0.001"), *GOLD)
+    filters = Filters(regions=["Selvane"], first_day=date(2023, 4, 1), last_day=date(2023, 4, 30))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for name in ("month_line", "cards"):
+            visual = visuals(*gold, filters)[name]
+            pushed = "".join(re.findall("PushedFilters: .*", plan_of(visual)))
+            assert "EqualTo(region,Selvane)" in pushed
+            assert "GreaterThanOrEqual(transaction_datetime,2023-0" in pushed
+
+
 def test_rankings_are_trimmed_before_they_are_shuffled(plan):
     assert "TakeOrderedAndProject" in plan("top_products")
     assert re.search("WindowGroupLimit .*, Partial", plan("top_products_per_slice"))

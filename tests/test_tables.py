@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.dates import time_literal
 from starmart.layers.gold import upsert_facts
 from starmart.operators.merge import latest_per_key
 from starmart.queries.sandbox import database_table
@@ -15,7 +17,7 @@ from starmart.runtime import literal_table
 from starmart.sources.database import Database
 from starmart.sources.tables import FoldedTable
 from starmart.sources.warehouse import Warehouse
-from tests.support import day, fact, plan_of, product, rows, sale, stored_files, values
+from tests.support import day, fact, plan_of, product, rows, sale, settings, stored_files, values
 
 
 def facts(spark, **months):
@@ -102,6 +104,23 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     assert table.unused_folders() == []
 
 
+def test_a_few_changes_are_merged_without_shuffling_the_stored_rows(spark, warehouse):
+    def sold(first: int, last: int, month: int):
+        columns = {"transaction_id": F.sha1(F.col("id").cast("string")), "quantity": F.lit(month)}
+        dated = {**columns, "transaction_datetime": time_literal(day(1, month))}
+        return spark.range(first, last).withColumns(dated).to(schemas.GOLD_TRANSACTIONS)
+
+    table = warehouse.gold_transactions
+    table.write(sold(0, 5000, 1).union(sold(5000, 5001, 2)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+        table.upsert(sold(4999, 5002, 3).union(sold(0, 1, 1)), upsert_facts)
+
+    months = table.read_with_month().groupBy("sales_month", "quantity").count()
+    assert rows(months) == [("2025-01", 1, 4999), ("2025-03", 3, 3)]
+    january = Path(table.month_folders()["2025-01"]).glob("*.parquet")
+    assert sorted(pq.read_metadata(file).num_rows for file in january) == [1, 4998]
+
+
 def test_reading_a_month_touches_no_other(spark, warehouse):
     warehouse.gold_transactions.write(facts(spark, T1=1, T2=2))
     (only_file,) = warehouse.gold_transactions.read(["2025-02"]).inputFiles()
