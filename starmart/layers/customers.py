@@ -143,8 +143,8 @@ def mend_unknown_customers(rejects: DataFrame, silver: DataFrame) -> DataFrame:
         name: F.when(F.length(name) <= MAX_INTAKE_LENGTH, F.col(name))
         for name in ("customer_name", "email")
     }
-    unknown = lookup(named, known, "known_as", spread_by="insert_date").where(F.isnull("is_known"))
-    return unknown.withColumns(blanked).select(*rejects.columns)
+    matched = lookup(named, known, "known_as", spread_by=F.spark_partition_id())
+    return matched.where(F.isnull("is_known")).withColumns(blanked).select(*rejects.columns)
 
 
 def customer_states(raw: DataFrame) -> DataFrame:

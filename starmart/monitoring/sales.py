@@ -36,7 +36,7 @@ def reject_resolution(raw: DataFrame) -> DataFrame:
         F.when(F.bool_or(resolves), "resolved").when(F.bool_or(valid), "stale").otherwise("open")
     )
     return (
-        lookup(judged, rejected, "transaction_id", spread_by="insert_date", how="inner")
+        lookup(judged, rejected, "transaction_id", spread_by=F.spark_partition_id(), how="inner")
         .groupBy(*rejected.columns)
         .agg(
             F.min(F.when(resolves, F.col("insert_date"))).alias("resolved_at"),

@@ -1,45 +1,59 @@
 """Versions with validity periods from a series of observed states."""
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_start
+from starmart.functions.dates import to_micros
+from starmart.runtime import shuffle_width
+
 
+def _with_eras(states: DataFrame) -> DataFrame:
+    """Cut time into as many equally busy eras as there are tasks, and give each row its ``era``."""
+    eras = shuffle_width(states.sparkSession)
+    timed = states.withColumn("micros", to_micros(F.col("valid_from")))
+    borders = timed.approxQuantile("micros", [n / eras for n in range(eras)], 0.25 / eras)
+    splits = sorted({-math.inf, 0.0, *borders, math.inf})
+    to_era = Bucketizer(splits=splits, inputCol="micros", outputCol="era")
+    return to_era.transform(timed).select(*states.columns, F.col("era").cast("int"))
 
-def _runs_within_months(states: DataFrame, key: str) -> DataFrame:
-    """Drop states that repeat the one before in the same month, and number the rest."""
-    month = Window.partitionBy(key, "month").orderBy("valid_from")
-    whole_month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def _runs_within_eras(states: DataFrame, key: str) -> DataFrame:
+    """Drop states that repeat the one before in the same era, and number the rest."""
+    era = Window.partitionBy(key, "era").orderBy("valid_from")
+    whole_era = era.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        states.withColumn("previous", F.lag("state").over(month))
+        states.withColumn("previous", F.lag("state").over(era))
         .where(~F.col("state").eqNullSafe(F.col("previous")))
         .select(
             *states.columns,
-            F.row_number().over(month).alias("run_no"),
-            F.lead("valid_from").over(month).alias("next_in_month"),
-            F.count("*").over(whole_month).alias("runs"),
-            F.last("state").over(whole_month).alias("closing"),
+            F.row_number().over(era).alias("run_no"),
+            F.lead("valid_from").over(era).alias("next_in_era"),
+            F.count("*").over(whole_era).alias("runs"),
+            F.last("state").over(whole_era).alias("closing"),
         )
     )
 
 
-def _month_seams(runs: DataFrame, key: str) -> DataFrame:
-    """Per key and month: does it continue a version, how many precede, and when is the next."""
-    forward = Window.partitionBy(key).orderBy("month")
-    later = Window.partitionBy(key).orderBy(F.desc("month"))
+def _seams(runs: DataFrame, key: str) -> DataFrame:
+    """Per key and era: does it continue a version, how many precede, and when is the next."""
+    forward = Window.partitionBy(key).orderBy("era")
+    later = Window.partitionBy(key).orderBy(F.desc("era"))
     later = later.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("continues")
     started = F.col("runs") - continues.cast("int")
-    first_start = F.when(continues, F.col("next_in_month")).otherwise(F.col("valid_from"))
+    first_start = F.when(continues, F.col("next_in_era")).otherwise(F.col("valid_from"))
     return (
         runs.where(F.col("run_no") == 1)
         .withColumn("continues", F.col("state").eqNullSafe(F.lag("closing").over(forward)))
         .select(
             key,
-            "month",
+            "era",
             "continues",
             (F.sum(started).over(forward) - F.col("runs")).alias("offset"),
-            F.min(first_start).over(later).alias("next_after_month"),
+            F.min(first_start).over(later).alias("next_after_era"),
         )
     )
 
@@ -49,25 +63,22 @@ def version_history(observations: DataFrame, key: str, time: str) -> DataFrame:
 
     ``observations`` has one row per non-null key and time. Versions count from 1 in
     ``version_no``; ``valid_to`` is exclusive, and null for the current one. A key's series is
-    worked through month by month, in parallel, and then stitched together from one row per month.
+    worked through era by era, in parallel, and then stitched together from one row per era. Even
+    a burst of changes to one key is therefore shared among tasks.
     """
     values = [name for name in observations.columns if name not in (key, time)]
-    states = observations.select(
-        key,
-        month_start(time).alias("month"),
-        F.col(time).alias("valid_from"),
-        F.struct(*values).alias("state"),
-    )
+    state = F.struct(*values).alias("state")
+    states = _with_eras(observations.select(key, F.col(time).alias("valid_from"), state))
     # With the join's null checks stated here, both its sides share one scan and one shuffle.
-    runs = _runs_within_months(states.where(F.isnotnull(key) & F.isnotnull("month")), key)
+    runs = _runs_within_eras(states.where(F.isnotnull(key) & F.isnotnull("era")), key)
     return (
-        runs.join(_month_seams(runs, key), [key, "month"])
+        runs.join(_seams(runs, key), [key, "era"])
         .where(~(F.col("continues") & (F.col("run_no") == 1)))
         .select(
             key,
             (F.col("offset") + F.col("run_no")).cast("int").alias("version_no"),
             "state.*",
             "valid_from",
-            F.coalesce("next_in_month", "next_after_month").alias("valid_to"),
+            F.coalesce("next_in_era", "next_after_era").alias("valid_to"),
         )
     )

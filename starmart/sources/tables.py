@@ -197,13 +197,13 @@ class MonthlyTable(Table):
     """A keyed table with a folder per month of the non-null ``time`` column.
 
     A version may hold just some months; each month is read from the latest version that has it.
-    Rows within a file follow ``sort_by``, so that file statistics can serve as an index.
+    Rows follow ``sort_by`` and then the key, so that file statistics can serve as an index.
     """
 
     key: str
     time: str
     month: str
-    sort_by: Sequence[str]
+    sort_by: Sequence[str] = ()
     _months_in: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
     _last_scan: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -290,9 +290,10 @@ class MonthlyTable(Table):
     def _save(self, rows: DataFrame, folder: Location, copied: DataFrame | None = None) -> None:
         """Write ``rows``, and any ``copied`` ones that come straight from their month's files."""
         labelled = rows.to(self.schema).withColumn(self.month, month_label(self.time))
-        # Rebalancing splits a large month over many tasks and packs small ones together.
-        by_month = labelled.hint("rebalance", self.month)
+        order = [self.month, *self.sort_by, self.key]
+        # Even ranges split a large month over many files that do not overlap, and pack small ones.
+        arranged = labelled.repartitionByRange(*order)
         if copied is not None:
-            by_month = by_month.unionByName(copied)
-        ordered = by_month.sortWithinPartitions(self.month, *self.sort_by)
-        self._write_files(ordered.write.partitionBy(self.month), folder)
+            arranged = arranged.unionByName(copied)
+        writer = arranged.sortWithinPartitions(*order).write.partitionBy(self.month)
+        self._write_files(writer, folder)

@@ -54,7 +54,6 @@ class Warehouse:
             key="transaction_id",
             time="insert_date",
             month="load_month",
-            sort_by=("transaction_id",),
         )
         self.silver_customers = Table(
             folder / "silver/customers", schemas.SILVER_CUSTOMERS, seed("silver_customers")

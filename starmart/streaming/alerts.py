@@ -128,8 +128,9 @@ class OrphanRelease(StreamJob):
         sold = rows.where(is_sale).select("transaction_id", "customer_id", "insert_date")
         candidates = self.held.read().drop("released_at").union(sold)
         releases = self.known.read().withColumnRenamed("known_since", "released_at")
+        spread_by = F.struct("transaction_id", F.spark_partition_id())
         self.held.write(
-            lookup(candidates, releases, "customer_id", spread_by="transaction_id")
+            lookup(candidates, releases, "customer_id", spread_by=spread_by)
             .where(F.isnull("released_at") | (F.col("held_since") < F.col("released_at")))
             .groupBy("transaction_id", "customer_id", "released_at")
             .agg(F.min("held_since").alias("held_since"))

@@ -77,6 +77,14 @@ def test_lookup_spreads_hot_and_null_keys(spark, draw, how):
     assert largest_task_share(found) < 0.3 < largest_task_share(events.join(names, "key", how))
 
 
+def test_lookup_spreads_exact_copies(spark):
+    copies = spark.range(0, 6400, 1, 64).select(F.pmod("id", F.lit(1)).alias("key"))
+    names = numbers(spark, "key name", [(0, 7)])
+    found = lookup(copies, names, "key", spread_by=F.spark_partition_id())
+    assert rows(found.groupBy("name").count()) == [(7, 6400)]
+    assert largest_task_share(found) < 0.35
+
+
 def test_lookup_broadcasts_only_within_the_threshold(spark):
     names = numbers(spark, "key name", [(n, n) for n in range(100)])
     events = spark.range(10**6).withColumn("key", F.col("id"))
@@ -141,11 +149,12 @@ def test_exact_percentiles(spark, draw):
     ]
 
 
-def test_history_is_stitched_across_months(spark, draw):
+@pytest.mark.parametrize("step", [timedelta(days=1), timedelta(microseconds=1)])
+def test_history_is_stitched_across_eras(spark, draw, step):
     seen = {(draw.choice([0, draw.randrange(9)]), draw.randrange(400)) for _ in range(300)}
     made = [
-        {"key": key, "time": day(1) + timedelta(days), "value": draw.choice([1, 1, 1, 2, None])}
-        for key, days in sorted(seen)
+        {"key": key, "time": day(1) + steps * step, "value": draw.choice([1, 1, 1, 2, None])}
+        for key, steps in sorted(seen)
     ]
     expected = []
     for key, series in groupby(made, lambda row: row["key"]):
@@ -153,7 +162,9 @@ def test_history_is_stitched_across_months(spark, draw):
         for no, (start, end) in enumerate(pairwise([*starts, {"time": None}]), start=1):
             expected.append((key, no, start["value"], start["time"], end["time"]))
     schema = schemas.columns(key=schemas.INT, time=schemas.TIME, value=schemas.INT)
-    assert rows(version_history(literal_table(spark, made, schema), "key", "time")) == expected
+    history = version_history(literal_table(spark, made, schema), "key", "time")
+    assert rows(history) == expected
+    assert largest_task_share(history) < 0.35
 
 
 def test_components_of_a_chain_a_hub_and_a_tangle(spark, draw):

@@ -140,6 +140,16 @@ def test_fact_files_are_sorted_by_region_and_time(spark, warehouse):
     assert len(order) == 20 and order == sorted(order)
 
 
+def test_a_large_month_is_cut_into_even_files_that_do_not_overlap(spark, warehouse):
+    made = [fact(f"T{n}", region="AABC"[n % 4]) for n in range(2000)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.gold_transactions.write(literal_table(spark, made, schemas.GOLD_TRANSACTIONS))
+    files = Path(warehouse.gold_transactions.month_folders()["2025-01"]).glob("*.parquet")
+    regions = [pq.ParquetFile(file).read()["region"].to_pylist() for file in sorted(files)]
+    assert max(map(len, regions)) < 400
+    assert sum(regions, []) == sorted(row["region"] for row in made)
+
+
 def test_init_creates_eight_tables_and_only_a_reset_empties_any(spark, warehouse):
     warehouse.sales_raw.write_batch("a", sales(spark, "T1"))
     warehouse.gold_products.write(products(spark, "P1"))
