@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import DAY_FIRST, MONTH_FIRST
 from starmart.functions.money import DiscountUnit
 from starmart.layers.audit import utc_now
+from starmart.layers.expansion import expand_sales
 from starmart.operators.rules import Rule
-from starmart.plans import publish, refresh, rejects
+from starmart.plans import promotion, publish, refresh, rejects
 from starmart.plans.customer_load import CustomerOptions, run_customer_load
-from starmart.plans.promotion import PromotionOptions, retry_held_sales, run_gold_promotion
+from starmart.plans.database_import import import_raw
+from starmart.plans.feed_export import export_sales_feed
+from starmart.plans.promotion import PromotionOptions
 from starmart.plans.sales_load import SalesOptions, run_sales_load
 from starmart.queries.catalog import named_queries
 from starmart.reports.dashboard import Filters
 from starmart.runtime import build_session
-from starmart.sources.metastore import register_warehouse
+from starmart.sources.database import Database
+from starmart.sources.metastore import CATALOG_NAMES, register_warehouse
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.alerts import HighValueNotices, OrphanRelease
 from starmart.streaming.inputs import LandingFolders
@@ -57,17 +61,27 @@ def _moment(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-_RULES = {"type": _setting, "action": "append", "default": [], "metavar": "MESSAGE=CONDITION"}
+_PAIRS = {"type": _setting, "action": "append", "default": []}
+_RULES = {**_PAIRS, "metavar": "MESSAGE=CONDITION"}
 _ARGUMENTS = {
     "name": {"help": "a query that the command 'list' shows"},
     "statement": {"help": "Spark SQL, in which every table has its name"},
     "job": {"choices": _STREAM_JOBS},
+    "raw_table": {"choices": ["sales_raw", "customers_raw"]},
+    "table": {"choices": CATALOG_NAMES},
     "--every": {"help": "keep running at this interval, such as '5 minutes', instead of once"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--sales": {"required": True, "help": "landing folder of the sales feed"},
     "--customers": {"required": True, "help": "landing folder of the customer feed"},
     "--snapshot": {"required": True, "help": "a folder of <table>.parquet, or a warehouse"},
-    "--to": {"required": True, "help": "folder in which the tables are published"},
+    "--to": {"required": True, "help": "folder to write in"},
+    "--url": {"required": True, "help": "JDBC address of a database that all executors can reach"},
+    "--database-table": {"required": True, "help": "the table in that database"},
+    "--jdbc-option": {**_PAIRS, "metavar": "NAME=VALUE", "help": "such as user; best in an @FILE"},
+    "--rows": {"type": int, "help": "how many sales to add; default: as many as there are"},
+    "--seed": {"type": int, "default": 0, "help": "the same seed gives the same sales"},
+    "--year": {"type": int, "required": True, "help": "when the added sales take place"},
+    "--in-regions": {"nargs": "+", "required": True, "help": "where the added sales take place"},
     "--register": {"action": "store_true", "help": "also enter the tables in the metastore"},
     "--mended": {"required": True, "help": "a corrected copy of reject files, in their format"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
@@ -94,6 +108,7 @@ _CUSTOMERS = ("--trim", "--customer-rule")
 _PROMOTION = ("--discount-unit", "--fail-on-violation", "--changed-only")
 _ALL_STAGES = (*_JOB, *_SALES, *_CUSTOMERS, *_PROMOTION)
 _STREAM = ("--warehouse", "--sales", "--customers", *_SALES, *_CUSTOMERS, "--discount-unit")
+_DATABASE = ("--warehouse", "--url", "--database-table", "--jdbc-option")
 _CHOICES = ("--regions", "--product-ids", "--product-names", "--categories")
 _FILTERS = (*_CHOICES, "--first-day", "--last-day")
 
@@ -143,12 +158,14 @@ def _load_customers(spark: SparkSession, args: Arguments) -> None:
 
 def _promote(spark: SparkSession, args: Arguments) -> None:
     """Merge silver into the gold dimensions and facts."""
-    run_gold_promotion(Warehouse(spark, args.warehouse), args.run_time, _promotion_options(args))
+    warehouse = Warehouse(spark, args.warehouse)
+    promotion.run_gold_promotion(warehouse, args.run_time, _promotion_options(args))
 
 
 def _retry(spark: SparkSession, args: Arguments) -> None:
     """Promote late customers, and the held sales that were waiting for them."""
-    retry_held_sales(Warehouse(spark, args.warehouse), args.run_time, _promotion_options(args))
+    warehouse = Warehouse(spark, args.warehouse)
+    promotion.retry_held_sales(warehouse, args.run_time, _promotion_options(args))
 
 
 def _replay_sales(spark: SparkSession, args: Arguments) -> None:
@@ -183,6 +200,31 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return warehouse.backfill_log.read().sort("quarter_start")
 
 
+def _restate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Recompute the value of every fact, and list those that change."""
+    return promotion.restate_values(Warehouse(spark, args.warehouse))
+
+
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Append a database table's new rows to a raw table."""
+    raw = Warehouse(spark, args.warehouse).tables()[args.raw_table]
+    import_raw(raw, Database(args.url, dict(args.jdbc_option)), args.database_table)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Append all rows of a table to a database table, creating it if it is missing."""
+    rows = Warehouse(spark, args.warehouse).tables()[args.table].read()
+    Database(args.url, dict(args.jdbc_option)).append(rows, args.database_table)
+
+
+def _expand(spark: SparkSession, args: Arguments) -> None:
+    """Write the raw sales and varied copies of them as a new landing folder, for volume tests."""
+    warehouse = Warehouse(spark, args.warehouse)
+    sales, customers = warehouse.sales_raw.read(), warehouse.customers_raw.read()
+    expanded = expand_sales(sales, customers, args.in_regions, args.year, args.rows, args.seed)
+    export_sales_feed(expanded, args.to)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Resume a streaming job on the landing folders."""
     valuation = PromotionOptions(DiscountUnit(args.discount_unit))
@@ -249,6 +291,10 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "refresh": (_refresh, ["--sales", "--customers", *_ALL_STAGES, "--output"]),
     "rebuild": (_rebuild, _ALL_STAGES),
     "backfill": (_backfill, [*_ALL_STAGES, "--output"]),
+    "restate": (_restate, ["--warehouse", "--output"]),
+    "import": (_import, ["raw_table", *_DATABASE]),
+    "export": (_export, ["table", *_DATABASE]),
+    "expand": (_expand, ["--warehouse", "--to", "--in-regions", "--year", "--rows", "--seed"]),
     "stream": (_stream, ["job", *_STREAM, "--every"]),
     "publish": (_publish, ["--warehouse", "--to", "--register", *_FILTERS]),
     "sql": (_sql, ["statement", "--warehouse", "--output"]),
@@ -265,9 +311,7 @@ def _parser() -> argparse.ArgumentParser:
         fromfile_prefix_chars="@",
     )
     parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
-    parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
-    )
+    parser.add_argument("--conf", **_PAIRS, metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.")
     for name, (action, arguments) in _COMMANDS.items():

@@ -14,16 +14,8 @@ from starmart.layers import customers, sales
 from starmart.layers.audit import stamp_audit
 from starmart.plans import customer_load, sales_load
 from starmart.plans.watermarks import read_watermark
-from starmart.sources.tables import BatchTable
 from starmart.sources.warehouse import Warehouse
 
-_BATCH_PREFIX = "replay-"
-
-
-def _append(raw: BatchTable, rows: DataFrame) -> None:
-    earlier = sum(batch.startswith(_BATCH_PREFIX) for batch in raw.batches())
-    raw.write_batch(f"{_BATCH_PREFIX}{earlier + 1:06d}", rows)
-
 
 def replay_sales_rejects(
     warehouse: Warehouse,
@@ -38,7 +30,7 @@ def replay_sales_rejects(
     """
     rescued = sales.rescued_sales(mended, warehouse.sales_raw.read(), options.extra_rules)
     just_after_mark = read_watermark(warehouse.etl_metadata.read()) + timedelta(microseconds=1)
-    _append(warehouse.sales_raw, stamp_audit(rescued, just_after_mark, "insert_date"))
+    warehouse.sales_raw.append("replay", stamp_audit(rescued, just_after_mark, "insert_date"))
     return sales_load.load_new_sales(warehouse, run_time, options)
 
 
@@ -58,5 +50,5 @@ def replay_customer_rejects(
     accepted, _ = customers.split_customers(customers.standardize_customers(records, options.trim))
     columns = schemas.CUSTOMERS_RAW.names
     unseen = accepted.select(*columns).subtract(warehouse.customers_raw.read().select(*columns))
-    _append(warehouse.customers_raw, unseen)
+    warehouse.customers_raw.append("replay", unseen)
     customer_load.merge_customers(warehouse, run_time, options)

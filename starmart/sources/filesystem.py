@@ -1,12 +1,18 @@
 """Folder operations through Spark's own Hadoop client, so any store Spark can read will do."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-# Parts of the text by which Hadoop describes an entry of a folder.
-_NAME = r"/([^/]*); isDirectory="
-_ZERO_BYTE_FILE = _NAME + r"false; length=0;[^/]*? modification_time=(\d+)"
+# How Hadoop describes an entry of a folder: its name, its size unless it is a folder, and its time.
+_ENTRY_TEXT = r"/([^/]*); isDirectory=\w+(?:; length=(\d+))?[^/]*?; modification_time=(\d+)"
+
+
+class _Entry(NamedTuple):
+    name: str
+    file_size: int | None
+    modified_millis: int
 
 
 class Location:
@@ -35,21 +41,28 @@ class Location:
         store, path = self._open()
         return store.exists(path)
 
-    def _listing(self) -> str:
-        """The whole folder as one text. Asking entry by entry takes a second per 2000 files."""
+    def _entries(self) -> list[_Entry]:
         store, path = self._open()
         if not store.exists(path):
-            return ""
-        entries = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(store.listStatus(path))
-        return entries.mkString("\n")
+            return []
+        statuses = store.listStatus(path)
+        # Asking the JVM about each entry takes a second per 2000 files, so it is the last resort.
+        text = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(statuses).mkString("\n")
+        found = re.findall(_ENTRY_TEXT, text)
+        if len(found) == len(statuses):
+            return [_Entry(name, int(size) if size else None, int(ms)) for name, size, ms in found]
+        return [
+            _Entry(
+                status.getPath().getName(),
+                status.getLen() if status.isFile() else None,
+                status.getModificationTime(),
+            )
+            for status in statuses
+        ]
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        listing = self._listing()
-        names = re.findall(_NAME, listing)
-        if listing and not names:
-            raise OSError(f"Cannot read the listing of {self}")
-        return sorted(names)
+        return sorted(entry.name for entry in self._entries())
 
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
@@ -58,7 +71,7 @@ class Location:
 
     def zero_byte_files(self) -> dict[str, int]:
         """The files without content in this folder, with their modification time in millis."""
-        return {name: int(millis) for name, millis in re.findall(_ZERO_BYTE_FILE, self._listing())}
+        return {name: millis for name, size, millis in self._entries() if size == 0}
 
     def make_folder(self) -> None:
         store, path = self._open()

@@ -152,6 +152,11 @@ class BatchTable(Table):
         with self._new_version(batch) as folder:
             self._save(rows, folder)
 
+    def append(self, series: str, rows: DataFrame) -> None:
+        """Add ``rows`` as the next batch named ``<series>-<number>``."""
+        earlier = sum(batch.startswith(f"{series}-") for batch in self.batches())
+        self.write_batch(f"{series}-{earlier + 1:06d}", rows)
+
     def read_batch(self, batch: str) -> DataFrame:
         return self.read_files(self._current()[batch].path)
 

@@ -5,7 +5,21 @@ from pathlib import Path
 import pytest
 
 from starmart.cli import main
-from tests.support import customer_record, day, deliver, sale_record, stored_files
+from starmart.plans.sales_load import land_sales
+from starmart.queries.sandbox import database_table
+from starmart.sources.warehouse import Warehouse
+from tests.support import (
+    customer_record,
+    day,
+    deliver,
+    fact,
+    fill,
+    rows,
+    sale,
+    sale_record,
+    stored_files,
+    values,
+)
 
 
 def test_from_files_to_published_reports(spark, tmp_path, capsys):
@@ -65,6 +79,31 @@ def test_a_stream_follows_the_options_in_a_file(spark, tmp_path, capsys):
     assert "|[2023-05] " in capsys.readouterr().out
 
 
+def test_raw_sales_travel_through_a_database_once(spark, warehouse, tmp_path):
+    database, table = database_table(spark, "sales")
+    through = ["sales_raw", "--url", database.url, "--database-table", table, "--warehouse"]
+    successor = Warehouse(spark, str(tmp_path / "successor"))
+    for sold in ([sale("T1"), sale("T1")], [], [sale("T2", insert_date=day(3), price=None)]):
+        fill(warehouse.sales_raw, sold)
+        main(["export", *through, warehouse.root.path])
+        main(["import", *through, successor.root.path])
+    imported = rows(successor.sales_raw.read(), "transaction_id", "price", "insert_date")
+    assert imported == [("T1", 10, day(2)), ("T1", 10, day(2)), ("T2", None, day(3))]
+
+
+def test_volume_data_lands_and_a_restatement_settles(warehouse, tmp_path, capsys):
+    root, feed = ["--warehouse", warehouse.root.path], str(tmp_path / "feed")
+    fill(warehouse.sales_raw, [sale()])
+    main(["expand", *root, "--to", feed, "--in-regions", "East", "--year", "2023", "--rows", "5"])
+    land_sales(warehouse, feed, day(9))
+    assert values(warehouse.sales_raw.read(), "region") == ["East"] * 5 + ["Varnmark"] * 2
+
+    fill(warehouse.gold_transactions, [fact(total_value=None)])
+    for changes in (True, False):
+        main(["restate", *root])
+        assert ("|missing" in capsys.readouterr().out) is changes
+
+
 def test_named_queries(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert "top_products: The five products" in capsys.readouterr().out

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -92,7 +93,10 @@ def test_restored_files_keep_name_arrival_and_bytes(spark, tmp_path):
     assert rows(read_landing_folder(spark, folder.path), *table.columns) == rows(table)
 
 
-def test_a_listing_keeps_odd_names_apart(spark, tmp_path):
+@pytest.mark.parametrize("entry_by_entry", [False, True])
+def test_a_listing_keeps_odd_names_apart(spark, tmp_path, monkeypatch, entry_by_entry):
+    if entry_by_entry:
+        monkeypatch.setattr("starmart.sources.filesystem._ENTRY_TEXT", "another wording")
     names = ["a, b", "c\nd", "e; length=0", "é {x}%41"]
     for number, name in enumerate(names):
         deliver(tmp_path, name, "" if number % 2 else "[]", day(1, 1, 1970))
