@@ -93,7 +93,7 @@ _ARGUMENTS = {
     "--customer-rule": {**_RULES, "help": "also quarantine the raw customers that meet it"},
     "--trim": {"action": "store_true", "help": "trim customer fields at intake"},
     "--discount-unit": {"choices": list(map(str, DiscountUnit)), "default": DiscountUnit.FRACTION},
-    "--changed-only": {"action": "store_true", "help": "promote only changed and held sales"},
+    "--changed-only": {"action": "store_true", "help": "skip the rows that have not changed"},
     "--fail-on-violation": {"action": "store_true", "help": "promote no sale if any is unfit"},
     "--regions": {"nargs": "+", "help": "show only the sales made there"},
     "--product-ids": {"nargs": "+", "help": "show only the sales of these products"},
@@ -105,8 +105,8 @@ _ARGUMENTS = {
 _JOB = ("--warehouse", "--run-time")
 _SALES = ("--day-first", "--repair-quantities", "--stamp-run-time", "--sales-rule")
 _CUSTOMERS = ("--trim", "--customer-rule")
-_PROMOTION = ("--discount-unit", "--fail-on-violation", "--changed-only")
-_ALL_STAGES = (*_JOB, *_SALES, *_CUSTOMERS, *_PROMOTION)
+_PROMOTION = ("--discount-unit", "--fail-on-violation")
+_ALL_STAGES = (*_JOB, *_SALES, *_CUSTOMERS, *_PROMOTION, "--changed-only")
 _STREAM = ("--warehouse", "--sales", "--customers", *_SALES, *_CUSTOMERS, "--discount-unit")
 _DATABASE = ("--warehouse", "--url", "--database-table", "--jdbc-option")
 _CHOICES = ("--regions", "--product-ids", "--product-names", "--categories")
@@ -127,7 +127,7 @@ def _sales_options(args: Arguments) -> SalesOptions:
 
 
 def _customer_options(args: Arguments) -> CustomerOptions:
-    return CustomerOptions(args.trim, _rules(args.customer_rule))
+    return CustomerOptions(args.trim, _rules(args.customer_rule), args.changed_only)
 
 
 def _promotion_options(args: Arguments) -> PromotionOptions:
@@ -227,8 +227,7 @@ def _expand(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Resume a streaming job on the landing folders."""
-    valuation = PromotionOptions(DiscountUnit(args.discount_unit))
-    options = refresh.Options(_sales_options(args), _customer_options(args), valuation)
+    options = _options(args)
     job = _STREAM_JOBS[args.job](Warehouse(spark, args.warehouse), options)
     stream = job.open(LandingFolders(spark, args.sales, args.customers, options))
     if args.every:
@@ -283,8 +282,8 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "init": (_init, ["--warehouse"]),
     "load-sales": (_load_sales, ["--sales", *_JOB, *_SALES]),
-    "load-customers": (_load_customers, ["--customers", *_JOB, *_CUSTOMERS]),
-    "promote": (_promote, [*_JOB, *_PROMOTION]),
+    "load-customers": (_load_customers, ["--customers", *_JOB, *_CUSTOMERS, "--changed-only"]),
+    "promote": (_promote, [*_JOB, *_PROMOTION, "--changed-only"]),
     "retry": (_retry, [*_JOB, *_PROMOTION]),
     "replay-sales": (_replay_sales, ["--mended", *_JOB, *_SALES]),
     "replay-customers": (_replay_customers, ["--mended", *_JOB, *_CUSTOMERS]),
@@ -319,6 +318,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(action=action, run_time=utc_now())
+        command.set_defaults(changed_only=False, fail_on_violation=False)
     return parser
 
 

@@ -118,6 +118,14 @@ def screen_customers(raw: DataFrame, extra_rules: Sequence[Rule] = ()) -> Split:
     return Split(clean_customers(storable), quarantined)
 
 
+def rows_of_customers(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The ``raw`` rows, of any age, of the customers who occur in ``cleaned``."""
+    named = raw.withColumn("known_as", cleaning.normalize_customer_id(F.col("customer_id")))
+    wanted = cleaned.select(F.col("customer_id").alias("known_as")).distinct()
+    matched = lookup(named, wanted, "known_as", spread_by=F.spark_partition_id(), how="inner")
+    return matched.select(*raw.columns)
+
+
 def upsert_customers(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Customers after an upsert: a stored one keeps only the time of the first load."""
     return merge(stored, changes, "customer_id", keep=["insert_date"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import DiscountUnit, total_value, value_overflows
 from starmart.layers.audit import stamp_audit
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, prefiltered
 from starmart.operators.merge import latest_per_key, merge
 from starmart.operators.rules import (
     ERRORS,
@@ -109,7 +109,7 @@ def held_sales(
     suspects = (
         flag_orphans(sales, customers, products)
         .where(any_broken([*constraints, *foreign_key_rules()]))
-        .join(stored, "transaction_id", "left")
+        .join(prefiltered(stored, sales, "transaction_id"), "transaction_id", "left")
     )
     held = split_by_rules(suspects, [*constraints, *foreign_keys]).failed
     return held.select(*sales.columns, ERRORS, (~any_broken(constraints)).alias("is_orphan"))

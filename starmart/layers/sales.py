@@ -15,6 +15,7 @@ from starmart.functions.cleaning import (
 )
 from starmart.functions.dates import MONTH_FIRST, format_seconds, parse_sale_timestamp
 from starmart.layers.audit import last_arrival, stamp_audit
+from starmart.operators.joins import prefiltered
 from starmart.operators.merge import change_set, merge
 from starmart.operators.rules import Rule, Split, any_broken, split_by_rules, tag_errors
 
@@ -155,7 +156,7 @@ def rescued_sales(mended: DataFrame, raw: DataFrame, extra_rules: Sequence[Rule]
     times = {name: F.col(name).try_cast(schemas.TIME) for name in ("date", "insert_date")}
     typed = mended.withColumns(times).select(*schemas.SALES_RAW.names)
     settled = (
-        split_sales(raw, extra_rules)
+        split_sales(prefiltered(raw, mended, "transaction_id"), extra_rules)
         .passed.groupBy("transaction_id")
         .agg(F.max("insert_date").alias("settled_at"))
     )

@@ -19,6 +19,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def prefiltered(large: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """``large``, less the rows that cannot match ``partner`` if that is small enough to broadcast.
+
+    Spark cannot broadcast the side that an outer join keeps, so without this it would shuffle a
+    whole table to look up a few rows.
+    """
+    if fits_broadcast(partner) and not fits_broadcast(large):
+        return large.join(F.broadcast(partner.select(key)), key, "left_semi")
+    return large
+
+
 def _total_pieces(rows: DataFrame) -> int:
     return PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import prefiltered
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **aggregates: Column
@@ -66,7 +68,7 @@ def change_set(
         .otherwise("unchanged")
     )
     return (
-        source.join(stored, key, "left")
+        source.join(prefiltered(stored, source, key), key, "left")
         .withColumn("changed_columns", F.concat_ws(",", *differing))
         .select(*source.columns, change_type.alias("change_type"), "changed_columns")
     )

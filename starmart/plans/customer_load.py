@@ -22,10 +22,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CustomerOptions:
-    """Departures from the standard treatment of customers. Extra rules quarantine raw rows."""
+    """Departures from the standard treatment of customers. Extra rules quarantine raw rows.
+
+    The standard load cleans all of raw again. With ``changed_only`` it cleans just the rows of the
+    customers in the new files, so raw rows from anywhere else need a standard load or a rebuild.
+    """
 
     trim: bool = False
     extra_rules: Sequence[Rule] = ()
+    changed_only: bool = False
 
 
 STANDARD = CustomerOptions()
@@ -48,6 +53,17 @@ def land_customers(
         )
 
 
+def _store(
+    warehouse: Warehouse, cleaned: DataFrame, quarantined: DataFrame, run_time: datetime
+) -> None:
+    changes = stamp_audit(last_arrival(cleaned, "customer_id"), run_time)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.silver_customers.upsert(changes, customers.upsert_customers),
+        lambda: warehouse.customer_quarantine.write(quarantined),
+    )
+
+
 def merge_customers(
     warehouse: Warehouse,
     run_time: datetime,
@@ -59,13 +75,21 @@ def merge_customers(
     All of raw is read, or what was loaded ``before`` a moment, so a rule change reaches old rows.
     """
     raw = incremental_scan(warehouse.customers_raw.read(), before=before)
-    cleaned, quarantined = customers.screen_customers(raw, options.extra_rules)
-    changes = stamp_audit(last_arrival(cleaned, "customer_id"), run_time)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.silver_customers.upsert(changes, customers.upsert_customers),
-        lambda: warehouse.customer_quarantine.write(quarantined),
-    )
+    _store(warehouse, *customers.screen_customers(raw, options.extra_rules), run_time)
+
+
+def _merge_batch(
+    warehouse: Warehouse, batch: str, run_time: datetime, options: CustomerOptions
+) -> None:
+    """Merge just the customers in a batch. Their earlier rows compete too, as files can be late."""
+    landed = warehouse.customers_raw.read_batch(batch)
+    storable, quarantined = customers.screen_customers(landed, options.extra_rules)
+    all_versions = customers.rows_of_customers(warehouse.customers_raw.read(), storable)
+    cleaned = customers.screen_customers(all_versions, options.extra_rules).passed
+    # A stopped attempt may already have entered this batch's rows.
+    files = landed.select("file_name").distinct()
+    earlier = warehouse.customer_quarantine.read().join(files, "file_name", "left_anti")
+    _store(warehouse, cleaned, earlier.unionByName(quarantined), run_time)
 
 
 def customer_load_tasks(
@@ -90,7 +114,10 @@ def customer_load_tasks(
         yield "land"
 
     if not (completed / "merge").exists():
-        merge_customers(warehouse, run_time, options)
+        if options.changed_only:
+            _merge_batch(warehouse, batch, run_time, options)
+        else:
+            merge_customers(warehouse, run_time, options)
         (completed / "merge").touch()
         yield "merge"
 

@@ -156,6 +156,25 @@ def test_a_file_that_arrives_during_a_stop_waits_for_the_next_run(warehouse, tmp
     assert values(warehouse.customers_raw.read(), "customer_id") == ["C1", "C2"]
 
 
+def test_merging_only_changed_customers_keeps_the_newest_and_survives_a_stop(
+    warehouse, tmp_path, stop_before
+):
+    changed_only = CustomerOptions(changed_only=True)
+    landing = deliver(tmp_path / "in", "a", list(map(customer_record, ["C1", "C2", "x"])), day(5))
+    run_customer_load(warehouse, landing, day(6), changed_only)
+
+    late = [customer_record(name, loyalty_points=1) for name in (" C2", "C3", "y")]
+    deliver(tmp_path / "in", "b", late, day(4))
+    stop_before.add(warehouse.silver_customers.location.path)
+    with pytest.raises(Stop):
+        run_customer_load(warehouse, landing, day(7), changed_only)
+    run_customer_load(warehouse, landing, day(7), changed_only)
+
+    silver = rows(warehouse.silver_customers.read(), "customer_id", "loyalty_points", "update_date")
+    assert silver == [("C1", 10, day(6)), ("C2", 10, day(7)), ("C3", 1, day(7))]
+    assert values(warehouse.customer_quarantine.read(), "customer_id") == ["x", "y"]
+
+
 def test_an_orphan_waits_and_a_correction_keeps_its_buyer(warehouse):
     fill(warehouse.silver_customers, [customer("C1")])
     fill(warehouse.silver_sales, [sale("T1"), sale("T2", customer_id="C2"), sale("T3", date=None)])

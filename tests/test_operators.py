@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators.components import connected_components
 from starmart.operators.history import version_history
-from starmart.operators.joins import lookup, with_group_value
+from starmart.operators.joins import lookup, prefiltered, with_group_value
 from starmart.operators.merge import latest_per_key, merge
 from starmart.operators.ordering import as_of, number_rows, running_totals
 from starmart.operators.quantiles import exact_percentiles
@@ -93,6 +93,13 @@ def test_lookup_broadcasts_only_within_the_threshold(spark):
         assert ("Broadcast" in plan_of(lookup(events, names, "key", spread_by="id"))) is broadcast
 
 
+def test_a_table_is_prefiltered_only_by_a_partner_that_fits_a_broadcast(spark):
+    partner = numbers(spark, "id", [(1,), (1,), (None,), (-1,)])
+    for threshold, remaining in (("1kb", 1), ("10b", 1000)):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        assert prefiltered(spark.range(1000), partner, "id").count() == remaining
+
+
 def test_group_value_equals_a_window_but_splits_the_group(spark, draw):
     members = [(draw.choice([0, n // 3]), n) for n in range(3000)]
     sizes = Counter(key for key, _ in members)
