@@ -130,7 +130,7 @@ def upsert_facts(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return merge(stored, changes, "transaction_id", keep)
 
 
-def misbooked_facts(facts: DataFrame) -> DataFrame:
+def misbooked_facts(facts: DataFrame, unit: DiscountUnit = DiscountUnit.FRACTION) -> DataFrame:
     """The facts whose booked value disagrees with quantity, price and discount, and why."""
     booked = F.col("total_value")
     cause = (
@@ -141,7 +141,7 @@ def misbooked_facts(facts: DataFrame) -> DataFrame:
     compared = facts.select(
         "transaction_id",
         booked.alias("booked_value"),
-        total_value().alias("restated_value"),
+        total_value(unit).alias("restated_value"),
         cause.alias("cause"),
     )
     return compared.where(
@@ -149,6 +149,6 @@ def misbooked_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def restate_facts(facts: DataFrame) -> DataFrame:
+def restate_facts(facts: DataFrame, unit: DiscountUnit = DiscountUnit.FRACTION) -> DataFrame:
     """The facts with their value recomputed wherever it can be."""
-    return facts.withColumn("total_value", F.coalesce(total_value(), "total_value"))
+    return facts.withColumn("total_value", F.coalesce(total_value(unit), "total_value"))

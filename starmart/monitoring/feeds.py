@@ -6,6 +6,7 @@ from pyspark.sql.types import MapType, StructType, VariantType
 
 from starmart import schemas
 from starmart.functions.dates import DAY_FIRST, MONTH_FIRST, parse_sale_timestamp
+from starmart.operators.stacking import stack
 from starmart.sources.feeds import file_outcomes, file_records, parse_files
 
 _ANY_OBJECT = MapType(schemas.TEXT, VariantType())
@@ -17,6 +18,15 @@ def audit_files(files: DataFrame, record_type: StructType) -> DataFrame:
     return outcomes.select("file_name", "status", "records", "size_bytes")
 
 
+def audit_feeds(sales_files: DataFrame, customer_files: DataFrame) -> DataFrame:
+    """The ``audit_files`` of both feeds."""
+    audits = {
+        "sales": audit_files(sales_files, schemas.SALE_RECORD),
+        "customers": audit_files(customer_files, schemas.CUSTOMER_RECORD),
+    }
+    return stack("feed", audits)
+
+
 def sale_date_readings(files: DataFrame) -> DataFrame:
     """Each distinct date text of the sales feed, read month first and day first."""
     records = file_records(parse_files(files, schemas.columns(date=schemas.TEXT)))
@@ -59,3 +69,9 @@ def field_census(files: DataFrame, nested: str = "product") -> DataFrame:
             F.min("insert_date").alias("first_seen"),
         )
     )
+
+
+def schema_drift(sales_files: DataFrame, customer_files: DataFrame) -> DataFrame:
+    """The ``field_census`` of both feeds."""
+    feeds = {"sales": sales_files, "customers": customer_files}
+    return stack("feed", {feed: field_census(files) for feed, files in feeds.items()})

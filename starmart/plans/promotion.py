@@ -134,8 +134,8 @@ def apply_corrections(
     return corrections
 
 
-def restate_values(warehouse: Warehouse) -> DataFrame:
+def restate_values(warehouse: Warehouse, unit: DiscountUnit = DiscountUnit.FRACTION) -> DataFrame:
     """Rewrite the fact table with recomputed values, and return the facts that this changed."""
     booked = warehouse.gold_transactions.read()
-    warehouse.gold_transactions.write(gold.restate_facts(booked))
-    return gold.misbooked_facts(booked)
+    warehouse.gold_transactions.write(gold.restate_facts(booked, unit))
+    return gold.misbooked_facts(booked, unit)

@@ -1,7 +1,7 @@
-"""Replay of rejected rows once someone has mended them.
+"""Replay of rejected rows that have been mended, by hand or by a standard repair.
 
-Mended rows go through raw like any others, so a rebuild keeps them. Both jobs leave out what raw
-already has, which makes them safe to repeat. The rejects themselves stay, as evidence.
+Mended rows go through raw like any others, so a rebuild keeps them. A replay leaves out what raw
+already has, which makes it safe to repeat. The rejects themselves stay, as evidence.
 """
 
 from datetime import datetime, timedelta
@@ -28,7 +28,8 @@ def replay_sales_rejects(
     They are dated just after the watermark. The run time would carry it past files that have
     arrived but are not landed yet.
     """
-    rescued = sales.rescued_sales(mended, warehouse.sales_raw.read(), options.extra_rules)
+    raw = options.repaired(warehouse.sales_raw.read())
+    rescued = sales.rescued_sales(options.repaired(mended), raw, options.extra_rules)
     just_after_mark = read_watermark(warehouse.etl_metadata.read()) + timedelta(microseconds=1)
     warehouse.sales_raw.append("replay", stamp_audit(rescued, just_after_mark, "insert_date"))
     return sales_load.load_new_sales(warehouse, run_time, options)

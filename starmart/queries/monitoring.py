@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart import schemas
 from starmart.layers import sales as sales_layer
 from starmart.monitoring import batches, feeds, sales, tables
 from starmart.operators.stacking import stack
@@ -13,31 +12,22 @@ from starmart.runtime import spread
 from starmart.sources.feeds import LOADED
 from starmart.sources.snapshot import read_table, read_tables
 
-_FEEDS = {
-    "sales": ("sales_files", schemas.SALE_RECORD),
-    "customers": ("customer_files", schemas.CUSTOMER_RECORD),
-}
+
+def _both_feeds(spark: SparkSession, snapshot_dir: str) -> list[DataFrame]:
+    return list(map(spread, read_tables(spark, snapshot_dir, "sales_files", "customer_files")))
 
 
 def landing_file_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Every landed file as loaded, empty or malformed. The last two are also listed apart."""
-    audits = {
-        feed: feeds.audit_files(spread(read_table(spark, snapshot_dir, table)), record_type)
-        for feed, (table, record_type) in _FEEDS.items()
-    }
     output_dir = output_folder(spark)
-    audit = publish(stack("feed", audits), output_dir, "file_audit")
+    audit = publish(feeds.audit_feeds(*_both_feeds(spark, snapshot_dir)), output_dir, "file_audit")
     publish(audit.where(F.col("status") != LOADED), output_dir, "bad_files")
     return audit
 
 
 def feed_schema_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The fields and JSON types that the landed files hold, including those the loads ignore."""
-    censuses = {
-        feed: feeds.field_census(spread(read_table(spark, snapshot_dir, table)))
-        for feed, (table, _) in _FEEDS.items()
-    }
-    return stack("feed", censuses)
+    return feeds.schema_drift(*_both_feeds(spark, snapshot_dir))
 
 
 def load_metrics(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def test_from_files_to_published_reports(spark, tmp_path, capsys):
     sales = deliver(tmp_path / "sales", "a.json", [sale_record(quantity=-3)], day(2))
     customers = deliver(tmp_path / "customers", "a.json", [customer_record()], day(2))
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    main(["audit", "--sales", sales, "--customers", customers])
+    assert capsys.readouterr().out.count("|loaded|") == 2
+    main(["audit", "--sales", sales, "--customers", customers, "--fields"])
+    assert "|product.price " in capsys.readouterr().out
+
     main(["init", *warehouse])
     main(["load-sales", *warehouse, "--sales", sales, "--repair-quantities"])
     main(["load-customers", *warehouse, "--customers", f"{customers}/a.json"])

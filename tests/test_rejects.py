@@ -74,3 +74,14 @@ def test_edited_reject_files_reach_gold_from_the_command_line(warehouse, tmp_pat
     main(["replay-customers", *root, "--mended", shortened])
     main(["retry", *root])
     assert rows(warehouse.gold_transactions.read(), "customer_id", "total_value") == [("C1", 40)]
+
+
+def test_the_command_line_falls_back_on_the_standard_repairs(warehouse, tmp_path):
+    sales = deliver(tmp_path / "sales", "a", [sale_record(quantity=-4)], day(2))
+    customers = deliver(tmp_path / "customers", "a", [customer_record(email=LONG_EMAIL)], day(2))
+    run_sales_load(warehouse, sales, RUN_TIME)
+    run_customer_load(warehouse, customers, RUN_TIME)
+    for command in ("replay-sales", "replay-customers"):
+        main([command, "--warehouse", warehouse.root.path])
+    assert values(warehouse.silver_sales.read(), "quantity") == [4]
+    assert rows(warehouse.silver_customers.read(), "customer_name", "email") == [("Ada Vell", None)]
