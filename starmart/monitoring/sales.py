@@ -97,6 +97,25 @@ def revenue_revisions(raw: DataFrame) -> DataFrame:
     )
 
 
+def misattributed_sales(silver: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts booked to another customer or product than their corrected sale names.
+
+    A promotion never changes who bought what, so no later run settles these; only a rebuild does.
+    """
+    corrected = silver.select(
+        "transaction_id",
+        F.col("customer_id").alias("corrected_customer_id"),
+        F.col("product_id").alias("corrected_product_id"),
+    )
+    other_customer = F.col("customer_id") != F.col("corrected_customer_id")
+    other_product = F.col("product_id") != F.col("corrected_product_id")
+    return (
+        facts.select("transaction_id", "total_value", "customer_id", "product_id")
+        .join(corrected, "transaction_id")
+        .where(other_customer | other_product)
+    )
+
+
 def region_spellings(facts: DataFrame) -> DataFrame:
     """The revenue that reports split off a region because its name differs in case or spacing.
 

@@ -48,15 +48,17 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` with one row per ``key``, as a left or inner join.
 
-    A dimension that passes the size check is broadcast. Otherwise one narrow pass over ``rows``
-    finds the hot keys, null included. Their rows are salted by the hash of ``spread_by``, and
-    only their dimension rows are repeated. Scanned rows that may be copies of each other have no
-    column to tell them apart, and are spread by ``spark_partition_id()``.
+    A side that passes the size check is broadcast. Otherwise one narrow pass over ``rows`` finds
+    the hot keys, null included. Their rows are salted by the hash of ``spread_by``, and only their
+    dimension rows are repeated. Scanned rows that may be copies of each other have no column to
+    tell them apart, and are spread by ``spark_partition_id()``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or inner join, not {how!r}")
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
+    if fits_broadcast(rows):
+        return rows.join(prefiltered(dimension, rows, key), key, how)
 
     key_hash = F.xxhash64(key)
     hot = _hot_key_pieces(rows, key_hash)

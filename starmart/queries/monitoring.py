@@ -86,6 +86,12 @@ def layer_reconciliation(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return tables.layer_reconciliation(*layers)
 
 
+def misattributed_sales(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The facts whose customer or product silver has since corrected, which promotions ignore."""
+    layers = read_tables(spark, snapshot_dir, "silver_sales", "gold_transactions")
+    return sales.misattributed_sales(*layers)
+
+
 def approx_frequent_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The customers and products on about half a percent of raw sales or more."""
     return tables.frequent_keys(read_table(spark, snapshot_dir, "sales_raw"))

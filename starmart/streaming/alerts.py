@@ -86,7 +86,9 @@ class HighValueNotices(StreamJob):
             "customer_id", "customer_name", F.col("region").alias("customer_region")
         )
         with cached(rows):
-            notices = lookup(rows, buyers, "customer_id", spread_by="transaction_id")
+            # Filling the cache gives the batch a true size, by which the lookup chooses its join.
+            rows.count()
+            notices = lookup(rows.select("*"), buyers, "customer_id", spread_by="transaction_id")
             self.notices.write_batch(batch, notices)
 
     def result(self) -> DataFrame:

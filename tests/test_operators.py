@@ -93,6 +93,15 @@ def test_lookup_broadcasts_only_within_the_threshold(spark):
         assert ("Broadcast" in plan_of(lookup(events, names, "key", spread_by="id"))) is broadcast
 
 
+def test_a_few_rows_are_looked_up_in_a_prefiltered_dimension(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    names = spark.range(1000).selectExpr("id AS key", "-id AS name")
+    events = numbers(spark, "key id", [(5, 1), (5, 2), (None, 3), (-1, 4)])
+    found = lookup(events, names, "key", spread_by="id")
+    assert "LeftSemi" in plan_of(found)
+    assert rows(found, "id", "name") == [(1, -5), (2, -5), (3, None), (4, None)]
+
+
 def test_a_table_is_prefiltered_only_by_a_partner_that_fits_a_broadcast(spark):
     partner = numbers(spark, "id", [(1,), (1,), (None,), (-1,)])
     for threshold, remaining in (("1kb", 1), ("10b", 1000)):
