@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import with_group_value
-from starmart.runtime import materialize
+from starmart.runtime import Scratch
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -56,8 +56,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     )
+    previous = None
     while True:
-        edges = materialize(edges.distinct(), "edges")
+        scratch = Scratch(links.sparkSession, "edges")
+        edges = scratch.store(edges.distinct())
+        if previous:
+            previous.release()
         if _are_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges).distinct())
+        previous, edges = scratch, _small_star(_large_star(edges).distinct())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.sources.filesystem import Location
+from starmart.sources.filesystem import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,8 +34,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("starmart").config(conf=conf).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new folder in the shared checkpoint directory, kept until the application ends."""
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder in the shared checkpoint directory, which lasts until the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if shared is None:
@@ -43,7 +43,12 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
         shared = context.getCheckpointDir()
-    return Location(spark, shared).new_temporary_folder(f"{label}-{uuid.uuid4().hex}")
+    return TemporaryFolder(Location(spark, shared), f"{label}-{uuid.uuid4().hex}")
+
+
+def _store(frame: DataFrame, target: Location) -> DataFrame:
+    frame.write.parquet(str(target))
+    return frame.sparkSession.read.schema(frame.schema).parquet(str(target))
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -52,9 +57,40 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     The copy survives the loss of any executor, has no lineage, and has a true size for the
     optimizer to choose joins by.
     """
-    path = str(scratch_folder(frame.sparkSession, label) / "rows")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_folder(frame.sparkSession, label) / "rows")
+
+
+class Scratch:
+    """Intermediate tables, stored as by ``materialize`` and removed when their block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.folder = scratch_folder(spark, label)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        return _store(frame, self.folder / uuid.uuid4().hex)
+
+    def release(self) -> None:
+        self.folder.release()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the actions in the block, and restore it afterwards."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @contextmanager

@@ -88,12 +88,19 @@ class Location:
         if not store.rename(path, target._open()[1]):
             raise OSError(f"Cannot move {self} to {target}")
 
-    def new_temporary_folder(self, name: str) -> "Location":
-        """Create a subfolder that did not exist before and goes when the application ends."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(folder.path)
-        folder.make_folder()
-        store, path = folder._open()
+
+class TemporaryFolder(Location):
+    """A folder that did not exist before, and goes when released or when the application ends."""
+
+    def __init__(self, parent: Location, name: str):
+        super().__init__(parent.spark, f"{parent}/{name}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.make_folder()
+        store, path = self._open()
         store.deleteOnExit(path)
-        return folder
+
+    def release(self) -> None:
+        store, path = self._open()
+        store.delete(path, True)
+        store.cancelDeleteOnExit(path)

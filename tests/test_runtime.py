@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from starmart.runtime import materialize, run_together, scratch_folder
+from starmart.runtime import Scratch, materialize, run_together, scratch_folder, session_setting
 
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
@@ -33,3 +33,17 @@ def test_parallel_actions_keep_the_job_group_and_all_end_before_an_error(spark):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert seen == ["nightly"]
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with Scratch(spark, "test") as scratch:
+        assert scratch.store(spark.range(3)).count() == 3
+    assert not scratch.folder.exists()
+
+
+def test_a_setting_is_restored_after_its_block(spark):
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    with session_setting(spark, name, "true"):
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == before
