@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import unused_name, with_lookup
-from starmart.llm.text_statistics import SPACES, WORD, positions, with_text_statistics
+from starmart.llm.frames import unused_name, with_lookup, with_value_once
+from starmart.llm.text_statistics import positions, with_text_statistics, words_of
 from starmart.operators.joins import lookup
 from starmart.runtime import Scratch, materialize
 
@@ -31,10 +31,9 @@ class LineLimits:
     max_repeat_percent: int = 50
 
 
-def normalised_line(line: Column) -> Column:
-    """The line in lower case, with every number as 0 and without white space."""
-    numbers_as_zero = F.regexp_replace(line, "[0-9]+", "0")
-    return F.lower(F.regexp_replace(numbers_as_zero, SPACES, ""))
+def normalised_line(words: Column) -> Column:
+    """A line's words in lower case with single spaces, and with every number as 0."""
+    return F.lower(F.regexp_replace(F.concat_ws(" ", words), "[0-9]+", "0"))
 
 
 def _document_key(key: str, text: str, host: str) -> Column:
@@ -49,12 +48,13 @@ def _hashed_lines(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
         F.xxhash64(host).alias("host"),
         F.split(text, "\n").alias("lines"),
     ).select("document", "host", F.posexplode_outer("lines").alias("position", "text"))
-    return numbered.where(F.col("text").rlike(WORD)).select(
+    worded = with_value_once(numbered, "words", words_of(F.col("text")))
+    return worded.where(F.size("words") > 0).select(
         "document",
         "host",
         "position",
-        F.xxhash64("host", normalised_line(F.col("text"))).alias("line"),
-        F.regexp_count("text", F.lit(WORD)).alias("words"),
+        F.xxhash64("host", normalised_line(F.col("words"))).alias("line"),
+        F.size("words").alias("words"),
     )
 
 

@@ -15,6 +15,10 @@ REPEAT_WINDOW = 3
 _POSITION_MASK = (1 << 31) - 1
 
 
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, SPACES), "")
+
+
 def positions(count: Column) -> Column:
     """The numbers from 0 to below ``count``, which may be zero or negative."""
     count = F.greatest(count, F.lit(0))
@@ -79,7 +83,7 @@ def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     words, lines = unused_name(docs, "words"), unused_name(docs, "lines")
     worded_lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD))
-    docs = with_value_once(docs, words, F.array_remove(F.split(body, SPACES), ""))
+    docs = with_value_once(docs, words, words_of(body))
     docs = with_value_once(docs, lines, worded_lines)
     counts = {
         "n_words": F.size(words),
