@@ -33,8 +33,10 @@ def list_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(sizes)
 
 
-def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+def list_array(
+    values: np.ndarray | pa.Array, bounds: np.ndarray, nulls: pa.Array | None = None
+) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values, mask=nulls)
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
