@@ -1,23 +1,58 @@
 """The corpus operators with production parameters, each over a whole table of a corpus folder.
 
 The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<table>.parquet``.
+Tokenizer files are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.layers.audit import utc_now
+from starmart.llm.jaccard_join import jaccard_components
 from starmart.llm.language import fit_language_model, identify_languages
 from starmart.llm.line_frequency import apply_line_rules
+from starmart.llm.neighbours import nearest_neighbours
+from starmart.llm.packing import pack_pieces
+from starmart.llm.piece_encoding import compile_piece_model, encode_pieces
 from starmart.llm.quality import fit_quality_network, score_quality
 from starmart.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets
-from starmart.runtime import scratch_folder, spread
+from starmart.llm.token_pieces import tokenize_into_pieces
+from starmart.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    UNWANTED_WORDS,
+    UrlRule,
+    fit_url_model,
+    has_unwanted_host,
+    judge_urls,
+)
+from starmart.llm.url_words import with_url_words, word_costs
+from starmart.llm.warc_reader import assemble_captures, metadata_field, read_warc, resolve_revisits
+from starmart.llm.warc_writer import write_warc
+from starmart.runtime import materialize, scratch_folder, spread
 from starmart.sources.snapshot import table_path
 
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
+URL_RULES = (
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(corpus_dir, name))
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the document is held out. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -32,6 +67,27 @@ def language_id(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Archive all pages, then read back what was stored for each and where its payload lies."""
+    folder = str(scratch_folder(spark, "warc") / "archives")
+    write_warc(read_corpus_table(spark, corpus_dir, "pages"), folder, utc_now())
+    captures = resolve_revisits(
+        assemble_captures(read_warc(spark, folder, payloads=False)),
+        metadata_field("page_id").cast("long").alias("page_id"),
+        F.col("response.payload_bytes").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"),
+        (F.size("requests") + F.size("metadata") + 1).alias("n_records"),
+    )
+    return captures.select(
+        "own.page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+        "own.n_records",
+    )
+
+
 def line_frequency_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's text counts, and whether enough is left without its source's boilerplate."""
     return apply_line_rules(read_corpus_table(spark, corpus_dir, "documents")).select(
@@ -49,6 +105,12 @@ def line_frequency_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 of all the others with the largest inner product."""
+    vectors = read_corpus_table(spark, corpus_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
 def secret_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each document holds secrets, from a first scan into a new ledger."""
     ledger = BlobLedger(spark, str(scratch_folder(spark, "ledger")))
@@ -70,6 +132,31 @@ def secret_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def sentencepiece_ids(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    transducer = compile_piece_model(_tokenizer_file("piece_bpe_32k.model"))
+    docs = spread(read_corpus_table(spark, corpus_dir, "documents"))
+    return encode_pieces(docs, transducer, verify=True).select(
+        "doc_id", F.array_size("ids").cast("long").alias("n_tokens"), "ids", "round_trip"
+    )
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The sequence and offset of every piece of these documents, with a checksum of its ids."""
+    pieces = tokenize_into_pieces(
+        spread(docs),
+        _tokenizer_file("byte_bpe_50k.json"),
+        capacity=SEQUENCE_TOKENS,
+        end_id=END_OF_DOCUMENT,
+    )
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def sequence_packing(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """All documents, packed into sequences of 2048 tokens."""
+    return packing_plan(read_corpus_table(spark, corpus_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's quality, from a network that has not seen a held-out fifth of the labels."""
     docs = read_corpus_table(spark, corpus_dir, "documents")
@@ -78,3 +165,23 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return score_quality(spread(docs), network).select(
         "doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted"
     )
+
+
+def jaccard_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by 90 percent equal three-word shingles."""
+    docs = spread(read_corpus_table(spark, corpus_dir, "documents"))
+    return jaccard_components(docs, shingle_words=3, similarity=0.9)
+
+
+def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed.
+
+    Word frequencies come from the text of all pages. No URL is labelled, so the model learns from
+    the hosts that have one of the ``UNWANTED_WORDS``.
+    """
+    pages = read_corpus_table(spark, corpus_dir, "pages")
+    costs = word_costs(pages, F.regexp_replace("html", "<[^<>]*>", " "), UNWANTED_WORDS)
+    urls = materialize(with_url_words(pages.select("page_id", "url"), costs), "urls")
+    return judge_urls(urls, fit_url_model(urls, has_unwanted_host()), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "block_score", "host_words"
+    )
