@@ -68,7 +68,7 @@ def parse_archive(content: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive. After damage, it goes on at the next record."""
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     damaged = False
     try:
         while line := stream.readline():
