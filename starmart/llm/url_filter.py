@@ -58,17 +58,23 @@ def _words() -> Column:
 def fit_url_model(examples: DataFrame, blocked: Column, *, smoothing: float = 0.1) -> UrlModel:
     """Count the words of all examples. Those for which ``blocked`` is null teach nothing.
 
-    Without any example of one of the classes, every URL gets the other class.
+    ``smoothing`` is shared out by the sizes of the classes. Equal shares would make every rare
+    word evidence for the smaller class. If a class has no words, all URLs get the prior.
     """
     labelled = examples.select(blocked.alias("blocked"), _words().alias("words")).dropna()
     both = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
     bad_urls, good_urls = labelled.agg(*both).first()
     occurrences = labelled.select("blocked", F.explode("words").alias("word"))
     counts = materialize(occurrences.groupBy("word").agg(*both), "url-word-counts")
-    smoothed = F.col("bad") + smoothing, F.col("good") + smoothing
-    totals = counts.agg(*map(F.sum, smoothed)).first()
-    bad, good = (count / F.lit(total) for count, total in zip(smoothed, totals))
-    weight = F.log(bad / good) if bad_urls and good_urls else F.lit(0.0)
+    bad_words, good_words, vocabulary = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
+
+    def likelihood(count: str, total: int) -> Column:
+        added = 2 * smoothing * total / (bad_words + good_words)
+        return (F.col(count) + added) / (total + added * vocabulary)
+
+    weight = F.lit(0.0)
+    if bad_words and good_words:
+        weight = F.log(likelihood("bad", bad_words) / likelihood("good", good_words))
     prior = math.log((bad_urls + 1) / (good_urls + 1))
     return UrlModel(prior, counts.select("word", weight.alias("weight")))
 
