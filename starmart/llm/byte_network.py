@@ -17,11 +17,13 @@ WINDOW = 8
 FILTERS = 32
 HIDDEN = 24
 # A chunk has this many windows, and shares the bytes of its last ones with the next chunk.
-STRIDE = 128
+STRIDE = 64
 CHUNK = STRIDE + WINDOW
 # No UTF-8 text has this byte, so it can fill the last chunk.
 PADDING = 0xFF
-CHUNKS_AT_ONCE = 128
+CHUNKS_AT_ONCE = 256
+# Filters learn at this share of the rate, or they would memorise the words of a small sample.
+FILTER_PACE = 0.1
 
 
 def cut_into_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +143,7 @@ def train(
     *,
     steps: int,
     texts_per_step: int = 64,
-    chunks_per_text: int = 3,
+    chunks_per_text: int = 5,
     rate: float = 0.02,
     seed: int = 0,
 ) -> ByteNetwork:
@@ -165,6 +167,7 @@ def train(
         for parameter, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
-            parameter -= pace * mean / (np.sqrt(square) + 1e-6)
+            own_pace = pace * FILTER_PACE if parameter is network.filters else pace
+            parameter -= own_pace * mean / (np.sqrt(square) + 1e-6)
     network.output_bias[:] += np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
     return network

@@ -18,14 +18,14 @@ def fit_quality_network(
     text: str = "text",
     label: str = "quality",
     max_documents: int = 10_000,
-    chunks_per_document: int = 16,
-    steps: int = 700,
+    chunks_per_document: int = 32,
+    steps: int = 600,
 ) -> ByteNetwork:
     """Learn to tell documents labelled 1 from those labelled 0, by their text alone.
 
     The training sample is bounded: at most ``max_documents`` keys of ``labels``, chosen by hash,
     and of each document at most ``chunks_per_document`` chunks spread evenly over its whole text.
-    With the defaults that is 22 MB at most.
+    With the defaults that is 23 MB at most.
 
     Rows with a null key, text or label teach nothing. A key counts once, with its lowest label.
     If the sample lacks one of the labels, all texts get the same score: one half for no labels.
