@@ -2,14 +2,14 @@
 
 One category's days are too noisy to show a pattern, so all categories share one shape: trend,
 weekly rhythm and seasons, fitted to the logarithm of total revenue. A category's forecast is that
-shape scaled to its own recent revenue.
+shape scaled to its own recent revenue. The model is the same for any length of history: a ridge
+penalty keeps each term near zero until there are enough days to tell it from noise.
 """
 
 import math
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +20,9 @@ from starmart.reports.star import join_products
 from starmart.runtime import materialize
 
 YEAR = 365.25
-# Days of history needed before a trend, and then the seasons, can be told from noise.
-DAYS_FOR_TREND = 180
-DAYS_FOR_SEASONS = 540
 SEASON_HARMONICS = 3
+# The ridge penalty of each term. That of a season's harmonic grows with the square of its number.
+LEVEL_PENALTY, WEEKDAY_PENALTY, TREND_PENALTY, SEASON_PENALTY = 1e-9, 1.0, 1.0, 3.0
 # The age in days at which a day counts half: the shape changes slowly, a category's level faster.
 SHAPE_HALF_LIFE = 365
 LEVEL_HALF_LIFE = 60
@@ -35,16 +34,33 @@ def _weight(half_life: int) -> Column:
     return F.when(F.col("offset") < 0, F.pow(2.0, F.col("offset") / half_life))
 
 
-def _calendar_features(history_days: int) -> Column:
+def _calendar_terms() -> list[tuple[Column, float]]:
+    """Each term of the model as a function of ``offset``, with its penalty."""
     offset = F.col("offset")
-    features = [(F.pmod(offset, F.lit(7)) == weekday).cast("double") for weekday in range(1, 7)]
-    if history_days >= DAYS_FOR_TREND:
-        features.append(offset / YEAR)
-    if history_days >= DAYS_FOR_SEASONS:
-        for harmonic in range(1, SEASON_HARMONICS + 1):
-            angle = offset * (2 * math.pi * harmonic / YEAR)
-            features += [F.sin(angle), F.cos(angle)]
-    return array_to_vector(F.array(*features))
+    terms = [(F.lit(1.0), LEVEL_PENALTY), (offset / YEAR, TREND_PENALTY)]
+    for weekday in range(7):
+        terms.append(((F.pmod(offset, F.lit(7)) == weekday).cast("double"), WEEKDAY_PENALTY))
+    for harmonic in range(1, SEASON_HARMONICS + 1):
+        angle = offset * (2 * math.pi * harmonic / YEAR)
+        terms += [(wave(angle), SEASON_PENALTY * harmonic**2) for wave in (F.sin, F.cos)]
+    return terms
+
+
+def _fit_log_sales(totals: DataFrame) -> Column:
+    """Weighted ridge regression. Spark adds up the normal equations, which have a fixed size."""
+    terms, penalties = zip(*_calendar_terms(), strict=True)
+    products = (
+        totals.select(F.array(*terms, F.log("sales")).alias("terms"), "offset")
+        .select("*", F.posexplode("terms").alias("row", "one"))
+        .select("*", F.posexplode("terms").alias("column", "other"))
+        .groupBy("row", "column")
+        .agg(F.sum(_weight(SHAPE_HALF_LIFE) * F.col("one") * F.col("other")))
+    )
+    sums = np.diag([*penalties, 0.0])
+    for row, column, total in products.collect():
+        sums[row, column] += total
+    coefficients = np.linalg.solve(sums[:-1, :-1], sums[:-1, -1]).tolist()
+    return sum(term * factor for term, factor in zip(terms, coefficients, strict=True))
 
 
 def _shape(history: DataFrame, days: int) -> DataFrame:
@@ -53,19 +69,9 @@ def _shape(history: DataFrame, days: int) -> DataFrame:
     A day without any revenue is taken for a gap in the data, not for a lack of demand.
     """
     totals = history.groupBy("offset").agg(F.sum("sales").alias("sales")).where(F.col("sales") > 0)
-    history_days = totals.count()
     calendar = totals.select("offset").union(history.sparkSession.range(0, days, 1, 1))
-    if history_days > 7:
-        features = _calendar_features(history_days)
-        examples = totals.withColumns(
-            {"features": features, "label": F.log("sales"), "weight": _weight(SHAPE_HALF_LIFE)}
-        )
-        model = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(examples)
-        calendar = model.transform(calendar.withColumn("features", features))
-    else:
-        calendar = calendar.withColumn("prediction", F.lit(0.0))
     # Carried back to a stray date of long ago, the trend must not overflow.
-    expected = F.exp(F.least("prediction", F.lit(MAX_LOG_SALES)))
+    expected = F.exp(F.least(_fit_log_sales(totals), F.lit(MAX_LOG_SALES)))
     weighted_past = F.sum(expected * _weight(LEVEL_HALF_LIFE)).over(Window.partitionBy())
     shape = calendar.select("offset", F.try_divide(expected, weighted_past).alias("shape"))
     return shape.where(F.col("offset") >= 0)

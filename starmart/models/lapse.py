@@ -11,23 +11,22 @@ from starmart.functions.dates import day_of
 from starmart.models.holdout import holdout_start
 from starmart.runtime import materialize
 
-# With periods of 90 days, the examples cover all seasons of one year.
-TRAINING_PERIODS = 4
 
-
-def _examples(facts: DataFrame, start: date, days: int) -> DataFrame:
+def _examples(facts: DataFrame, start: date, days: int, periods: int | None) -> DataFrame:
     """What was known of each customer as each period began, and whether they then ``lapsed``.
 
     Period 0 begins at ``start``, and each further one is ``days`` earlier.
     """
     age = F.col("age")
     past = F.when(age > 0, age)
+    # A visit matters to the period in which it falls, and to all that follow.
+    own_period = F.ceil(F.datediff(F.lit(start), "day") / days).cast("int")
     return (
         facts.select("customer_id", day_of("transaction_datetime").alias("day"))
         .distinct()
         # A customer now has at most one row per day, so the periods can fan out within one task.
         .repartition("customer_id")
-        .withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
+        .withColumn("period", F.explode(F.sequence(F.lit(0), F.least(own_period, F.lit(periods)))))
         .withColumn("age", F.datediff(F.lit(start), "day") - F.col("period") * days)
         .groupBy("customer_id", "period")
         .agg(
@@ -48,16 +47,18 @@ def _features() -> Column:
     return array_to_vector(F.array(*map(F.log1p, counts), F.sqrt("idle_days"), idle_share))
 
 
-def customer_lapse_risk(facts: DataFrame, days: int = 90, backtest: bool = True) -> DataFrame:
+def customer_lapse_risk(
+    facts: DataFrame, days: int = 90, backtest: bool = True, training_periods: int | None = None
+) -> DataFrame:
     """Each customer's ``risk`` of buying nothing for ``days``, by logistic regression.
 
     A backtest looks at the last ``days`` of the facts, learns only from the periods before them,
     and adds what happened as ``lapsed``. Otherwise the period is the one that follows the facts.
+    The model learns from every earlier period, or from just the latest ``training_periods``.
     """
     start = holdout_start(facts, "transaction_datetime", days if backtest else 0)
-    examples = materialize(_examples(facts, start, days), "lapse-examples").withColumns(
-        {"features": _features(), "label": F.col("lapsed").cast("double")}
-    )
+    examples = materialize(_examples(facts, start, days, training_periods), "lapse-examples")
+    examples = examples.withColumns({"features": _features(), "label": F.col("lapsed").cast("int")})
     training = examples.where(F.col("period") > 0)
     current = examples.where(F.col("period") == 0)
 

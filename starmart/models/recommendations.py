@@ -1,153 +1,114 @@
-"""Product recommendations from the tastes that show in who buys what.
+"""Product recommendations from what the buyers of a product go on to buy, or bought before.
 
-Tastes are the leading singular vectors of the customer-by-product matrix, scaled so that neither
-heavy buyers nor best sellers dominate. They are found by subspace iteration: a few passes over the
-customers, each of which shuffles only sums per product. Unlike alternating least squares, this
-never brings all buyers of one product together.
+Every purchase is paired with the customer's next few, so the work grows in proportion to the
+purchases however much one customer buys. A product's *neighbours* are the products that it is
+paired with most, beyond what their popularity explains. A customer is offered the neighbours of
+what they own, and then best sellers.
 
-Products are known by their ``rank`` in popularity, from 0. Tastes cover the leading
-``modelled_products``, which bounds the model whatever the size of the catalogue. Any others are
-recommended after those, in order of popularity.
+Every product and purchase takes part. The model is a table: nothing of the size of the catalogue
+is collected, and it is broadcast only if it passes the size check of ``lookup``.
 """
 
-import sys
-from collections.abc import Iterator
-from functools import partial
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
 from starmart.models.holdout import holdout_start
 from starmart.operators.joins import lookup
-from starmart.operators.ordering import number_rows
-from starmart.runtime import materialize
-
-Batches = Iterator[pa.RecordBatch]
-
-MODELLED_PRODUCTS = 20_000
-TASTES = 16
-# Iterating on twice as many directions as are kept makes those converge in a few passes.
-DIRECTIONS = 2 * TASTES
-PASSES = 4
-# A task holds at most this many cells of the customer-by-product matrix at a time.
-CELLS_AT_ONCE = 2_000_000
-
-# The task functions below travel with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _matrix_slices(batches: Batches, products: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Slices of customers, each with its 0/1 matrix of purchases among the modelled products."""
-    height = max(1, CELLS_AT_ONCE // products)
-    for batch in batches:
-        for first in range(0, len(batch), height):
-            customers = batch.slice(first, height)
-            ranks = customers["ranks"].flatten().to_numpy()
-            rows = np.repeat(np.arange(len(customers)), customers["ranks"].value_lengths())
-            bought = np.zeros((len(customers), products), np.float32)
-            bought[rows[ranks < products], ranks[ranks < products]] = 1
-            yield customers, bought
-
-
-def _propagate(directions: Broadcast, batches: Batches) -> Batches:
-    """Add each customer's mean direction to every product they bought; one row per cell."""
-    sums = np.zeros(directions.value.shape)
-    for _, bought in _matrix_slices(batches, len(sums)):
-        purchases = bought.sum(axis=1, keepdims=True).clip(min=1)
-        sums += bought.T @ (bought @ directions.value / purchases)
-    yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
-
-
-def _learn_tastes(baskets: DataFrame, buyers: np.ndarray, seed: int) -> np.ndarray:
-    """Each modelled product's place in taste space, given its number of ``buyers``."""
-    scale = np.sqrt(buyers)[:, None]
-    noise = np.random.default_rng(seed).normal(size=(len(buyers), DIRECTIONS - 1))
-    basis = np.linalg.qr(np.hstack([scale, noise])).Q
-    for _ in range(PASSES):
-        directions = baskets.sparkSession.sparkContext.broadcast((basis / scale).astype(np.float32))
-        cells = (
-            baskets.select("ranks")
-            .mapInArrow(partial(_propagate, directions), "cell long, value double")
-            .groupBy("cell")
-            .agg(F.sum("value").alias("value"))
-            .toArrow()
-        )
-        image = cells.sort_by("cell")["value"].to_numpy().reshape(basis.shape) / scale
-        basis, strengths, _ = np.linalg.svd(image, full_matrices=False)
-    return (basis * np.sqrt(strengths) / scale)[:, :TASTES].astype(np.float32)
-
-
-def _recommend(model: Broadcast, catalogue_size: int, count: int, batches: Batches) -> Batches:
-    """For each customer, the ranks of the best ``count`` products that they have not bought."""
-    tastes, buyers = model.value
-    appeal = (tastes * buyers[:, None]).T.astype(np.float32)
-    unmodelled = range(len(tastes), catalogue_size)
-    for customers, bought in _matrix_slices(batches, len(tastes)):
-        scores = np.where(bought > 0, -np.inf, bought @ tastes @ appeal)
-        everyone = np.arange(len(customers))
-        picks = np.full((len(customers), count), -1)
-        for place in range(count):
-            best = scores.argmax(axis=1)
-            picks[:, place] = np.where(np.isfinite(scores[everyone, best]), best, -1)
-            scores[everyone, best] = -np.inf
-        for row in np.flatnonzero(picks[:, -1] < 0):
-            owned = set(customers["ranks"][row].as_py())
-            open_places = np.flatnonzero(picks[row] < 0)
-            further = list(islice((r for r in unmodelled if r not in owned), len(open_places)))
-            picks[row, open_places[: len(further)]] = further
-        rows, places = np.nonzero(picks >= 0)
-        yield pa.record_batch(
-            {
-                "customer_id": customers["customer_id"].take(rows),
-                "row_no": (places + 1).astype(np.int32),
-                "rank": picks[rows, places],
-            }
-        )
+from starmart.operators.ordering import number_rows, top_k_per_group
+from starmart.runtime import Scratch, materialize
+
+# How much of a partner's share of all pairs is put down to its popularity and not counted.
+POPULARITY_DISCOUNT = 0.8
+# Affinities are whole multiples of one in this many, so that their sums do not depend on order.
+AFFINITY_SCALE = 10**9
+
+
+def _catalogue(purchases: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each product's ``rank`` by its number of buyers, from 1."""
+    buyers = scratch.store(purchases.groupBy("product_id").count())
+    return scratch.store(number_rows(buyers, "rank", [F.desc("count"), "product_id"]).drop("count"))
+
+
+def _pairs(histories: DataFrame, reach: int) -> DataFrame:
+    """How many ``times`` a ``rank`` is within ``reach`` of a ``partner`` in customers' histories."""
+    place = F.col("place") + 1
+    first = F.greatest(place - reach, F.lit(1))
+    around = F.slice("ranks", first, place + reach - first + 1)
+    return (
+        histories.select("ranks", F.posexplode("ranks").alias("place", "rank"))
+        .select("rank", F.explode(around).alias("partner"))
+        .where(F.col("rank") != F.col("partner"))
+        .groupBy("rank", "partner")
+        .agg(F.count("*").alias("times"))
+    )
 
 
-def _catalogue(facts: DataFrame) -> DataFrame:
-    popularity = facts.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers"))
-    ranked = number_rows(popularity, "place", [F.desc("buyers"), "product_id"])
-    return ranked.select("product_id", "buyers", (F.col("place") - 1).alias("rank"))
+def _neighbours(pairs: DataFrame, per_product: int, scratch: Scratch) -> DataFrame:
+    """For each ``rank``, its ``neighbours``: the partners with the greatest ``affinity``."""
+    totals = scratch.store(pairs.groupBy("rank").agg(F.sum("times").alias("total")))
+    (all_pairs,) = totals.agg(F.sum("total")).first()
+    with_own = lookup(pairs, totals, "rank", spread_by="partner")
+    with_both = lookup(with_own, totals.toDF("partner", "of_partner"), "partner", spread_by="rank")
+    by_chance = POPULARITY_DISCOUNT * F.col("of_partner") / F.lit(all_pairs)
+    affinity = ((F.col("times") / F.col("total") - by_chance) * AFFINITY_SCALE).cast("long")
+    related = with_both.select("rank", "partner", affinity.alias("affinity")).where("affinity > 0")
+    return (
+        top_k_per_group(related, ["rank"], per_product, [F.desc("affinity"), "partner"])
+        .groupBy("rank")
+        .agg(F.collect_list(F.struct("partner", "affinity")).alias("neighbours"))
+    )
+
+
+def _picks(histories: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
+    """Each customer's best ``count`` ranks. Offers are added up before they are shuffled."""
+
+    def offers(ranks: Column, owned: bool) -> DataFrame:
+        facts = F.lit(0).alias("affinity"), F.lit(owned).alias("owned")
+        return histories.select("customer_id", F.explode(ranks).alias("rank"), *facts)
+
+    bought = offers(F.col("ranks"), owned=True)
+    enough_best_sellers = F.sequence(F.lit(1).cast("long"), F.size("ranks") + count)
+    best_sellers = F.slice(F.array_except(enough_best_sellers, "ranks"), 1, count)
+    related = lookup(bought, neighbours, "rank", spread_by="customer_id", how="inner").select(
+        "customer_id", F.inline("neighbours"), F.lit(False)
+    )
+    candidates = (
+        bought.union(related)
+        .union(offers(best_sellers, owned=False))
+        .groupBy("customer_id", "rank")
+        .agg(F.sum("affinity").alias("score"), F.bool_or("owned").alias("owned"))
+        .where(~F.col("owned"))
+    )
+    return top_k_per_group(candidates, ["customer_id"], count, [F.desc("score"), "rank"])
 
 
 def product_recommendations(
-    facts: DataFrame,
-    count: int = 5,
-    holdout_days: int = 90,
-    modelled_products: int = MODELLED_PRODUCTS,
-    seed: int = 0,
+    facts: DataFrame, count: int = 5, holdout_days: int = 90, reach: int = 16, neighbours: int = 20
 ) -> DataFrame:
     """For each buyer, the ``count`` best products that they have not bought, best first.
 
-    The last ``holdout_days`` are not learned from, so that the result can be checked against them.
+    Two of a customer's products are a pair if at most ``reach`` purchases apart, and each product
+    has so many ``neighbours``. The last ``holdout_days`` are not learned from, so that the result
+    can be checked against them.
     """
     start = holdout_start(facts, "transaction_datetime", holdout_days)
-    history = facts.where(day_of("transaction_datetime") < F.lit(start))
-    catalogue = materialize(_catalogue(history), "catalogue")
-    modelled = catalogue.where(F.col("rank") < modelled_products).select("rank", "buyers")
-    buyers = modelled.toArrow().sort_by("rank")["buyers"].to_numpy()
-    if not len(buyers):
-        return history.select("customer_id", F.lit(1).alias("row_no"), "product_id")
-
-    ranks = catalogue.select("product_id", "rank")
-    # A set of products is no larger than the catalogue, however many sales the customer has.
-    baskets = materialize(
-        lookup(history, ranks, "product_id", spread_by="transaction_id", how="inner")
-        .groupBy("customer_id")
-        .agg(F.collect_set("rank").alias("ranks")),
-        "purchases",
-    )
-    tastes = _learn_tastes(baskets, buyers, seed)
-    model = facts.sparkSession.sparkContext.broadcast((tastes, buyers))
-    picks = baskets.mapInArrow(
-        partial(_recommend, model, catalogue.count(), count),
-        "customer_id string, row_no int, rank long",
-    )
-    named = lookup(picks, ranks, "rank", spread_by="customer_id", how="inner")
-    return named.select("customer_id", "row_no", "product_id")
+    with Scratch(facts.sparkSession, "recommendations") as scratch:
+        purchases = scratch.store(
+            facts.where(day_of("transaction_datetime") < F.lit(start))
+            .groupBy("customer_id", "product_id")
+            .agg(F.max("transaction_datetime").alias("last_bought"))
+        )
+        catalogue = _catalogue(purchases, scratch)
+        in_order = F.sort_array(F.collect_list(F.struct("last_bought", "rank")))["rank"]
+        # A history is no longer than the catalogue, however many sales the customer has.
+        histories = scratch.store(
+            lookup(purchases, catalogue, "product_id", spread_by="customer_id")
+            .groupBy("customer_id")
+            .agg(in_order.alias("ranks"))
+        )
+        model = _neighbours(scratch.store(_pairs(histories, reach)), neighbours, scratch)
+        picks = scratch.store(_picks(histories, scratch.store(model), count))
+        # Ranks beyond the catalogue come last for a customer who has too few others, and drop out.
+        named = lookup(picks, catalogue, "rank", spread_by="customer_id", how="inner")
+        return materialize(named.select("customer_id", "row_no", "product_id"), "suggestions")

@@ -152,11 +152,44 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
     assert hits > 1.5 * baseline
 
 
-@pytest.mark.parametrize("modelled_products", [2, 100])
-def test_everyone_gets_what_is_left_even_beyond_the_modelled_products(spark, modelled_products):
+def test_everyone_gets_what_is_left_of_the_catalogue(spark):
     owned = {"all": "ABCDEFG", "most": "ABCDE", "two": "AB", "rare": "FG"}
     made = [fact(customer_id=name, product_id=p) for name, items in owned.items() for p in items]
     made.append(fact(customer_id="new", product_id="Z", transaction_datetime=day(1, 12)))
-    picks = product_recommendations(made_facts(spark, made), modelled_products=modelled_products)
+    picks = product_recommendations(made_facts(spark, made))
     assert purchases(picks) == {"most": set("FG"), "two": set("CDEFG"), "rare": set("ABCDE")}
     assert values(picks, "row_no") == [1, 1, 1, 2, 2, 2, 3, 3, 4, 4, 5, 5]
+
+
+def test_the_least_popular_of_many_products_is_suggested_where_peers_buy_it(spark):
+    crowd = spark.range(75_000).select(
+        F.format_string("C%d", F.col("id") % 7001).alias("customer_id"),
+        F.format_string("P%d", F.col("id") % 25_000).alias("product_id"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("transaction_datetime"),
+    )
+    niche = [("peer", "reed"), ("peer", "oboe"), ("player", "oboe")]
+    made = [fact(customer_id=name, product_id=item) for name, item in niche]
+    made.append(fact(transaction_datetime=day(1, 12)))
+    picks = product_recommendations(made_facts(spark, made).select(*crowd.columns).union(crowd))
+    assert ("player", 1, "reed") in rows(picks.where("customer_id = 'player'"))
+
+
+def test_lapse_risk_learns_from_all_periods_unless_told_otherwise(spark):
+    made = [fact(transaction_datetime=day(1, 6) - timedelta(ago)) for ago in (0, 90 * 8)]
+    assert values(customer_lapse_risk(made_facts(spark, made)), "risk") == [8 / 9]
+    recent = customer_lapse_risk(made_facts(spark, made), training_periods=2)
+    assert values(recent, "risk") == [3 / 4]
+
+
+def test_one_more_day_of_history_barely_moves_the_forecast(spark):
+    products = literal_table(spark, [product()], schemas.GOLD_PRODUCTS)
+
+    def forecast(days: int) -> list[float]:
+        made = [
+            fact(transaction_datetime=day(1) - timedelta(ago), total_value=1000 - 4 * ago)
+            for ago in range(days)
+        ]
+        ahead = revenue_forecast(made_facts(spark, made), products, backtest=False)
+        return values(ahead, "forecast_sales")
+
+    assert forecast(179) == pytest.approx(forecast(180), rel=0.01)
