@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.dates import day_of
 from starmart.layers.sales import load_metrics
+from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows
 from starmart.operators.quantiles import exact_percentiles
 from starmart.runtime import materialize
@@ -90,8 +91,12 @@ def duplicate_batches(raw: DataFrame) -> DataFrame:
             F.create_map("insert_date", F.lit(1), "original_insert_date", F.lit(-1))
         ).alias("insert_date", "sign"),
     )
+    roles = sides.groupBy("insert_date").agg(
+        F.collect_list(F.struct("suspect", "sign")).alias("roles")
+    )
     different = (
-        raw.join(sides, "insert_date")
+        lookup(raw, roles, "insert_date", spread_by=F.spark_partition_id(), how="inner")
+        .select(*content, F.inline("roles"))
         .groupBy("suspect", *content)
         .agg(F.sum("sign").alias("surplus"))
         .where(F.col("surplus") != 0)

@@ -3,16 +3,19 @@
 Pairing everything in a basket would cost the square of its size. Only narrow baskets are expanded
 in place, at a bounded cost per item. Wide ones are counted exactly too, but use the fact that a
 reported pair needs two baskets: a product that is in just one wide basket can only complete a pair
-that a narrow basket has already shown, so it is looked up and never paired.
+that a narrow basket has already shown, so it is looked up and never paired. The others are cut
+into blocks, and the pairs of blocks are dealt out, so no task expands a wide basket alone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.runtime import materialize
+from starmart.operators.joins import lookup
+from starmart.runtime import materialize, shuffle_width
 
 MIN_BASKETS = 2
 NARROW_BASKET = 32
+BLOCK_PRODUCTS = 128
 
 _PAIR = ["product_a", "product_b"]
 
@@ -28,7 +31,39 @@ def _pairs_within(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _add_wide_baskets(narrow_pairs: DataFrame, wide: DataFrame) -> DataFrame:
+def block_pairs(baskets: DataFrame, block: int) -> DataFrame:
+    """Each two blocks of sorted ``products`` arrays, as ``earlier`` and ``later``, dealt evenly."""
+    tasks = shuffle_width(baskets.sparkSession)
+    starts = F.sequence(F.lit(1), F.array_size("products"), F.lit(block))
+    parts = F.transform(starts, lambda start: F.slice("products", start, block))
+    blocks = baskets.select(
+        "basket", "copies", F.size(starts).alias("blocks"), F.posexplode(parts).alias("own", "items")
+    ).repartition(tasks, "basket", "own")
+
+    def side(name: str, first: Column, last: Column) -> DataFrame:
+        tiled = blocks.withColumn("other", F.explode(F.sequence(first, last)))
+        low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+        tile = F.struct("basket", "copies", low, high).alias("tile")
+        # These rows are small but costly, so they must not be packed into a few tasks by size.
+        return tiled.select(tile, F.col("items").alias(name)).repartition(tasks, "tile")
+
+    earlier = side("earlier", F.col("own"), F.col("blocks") - 1)
+    return earlier.join(side("later", F.lit(0), F.col("own")), "tile")
+
+
+def _pairs_by_blocks(baskets: DataFrame, block: int) -> DataFrame:
+    """As ``_pairs_within``, for baskets of any width."""
+    return (
+        block_pairs(baskets, block)
+        .select("tile.copies", "later", F.explode("earlier").alias("product_a"))
+        .select("copies", "product_a", F.explode("later").alias("product_b"))
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy(*_PAIR)
+        .agg(F.sum("copies").alias("baskets"))
+    )
+
+
+def _add_wide_baskets(narrow_pairs: DataFrame, wide: DataFrame, block: int) -> DataFrame:
     """Add what wide baskets contribute to every pair that can reach ``MIN_BASKETS``."""
     items = wide.select("basket", F.explode("products").alias("product"))
     spread = items.groupBy("product").agg(
@@ -38,35 +73,35 @@ def _add_wide_baskets(narrow_pairs: DataFrame, wide: DataFrame) -> DataFrame:
     single = spread.where(F.col("wide_baskets") == 1).select("product", "basket")
 
     overlaps = (
-        items.join(recurring, "product")
+        lookup(items, recurring, "product", spread_by="basket", how="inner")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("product")).alias("products"))
         .groupBy("products")
-        .agg(F.count("*").alias("copies"))
-        # These rows are small but costly, so they must not be packed into a few tasks by size.
-        .repartition(wide.sparkSession.sparkContext.defaultParallelism, "products")
+        .agg(F.count("*").alias("copies"), F.min("basket").alias("basket"))
     )
+    ends = narrow_pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("product"))
     partner = F.when(F.col("product") == F.col("product_a"), F.col("product_b"))
     completed = (
-        narrow_pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("product"))
-        .join(single, "product")
+        lookup(ends, single, "product", spread_by=F.struct(*_PAIR), how="inner")
         .withColumn("product", partner.otherwise(F.col("product_a")))
         .join(items, ["basket", "product"], "left_semi")
         .select(*_PAIR, F.lit(1).alias("baskets"))
         .distinct()
     )
     return (
-        narrow_pairs.unionByName(_pairs_within(overlaps))
+        narrow_pairs.unionByName(_pairs_by_blocks(overlaps, block))
         .unionByName(completed)
         .groupBy(*_PAIR)
         .agg(F.sum("baskets").alias("baskets"))
     )
 
 
-def product_pairs(facts: DataFrame, narrow_basket: int = NARROW_BASKET) -> DataFrame:
+def product_pairs(
+    facts: DataFrame, narrow_basket: int = NARROW_BASKET, block: int = BLOCK_PRODUCTS
+) -> DataFrame:
     """The pairs that share at least two baskets, and how much more often than by chance.
 
-    ``narrow_basket`` chooses between the two ways of counting and never changes the result.
+    ``narrow_basket`` and ``block`` choose how the work is divided and never change the result.
     """
     # A basket is a set, so it is no larger than the catalogue however many sales it has.
     baskets = materialize(
@@ -85,7 +120,7 @@ def product_pairs(facts: DataFrame, narrow_basket: int = NARROW_BASKET) -> DataF
     narrow = baskets.where(~is_wide & (F.col("width") > 1))
     pairs = _pairs_within(narrow.withColumn("copies", F.lit(1)))
     if wide_baskets:
-        pairs = _add_wide_baskets(pairs, baskets.where(is_wide))
+        pairs = _add_wide_baskets(pairs, baskets.where(is_wide), block)
 
     own = baskets.select(F.explode("products").alias("product")).groupBy("product").count()
     lift = F.col("baskets").cast("double") * all_baskets / F.col("of_a") / F.col("of_b")

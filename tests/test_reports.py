@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.monitoring.batches import duplicate_batches, reject_rate_alerts
 from starmart.monitoring.sales import price_outliers
 from starmart.monitoring.tables import gold_integrity
 from starmart.reports import standard
+from starmart.reports.baskets import block_pairs, product_pairs
 from starmart.reports.calendar import sales_ytd
 from starmart.reports.dashboard import Filters, slice_measures
 from starmart.runtime import literal_table
@@ -117,3 +119,15 @@ def test_integrity_check_finds_what_a_database_would_have_refused(spark, facts,
         ("gold_transactions", "quantity_range", 1),
         ("gold_transactions", "transaction_id_key", 3),
     ]
+
+
+def test_two_wide_baskets_are_paired_by_many_tasks(spark, facts):
+    names = F.transform(F.sequence(F.lit(1), F.lit(3000)), lambda n: F.format_string("P%04d", n))
+    visits = facts(fact(customer_id="C1"), fact(customer_id="C2"))
+    pairs = product_pairs(visits.withColumn("product_id", F.explode(names)))
+    in_order = F.col("product_a") < F.col("product_b")
+    assert rows(pairs.groupBy("baskets", "lift", in_order).count()) == [(2, 1, True, 1500 * 2999)]
+
+    basket = spark.range(1).select(F.lit(1), F.lit(2), names).toDF("basket", "copies", "products")
+    shares = values(block_pairs(basket, 128).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == 24 * 25 / 2 and max(shares) < sum(shares) / 4
