@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.frequent import MIN_SHARE, frequent_values
@@ -11,22 +12,48 @@ from starmart.runtime import shuffle_width
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# A Bloom filter has at most this many 64-bit words, which is enough for ten million keys.
+FILTER_WORDS = 1 << 20
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether Spark's size estimate is within the ``broadcast_limit``."""
+    return _estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
+
+
+def _bloom_filtered(large: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """Filter by a broadcast table of bounded size, in which each key sets three bits of one word."""
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    places = [F.shiftright(F.xxhash64(key), shift).bitwiseAND(63) for shift in (32, 40, 48)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), p.cast("int")) for p in places]
+    mask = reduce(Column.bitwiseOR, bits)
+    words = partner.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return large.join(F.broadcast(words), may_match, "left_semi")
 
 
 def prefiltered(large: DataFrame, partner: DataFrame, key: str) -> DataFrame:
-    """``large``, less the rows that cannot match ``partner`` if that is small enough to broadcast.
+    """``large``, less rows that cannot match ``partner``, without a shuffle of ``large``.
 
-    Spark cannot broadcast the side that an outer join keeps, so without this it would shuffle a
-    whole table to look up a few rows.
+    Without this, Spark would shuffle a whole table to look up a few rows. A partner that passes
+    the size check filters exactly. A larger one filters through a Bloom filter, which lets some
+    other rows through, provided that it is small beside ``large``.
     """
-    if fits_broadcast(partner) and not fits_broadcast(large):
+    if fits_broadcast(large):
+        return large
+    if fits_broadcast(partner):
         return large.join(F.broadcast(partner.select(key)), key, "left_semi")
+    if 2 * _estimated_bytes(partner.select(key)) < _estimated_bytes(large.select(key)):
+        return _bloom_filtered(large, partner, key)
     return large
 
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from starmart import schemas
 from starmart.functions.dates import month_label
-from starmart.operators.joins import fits_broadcast
-from starmart.runtime import literal_table
+from starmart.operators.joins import broadcast_limit, fits_broadcast, prefiltered
+from starmart.runtime import Scratch, literal_table
 from starmart.sources.filesystem import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -29,6 +30,8 @@ _PREFIX = "version="
 _MARKER = "_SUCCESS"
 # The label of a version that replaces all before it.
 _FULL = "full"
+# The bytes that a broadcast key takes beyond its own.
+_ROW_OVERHEAD = 16
 
 
 @dataclass(frozen=True)
@@ -183,11 +186,15 @@ class FoldedTable(BatchTable):
         rows = self._load(current)
         return rows if current.keys() == {_FULL} else self.fold(rows)
 
+    def read_unfolded(self) -> DataFrame:
+        """All stored rows, several per key if need be, without a shuffle."""
+        return super().read()
+
     def upsert_batch(self, batch: str, changes: DataFrame) -> None:
         """Fold ``changes`` into the table. Doing so again changes nothing."""
         changes = changes.to(self.schema)
         if self._is_rewrite_due():
-            self.write(self.fold(super().read().union(changes)))
+            self.write(self.fold(self.read_unfolded().union(changes)))
         else:
             self.write_batch(batch, self.fold(changes))
 
@@ -236,29 +243,42 @@ class MonthlyTable(Table):
     def locate(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is stored, each with the ``stored_month`` that holds it."""
         stored = self.read_with_month().select(self.key, F.col(self.month).alias(STORED_MONTH))
-        return rows.join(stored, self.key)
+        return rows.join(prefiltered(stored, rows, self.key), self.key)
 
     def upsert(self, changes: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored rows, changes)``, rewriting only the months this can affect.
 
         Those are the months in which a changed key is stored and the months of the changes
-        themselves. Finding them reads nothing but keys and times. If the changes are few enough to
-        broadcast, the other rows of those months are copied without a shuffle.
+        themselves, which are computed once. Finding them reads nothing but keys and times.
         """
-        stored_months = self.month_folders().keys()
-        if not stored_months:
+        if not self.month_folders():
             super().upsert(changes, combine)
             return
-        origins = self.locate(changes.select(self.key)).select(STORED_MONTH)
-        touched = origins.union(changes.select(month_label(self.time))).distinct()
-        months = {month for (month,) in touched.collect()}
-        if not months:
-            return
+        with Scratch(self.location.spark, "changes") as scratch:
+            changes = scratch.store(changes)
+            key_bytes = (F.octet_length(self.key) + _ROW_OVERHEAD).alias("bytes")
+            origins = self.locate(changes.select(self.key)).select(STORED_MONTH, key_bytes)
+            touched = origins.union(changes.select(month_label(self.time), F.lit(0)))
+            if changed_bytes := dict(touched.groupBy(STORED_MONTH).sum("bytes").collect()):
+                self._rewrite(changed_bytes, changes, combine)
+
+    def _rewrite(self, changed_bytes: dict[str, int], changes: DataFrame, combine: Combine) -> None:
+        """Rewrite these months. The least changed, whose keys can be broadcast, are not shuffled."""
+        months, stored_months = changed_bytes.keys(), self.month_folders().keys()
+        lightest = sorted(months, key=changed_bytes.get)
+        totals = accumulate(map(changed_bytes.get, lightest))
+        limit = broadcast_limit(self.location.spark)
+        light = [month for month, total in zip(lightest, totals) if total <= limit]
         stored, unchanged = self.read_with_month(months), None
-        if fits_broadcast(changes) and not fits_broadcast(stored):
-            keys = F.broadcast(changes.select(self.key))
-            unchanged = stored.join(keys, self.key, "left_anti")
-            stored = stored.join(keys, self.key, "left_semi")
+        if light and not fits_broadcast(stored):
+            is_light = F.col(self.month).isin(light)
+            copied, keys = stored.where(is_light), changes.select(self.key)
+            if not fits_broadcast(keys):
+                present = prefiltered(copied.select(self.key), keys, self.key)
+                keys = keys.join(present, self.key, "left_semi")
+            unchanged = copied.join(F.broadcast(keys), self.key, "left_anti")
+            matched = copied.join(F.broadcast(keys), self.key, "left_semi")
+            stored = stored.where(~is_light).unionByName(matched)
         with self._new_version(_FULL if months >= stored_months else "months") as folder:
             self._save(combine(stored.drop(self.month), changes), folder, copied=unchanged)
             # A month that loses its last row still needs a folder, to hide the earlier one.

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -131,6 +132,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the block's stages have ``read`` from files and ``shuffled``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    first, totals = context.dagScheduler().nextStageId(), Counter()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     for name, value in changes.items():

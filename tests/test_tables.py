@@ -17,7 +17,18 @@ from starmart.runtime import literal_table
 from starmart.sources.database import Database
 from starmart.sources.tables import FoldedTable
 from starmart.sources.warehouse import Warehouse
-from tests.support import day, fact, plan_of, product, rows, sale, settings, stored_files, values
+from tests.support import (
+    counting_rows,
+    day,
+    fact,
+    plan_of,
+    product,
+    rows,
+    sale,
+    settings,
+    stored_files,
+    values,
+)
 
 
 def facts(spark, **months):
@@ -104,12 +115,39 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     assert table.unused_folders() == []
 
 
-def test_a_few_changes_are_merged_without_shuffling_the_stored_rows(spark, warehouse):
-    def sold(first: int, last: int, month: int):
-        columns = {"transaction_id": F.sha1(F.col("id").cast("string")), "quantity": F.lit(month)}
-        dated = {**columns, "transaction_datetime": time_literal(day(1, month))}
-        return spark.range(first, last).withColumns(dated).to(schemas.GOLD_TRANSACTIONS)
+@pytest.fixture
+def sold(spark):
+    def in_month(first: int, last: int, month: int, quantity: int | None = None):
+        columns = {
+            "transaction_id": F.sha1(F.col("id").cast("string")),
+            "quantity": F.lit(quantity or month),
+            "transaction_datetime": time_literal(day(1, month)),
+        }
+        return spark.range(first, last, 1, 1).withColumns(columns).to(schemas.GOLD_TRANSACTIONS)
 
+    return in_month
+
+
+def test_a_lightly_touched_month_is_not_shuffled_on_a_large_night(spark, warehouse, sold):
+    table = warehouse.gold_transactions
+    table.write(sold(0, 100_000, 1).union(sold(100_000, 101_000, 2)))
+    changes = sold(0, 3, 1, quantity=9).union(sold(100_000, 102_000, 2, quantity=9))
+    evaluations = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            evaluations.add(len(batch))
+            yield batch
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+        with counting_rows(spark) as counted:
+            table.upsert(changes.mapInArrow(count, changes.schema), upsert_facts)
+    assert evaluations.value == 2003 and counted["shuffled"] < 25_000
+    months = table.read_with_month().groupBy("sales_month", "quantity").count()
+    assert rows(months) == [("2025-01", 1, 99_997), ("2025-01", 9, 3), ("2025-02", 9, 2000)]
+
+
+def test_a_few_changes_are_merged_without_shuffling_the_stored_rows(spark, warehouse, sold):
     table = warehouse.gold_transactions
     table.write(sold(0, 5000, 1).union(sold(5000, 5001, 2)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
