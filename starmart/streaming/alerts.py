@@ -1,16 +1,16 @@
 """Streams that single out sales which need attention."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.cleaning import normalize_customer_id
 from starmart.functions.measures import HIGH_VALUE
 from starmart.functions.money import total_value
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, prefiltered
 from starmart.plans.refresh import STANDARD, Options
-from starmart.runtime import cached
-from starmart.sources.tables import BatchTable, Table
+from starmart.runtime import Scratch, cached
+from starmart.sources.tables import BatchTable, FoldedTable
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.inputs import StreamInputs
 from starmart.streaming.job import StreamJob
@@ -95,20 +95,34 @@ class HighValueNotices(StreamJob):
         return self.notices.read()
 
 
+def _first_loads(customers: DataFrame) -> DataFrame:
+    return customers.groupBy("customer_id").agg(F.min("known_since").alias("known_since"))
+
+
+def _earliest_times(sales: DataFrame) -> DataFrame:
+    times = [F.min(name).alias(name) for name in ("held_since", "released_at")]
+    return sales.groupBy("transaction_id", "customer_id").agg(*times)
+
+
+def _had_to_wait() -> Column:
+    return F.isnull("released_at") | (F.col("held_since") < F.col("released_at"))
+
+
 class OrphanRelease(StreamJob):
     """Lists the sales that were loaded before their customer, and when that customer came.
 
     A join of the two streams could never forget a row, as the wait has no limit. But a customer's
     first load can only move earlier, so a sale that was not ahead of it never will be. Only the
-    held sales and one row per customer have to be kept.
+    held sales and one row per customer have to be kept. A batch looks up just its own customers in
+    them, and adds just the rows that it changes.
     """
 
     name = "orphan_release"
 
     def __init__(self, warehouse: Warehouse, options: Options = STANDARD):
         super().__init__(warehouse, options)
-        self.known = Table(self.folder / "customers", KNOWN_CUSTOMERS)
-        self.held = Table(self.folder / "held", HELD_SALES)
+        self.known = FoldedTable(self.folder / "customers", KNOWN_CUSTOMERS, fold=_first_loads)
+        self.held = FoldedTable(self.folder / "held", HELD_SALES, fold=_earliest_times)
 
     def open(self, inputs: StreamInputs) -> DataFrame:
         """Valid sales and usable customer records together; the latter have no transaction."""
@@ -119,24 +133,25 @@ class OrphanRelease(StreamJob):
         return sold.unionByName(registered, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        is_sale = F.isnotnull("transaction_id")
-        self.known.write(
-            self.known.read()
-            .union(rows.where(~is_sale).select("customer_id", "insert_date"))
-            .groupBy("customer_id")
-            .agg(F.min("known_since").alias("known_since"))
-        )
-
-        sold = rows.where(is_sale).select("transaction_id", "customer_id", "insert_date")
-        candidates = self.held.read().drop("released_at").union(sold)
-        releases = self.known.read().withColumnRenamed("known_since", "released_at")
+        key, is_sale = "customer_id", F.isnotnull("transaction_id")
         spread_by = F.struct("transaction_id", F.spark_partition_id())
-        self.held.write(
-            lookup(candidates, releases, "customer_id", spread_by=spread_by)
-            .where(F.isnull("released_at") | (F.col("held_since") < F.col("released_at")))
-            .groupBy("transaction_id", "customer_id", "released_at")
-            .agg(F.min("held_since").alias("held_since"))
-        )
+        with Scratch(rows.sparkSession, "arrivals") as scratch:
+            arrived = scratch.store(
+                rows.groupBy("transaction_id", key).agg(F.min("insert_date").alias("held_since"))
+            )
+            registered = arrived.where(~is_sale).drop("transaction_id").toDF(key, "known_since")
+            known = prefiltered(self.known.read_unfolded(), arrived, key).union(registered)
+            releases = scratch.store(_first_loads(known).toDF(key, "released_at"))
+            new = lookup(arrived.where(is_sale), releases, key, spread_by=spread_by)
+
+            waiting = prefiltered(self.held.read_unfolded(), registered, key)
+            released = (
+                lookup(waiting, registered, key, spread_by=spread_by, how="inner")
+                .where(F.isnull("released_at") | (F.col("known_since") < F.col("released_at")))
+                .select("transaction_id", key, "held_since", F.col("known_since").alias("released_at"))
+            )
+            self.held.upsert_batch(batch, new.where(_had_to_wait()).unionByName(released))
+            self.known.upsert_batch(batch, registered)
 
     def result(self) -> DataFrame:
-        return self.held.read()
+        return self.held.read().where(_had_to_wait())

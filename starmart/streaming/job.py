@@ -7,7 +7,7 @@ Spark repeats a batch that was cut short, so every job makes sure that a repeat
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.layers.sales import split_sales
 from starmart.operators.rules import Split
 from starmart.plans.refresh import STANDARD, Options
+from starmart.runtime import session_setting
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.inputs import StreamInputs
@@ -25,18 +26,10 @@ _STARTING = threading.Lock()
 @contextmanager
 def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings just long enough for a starting query to take its copy of them."""
-    with _STARTING:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    with _STARTING, ExitStack() as changes:
+        for name, value in settings.items():
+            changes.enter_context(session_setting(spark, name, value))
+        yield
 
 
 class StreamJob(ABC):
@@ -47,6 +40,8 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    # Into how many parts Spark's own state is split, if the job has any; None for its default.
+    state_partitions: int | None = None
 
     def __init__(self, warehouse: Warehouse, options: Options = STANDARD):
         self.warehouse = warehouse

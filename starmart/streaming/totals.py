@@ -8,6 +8,7 @@ from starmart.functions.dates import day_of, month_label, month_start
 from starmart.functions.money import DiscountUnit, money_sum, total_value
 from starmart.layers import sales
 from starmart.layers.gold import fact_constraints
+from starmart.operators.joins import prefiltered
 from starmart.operators.rules import Rule, any_broken, check_constraints
 from starmart.operators.stacking import stack
 from starmart.plans.refresh import STANDARD, Options
@@ -38,7 +39,7 @@ class QualityCounters(StreamJob):
 
     def state_settings(self) -> dict[str, str]:
         # Tasks count their own rows first, so only a few counts per day are ever shuffled.
-        return {"spark.sql.shuffle.partitions": "4"}
+        return {"spark.sql.shuffle.partitions": str(self.state_partitions or 4)}
 
     def open(self, inputs: StreamInputs) -> DataFrame:
         cleaned = sales.clean_sales(self.options.sales.repaired(inputs.sales_raw()))
@@ -116,7 +117,8 @@ class CorrectedRevenue(StreamJob):
         return self.versions.read_without(uncounted)
 
     def _totals_with(self, arrived: DataFrame) -> DataFrame:
-        before = self._counted_versions().join(arrived, "transaction_id", "left_semi")
+        candidates = prefiltered(self._counted_versions(), arrived, "transaction_id")
+        before = candidates.join(arrived, "transaction_id", "left_semi")
         return (
             self.result()
             .unionByName(_revenue_changes(before, arrived, self.options.promotion.discount_unit))
