@@ -17,6 +17,7 @@ from starmart.plans.sales_load import SalesOptions
 from starmart.queries.catalog import named_queries
 from starmart.reports.dashboard import Filters
 from starmart.sources.database import Database
+from starmart.sources.facts import LOOKUP_COLUMNS
 from starmart.sources.metastore import CATALOG_NAMES
 from starmart.streaming.alerts import HighValueNotices, OrphanRelease
 from starmart.streaming.loads import CustomerUpsert, SalesIngest, SalesUpsert
@@ -61,9 +62,17 @@ _RULES = {**PAIRS, "metavar": "MESSAGE=CONDITION"}
 OPTIONS = {
     "--day-first": {"action": "store_true", "help": "read the sale date 03-05-2023 as 3 May"},
     "--repair-quantities": {"action": "store_true", "help": "flip negative quantities"},
-    "--stamp-run-time": {"action": "store_true", "help": "date raw sales by run, not by file"},
+    "--stamp-arrival": {"action": "store_true", "help": "date raw sales by file, not by run"},
     "--sales-rule": {**_RULES, "help": "also reject the cleaned sales that meet the SQL condition"},
     "--trim": {"action": "store_true", "help": "trim customer fields at intake"},
+    "--byte-order-mark": {"action": "store_true", "help": "let customer files start with one"},
+    "--intake-rule": {
+        "nargs": 3,
+        "action": "append",
+        "default": [],
+        "metavar": ("COLUMN", "MESSAGE", "CONDITION"),
+        "help": "also reject the customer records that meet it, with the message in a new column",
+    },
     "--customer-rule": {**_RULES, "help": "also quarantine the raw customers that meet it"},
     "--discount-unit": {"choices": list(map(str, DiscountUnit)), "default": DiscountUnit.FRACTION},
     "--fail-on-violation": {"action": "store_true", "help": "promote no sale if any is unfit"},
@@ -92,7 +101,14 @@ EXPANSION = {
     "--rows": {"type": int, "help": "how many sales to add; default: as many as there are"},
     "--seed": {"type": int, "default": 0, "help": "the same seed gives the same sales"},
 }
+STREAMING = {
+    "--every": {"help": "keep running at this interval, such as '5 minutes', instead of once"},
+    "--batch-bytes": {"type": int, "help": "most bytes of files per batch; default: 256 MB a core"},
+    "--state-partitions": {"type": int, "help": "fixed at the first start; default: one per core"},
+}
 ARGUMENTS = {
+    "column": {"choices": LOOKUP_COLUMNS},
+    "id": {"help": "the customer or product id, exactly"},
     "name": {"type": _query_name, "help": "a query that the command 'list' shows"},
     "statement": {"help": "Spark SQL, in which every table has its name"},
     "job": {"choices": STREAM_JOBS},
@@ -103,7 +119,6 @@ ARGUMENTS = {
     "--to": {"required": True, "help": "folder to write in"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--run-time": {"type": _moment, "help": "ISO time for the audit columns; default: now, in UTC"},
-    "--every": {"help": "keep running at this interval, such as '5 minutes', instead of once"},
     "--mended": {"help": "a corrected copy of reject files, instead of the standard repair"},
     "--fields": {"action": "store_true", "help": "list the fields and JSON types in use instead"},
     "--register": {"action": "store_true", "help": "also enter the tables in the metastore"},
@@ -112,6 +127,7 @@ ARGUMENTS = {
     **FEEDS,
     **DATABASE,
     **EXPANSION,
+    **STREAMING,
 }
 
 
@@ -122,9 +138,16 @@ def _rules(conditions: Sequence[tuple[str, str]]) -> list[Rule]:
 def options(args: Namespace) -> Options:
     layouts = DAY_FIRST if args.day_first else MONTH_FIRST
     unit = DiscountUnit(args.discount_unit)
+    customers = CustomerOptions(
+        args.trim,
+        _rules(args.customer_rule),
+        args.changed_only,
+        {column: _rules([rule])[0] for column, *rule in args.intake_rule},
+        args.byte_order_mark,
+    )
     return Options(
-        SalesOptions(layouts, args.repair_quantities, _rules(args.sales_rule), args.stamp_run_time),
-        CustomerOptions(args.trim, _rules(args.customer_rule), args.changed_only),
+        SalesOptions(layouts, args.repair_quantities, _rules(args.sales_rule), args.stamp_arrival),
+        customers,
         PromotionOptions(unit, args.fail_on_violation, args.changed_only),
     )
 

@@ -6,7 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cli import arguments
-from starmart.cli.arguments import DATABASE, EXPANSION, FEEDS, FILTERS, OPTIONS, STREAM_JOBS
+from starmart.cli.arguments import (
+    DATABASE,
+    EXPANSION,
+    FEEDS,
+    FILTERS,
+    OPTIONS,
+    STREAM_JOBS,
+    STREAMING,
+)
 from starmart.layers.customers import mend_unknown_customers
 from starmart.layers.expansion import expand_sales
 from starmart.layers.sales import repair_quantity
@@ -17,6 +25,7 @@ from starmart.plans.database_import import import_raw
 from starmart.plans.feed_export import export_sales_feed
 from starmart.plans.sales_load import run_sales_load
 from starmart.queries.catalog import named_queries
+from starmart.sources.facts import facts_of
 from starmart.sources.landing import read_landing_folder
 from starmart.sources.metastore import register_warehouse
 from starmart.sources.warehouse import Warehouse
@@ -129,12 +138,13 @@ def _restate(spark: SparkSession, args: Namespace) -> DataFrame:
     return promotion.restate_values(Warehouse(spark, args.warehouse), unit)
 
 
-@_command("stream", "job", "--warehouse", *FEEDS, *OPTIONS, "--every")
+@_command("stream", "job", "--warehouse", *FEEDS, *OPTIONS, *STREAMING)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Resume a streaming job on the landing folders."""
     options = arguments.options(args)
     job = STREAM_JOBS[args.job](Warehouse(spark, args.warehouse), options)
-    stream = job.open(LandingFolders(spark, args.sales, args.customers, options))
+    job.state_partitions = args.state_partitions
+    stream = job.open(LandingFolders(spark, args.sales, args.customers, options, args.batch_bytes))
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()
     else:
@@ -149,12 +159,26 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish.store_calendar(warehouse)
     reports = publish.publish_report_pack(warehouse, reports_dir)
     visuals = publish.publish_dashboard(warehouse, dashboard_dir, arguments.filters(args))
+    visuals |= publish.publish_drill_downs(warehouse, dashboard_dir, arguments.filters(args))
     if args.register:
         register_warehouse(warehouse)
         publish.register_published(reports, reports_dir, "reports")
         publish.register_published(visuals, dashboard_dir, "dashboard")
 
 
+@_command("lineage", "--warehouse", "--to", *OPTIONS)
+def _lineage(spark: SparkSession, args: Namespace) -> None:
+    """Publish whether each landed sales record was rejected, superseded, held or booked."""
+    warehouse = Warehouse(spark, args.warehouse)
+    publish.publish_sales_lineage(warehouse, args.to, arguments.options(args))
+
+
+@_command("lookup", "column", "id", "--warehouse", "--output")
+def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show one customer's or one product's facts, skipping the files that have none."""
+    return facts_of(Warehouse(spark, args.warehouse).gold_transactions, args.column, args.id)
+
+
 @_command("import", "raw_table", "--warehouse", *DATABASE)
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Append a database table's new rows to a raw table."""

@@ -35,6 +35,14 @@ def cell_measures(threshold: int = HIGH_VALUE) -> list[Column]:
     ]
 
 
+def discount_parts() -> list[Column]:
+    """The additive parts of a mean discount. Whole hundredths are exact, so equal means tie."""
+    return [
+        F.sum((F.col("discount") * 100).cast("long")).alias("discount_hundredths"),
+        F.count("discount").alias("discounts"),
+    ]
+
+
 def sales_measures() -> list[Column]:
     """The five sales measures, aggregated from rows of ``cell_measures``."""
     return [

@@ -34,7 +34,7 @@ def incremental_scan(
 def last_arrival(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
     """Each key's row with the latest ``insert_date``.
 
-    Ties go to the later file name and position where the rows carry them, then to greater values.
+    Ties go to the later file and position where the rows carry them, then to greater values.
     """
-    origin = [name for name in schemas.ORIGIN.names if name in rows.columns]
+    origin = [name for name in schemas.ARRIVAL_ORDER if name in rows.columns]
     return latest_per_key(rows, keys, ["insert_date", *origin], **aggregates)

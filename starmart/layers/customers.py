@@ -55,9 +55,14 @@ def intake_rules() -> dict[str, Rule]:
     }
 
 
-def split_customers(standardized: DataFrame) -> Split:
-    """Separate accepted from rejected records. The latter get one error column per rule."""
-    rules = intake_rules()
+def split_customers(standardized: DataFrame, extra: Mapping[str, Rule] | None = None) -> Split:
+    """Separate accepted from rejected records. The latter get one error column per rule.
+
+    ``extra`` adds rules of the caller's own, each under the name of a new column.
+    """
+    if taken := set(extra or ()) & {*standardized.columns, *intake_rules()}:
+        raise ValueError(f"An added rule needs a column of its own, not {sorted(taken)}")
+    rules = {**intake_rules(), **(extra or {})}
     rejected = any_broken(list(rules.values()))
     error_columns = {
         column: F.when(broken, message).otherwise("") for column, (message, broken) in rules.items()

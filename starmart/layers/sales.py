@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -18,6 +18,7 @@ from starmart.layers.audit import last_arrival, stamp_audit
 from starmart.operators.joins import prefiltered
 from starmart.operators.merge import change_set, merge
 from starmart.operators.rules import Rule, Split, any_broken, split_by_rules, tag_errors
+from starmart.sources.feeds import as_text
 
 
 def flatten_sales(records: DataFrame, date_layouts: Sequence[str] = MONTH_FIRST) -> DataFrame:
@@ -25,12 +26,12 @@ def flatten_sales(records: DataFrame, date_layouts: Sequence[str] = MONTH_FIRST)
     record = F.col("record")
 
     def product(member: str) -> Column:
-        return F.try_variant_get(record["product"], f"$.{member}", "string")
+        return as_text(F.try_variant_get(record["product"], f"$.{member}", "variant"))
 
     return records.select(
         *schemas.ORIGIN.names,
-        "record.transaction_id",
-        "record.customer_id",
+        as_text(record["transaction_id"]).alias("transaction_id"),
+        as_text(record["customer_id"]).alias("customer_id"),
         product("id").alias("product_id"),
         product("name").alias("product_name"),
         product("category").alias("category"),
@@ -38,7 +39,7 @@ def flatten_sales(records: DataFrame, date_layouts: Sequence[str] = MONTH_FIRST)
         parse_integer(record["quantity"]).alias("quantity"),
         parse_decimal(record["discount"], schemas.DISCOUNT).alias("discount"),
         parse_sale_timestamp(record["date"], date_layouts).alias("date"),
-        "record.region",
+        as_text(record["region"]).alias("region"),
         "insert_date",
     )
 
@@ -104,19 +105,31 @@ def reject_records(invalid: DataFrame, run_time: datetime) -> DataFrame:
     return stamped.withColumns({name: format_seconds(name) for name in times})
 
 
-def load_metrics(raw: DataFrame, *by: str, extra_rules: Sequence[Rule] = ()) -> DataFrame:
-    """The counters of a load and its ``last_insert_date``, per group or for all of ``raw``."""
-    judged = clean_sales(raw.withColumn("filled", F.isnull("discount"))).withColumn(
-        "invalid", any_broken(sales_rules(extra_rules))
-    )
-    return judged.groupBy(*by).agg(
+def _with_counters(raw: DataFrame, extra_rules: Sequence[Rule]) -> tuple[DataFrame, list[Column]]:
+    """The cleaned rows, and the aggregates over them that describe a load."""
+    invalid = any_broken(sales_rules(extra_rules))
+    return clean_sales(raw.withColumn("filled", F.isnull("discount"))), [
         F.count("*").alias("input_rows"),
         F.count_if("filled").alias("discounts_filled"),
         F.count_if(F.isnull("date")).alias("bad_dates"),
-        F.count_if(~F.col("invalid")).alias("valid_rows"),
-        F.count_if("invalid").alias("invalid_rows"),
+        F.count_if(~invalid).alias("valid_rows"),
+        F.count_if(invalid).alias("invalid_rows"),
         F.max("insert_date").alias("last_insert_date"),
-    )
+    ]
+
+
+def load_metrics(raw: DataFrame, *by: str, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """The counters of a load and its ``last_insert_date``, per group or for all of ``raw``."""
+    cleaned, counters = _with_counters(raw, extra_rules)
+    return cleaned.groupBy(*by).agg(*counters)
+
+
+def counted_rejects(raw: DataFrame, metrics: Observation, extra_rules: Sequence[Rule]) -> DataFrame:
+    """The invalid rows. The pass that finds them leaves the ``load_metrics`` in ``metrics``."""
+    cleaned, (*counts, last_load) = _with_counters(raw, extra_rules)
+    # As text, because an observation cannot hand a time without a zone to Python.
+    observed = cleaned.observe(metrics, *counts, last_load.cast("string").alias("last_insert_date"))
+    return split_by_rules(observed, sales_rules(extra_rules)).failed.drop("filled")
 
 
 def collapse_batch(valid: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The customer job in three tasks: land the files, merge raw into silver, record the files."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from starmart import schemas
 from starmart.layers import customers
 from starmart.layers.audit import incremental_scan, last_arrival, stamp_audit
-from starmart.operators.rules import Rule
+from starmart.operators.rules import Rule, Split
 from starmart.plans import intake
 from starmart.runtime import cached, run_together
-from starmart.sources.feeds import file_records, parse_files
+from starmart.sources.feeds import file_records, parse_files, without_byte_order_mark
 from starmart.sources.filesystem import Location
 from starmart.sources.warehouse import Warehouse
 
@@ -22,7 +22,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CustomerOptions:
-    """Departures from the standard treatment of customers. Extra rules quarantine raw rows.
+    """Departures from the standard treatment of customers.
+
+    ``intake_rules`` keep records out of raw; each has the name of its column in the reject CSV.
+    ``extra_rules`` act later, and quarantine raw rows.
 
     The standard load cleans all of raw again. With ``changed_only`` it cleans just the rows of the
     customers in the new files, so raw rows from anywhere else need a standard load or a rebuild.
@@ -31,6 +34,18 @@ class CustomerOptions:
     trim: bool = False
     extra_rules: Sequence[Rule] = ()
     changed_only: bool = False
+    intake_rules: Mapping[str, Rule] = field(default_factory=dict)
+    accept_byte_order_mark: bool = False
+
+    def parse(self, files: DataFrame) -> DataFrame:
+        """Customer files as ``parse_files`` gives them."""
+        files = without_byte_order_mark(files) if self.accept_byte_order_mark else files
+        return parse_files(files, schemas.CUSTOMER_RECORD)
+
+    def admit(self, records: DataFrame) -> Split:
+        """Standardise feed records, and separate the accepted from the rejected."""
+        standardized = customers.standardize_customers(records, self.trim)
+        return customers.split_customers(standardized, self.intake_rules)
 
 
 STANDARD = CustomerOptions()
@@ -40,14 +55,14 @@ def land_customers(
     warehouse: Warehouse, files: DataFrame, batch: str, options: CustomerOptions = STANDARD
 ) -> None:
     """Append accepted records to raw, write rejected ones as CSV, and note the files read."""
-    with cached(parse_files(files, schemas.CUSTOMER_RECORD)) as parsed:
-        records = customers.standardize_customers(file_records(parsed), options.trim)
-        accepted, rejected = customers.split_customers(records)
+    rejects = warehouse.customer_rejects_with(options.intake_rules)
+    with cached(options.parse(files)) as parsed:
+        accepted, rejected = options.admit(file_records(parsed))
         entries = intake.log_entries(parsed, batch)
         run_together(
             warehouse.spark,
             lambda: warehouse.customers_raw.write_batch(batch, accepted),
-            lambda: warehouse.customer_rejects.write_batch(batch, rejected),
+            lambda: rejects.write_batch(batch, rejected),
             lambda: warehouse.customer_files_landed.write(entries),
             lambda: intake.warn_of_idle_files(entries, "customer"),
         )
@@ -87,11 +102,16 @@ def _merge_batch(
     all_versions = customers.rows_of_customers(warehouse.customers_raw.read(), storable)
     cleaned = customers.screen_customers(all_versions, options.extra_rules).passed
     # A stopped attempt may already have entered this batch's rows.
-    files = landed.select("file_name").distinct()
-    earlier = warehouse.customer_quarantine.read().join(files, "file_name", "left_anti")
+    files = landed.select("file_name", "insert_date").distinct()
+    earlier = warehouse.customer_quarantine.read().join(files, files.columns, "left_anti")
     _store(warehouse, cleaned, earlier.unionByName(quarantined), run_time)
 
 
+def _completed_tasks(warehouse: Warehouse) -> Location:
+    """The folder of the markers of the batch that is not yet recorded."""
+    return warehouse.root / "control/customer_tasks" / intake.next_batch(warehouse.customer_file_log)
+
+
 def customer_load_tasks(
     warehouse: Warehouse, landing_dir: str, run_time: datetime, options: CustomerOptions = STANDARD
 ) -> Iterator[str]:
@@ -103,7 +123,7 @@ def customer_load_tasks(
         raise FileNotFoundError(f"No customer source at {landing_dir}")
     file_log = warehouse.customer_file_log
     batch = intake.next_batch(file_log)
-    completed = warehouse.root / "control/customer_tasks" / batch
+    completed = _completed_tasks(warehouse)
 
     if not (completed / "land").exists():
         files = intake.pending_files(file_log, landing_dir)
@@ -128,6 +148,11 @@ def customer_load_tasks(
 def run_customer_load(
     warehouse: Warehouse, landing_dir: str, run_time: datetime, options: CustomerOptions = STANDARD
 ) -> None:
-    """The whole job, from the landing folder to silver. A missing source is an error."""
-    for task in customer_load_tasks(warehouse, landing_dir, run_time, options):
-        log.info("Customer load: task %s is complete", task)
+    """The whole job, from the landing folder to silver. A missing source is an error.
+
+    After finishing a stopped batch it looks again, as the source may replace a file at any time.
+    """
+    is_resumed = (_completed_tasks(warehouse) / "land").exists()
+    for _ in range(2 if is_resumed else 1):
+        for task in customer_load_tasks(warehouse, landing_dir, run_time, options):
+            log.info("Customer load: task %s is complete", task)

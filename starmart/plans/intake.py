@@ -1,8 +1,9 @@
 """Which landed files a load has still to read.
 
-Files are never moved or deleted. A file log remembers them instead, and is written last. A batch
-takes its name from the length of that log, so a rerun after a stop writes to the same batch and
-replaces what the stopped run left behind.
+Files are never moved or deleted. A file log remembers each delivery instead, by name, arrival and
+size, so a source may use the same name every day. The log is written last. A batch takes its name
+from the length of that log, so a rerun after a stop writes to the same batch and replaces what the
+stopped run left behind.
 """
 
 import logging
@@ -26,10 +27,8 @@ def next_batch(file_log: BatchTable) -> str:
 
 
 def unseen_files(files: DataFrame, logged: DataFrame) -> DataFrame:
-    """Leave out processed files, and bad files that have not changed since they were reported."""
-    unchanged = (files.size_bytes == logged.size_bytes) & (files.received_at == logged.received_at)
-    seen = (files.file_name == logged.file_name) & (logged.processed | unchanged)
-    return files.join(logged, seen, "left_anti")
+    """Leave out the deliveries that have been loaded, or reported as bad."""
+    return files.join(logged, ["file_name", "received_at", "size_bytes"], "left_anti")
 
 
 def pending_files(file_log: BatchTable, landing_dir: str) -> DataFrame | None:

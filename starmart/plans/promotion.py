@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -12,13 +12,12 @@ from starmart.functions.money import DiscountUnit
 from starmart.layers import gold
 from starmart.layers.audit import stamp_audit
 from starmart.layers.customers import upsert_customers
+from starmart.operators.merge import change_set
 from starmart.operators.rules import ERRORS, any_broken
-from starmart.plans.watermarks import advance_watermark, read_watermark
-from starmart.runtime import materialize, run_together
+from starmart.runtime import Scratch, literal_table, materialize, run_together
+from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
-PROMOTION = "sales_gold"
-
 
 @dataclass(frozen=True)
 class PromotionOptions:
@@ -27,8 +26,8 @@ class PromotionOptions:
     With ``fail_on_violation``, an unfit sale fails the run instead of being held back.
 
     The standard promotion takes all of silver and renews every fact's ``update_date``. With
-    ``changed_only`` it takes just the sales that were updated since its last run or are still
-    held, so that a large fact table is rewritten only where something happened.
+    ``changed_only`` it takes just the sales of the loads since its last run and those still held,
+    so that a large fact table is rewritten only where something happened, or not at all.
     """
 
     discount_unit: DiscountUnit = DiscountUnit.FRACTION
@@ -77,36 +76,83 @@ def promote_transactions(
         warehouse.gold_transactions.upsert(changes, gold.upsert_facts)
 
 
-def _changed_sales(warehouse: Warehouse) -> DataFrame:
-    mark = read_watermark(warehouse.etl_metadata.read(), PROMOTION)
-    # Sales at the mark are taken again, because two loads may share a run time.
-    changed = warehouse.silver_sales.read().where(F.col("update_date") >= time_literal(mark))
-    return materialize(changed, "changed-sales")
+def _versions(table: Table) -> dict[str, str]:
+    """The table's current folders by name. A later version has a greater name."""
+    return {path.rpartition("/")[2]: path for path in table.folders().values()}
+
+
+def _changed_sales(warehouse: Warehouse, loads: dict[str, str], promoted: Row | None) -> DataFrame:
+    """The silver sales that a load not yet promoted has stamped, whatever its clock said.
+
+    Rows that are newer than all promoted ones count too, since silver can be written by hand.
+    """
+    silver = warehouse.silver_sales.read()
+    if promoted is None or promoted.last_update_date is None:
+        return silver
+    is_changed = F.col("update_date") > time_literal(promoted.last_update_date)
+    if waiting := [path for name, path in loads.items() if name > promoted.sales_load]:
+        entries = warehouse.sales_load_log.read_files(*waiting).collect()
+        is_changed |= F.col("update_date").isin([time_literal(e.run_time) for e in entries])
+    return silver.where(is_changed)
+
+
+def _promote_changed_customers(warehouse: Warehouse, run_time: datetime, scratch: Scratch) -> None:
+    """Upsert the silver customers that the dimension lacks or describes otherwise, if any."""
+    stored, silver = warehouse.gold_customers.read(), warehouse.silver_customers.read()
+    compared = change_set(stored, silver, "customer_id", schemas.CUSTOMER_ATTRIBUTES)
+    changes = scratch.store(compared.where(F.col("change_type") != "unchanged"))
+    if not changes.isEmpty():
+        warehouse.gold_customers.upsert(stamp_audit(changes, run_time), upsert_customers)
 
 
 def _held_sales(warehouse: Warehouse) -> DataFrame:
     return warehouse.sales_quarantine.read().select(*schemas.SILVER_SALES.names)
 
 
+def _promote_changes(warehouse: Warehouse, run_time: datetime, options: PromotionOptions) -> None:
+    """Promote what the ``promoted`` record lacks, and write that record last."""
+    spark, loads = warehouse.spark, _versions(warehouse.sales_load_log)
+    customers_version = max(_versions(warehouse.silver_customers), default="")
+    promoted = warehouse.promoted.read().first()
+    new_customers = promoted is None or promoted.customers_version != customers_version
+    with Scratch(spark, "promotion") as scratch:
+        sales = scratch.store(_changed_sales(warehouse, loads, promoted))
+        (latest,) = sales.agg(F.max("update_date")).first()
+        steps = []
+        if new_customers:
+            steps.append(lambda: _promote_changed_customers(warehouse, run_time, scratch))
+        if latest:
+            steps.append(lambda: promote_products(warehouse, sales, run_time))
+        if not steps:
+            return
+        run_together(spark, *steps)
+        # Held sales join in only here: their product descriptions are older than the dimension's.
+        held = _held_sales(warehouse).join(sales, "transaction_id", "left_anti")
+        promote_transactions(warehouse, sales.unionByName(held), run_time, options)
+
+    times = filter(None, [latest, promoted and promoted.last_update_date])
+    record = {
+        "sales_load": max(loads, default=""),
+        "customers_version": customers_version,
+        "last_update_date": max(times, default=None),
+    }
+    warehouse.promoted.write(literal_table(spark, [record], schemas.PROMOTED))
+
+
 def run_gold_promotion(
     warehouse: Warehouse, run_time: datetime, options: PromotionOptions = STANDARD
 ) -> None:
     """The whole job. Dimensions go first, so no stored fact ever lacks its customer or product."""
-    sales = _changed_sales(warehouse) if options.changed_only else warehouse.silver_sales.read()
+    if options.changed_only:
+        _promote_changes(warehouse, run_time, options)
+        return
+    sales = warehouse.silver_sales.read()
     run_together(
         warehouse.spark,
         lambda: promote_customers(warehouse, run_time),
         lambda: promote_products(warehouse, sales, run_time),
     )
-    if not options.changed_only:
-        promote_transactions(warehouse, sales, run_time, options)
-        return
-
-    # Held sales join in only here: their product descriptions are older than the dimension's.
-    held = _held_sales(warehouse).join(sales, "transaction_id", "left_anti")
-    promote_transactions(warehouse, sales.unionByName(held), run_time, options)
-    if latest := sales.agg(F.max("update_date")).first()[0]:
-        advance_watermark(warehouse.etl_metadata, latest, PROMOTION)
+    promote_transactions(warehouse, sales, run_time, options)
 
 
 def retry_held_sales(

@@ -5,9 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.reports import dashboard, standard
+from starmart.monitoring.lineage import trace_sales_records
+from starmart.plans.refresh import STANDARD, Options
+from starmart.reports import dashboard, subtotals
 from starmart.reports.calendar import date_dimension
-from starmart.runtime import run_together
+from starmart.reports.cells import sales_cells, standard_reports
+from starmart.runtime import Scratch, run_together
 from starmart.sources.filesystem import Location
 from starmart.sources.metastore import register_table
 from starmart.sources.tables import Table
@@ -33,25 +36,50 @@ def _publish_all(
 
 
 def publish_report_pack(warehouse: Warehouse, output_dir: str) -> dict[str, DataFrame]:
-    """Publish the five standard reports from one state of gold, which stays queryable in SQL."""
+    """Publish the five standard reports from one pass over gold, which stays queryable in SQL."""
     gold = warehouse.register_views(*GOLD)
-    facts, products = gold["gold_transactions"], gold["gold_products"]
-    reports = {
-        "sales_by_region_category": standard.sales_by_region_category(facts, products),
-        "top_products": standard.top_products(facts, products),
-        "monthly_sales_trend": standard.monthly_sales_trend(facts),
-        "avg_discount_by_region": standard.avg_discount_by_region(facts),
-        "high_value_transactions": standard.high_value_transactions(facts),
-    }
-    return _publish_all(warehouse, reports, output_dir)
+    with Scratch(warehouse.spark, "cells") as scratch:
+        cells = scratch.store(sales_cells(gold["gold_transactions"]))
+        return _publish_all(warehouse, standard_reports(cells, gold["gold_products"]), output_dir)
 
 
 def publish_dashboard(
     warehouse: Warehouse, output_dir: str, filters: dashboard.Filters = dashboard.NO_FILTERS
 ) -> dict[str, DataFrame]:
-    """Publish one table per dashboard visual from one state of gold."""
-    gold = [warehouse.tables()[name].read() for name in GOLD]
-    return _publish_all(warehouse, dashboard.visuals(*gold, filters), output_dir)
+    """Publish one table per dashboard visual from one pass over the months that they need."""
+    facts = warehouse.gold_transactions.read_with_month()
+    customers, products = warehouse.gold_customers.read(), warehouse.gold_products.read()
+    with Scratch(warehouse.spark, "cells") as scratch:
+        cells = scratch.store(dashboard.dashboard_cells(facts, products, filters))
+        return _publish_all(warehouse, dashboard.visuals(cells, customers, products), output_dir)
+
+
+def publish_drill_downs(
+    warehouse: Warehouse, output_dir: str, filters: dashboard.Filters = dashboard.NO_FILTERS
+) -> dict[str, DataFrame]:
+    """Publish the subtotals by product and by time, opening no month outside the period."""
+    facts = warehouse.gold_transactions.read_with_month()
+    shown = filters.select(facts, warehouse.gold_products.read())
+    drill_downs = {
+        "drill_down_products": subtotals.drill_down_buyers(shown, *subtotals.PRODUCT_LEVELS),
+        "drill_down_time": subtotals.drill_down_time(shown, total_of_nothing=True),
+    }
+    return _publish_all(warehouse, drill_downs, output_dir)
+
+
+def publish_sales_lineage(
+    warehouse: Warehouse, output_dir: str, options: Options = STANDARD
+) -> DataFrame:
+    """Publish what became of every landed sales record, under the ``options`` of the jobs."""
+    trace = trace_sales_records(
+        options.sales.repaired(warehouse.sales_raw.read()),
+        warehouse.silver_sales.read(),
+        warehouse.sales_quarantine.read(),
+        warehouse.gold_transactions.read(),
+        options.sales.extra_rules,
+        options.promotion.discount_unit,
+    )
+    return publish(trace, output_dir, "sales_record_lineage")
 
 
 def store_calendar(warehouse: Warehouse) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.layers import customers, sales
+from starmart.layers import sales
 from starmart.layers.audit import stamp_audit
 from starmart.plans import customer_load, sales_load
 from starmart.plans.watermarks import read_watermark
@@ -48,7 +48,7 @@ def replay_customer_rejects(
     records = mended.to(schemas.LANDED_CUSTOMERS).withColumn(
         "record", F.struct(*schemas.CUSTOMER_RECORD.names)
     )
-    accepted, _ = customers.split_customers(customers.standardize_customers(records, options.trim))
+    accepted, _ = options.admit(records)
     columns = schemas.CUSTOMERS_RAW.names
     unseen = accepted.select(*columns).subtract(warehouse.customers_raw.read().select(*columns))
     warehouse.customers_raw.append("replay", unseen)

@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -28,14 +28,14 @@ log = logging.getLogger(__name__)
 class SalesOptions:
     """Departures from the standard treatment of sales.
 
-    Rows normally take their file's arrival as ``insert_date``. Where files can turn up with a time
-    that the watermark has passed, ``stamp_run_time`` gives them the run time instead.
+    Rows normally take the run time as ``insert_date``. With ``stamp_arrival`` they take their
+    file's arrival, and a file that turns up with a time that the watermark has passed stays in raw.
     """
 
     date_layouts: Sequence[str] = MONTH_FIRST
     repair_quantities: bool = False
     extra_rules: Sequence[Rule] = ()
-    stamp_run_time: bool = False
+    stamp_arrival: bool = False
 
     def repaired(self, raw: DataFrame) -> DataFrame:
         """Raw rows with the chosen repairs made."""
@@ -64,17 +64,20 @@ def land_sales_batch(
     options: SalesOptions = STANDARD,
 ) -> None:
     """Append the records of ``files`` to raw as one batch, then enter the files in the log."""
+    mark = read_watermark(warehouse.etl_metadata.read())
+    # A run time that is not after the watermark, as when a clock is set back, must lose no rows.
+    load_time = max(run_time, mark + timedelta(microseconds=1))
     with cached(parse_files(files, schemas.SALE_RECORD)) as parsed:
         rows = sales.flatten_sales(file_records(parsed), options.date_layouts)
+        rows = rows.withColumn("received_at", F.col("insert_date"))
         entries = intake.log_entries(parsed, batch)
-        if options.stamp_run_time:
-            rows = stamp_audit(rows, run_time, "insert_date")
-            entries = stamp_audit(entries, run_time, "insert_date")
-        marks = warehouse.etl_metadata.read()
+        if not options.stamp_arrival:
+            rows = stamp_audit(rows, load_time, "insert_date")
+            entries = stamp_audit(entries, load_time, "insert_date")
         run_together(
             warehouse.spark,
             lambda: warehouse.sales_raw.write_batch(batch, rows),
-            lambda: intake.warn_of_idle_files(entries, "sales", read_watermark(marks)),
+            lambda: intake.warn_of_idle_files(entries, "sales", mark),
         )
         warehouse.sales_file_log.write_batch(batch, entries.hint("rebalance"))
 
@@ -120,25 +123,27 @@ def store_new_sales(
     """
     mark = read_watermark(warehouse.etl_metadata.read())
     new_rows = options.repaired(_raw_since(warehouse, mark, before))
+    if new_rows.isEmpty():
+        log.info("No raw sales after %s", mark)
+        return LoadCounts(0, 0, 0, 0, 0, None)
 
-    metrics = sales.load_metrics(new_rows, extra_rules=options.extra_rules).first().asDict()
-    counts = LoadCounts(**metrics)
-    log.info("Raw sales after %s: %s", mark, counts)
-    if not counts.input_rows:
-        return counts
-
-    spark = warehouse.spark
-    valid, invalid = sales.split_sales(new_rows, options.extra_rules)
+    spark, observation = warehouse.spark, Observation()
+    valid = sales.split_sales(new_rows, options.extra_rules).passed
     changes = stamp_audit(sales.collapse_batch(valid), run_time)
+    invalid = sales.counted_rejects(new_rows, observation, options.extra_rules)
     rejects = sales.reject_records(invalid, run_time)
-    log_entry = literal_table(spark, [{"run_time": run_time, **metrics}], schemas.LOAD_LOG)
     run_together(
         spark,
         lambda: warehouse.silver_sales.upsert(changes, sales.upsert_sales),
         lambda: warehouse.sales_rejects.write_batch(run_name(mark), rejects),
-        lambda: warehouse.sales_load_log.write_batch(run_name(mark), log_entry),
     )
-    return counts
+    metrics = observation.get
+    metrics["last_insert_date"] = datetime.fromisoformat(metrics["last_insert_date"])
+    log.info("Raw sales after %s: %s", mark, metrics)
+    # The promotion takes this entry to mean that silver holds the load.
+    entry = literal_table(spark, [{"run_time": run_time, **metrics}], schemas.LOAD_LOG)
+    warehouse.sales_load_log.write_batch(run_name(mark), entry)
+    return LoadCounts(**metrics)
 
 
 def load_new_sales(

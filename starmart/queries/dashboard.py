@@ -1,13 +1,14 @@
 """The dashboard's data, over a snapshot's gold tables."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.stacking import stack
-from starmart.plans.publish import publish, publish_dashboard, store_calendar
-from starmart.queries.sandbox import output_folder, sandbox
+from starmart.plans.publish import publish, publish_dashboard, publish_drill_downs, store_calendar
+from starmart.queries.sandbox import output_folder, sandbox, sandbox_with_stored_facts
 from starmart.reports import calendar, dashboard, estimates, products, subtotals
 from starmart.reports.dashboard import Filters
 from starmart.sources.snapshot import read_table, read_tables
@@ -21,6 +22,7 @@ FOCUS_PRODUCT = "P41000"
 FOCUS_CATEGORIES = ("Audio", "Optics")
 FOCUS_PERIOD = {"first_day": date(2023, 4, 1), "last_day": date(2023, 9, 30)}
 FOCUS = Filters(regions=FOCUS_REGIONS, categories=FOCUS_CATEGORIES, **FOCUS_PERIOD)
+FOCUS_IN_WINTER = replace(FOCUS, first_day=date(2023, 8, 20), last_day=date(2024, 2, 10))
 
 # Which column of each published chart is its label and which its value, and the cards on show.
 _CHART_COLUMNS = {
@@ -84,6 +86,19 @@ def drill_down_time(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return subtotals.drill_down_time(read_table(spark, snapshot_dir, FACTS))
 
 
+def drill_down_filtered(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Both drill-downs with buyers under saved filters, from just the period's stored months."""
+    warehouse = sandbox_with_stored_facts(spark, snapshot_dir, PRODUCTS)
+    published = publish_drill_downs(warehouse, output_folder(spark), FOCUS_IN_WINTER)
+    by_product, by_time = (
+        published[f"drill_down_{name}"].withColumn("hierarchy", F.lit(name))
+        for name in ("products", "time")
+    )
+    both = by_product.unionByName(by_time, allowMissingColumns=True)
+    keys = ["hierarchy", "depth", *subtotals.PRODUCT_LEVELS, "period_start"]
+    return both.select(*keys, *[name for name in both.columns if name not in keys])
+
+
 def cross_filter_cube(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The published measures for every combination of the region, category and month filters."""
     cube = subtotals.cross_filter_cube(*read_tables(spark, snapshot_dir, FACTS, PRODUCTS))

@@ -9,11 +9,31 @@ from starmart.functions.money import DiscountUnit, money_sum, total_value
 from starmart.layers import customers, sales
 from starmart.layers.audit import incremental_scan
 from starmart.plans import promotion, refresh
-from starmart.plans.customer_load import customer_load_tasks, merge_customers, run_customer_load
+from starmart.plans.customer_load import (
+    CustomerOptions,
+    customer_load_tasks,
+    merge_customers,
+    run_customer_load,
+)
+from starmart.plans.publish import publish_sales_lineage
 from starmart.plans.rejects import replay_customer_rejects, replay_sales_rejects
-from starmart.plans.sales_load import land_sales, load_new_sales, run_name, run_sales_load
+from starmart.plans.sales_load import (
+    SalesOptions,
+    land_sales,
+    load_new_sales,
+    run_name,
+    run_sales_load,
+)
 from starmart.plans.watermarks import read_watermark
-from starmart.queries.sandbox import CUSTOMER_STATE, RUN_TIME, SALES_STATE, landing_folder, sandbox
+from starmart.queries.quality import CUSTOMER_REGIONS
+from starmart.queries.sandbox import (
+    CUSTOMER_STATE,
+    RUN_TIME,
+    SALES_STATE,
+    landing_folder,
+    output_folder,
+    sandbox,
+)
 from starmart.runtime import run_together
 from starmart.sources.snapshot import read_table, read_tables
 from starmart.sources.warehouse import GOLD, Warehouse
@@ -34,10 +54,11 @@ def _with_customers_landed(spark: SparkSession, snapshot_dir: str) -> Warehouse:
 
 
 def sales_landing(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The flat, typed rows that the waiting sales files add to raw, with file and position."""
+    """The flat, typed rows that the waiting sales files add to raw, dated by their arrival."""
     warehouse = sandbox(spark, snapshot_dir)
-    land_sales(warehouse, landing_folder(spark, snapshot_dir, "sales_files"), RUN_TIME)
-    return warehouse.sales_raw.read()
+    landing = landing_folder(spark, snapshot_dir, "sales_files")
+    land_sales(warehouse, landing, RUN_TIME, SalesOptions(stamp_arrival=True))
+    return warehouse.sales_raw.read().drop("received_at")
 
 
 def sales_incremental_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -96,6 +117,19 @@ def customer_rejects_csv(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return _with_customers_landed(spark, snapshot_dir).customer_rejects.read().fillna("")
 
 
+def customer_intake_rules(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Raw and the reject CSV after an intake with added rules on email, points and region."""
+    columns = ("err_email_format", "err_loyalty_points", "err_region")
+    rules = dict(zip(columns, customers.strict_rules(CUSTOMER_REGIONS), strict=True))
+    options = CustomerOptions(intake_rules=rules, accept_byte_order_mark=True)
+    warehouse = sandbox(spark, snapshot_dir)
+    landing = landing_folder(spark, snapshot_dir, "customer_files")
+    next(customer_load_tasks(warehouse, landing, RUN_TIME, options))
+    rejected = warehouse.customer_rejects_with(rules).read().withColumn("accepted", F.lit(False))
+    landed = warehouse.customers_raw.read().withColumn("accepted", F.lit(True))
+    return rejected.union(landed.to(rejected.schema)).fillna("")
+
+
 def customer_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Silver customers after each one's newest cleaned raw row has been upserted."""
     warehouse = sandbox(spark, snapshot_dir, *CUSTOMER_STATE)
@@ -180,15 +214,26 @@ def orphan_retry(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
-def warehouse_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Sales, buyers and revenue by region and category after both loads and the promotion."""
+def _refreshed(spark: SparkSession, snapshot_dir: str) -> tuple[Warehouse, DataFrame]:
     warehouse = sandbox(spark, snapshot_dir, *SALES_STATE, *CUSTOMER_STATE, *GOLD)
     sales_dir, customers_dir = run_together(
         spark,
         lambda: landing_folder(spark, snapshot_dir, "sales_files"),
         lambda: landing_folder(spark, snapshot_dir, "customer_files"),
     )
-    return refresh.run_refresh(warehouse, sales_dir, customers_dir, RUN_TIME)
+    return warehouse, refresh.run_refresh(warehouse, sales_dir, customers_dir, RUN_TIME)
+
+
+def warehouse_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Sales, buyers and revenue by region and category after both loads and the promotion."""
+    _, report = _refreshed(spark, snapshot_dir)
+    return report
+
+
+def sales_record_lineage(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Whether a refresh rejects, supersedes, holds or books each record of the sales files."""
+    warehouse, _ = _refreshed(spark, snapshot_dir)
+    return publish_sales_lineage(warehouse, output_folder(spark)).drop("received_at")
 
 
 def warehouse_rebuild(spark: SparkSession, snapshot_dir: str) -> DataFrame:

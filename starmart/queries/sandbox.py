@@ -26,6 +26,13 @@ def sandbox(spark: SparkSession, snapshot_dir: str, *tables: str) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse").path, seeds)
 
 
+def sandbox_with_stored_facts(spark: SparkSession, snapshot_dir: str, *tables: str) -> Warehouse:
+    """A ``sandbox`` whose facts have been written out by month, as in a live warehouse."""
+    warehouse = sandbox(spark, snapshot_dir, "gold_transactions", *tables)
+    warehouse.gold_transactions.write(warehouse.gold_transactions.read())
+    return warehouse
+
+
 def landing_folder(spark: SparkSession, snapshot_dir: str, files_table: str) -> str:
     """A new landing folder that holds the snapshot's files of one feed."""
     folder = scratch_folder(spark, "landing")

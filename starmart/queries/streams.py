@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans.refresh import Options
+from starmart.plans.sales_load import SalesOptions
 from starmart.queries.sandbox import RUN_TIME, sandbox
 from starmart.streaming.alerts import HighValueNotices, OrphanRelease
 from starmart.streaming.loads import CustomerUpsert, SalesIngest, SalesUpsert
@@ -11,7 +13,7 @@ from starmart.streaming.totals import CorrectedRevenue, QualityCounters
 
 def stream_sales_ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The raw table after every sales file has streamed into it exactly once."""
-    job = SalesIngest(sandbox(spark, snapshot_dir))
+    job = SalesIngest(sandbox(spark, snapshot_dir), Options(SalesOptions(stamp_arrival=True)))
     return Replay(spark, snapshot_dir).run(job)
 
 

@@ -33,13 +33,20 @@ def date_dimension(facts: DataFrame) -> DataFrame:
 
 def sales_ytd(facts: DataFrame) -> DataFrame:
     """Daily and year-to-date revenue up to the last sale, days without sales included."""
-    calendar = _days_of_sales_years(facts).where(F.col("calendar_date") <= day_of("last_sale"))
-    daily = facts.groupBy(day_of("transaction_datetime").alias("calendar_date")).agg(
+    daily = facts.groupBy(day_of("transaction_datetime").alias("day")).agg(
         F.sum("total_value").alias("sales")
     )
-    year_so_far = Window.partitionBy("year").orderBy("calendar_date")
-    return calendar.join(daily, "calendar_date", "left").select(
-        "calendar_date",
-        or_zero("sales").alias("daily_sales"),
-        or_zero(F.sum("sales").over(year_so_far)).alias("sales_ytd"),
+    # Each day with a sale brings along the quiet days before it, so the facts are read once.
+    after_previous = F.date_add(F.lag("day").over(Window.orderBy("day")), 1)
+    first_day = F.coalesce(after_previous, F.trunc("day", "year"))
+    sales = F.when(F.col("calendar_date") == F.col("day"), F.col("sales"))
+    year_so_far = Window.partitionBy(F.year("calendar_date")).orderBy("calendar_date")
+    return (
+        daily.withColumn("first_day", first_day)
+        .withColumn("calendar_date", F.explode(F.sequence("first_day", "day")))
+        .select(
+            "calendar_date",
+            or_zero(sales).alias("daily_sales"),
+            or_zero(F.sum(sales).over(year_so_far)).alias("sales_ytd"),
+        )
     )

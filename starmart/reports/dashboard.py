@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time
 from functools import reduce
-from operator import or_
+from operator import ge, le, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,14 @@ from starmart import schemas
 from starmart.functions.dates import day_of, time_literal
 from starmart.functions.measures import HIGH_VALUE, cell_measures, count_sum, sales_measures
 from starmart.functions.money import money_sum
+from starmart.reports.cells import as_sales, sales_cells
 from starmart.reports.standard import monthly_sales_trend, top_products
 from starmart.reports.star import join_products
 from starmart.runtime import literal_table
 
+# The column that names a stored fact's folder. Where facts have it, filters skip whole months.
+SALES_MONTH = "sales_month"
+
 _PERIODS = schemas.columns(slice=schemas.TEXT, first_day=schemas.DATE, last_day=schemas.DATE)
 
 
@@ -45,15 +49,20 @@ class Filters:
                 condition &= F.col(column).isin(list(values))
         return condition
 
-    def matches(self) -> Column:
-        """Whether a fact passes all filters, in a form by which the scan can skip files."""
+    def matches(self, facts: DataFrame) -> Column:
+        """Whether one of ``facts`` passes all filters, in a form by which the scan skips files."""
         condition, sold = self.matches_at_any_time(), F.col("transaction_datetime")
-        if self.first_day is not None:
-            condition &= sold >= time_literal(datetime.combine(self.first_day, time.min))
-        if self.last_day is not None:
-            condition &= sold <= time_literal(datetime.combine(self.last_day, time.max))
+        for day, moment, within in ((self.first_day, time.min, ge), (self.last_day, time.max, le)):
+            if day is not None:
+                condition &= within(sold, time_literal(datetime.combine(day, moment)))
+                if SALES_MONTH in facts.columns:
+                    condition &= within(F.col(SALES_MONTH), day.isoformat()[:7])
         return condition
 
+    def select(self, facts: DataFrame, products: DataFrame) -> DataFrame:
+        """The facts that pass and have a product, with its name and category."""
+        return _described(facts, products, [self])
+
     def with_year_to_date(self) -> "Filters":
         """These filters, with the period reaching back far enough to hold its year to date."""
         if self.first_day is None or self.last_day is None:
@@ -64,22 +73,46 @@ class Filters:
 NO_FILTERS = Filters()
 
 
+def _described(facts: DataFrame, products: DataFrame, settings: Collection[Filters]) -> DataFrame:
+    """The facts that pass any of these settings, with their product's name and category."""
+    # The join may look for hot products first, and should not read other months to do so.
+    on_facts = (replace(filters, product_names=None, categories=None) for filters in settings)
+    candidates = facts.where(reduce(or_, (filters.matches(facts) for filters in on_facts)))
+    described = join_products(candidates, products, "product_name", "category")
+    return described.where(reduce(or_, (filters.matches(facts) for filters in settings)))
+
+
+def _latest_sale(facts: DataFrame) -> Column:
+    """The day of the latest sale. Of facts stored by month, only the newest month is read."""
+    if SALES_MONTH in facts.columns:
+        facts = facts.where(F.col(SALES_MONTH) == facts.agg(F.max(SALES_MONTH)).scalar())
+    return facts.agg(F.max("transaction_datetime").cast("date")).scalar()
+
+
+def _cards(parts: DataFrame, customers: DataFrame, year_to_date: Column) -> DataFrame:
+    """The cards, from rows of ``cell_measures`` and an aggregate of them for the year to date."""
+    membership = customers.agg(
+        F.count("*").alias("customers"), F.sum("loyalty_points").alias("points")
+    )
+    return (
+        parts.unionByName(membership, allowMissingColumns=True)
+        .agg(
+            count_sum("customers").alias("total_customers"),
+            F.sum("points").alias("total_loyalty_points"),
+            *sales_measures(),
+            year_to_date.alias("sales_ytd"),
+        )
+        .drop("transactions")
+    )
+
+
 def kpi_summary(facts: DataFrame, customers: DataFrame, threshold: int = HIGH_VALUE) -> DataFrame:
     """The cards in one row. Customer figures come from the dimension, buyers or not.
 
     The year to date is that of the latest sale, so the result does not depend on today's date.
     """
     years = facts.groupBy(F.year("transaction_datetime").alias("year"))
-    membership = customers.agg(
-        F.count("*").alias("customers"), F.sum("loyalty_points").alias("points")
-    )
-    parts = years.agg(*cell_measures(threshold)).unionByName(membership, allowMissingColumns=True)
-    return parts.agg(
-        count_sum("customers").alias("total_customers"),
-        F.sum("points").alias("total_loyalty_points"),
-        *sales_measures(),
-        F.max_by("total_sales", "year").alias("sales_ytd"),
-    ).drop("transactions")
+    return _cards(years.agg(*cell_measures(threshold)), customers, F.max_by("total_sales", "year"))
 
 
 def sales_by_region(facts: DataFrame, threshold: int = HIGH_VALUE) -> DataFrame:
@@ -111,10 +144,8 @@ def slice_measures(
     period starts. Without a last day it covers the year of the latest sale.
     """
     memberships = [F.when(filters.matches_at_any_time(), name) for name, filters in slices.items()]
-    needed = reduce(or_, (filters.with_year_to_date().matches() for filters in slices.values()))
     days = (
-        join_products(facts, products, "product_name", "category")
-        .where(needed)
+        _described(facts, products, [filters.with_year_to_date() for filters in slices.values()])
         .withColumn("slice", F.explode(F.array(*memberships)))
         .where(F.isnotnull("slice"))
         .groupBy("slice", *by, day_of("transaction_datetime").alias("day"))
@@ -126,7 +157,8 @@ def slice_measures(
     ]
 
     day = F.col("day")
-    latest_sale = facts.agg(F.max("transaction_datetime").cast("date")).scalar()
+    is_open_ended = any(filters.last_day is None for filters in slices.values())
+    latest_sale = _latest_sale(facts) if is_open_ended else F.lit(None)
     in_period = day.between(F.coalesce("first_day", day), F.col("last_day"))
     in_year_to_date = day.between(F.trunc("last_day", "year"), F.col("last_day"))
     return (
@@ -141,24 +173,34 @@ def slice_measures(
     )
 
 
-def visuals(
-    facts: DataFrame, customers: DataFrame, products: DataFrame, filters: Filters = NO_FILTERS
-) -> dict[str, DataFrame]:
-    """The data of the five visuals. Filters select sales, so they leave customer figures alone."""
-    shown, cards = facts, kpi_summary(facts, customers)
-    if filters != NO_FILTERS:
-        described = join_products(facts, products, "product_name", "category")
-        shown = described.where(filters.matches()).select(*facts.columns)
-        membership = {
-            "total_customers": customers.agg(F.count("*")).scalar(),
-            "total_loyalty_points": customers.agg(F.sum("loyalty_points")).scalar(),
-        }
-        measures = slice_measures(facts, products, {"shown": filters})
-        cards = measures.withColumns(membership).select(*cards.columns)
+def dashboard_cells(
+    facts: DataFrame, products: DataFrame, filters: Filters = NO_FILTERS
+) -> DataFrame:
+    """The ``sales_cells`` of the period, which are ``shown``, and of its year to date.
+
+    Under filters they name that year in ``current_year``. Without any, it is their own latest.
+    """
+    if filters == NO_FILTERS:
+        cells, year = sales_cells(facts).withColumn("shown", F.lit(True)), F.lit(None).cast("int")
+    else:
+        needed = filters.with_year_to_date().select(facts, products)
+        cells = sales_cells(needed, filters.matches(facts).alias("shown"))
+        year = F.year(F.lit(filters.last_day) if filters.last_day else _latest_sale(facts))
+    return cells.withColumn("current_year", year)
+
+
+def visuals(cells: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The five visuals from ``dashboard_cells``. Filters leave the customer figures alone."""
+    shown = cells.where("shown")
+    current_year = F.coalesce("current_year", cells.agg(F.year(F.max("month"))).scalar())
+    this_year = cells.where(F.year("month") == current_year)
+    parts = shown.unionByName(
+        this_year.select(F.col("total_sales").alias("year_part")), allowMissingColumns=True
+    )
     return {
-        "region_bar": sales_by_region(shown),
-        "month_line": monthly_sales_trend(shown),
-        "product_table": top_products(shown, products),
+        "region_bar": shown.groupBy("region").agg(*sales_measures()),
+        "month_line": monthly_sales_trend(as_sales(shown)),
+        "product_table": top_products(as_sales(shown), products),
         "loyalty_donut": loyalty_share_by_region(customers),
-        "cards": cards,
+        "cards": _cards(parts, customers, money_sum("year_part")),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label, month_start
-from starmart.functions.measures import HIGH_VALUE, mean
+from starmart.functions.measures import HIGH_VALUE, discount_parts, mean
 from starmart.functions.money import money_sum
 from starmart.operators.ordering import ordered_report, top_k
 from starmart.reports.star import join_products
@@ -67,9 +67,13 @@ def monthly_sales_trend(facts: DataFrame) -> DataFrame:
 
 def avg_discount_by_region(facts: DataFrame) -> DataFrame:
     """The unweighted mean discount per region, in the stored unit, highest first."""
-    # Whole hundredths are exact as doubles, so equal means tie exactly and fall to the region.
-    hundredths = (F.col("discount") * 100).cast("long")
-    means = facts.groupBy("region").agg(mean(F.sum(hundredths), F.count("discount")).alias("mean"))
+    return mean_discounts(facts.groupBy("region").agg(*discount_parts()))
+
+
+def mean_discounts(parts: DataFrame) -> DataFrame:
+    """``avg_discount_by_region`` from rows of ``discount_parts``."""
+    hundredths = mean(F.sum("discount_hundredths"), F.sum("discounts"))
+    means = parts.groupBy("region").agg(hundredths.alias("mean"))
     ordered = ordered_report(means, F.desc_nulls_first("mean"), F.asc_nulls_last("region"))
     return ordered.select(
         "region", (F.col("mean") / 100).alias("avg_discount_percentage"), "row_no"

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of, month_label, month_start
-from starmart.functions.measures import HIGH_VALUE, cell_measures, sales_measures
+from starmart.functions.measures import HIGH_VALUE, cell_measures, count_sum, sales_measures
 from starmart.reports.star import join_products
 
+PRODUCT_LEVELS = ("region", "category", "product_id")
+
 
 def _levels_in_use(levels: Sequence[str]) -> Column:
     return len(levels) - F.bit_count(F.grouping_id())
@@ -32,15 +34,18 @@ def drill_down(rows: DataFrame, *levels: str, threshold: int = HIGH_VALUE) -> Da
 def drill_down_products(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Subtotals by region of sale, then category, then product."""
     categorised = join_products(facts, products, "category")
-    return drill_down(categorised, "region", "category", "product_id")
+    return drill_down(categorised, *PRODUCT_LEVELS)
 
 
-def _measures_with_buyers(rows: DataFrame, cell: Sequence[str], groups: Column) -> DataFrame:
+def _measures_with_buyers(
+    rows: DataFrame, cell: Sequence[str], groups: Column, total_of_nothing: bool = False
+) -> DataFrame:
     """The sales measures and exact ``buyers`` for each ``group`` that a cell belongs to.
 
     Buyers cannot be added up, so they are counted from distinct pairs of customer and cell. Those
     are brought together by customer before they fan out, which keeps the fan-out off the network.
-    However much a customer buys, they have at most one row per cell.
+    However much a customer buys, they have at most one row per cell. With ``total_of_nothing``,
+    the first of ``groups``, the grand total, has a row even if there are no ``rows``.
     """
     group = F.explode(groups).alias("group")
     cells = rows.groupBy(*cell).agg(*cell_measures()).select("*", group)
@@ -53,15 +58,31 @@ def _measures_with_buyers(rows: DataFrame, cell: Sequence[str], groups: Column)
         .groupBy("group")
         .agg(F.count("*").alias("buyers"))
     )
+    if total_of_nothing:
+        blanks = [F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in cell]
+        no_cell = rows.sparkSession.range(0, 1, 1, 1).select(*blanks)
+        buyers = buyers.union(no_cell.select(groups[0], F.lit(0)))
     return (
         cells.unionByName(buyers, allowMissingColumns=True)
         .groupBy("group")
-        .agg(F.struct(*sales_measures(), F.sum("buyers").alias("buyers")).alias("measures"))
+        .agg(F.struct(*sales_measures(), count_sum("buyers").alias("buyers")).alias("measures"))
         .select("group.*", "measures.*")
     )
 
 
-def drill_down_time(facts: DataFrame) -> DataFrame:
+def drill_down_buyers(rows: DataFrame, *levels: str) -> DataFrame:
+    """As ``drill_down``, with exact buyers, and with a grand total even over no rows."""
+    groups = [
+        F.struct(
+            F.lit(depth).alias("depth"),
+            *[F.when(F.lit(name in levels[:depth]), F.col(name)).alias(name) for name in levels],
+        )
+        for depth in range(len(levels) + 1)
+    ]
+    return _measures_with_buyers(rows, levels, F.array(*groups), total_of_nothing=True)
+
+
+def drill_down_time(facts: DataFrame, total_of_nothing: bool = False) -> DataFrame:
     """Subtotals and exact buyers for all time, then by year, quarter, month and day."""
     starts = [
         F.lit(None).cast("date"),
@@ -73,7 +94,7 @@ def drill_down_time(facts: DataFrame) -> DataFrame:
         for depth, start in enumerate(starts)
     ]
     dated = facts.withColumn("day", day_of("transaction_datetime"))
-    return _measures_with_buyers(dated, ["day"], F.array(*periods))
+    return _measures_with_buyers(dated, ["day"], F.array(*periods), total_of_nothing)
 
 
 def cross_filter_cube(facts: DataFrame, products: DataFrame) -> DataFrame:

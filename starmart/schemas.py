@@ -37,15 +37,16 @@ def extend(schema: StructType, **types: DataType) -> StructType:
 
 
 # Feeds. Leaves are read as text and typed later, so one bad value cannot spoil its file.
+# Those that stay text are variants, which can tell a string from an object.
 LANDED_FILES = columns(file_name=TEXT, received_at=TIME, body=TEXT)
 SALE_RECORD = columns(
-    transaction_id=TEXT,
-    customer_id=TEXT,
+    transaction_id=VariantType(),
+    customer_id=VariantType(),
     product=VariantType(),
     quantity=TEXT,
     discount=TEXT,
     date=TEXT,
-    region=TEXT,
+    region=VariantType(),
 )
 CUSTOMER_RECORD = columns(
     customer_id=TEXT,
@@ -87,8 +88,10 @@ SILVER_CUSTOMERS = extend(CUSTOMER, insert_date=TIME, update_date=TIME)
 
 # Where a raw row came from. Both are null for rows that were not landed from a file.
 ORIGIN = columns(file_name=TEXT, record_no=INT)
-LANDED_SALES = StructType([*ORIGIN, *SALES_RAW])
+LANDED_SALES = extend(StructType([*ORIGIN, *SALES_RAW]), received_at=TIME)
 LANDED_CUSTOMERS = StructType([*ORIGIN, *CUSTOMERS_RAW])
+# What orders the rows of one load.
+ARRIVAL_ORDER = ("received_at", *ORIGIN.names)
 
 # Gold.
 GOLD_CUSTOMERS = SILVER_CUSTOMERS
@@ -162,6 +165,7 @@ LOAD_LOG = columns(
     valid_rows=COUNT,
     invalid_rows=COUNT,
 )
+PROMOTED = columns(sales_load=TEXT, customers_version=TEXT, last_update_date=TIME)
 BACKFILL_LOG = columns(
     quarter_start=DATE,
     silver_rows=COUNT,

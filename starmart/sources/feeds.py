@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from starmart import schemas
 
@@ -26,6 +26,29 @@ def _quote_numbers(body: Column) -> Column:
     return F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
 
 
+def without_byte_order_mark(files: DataFrame) -> DataFrame:
+    """Blank one leading mark. Three spaces take its three bytes, so the file keeps its size."""
+    return files.withColumn("body", F.regexp_replace("body", "\\A\ufeff", "   "))
+
+
+def as_text(value: Column) -> Column:
+    """A variant's text, or null if it is an object or an array."""
+    text = value.try_cast("string")
+    is_nested = F.substring(text, 1, 1).isin("{", "[") & (F.to_json(value) == text)
+    return F.when(~is_nested, text)
+
+
+def last_of_each_name(record: Column) -> Column:
+    """A record that was read as a map, in which a repeated name keeps only its last value."""
+    names = F.map_keys(record)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(record) - place
+
+    last_only = F.map_from_entries(F.filter(F.map_entries(record), is_last))
+    return F.when(F.size(F.array_distinct(names)) < F.size(record), last_only).otherwise(record)
+
+
 def parse_files(files: DataFrame, record_type: DataType, numbers_as_text: bool = True) -> DataFrame:
     """Replace each file's ``body`` by its ``size_bytes``, ``status`` and ``records``.
 
@@ -35,24 +58,28 @@ def parse_files(files: DataFrame, record_type: DataType, numbers_as_text: bool =
     # no option for this, only a session setting.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = _quote_numbers(F.col("body")) if numbers_as_text else F.col("body")
-    # At the top level Spark takes a lone object for an array and ignores trailing text. Nested in
-    # an envelope and followed by a marker, the body has to be exactly one array.
-    envelope = F.concat(F.lit('{"items":['), body, F.lit(",null]}"))
-    envelope_type = schemas.columns(items=ArrayType(ArrayType(record_type)), error=schemas.TEXT)
+    # At the top level Spark takes a lone object for an array and ignores trailing text. Between
+    # two names that it cannot contain, its own hash, the body has to be exactly one array.
+    seal = F.md5("body")
+    envelope = F.concat(
+        F.lit('{"items":{"'), seal, F.lit('":'), body, F.lit(',"'), seal, F.lit('":null}}')
+    )
+    items_type = MapType(schemas.TEXT, ArrayType(record_type))
+    envelope_type = schemas.columns(items=items_type, error=schemas.TEXT)
     parsed = files.select(
         "file_name",
         "received_at",
         F.octet_length("body").cast("long").alias("size_bytes"),
         F.col("body").rlike(r"[^ \t\r\n]").alias("has_text"),
+        seal.alias("seal"),
         # As a generator, the parse runs once however often its result is used.
         F.inline(F.array(F.from_json(envelope, envelope_type, _STRICT_JSON))),
     )
 
-    elements = F.get("items", 0)
+    elements = F.get(F.map_values("items"), 0)
     is_array_of_objects = (
         F.col("error").isNull()
-        & (F.array_size("items") == 2)
-        & F.get("items", 1).isNull()
+        & (F.map_keys("items") == F.array("seal", "seal"))
         & F.forall(elements, lambda element: element.isNotNull())
     )
     status = (
@@ -71,10 +98,13 @@ def parse_files(files: DataFrame, record_type: DataType, numbers_as_text: bool =
 
 def file_records(parsed: DataFrame) -> DataFrame:
     """One row per ``record``, with its file, its position from 1 and the file's arrival."""
+    record = F.col("col")
+    if isinstance(parsed.schema["records"].dataType.elementType, MapType):
+        record = last_of_each_name(record)
     return parsed.select("file_name", "received_at", F.posexplode("records")).select(
         "file_name",
         (F.col("pos") + 1).alias("record_no"),
-        F.col("col").alias("record"),
+        record.alias("record"),
         F.col("received_at").alias("insert_date"),
     )
 

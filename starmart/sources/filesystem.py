@@ -1,19 +1,7 @@
 """Folder operations through Spark's own Hadoop client, so any store Spark can read will do."""
 
-import re
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
-# How Hadoop describes an entry of a folder: its name, its size unless it is a folder, and its time.
-_ENTRY_TEXT = r"/([^/]*); isDirectory=\w+(?:; length=(\d+))?[^/]*?; modification_time=(\d+)"
-
-
-class _Entry(NamedTuple):
-    name: str
-    file_size: int | None
-    modified_millis: int
-
 
 class Location:
     """A file or folder on the cluster's shared storage."""
@@ -41,37 +29,25 @@ class Location:
         store, path = self._open()
         return store.exists(path)
 
-    def _entries(self) -> list[_Entry]:
+    def children(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
         store, path = self._open()
         if not store.exists(path):
             return []
-        statuses = store.listStatus(path)
-        # Asking the JVM about each entry takes a second per 2000 files, so it is the last resort.
-        text = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(statuses).mkString("\n")
-        found = re.findall(_ENTRY_TEXT, text)
-        if len(found) == len(statuses):
-            return [_Entry(name, int(size) if size else None, int(ms)) for name, size, ms in found]
-        return [
-            _Entry(
-                status.getPath().getName(),
-                status.getLen() if status.isFile() else None,
-                status.getModificationTime(),
-            )
-            for status in statuses
-        ]
-
-    def children(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        return sorted(entry.name for entry in self._entries())
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(path))
+        # One call for all: asking the JVM about each entry takes a second per 2000 files.
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         store, path = self._open()
         return store.getContentSummary(path).getLength()
 
-    def zero_byte_files(self) -> dict[str, int]:
-        """The files without content in this folder, with their modification time in millis."""
-        return {name: millis for name, size, millis in self._entries() if size == 0}
+    def modified_millis(self) -> int:
+        store, path = self._open()
+        return store.getFileStatus(path).getModificationTime()
 
     def make_folder(self) -> None:
         store, path = self._open()

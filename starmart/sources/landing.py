@@ -6,6 +6,7 @@ that start with an underscore or a dot are not data.
 """
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,14 +49,23 @@ def _describe(binary_files: DataFrame) -> DataFrame:
     )
 
 
+def _zero_byte_paths(files: DataFrame) -> list[str]:
+    """The files that Spark has listed but will not scan. The listing itself stays in the JVM."""
+    spark = files.sparkSession
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(files._jdf.inputFiles()).toList()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    scanned = files.select(F.input_file_name())
+    return [unquote(path) for (path,) in listed.exceptAll(scanned).collect()]
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder, or one file. A file is opened only if its ``body`` is needed."""
     files = spark.read.format("binaryFile").schema(_BINARY_FILES).load(folder)
     # Spark's scan passes over files without content, but an empty delivery must be reported.
     zero_bytes = [
-        {"path": name, "millis": millis}
-        for name, millis in Location(spark, folder).zero_byte_files().items()
-        if not name.startswith(("_", "."))
+        {"path": path, "millis": Location(spark, path).modified_millis()}
+        for path in _zero_byte_paths(files)
     ]
     unscanned = literal_table(spark, zero_bytes, _ZERO_BYTE_FILES).select(
         "path", F.timestamp_millis("millis"), F.lit(0), F.lit("").cast("binary")
@@ -66,9 +76,14 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landing_folder(
     spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of a folder as a stream. Files without content do not show in it."""
-    files = stream_folder(spark, folder, _BINARY_FILES, "binaryFile", max_bytes_per_batch)
-    return deal_out(_describe(files), max_bytes_per_batch or 0)
+    """The files of a folder as a stream, by default in batches of one task's bytes per core.
+
+    Spark's file source knows a file by its path alone. It never sees a file without content, nor
+    one that replaces another, so a source that reuses names must put the arrival in them.
+    """
+    limit = max_bytes_per_batch or BYTES_PER_TASK * spark.sparkContext.defaultParallelism
+    files = stream_folder(spark, folder, _BINARY_FILES, "binaryFile", limit)
+    return deal_out(_describe(files), limit)
 
 
 def restore_files(files: DataFrame, folder: Location, subfolder: Column | None = None) -> None:

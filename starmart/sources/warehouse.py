@@ -1,11 +1,13 @@
 """The warehouse: which tables there are and where they lie under one root folder."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.runtime import run_together
+from starmart.sources.facts import LOOKUP_OPTIONS
 from starmart.sources.filesystem import Location
 from starmart.sources.tables import BatchTable, MonthlyTable, Table
 
@@ -69,6 +71,7 @@ class Warehouse:
             folder / "gold/transactions",
             schemas.GOLD_TRANSACTIONS,
             seed("gold_transactions"),
+            options=LOOKUP_OPTIONS,
             key="transaction_id",
             time="transaction_datetime",
             month="sales_month",
@@ -100,8 +103,15 @@ class Warehouse:
         self.customer_file_log = BatchTable(folder / "control/customer_files", schemas.FILE_LOG)
         self.customer_files_landed = Table(folder / "control/customers_landed", schemas.FILE_LOG)
         self.sales_load_log = BatchTable(folder / "control/sales_loads", schemas.LOAD_LOG)
+        self.promoted = Table(folder / "control/promoted", schemas.PROMOTED)
         self.backfill_log = BatchTable(folder / "control/backfill", schemas.BACKFILL_LOG)
 
+    def customer_rejects_with(self, error_columns: Iterable[str]) -> BatchTable:
+        """The customer rejects, with the error columns of added rules after the usual ten."""
+        added = dict.fromkeys(error_columns, schemas.TEXT)
+        schema = schemas.extend(schemas.CUSTOMER_REJECTS, **added)
+        return replace(self.customer_rejects, schema=schema)
+
     def exists(self) -> bool:
         """Whether any layer has been stored under the root."""
         return not {"raw", "silver", "gold"}.isdisjoint(self.root.children())
@@ -130,7 +140,9 @@ class Warehouse:
             self.sales_load_log,
             self.backfill_log,
         ]
-        # The watermark goes first: a stop must not leave it ahead of an emptied silver table.
+        # The cursors go first: a stop must not leave them ahead of an emptied table.
+        if reset and self.promoted.exists():
+            self.promoted.clear()
         if reset or not self.etl_metadata.exists():
             self.etl_metadata.clear()
         stale = [table for table in raw if not table.exists()]

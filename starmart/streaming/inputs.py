@@ -6,7 +6,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.layers.customers import split_customers, standardize_customers
 from starmart.layers.sales import flatten_sales
 from starmart.plans.refresh import STANDARD, Options
 from starmart.sources.feeds import file_records, parse_files
@@ -27,7 +26,7 @@ class StreamInputs(Protocol):
 
 @dataclass(frozen=True)
 class LandingFolders:
-    """The live feeds. Raw rows are those that landing the files would add to the raw tables."""
+    """The live feeds. Raw rows are the records of their files, dated by the arrival of each."""
 
     spark: SparkSession
     sales_dir: str
@@ -46,5 +45,5 @@ class LandingFolders:
         return flatten_sales(records, self.options.sales.date_layouts)
 
     def customers_raw(self) -> DataFrame:
-        records = file_records(parse_files(self.customer_files(), schemas.CUSTOMER_RECORD))
-        return split_customers(standardize_customers(records, self.options.customers.trim)).passed
+        options = self.options.customers
+        return options.admit(file_records(options.parse(self.customer_files()))).passed

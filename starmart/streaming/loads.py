@@ -19,7 +19,7 @@ from starmart.plans import intake
 from starmart.plans.refresh import STANDARD, Options
 from starmart.plans.sales_load import land_sales_batch
 from starmart.runtime import cached, run_together
-from starmart.sources.feeds import file_records, parse_files
+from starmart.sources.feeds import file_records
 from starmart.sources.tables import BatchTable, FoldedTable
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.inputs import StreamInputs
@@ -65,7 +65,7 @@ class SalesIngest(StreamJob):
         land_sales_batch(self.warehouse, files, batch, utc_now(), self.options.sales)
 
     def result(self) -> DataFrame:
-        return self.warehouse.sales_raw.read()
+        return self.warehouse.sales_raw.read().drop("received_at")
 
 
 class SalesUpsert(StreamJob):
@@ -105,7 +105,8 @@ class CustomerUpsert(StreamJob):
     def __init__(self, warehouse: Warehouse, options: Options = STANDARD):
         super().__init__(warehouse, options)
         self.silver = FoldedTable(self.folder / "customers", LIVE_CUSTOMERS, fold=newest_customers)
-        self.rejects = replace(warehouse.customer_rejects, location=self.folder / "rejects")
+        rejects = warehouse.customer_rejects_with(options.customers.intake_rules)
+        self.rejects = replace(rejects, location=self.folder / "rejects")
         self.quarantine = BatchTable(self.folder / "quarantine", schemas.CUSTOMER_QUARANTINE)
         self.file_log = BatchTable(self.folder / "files", schemas.FILE_LOG)
 
@@ -114,9 +115,8 @@ class CustomerUpsert(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         options = self.options.customers
-        with cached(parse_files(rows, schemas.CUSTOMER_RECORD)) as parsed:
-            records = customers.standardize_customers(file_records(parsed), options.trim)
-            accepted, rejected = customers.split_customers(records)
+        with cached(options.parse(rows)) as parsed:
+            accepted, rejected = options.admit(file_records(parsed))
             cleaned, quarantined = customers.screen_customers(accepted, options.extra_rules)
             run_together(
                 rows.sparkSession,

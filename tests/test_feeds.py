@@ -4,12 +4,13 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from starmart import schemas
-from starmart.layers.customers import standardize_customers
+from starmart.layers.customers import apply_defaults, standardize_customers
 from starmart.layers.sales import flatten_sales
+from starmart.monitoring.feeds import field_census
 from starmart.runtime import literal_table, materialize
 from starmart.sources.feeds import file_outcomes, file_records, parse_files, write_feed
 from starmart.sources.filesystem import Location
@@ -26,7 +27,8 @@ def test_only_a_whole_array_of_objects_loads(spark):
     malformed = [
         *["{}", "null", "7", '""', "[1]", "[null]", "[[]]", '["{}"]', "[{}, 1]", "<html>"],
         *["[{}", "[{},]", "[{}] x", "[{}]]", "[{}][{}]", "[{}],[{}]", "[{}],null"],
-        "\ufeff[{}]",
+        *["\ufeff[{}]", '[{"transaction_id":"T1"}],null]} junk', '[{}],"x":null}} junk'],
+        *['[{}],"x":[{}]', 'null},"items":{"x":[{}]', '[{}]},"x":{"y":1'],
         *["[{'a':1}]", '[{"a":NaN}]', '[{"a":01}]', '[{"a":1.}]', "[{1:2}]", '[{"a":"\n"}]'],
     ]
     expected = {
@@ -68,6 +70,26 @@ def test_a_repeated_name_keeps_its_last_value_in_any_session(spark):
         assert rows(sales, "product_id", "region") == [("P2", "b")]
 
 
+def test_a_repeated_name_counts_once_in_the_census_and_the_defaults(spark):
+    body = '[{"region": 1, "email": "x", "region": "b"}]'
+    file = {"file_name": "a", "received_at": day(1), "body": body}
+    census = field_census(literal_table(spark, [file], schemas.LANDED_FILES))
+    assert rows(census, "field", "json_type", "records") == [
+        ("email", "string", 1),
+        ("region", "string", 1),
+    ]
+    records = file_records(parsed(spark, [body], MapType(schemas.TEXT, schemas.TEXT)))
+    assert rows(apply_defaults(records, ["region"]), "region") == [("b",)]
+
+
+def test_an_object_or_array_is_no_text_but_a_string_that_looks_like_one_is(spark):
+    body = """[{"transaction_id": {"a": 1}, "customer_id": "{}", "region": [1],
+                "product": {"id": {}, "name": "[1]", "category": true}}]"""
+    sales = flatten_sales(file_records(parsed(spark, [body])))
+    texts = ("transaction_id", "customer_id", "region", "product_id", "product_name", "category")
+    assert rows(sales, *texts) == [(None, "{}", None, None, "[1]", "true")]
+
+
 def test_long_texts_and_long_files_are_read_whole(spark):
     body = '[{"region": "' + '1\\"' * 200_000 + '"}' + ',{"quantity": 1}' * 20_000 + "]"
     sales = flatten_sales(file_records(parsed(spark, [body])))
@@ -93,16 +115,14 @@ def test_restored_files_keep_name_arrival_and_bytes(spark, tmp_path):
     assert rows(read_landing_folder(spark, folder.path), *table.columns) == rows(table)
 
 
-@pytest.mark.parametrize("entry_by_entry", [False, True])
-def test_a_listing_keeps_odd_names_apart(spark, tmp_path, monkeypatch, entry_by_entry):
-    if entry_by_entry:
-        monkeypatch.setattr("starmart.sources.filesystem._ENTRY_TEXT", "another wording")
+def test_a_listing_keeps_odd_names_apart(spark, tmp_path):
     names = ["a, b", "c\nd", "e; length=0", "é {x}%41"]
     for number, name in enumerate(names):
         deliver(tmp_path, name, "" if number % 2 else "[]", day(1, 1, 1970))
     (tmp_path / "folder").mkdir()
     assert Location(spark, tmp_path).children() == sorted([*names, "folder"])
-    assert Location(spark, tmp_path).zero_byte_files() == dict.fromkeys(names[1::2], 0)
+    listed = rows(read_landing_folder(spark, str(tmp_path)), "file_name", "size_bytes")
+    assert listed == list(zip(names, [2, 0, 2, 0]))
     assert Location(spark, tmp_path / "absent").children() == []
 
 

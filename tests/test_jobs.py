@@ -59,13 +59,13 @@ def test_later_sales_files_correct_earlier_ones(warehouse, tmp_path):
 
     columns = ("transaction_id", "quantity", "region", "insert_date", "update_date")
     assert rows(warehouse.silver_sales.read(), *columns) == [
-        ("T1", 2, None, day(2), day(6)),
-        ("T2", 1, "Varnmark", day(2), day(3)),
+        ("T1", 2, None, day(3), day(6)),
+        ("T2", 1, "Varnmark", day(3), day(3)),
     ]
-    assert counts == (3, 1, 0, 2, 1, day(5))
+    assert counts == (3, 1, 0, 2, 1, day(6))
     assert values(warehouse.sales_load_log.read(), "input_rows") == [2, 3]
     marks = dict(rows(warehouse.etl_metadata.read()))
-    assert marks == {"another_load": day(9), "sales_silver": day(5)}
+    assert marks == {"another_load": day(9), "sales_silver": day(6)}
     new_rows = incremental_scan(warehouse.sales_raw.read(), day(2))
     assert "GreaterThan(insert_date" in plan_of(new_rows)
 
@@ -86,16 +86,63 @@ def test_a_bad_sales_file_is_reported_once_and_loads_when_mended(warehouse, tmp_
     assert values(warehouse.silver_sales.read(), "transaction_id") == ["T1"]
 
 
-def test_a_file_older_than_the_watermark_is_flagged_or_restamped(warehouse, tmp_path, caplog):
+def test_a_file_older_than_the_watermark_loads_unless_dated_by_arrival(warehouse, tmp_path, caplog):
     advance_watermark(warehouse.etl_metadata, day(5))
     landing = deliver(tmp_path / "in", "a.json", [sale_record("T1")], day(5))
-    assert run_sales_load(warehouse, landing, RUN_TIME).input_rows == 0
+    by_arrival = SalesOptions(stamp_arrival=True)
+    assert run_sales_load(warehouse, landing, RUN_TIME, by_arrival).input_rows == 0
     assert "will not reach silver: not after the watermark" in caplog.text
 
-    deliver(tmp_path / "in", "b.json", [sale_record("T2")], day(4))
-    run_sales_load(warehouse, landing, RUN_TIME, SalesOptions(stamp_run_time=True))
+    deliver(tmp_path / "in", "b.json", [sale_record("T2", quantity=4)], day(4))
+    deliver(tmp_path / "in", "c.json", [sale_record("T2", quantity=3)], day(3))
+    run_sales_load(warehouse, landing, RUN_TIME)
     silver = warehouse.silver_sales.read()
-    assert rows(silver, "transaction_id", "insert_date") == [("T2", RUN_TIME)]
+    assert rows(silver, "transaction_id", "quantity", "insert_date") == [("T2", 4, RUN_TIME)]
+
+
+def test_a_sales_delivery_under_a_used_name_lands_once(warehouse, tmp_path, stop_before):
+    sold = [sale_record(f"T{number}") for number in range(120)]
+    landing = deliver(tmp_path / "in", "sales.json", sold[:105], day(2))
+    run_sales_load(warehouse, landing, RUN_TIME)
+    deliver(tmp_path / "in", "sales.json", sold[105:], day(4))
+    stop_before.add(warehouse.sales_file_log.location.path)
+    with pytest.raises(Stop):
+        run_sales_load(warehouse, landing, RUN_TIME)
+    assert run_sales_load(warehouse, landing, RUN_TIME).input_rows == 15
+    assert warehouse.sales_raw.read().count() == warehouse.silver_sales.read().count() == 120
+
+    written = stored_files(warehouse.root)
+    run_sales_load(warehouse, landing, RUN_TIME)
+    assert stored_files(warehouse.root) == written
+
+
+def test_a_customer_delivery_that_replaces_a_stopped_one_lands_too(warehouse, tmp_path):
+    changed_only = CustomerOptions(changed_only=True)
+    landing = deliver(tmp_path / "in", "a", list(map(customer_record, ["C1", "x", ""])), day(2))
+    assert next(customer_load_tasks(warehouse, landing, RUN_TIME, changed_only)) == "land"
+    deliver(tmp_path / "in", "a", list(map(customer_record, ["C2", "y", ""])), day(3))
+    run_customer_load(warehouse, landing, RUN_TIME, changed_only)
+    assert values(warehouse.silver_customers.read(), "customer_id") == ["C1", "C2"]
+    assert values(warehouse.customer_quarantine.read(), "customer_id") == ["x", "y"]
+    assert warehouse.customer_rejects.read().count() == 2
+
+    written = stored_files(warehouse.root)
+    run_customer_load(warehouse, landing, RUN_TIME, changed_only)
+    assert stored_files(warehouse.root) == written
+
+
+def test_an_added_intake_rule_gets_a_column_after_the_usual_ten(warehouse, tmp_path):
+    rules = {"err_region": Rule("Sunk", F.col("region") == "Atlantis")}
+    body = "\ufeff" + json.dumps([customer_record("C1"), customer_record("C2", region="Atlantis")])
+    options = CustomerOptions(intake_rules=rules, accept_byte_order_mark=True)
+    for _ in range(2):
+        run_customer_load(warehouse, deliver(tmp_path / "in", "a", body, day(2)), RUN_TIME, options)
+    assert values(warehouse.customers_raw.read(), "customer_id") == ["C1"]
+    files = Path(warehouse.customer_rejects.location.path).rglob("*.csv")
+    (reject,) = [row for file in files for row in csv.DictReader(file.read_text().splitlines(True))]
+    assert list(reject) == [*schemas.CUSTOMER_REJECTS.names, "err_region"]
+    assert (reject["customer_id"], reject["err_region"]) == ("C2", "Sunk")
+    assert warehouse.customer_rejects.read().first().region == "Atlantis"
 
 
 def test_a_missing_source_stops_the_customer_job_only(warehouse, tmp_path):
@@ -217,6 +264,27 @@ def test_promoting_only_changes_spares_settled_months_and_survives_a_stop(wareho
     assert facts.month_folders()["2025-01"] == january
 
 
+def test_changes_are_promoted_by_load_whatever_the_clock_says(warehouse, tmp_path):
+    changed_only = PromotionOptions(changed_only=True)
+    fill(warehouse.silver_customers, [customer("C1")])
+    for month, load_time in enumerate([day(9), day(5), day(5)], start=1):
+        sold = [sale_record(f"T{month}", date=f"2024-0{month}-01")]
+        run_sales_load(warehouse, deliver(tmp_path / "in", "a", sold, day(month)), load_time)
+        run_gold_promotion(warehouse, day(10 + month), changed_only)
+    facts = warehouse.gold_transactions.read()
+    assert values(facts, "transaction_id") == ["T1", "T2", "T3"]
+    assert values(facts.where("transaction_id = 'T1'"), "update_date") == [day(11)]
+    assert values(warehouse.gold_customers.read(), "update_date") == [day(11)]
+
+    written = stored_files(warehouse.root)
+    run_gold_promotion(warehouse, day(20), changed_only)
+    assert stored_files(warehouse.root) == written
+
+    run_gold_promotion(warehouse, day(21))
+    in_full = warehouse.gold_transactions.read()
+    assert rows(in_full.drop("update_date")) == rows(facts.drop("update_date"))
+
+
 def test_a_sale_that_stays_held_does_not_undo_a_product_rename(warehouse):
     held = sale("T1", date=None, update_date=day(1))
     renamed = sale("T2", product_name="Kettle II", update_date=day(2))

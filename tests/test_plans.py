@@ -6,11 +6,13 @@ from datetime import date
 import pytest
 
 from starmart.layers.sales import collapse_batch, split_sales
+from starmart.plans.publish import publish_dashboard, publish_report_pack
 from starmart.queries.catalog import named_queries
-from starmart.reports.dashboard import Filters, visuals
-from starmart.sources.snapshot import read_table, read_tables
-from starmart.sources.warehouse import GOLD
-from tests.support import plan_of, settings
+from starmart.queries.sandbox import sandbox_with_stored_facts
+from starmart.reports.dashboard import Filters, dashboard_cells, slice_measures
+from starmart.sources.facts import facts_of
+from starmart.sources.snapshot import read_table
+from tests.support import counting_rows, fact, fill, plan_of, product, settings
 
 
 @pytest.fixture
@@ -34,17 +36,50 @@ def test_reports_read_only_the_columns_and_rows_they_need(plan):
     assert "GreaterThan(total_value,1000.00)" in plan("high_value_transactions")
 
 
-def test_dashboard_filters_reach_the_scan(spark, data_dir):
-    gold = read_tables(spark, str(data_dir / "sf0.001"), *GOLD)
+@pytest.fixture(scope="module")
+def stored(spark, data_dir):
+    """A warehouse with 30 months of facts, from January 2022."""
+    return sandbox_with_stored_facts(spark, str(data_dir / "sf0.1"), "gold_products")
+
+
+def test_dashboard_filters_reach_the_scan(spark, stored):
+    facts, products = stored.gold_transactions.read_with_month(), stored.gold_products.read()
     filters = Filters(regions=["Selvane"], first_day=date(2023, 4, 1), last_day=date(2023, 4, 30))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        for name in ("month_line", "cards"):
-            visual = visuals(*gold, filters)[name]
-            pushed = "".join(re.findall("PushedFilters: .*", plan_of(visual)))
+        for first_month, result in [
+            ("2023-01", dashboard_cells(facts, products, filters)),
+            ("2023-01", slice_measures(facts, products, {"april": filters})),
+            ("2023-04", filters.select(facts, products)),
+        ]:
+            (scan,) = re.findall("FileScan .*sales_month.*", plan_of(result))
+            months, pushed = scan.split("PartitionFilters")[1].split("PushedFilters")
+            assert f">= {first_month})" in months and "<= 2023-04)" in months
             assert "EqualTo(region,Selvane)" in pushed
             assert "GreaterThanOrEqual(transaction_datetime,2023-0" in pushed
 
 
+@pytest.mark.parametrize("publish", [publish_report_pack, publish_dashboard])
+def test_a_publication_reads_the_facts_once(spark, warehouse, tmp_path, publish):
+    fill(warehouse.gold_products, [product()])
+    fill(warehouse.gold_transactions, [fact(f"T{number}") for number in range(1000)])
+    with counting_rows(spark) as counted:
+        publish(warehouse, str(tmp_path / "published"))
+    assert 1000 <= counted["read"] < 1100
+
+
+def test_the_year_to_date_reads_the_facts_once(plan):
+    assert plan("sales_ytd").count("FileScan") == 1
+
+
+def test_a_key_lookup_skips_the_files_without_that_key(spark, stored):
+    facts = stored.gold_transactions
+    rare = facts.read().groupBy("customer_id").count().where("count = 1").first().customer_id
+    with counting_rows(spark) as counted:
+        assert len(facts_of(facts, "customer_id", rare).collect()) == 1
+        assert facts_of(facts, "product_id", "P41000x").collect() == []
+    assert counted["read"] < facts.read().count() / 8
+
+
 def test_rankings_are_trimmed_before_they_are_shuffled(plan):
     assert "TakeOrderedAndProject" in plan("top_products")
     assert re.search("WindowGroupLimit .*, Partial", plan("top_products_per_slice"))

@@ -19,10 +19,10 @@ LONG_EMAIL = "a" * 50 + "@mail.example"
 def test_a_sales_replay_undoes_no_correction_and_survives_a_rebuild(warehouse, tmp_path):
     landing = tmp_path / "in"
     negative = [sale_record(name, quantity=-2) for name in ("open", "stale", "corrected")]
-    deliver(landing, "a", [sale_record("stale")], day(1))
-    deliver(landing, "b", [*negative, sale_record("hopeless", quantity=0)], day(2))
-    deliver(landing, "c", [sale_record("corrected", quantity=7)], day(3))
-    run_sales_load(warehouse, str(landing), RUN_TIME)
+    deliveries = [[sale_record("stale")], [*negative, sale_record("hopeless", quantity=0)]]
+    deliveries.append([sale_record("corrected", quantity=7)])
+    for number, records in enumerate(deliveries, start=1):
+        run_sales_load(warehouse, deliver(landing, "a", records, day(number)), day(number))
 
     mended = repair_quantity(warehouse.sales_rejects.read())
     expected = [("corrected", 7), ("open", 2), ("stale", 2)]

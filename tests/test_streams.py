@@ -4,10 +4,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from starmart.plans.sales_load import land_sales
+from starmart import schemas
+from starmart.plans.refresh import Options
+from starmart.plans.sales_load import SalesOptions, land_sales
 from starmart.queries.sandbox import sandbox
-from starmart.runtime import run_together
+from starmart.runtime import literal_table, run_together
 from starmart.sources.landing import stream_landing_folder
 from starmart.streaming.alerts import HighValueNotices, OrphanRelease
 from starmart.streaming.inputs import LandingFolders
@@ -18,10 +21,13 @@ from tests.odd_snapshot import odd_tables, write_snapshot
 from tests.support import (
     Stop,
     assert_matches_sql,
+    counting_rows,
     day,
     deliver,
     rows,
+    sale,
     sale_record,
+    settings,
     sql_rows,
     values,
 )
@@ -56,7 +62,7 @@ def test_a_repeated_batch_changes_nothing(spark, snapshot):
     warehouse = sandbox(spark, snapshot, "gold_customers")
 
     def check(name, job_type):
-        job = job_type(warehouse)
+        job = job_type(warehouse, Options(SalesOptions(stamp_arrival=True)))
         stored = crash_after_last_write(job)
         result = Replay(spark, snapshot, deliveries=2).run(job)
         assert len(stored) == 3 and stored[1] == stored[2]
@@ -154,3 +160,26 @@ def test_a_file_is_streamed_however_old_it_is(spark, warehouse, tmp_path):
         query.stop()
     SalesIngest(warehouse).drain(stream)
     assert values(warehouse.sales_raw.read(), "transaction_id") == ["T1", "T2"]
+
+
+@pytest.mark.parametrize("job_type", [OrphanRelease, CorrectedRevenue])
+def test_a_small_batch_neither_rewrites_nor_shuffles_a_large_state(spark, warehouse, job_type):
+    one = literal_table(spark, [sale("T7", customer_id="C7")], schemas.SALES_RAW)
+    many = one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).withColumns(
+        {"transaction_id": F.concat(F.lit("T"), "n"), "customer_id": F.concat(F.lit("C"), "n")}
+    )
+    if job_type is OrphanRelease:
+        registered = many.withColumn("transaction_id", F.lit(None).cast("string"))
+        many, one = many.union(registered.where("n % 2 = 0")), registered.where("n = 7")
+        one = one.withColumn("insert_date", F.expr("insert_date + INTERVAL 1 DAY"))
+    job = job_type(warehouse)
+    job.store(many, "first")
+    before = {name: table.folders() for name, table in job.tables().items()}
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+        with counting_rows(spark) as counted:
+            job.store(one, "second")
+    assert counted["shuffled"] < 100
+    assert all(before[name].items() < job.tables()[name].folders().items() for name in before)
+    if job_type is OrphanRelease:
+        assert rows(job.result().dropna()) == [("T7", "C7", day(2), day(3))]
