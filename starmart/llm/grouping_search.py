@@ -28,7 +28,7 @@ class Island:
         return np.bincount(packing + 1, self.lengths, 1)[1:].astype(np.int64)
 
     def rank(self, packing: np.ndarray) -> tuple[int, int]:
-        """Less is better: first fewer bins, then fuller ones, which leaves others easier to empty."""
+        """Less is better: fewer bins, then fuller ones, which leave others easier to empty."""
         loads = self.loads(packing)
         return len(loads), -int(loads @ loads)
 

@@ -49,7 +49,7 @@ def _weight() -> Column:
 
 
 class _Join:
-    """The stored steps of one join: ``classes`` of all rows, contested ``sets``, their ``groups``."""
+    """One join's stored steps: ``classes`` of all rows, contested ``sets``, their ``groups``."""
 
     def __init__(
         self, texts: DataFrame, width: int, similarity: float, block_shingles: int, scratch: Scratch
@@ -92,8 +92,9 @@ class _Join:
         )
         hashed = texts.withColumn("text_hash", F.xxhash64("text")).select(row, "text")
         contested = hashed.join(wanted, "row", "left_semi")
+        schema = "fingerprint binary, shingles array<long>"
         return (
-            with_text_columns(contested, "text", shingle, "fingerprint binary, shingles array<long>")
+            with_text_columns(contested, "text", shingle, schema)
             .select("fingerprint", "shingles")
             .dropDuplicates(["fingerprint"])
             .withColumn("node", F.monotonically_increasing_id())
@@ -229,7 +230,9 @@ def jaccard_components(
     rows = _grouped(_texts(docs, key, text), shingle_words, similarity, block_shingles)
     firsts = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id"))
     return with_lookup(rows, "first", F.col("group"), firsts).select(
-        F.col("doc_id").alias(key), "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
+        F.col("doc_id").alias(key),
+        "n_shingles",
+        F.coalesce("first", "doc_id").alias("component_id"),
     )
 
 
@@ -281,4 +284,5 @@ def jaccard_join(
     with Scratch(spark, "jaccard") as scratch, freeing_shuffles(spark):
         join = _Join(_texts(docs, key, text), shingle_words, similarity, block_shingles, scratch)
         members = join.classes.select(F.col("doc_id").alias(key), "n_shingles", "fingerprint")
-        return SimilarityJoin(materialize(members, "classes"), materialize(join.all_links(), "links"))
+        links = materialize(join.all_links(), "links")
+        return SimilarityJoin(materialize(members, "classes"), links)

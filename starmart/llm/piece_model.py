@@ -54,7 +54,8 @@ def load_piece_model(path: str) -> PieceModel:
     fields = list(_fields(Path(path).read_bytes()))
     pieces = [dict(_fields(value)) for number, value in fields if number == 1]
     trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
-    model_type, marks_word_ends, has_bytes = trainer.get(3, UNIGRAM), trainer.get(24), trainer.get(35)
+    model_type = trainer.get(3, UNIGRAM)
+    marks_word_ends, has_bytes = trainer.get(24), trainer.get(35)
     types = [piece.get(3, NORMAL) for piece in pieces]
     if model_type not in (UNIGRAM, BPE) or not has_bytes:
         raise ValueError(f"{path} is not a unigram or BPE model with byte fallback")

@@ -66,7 +66,8 @@ def fit_url_model(examples: DataFrame, blocked: Column, *, smoothing: float = 0.
     bad_urls, good_urls = labelled.agg(*both).first()
     occurrences = labelled.select("blocked", F.explode("words").alias("word"))
     counts = materialize(occurrences.groupBy("word").agg(*both), "url-word-counts")
-    bad_words, good_words, vocabulary = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
+    totals = counts.agg(F.sum("bad"), F.sum("good"), F.count("*"))
+    bad_words, good_words, vocabulary = totals.first()
 
     def likelihood(count: str, total: int) -> Column:
         added = 2 * smoothing * total / (bad_words + good_words)

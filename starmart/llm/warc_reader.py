@@ -106,7 +106,7 @@ def _captures_of_companions(records: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: ``capture_id``, ``target_uri``, ``response``, ``requests``, ``metadata``.
+    """Per capture: ``capture_id``, ``target_uri``, ``response``, ``requests``, ``metadata``.
 
     A capture is a response, revisit or resource record, with the requests and metadata that
     WARC-Concurrent-To joins to it in either direction, from whichever file. Those are lists,

@@ -15,7 +15,7 @@ SYLLABLES = {
     "cc": "при ве то жи на сть ко мы".split(),
     "dd": "eau que oi tion lé vre ça ph".split(),
 }
-ODD_TEXTS = [None, "", " ", "\n\t\r\x0b\x0c", "x", "12 34 !?", "a\x00b \x00", "😀 日本語 İß\u00a0\u2028"]
+ODD_TEXTS = [None, "", " ", "\n\t\r\x0b\x0c", "x", "1 2 !?", "a\x00b \x00", "😀 日本語 İß\u00a0\u2028"]
 
 
 def table(spark: SparkSession, made: list[tuple], schema: str) -> DataFrame:

@@ -41,7 +41,8 @@ def brute_force_components(texts: list, width: int, similarity: float) -> list[t
     component = list(range(len(sets)))
     for i, j in brute_force_links(sets, similarity):
         low, high = sorted((component[i], component[j]))
-        component = [low if name == high else name for name in component] if low < high else component
+        if low < high:
+            component = [low if name == high else name for name in component]
     return [(number, len(sets[number]), name) for number, name in enumerate(component)]
 
 
@@ -74,7 +75,10 @@ def test_components_equal_brute_force(spark, width, similarity, block):
     texts = tangled_corpus(width)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = jaccard_components(
-            texts_table(spark, texts), shingle_words=width, similarity=similarity, block_shingles=block
+            texts_table(spark, texts),
+            shingle_words=width,
+            similarity=similarity,
+            block_shingles=block,
         )
         assert rows(found) == brute_force_components(texts, width, similarity)
 

@@ -20,7 +20,7 @@ def brute_force_counts(text: str | None) -> tuple:
     words, lines = WORD.findall(text), list(filter(WORD.search, text.split("\n")))
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

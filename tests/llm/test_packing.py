@@ -38,11 +38,12 @@ def count_valid_sequences(packed, capacity: int) -> int:
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_exactly_the_tokenizers_ids(spark, file):
     rng = random.Random(0)
-    tokens = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "\x7f", "'s", "'", "the"]
-    tokens += ["é", "€", "の", "12", "?!", "<|endoftext|>"]
+    tokens = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "\x7f", "'s", "'"]
+    tokens += ["the", ".", ")", "é", "€", "の", "12", "?!", "<|endoftext|>"]
     texts = ["".join(rng.choices(tokens, k=rng.randrange(30))) for _ in range(2000)]
     texts += [*ODD_TEXTS, prose(rng, 60_000), "z" * 50_000]
-    pieces = tokenize_into_pieces(texts_table(spark, texts), tokenizer_file(file), capacity=16, end_id=0)
+    docs = texts_table(spark, texts)
+    pieces = tokenize_into_pieces(docs, tokenizer_file(file), capacity=16, end_id=0)
     assert rows(pieces) == expected_pieces(list(enumerate(texts)), file, 16)
 
 

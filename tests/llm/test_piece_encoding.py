@@ -56,7 +56,7 @@ def unigram_model(path: Path, scores: dict[str, float], byte_fallback: bool = Tr
     pieces = [piece("<unk>", 0, UNKNOWN), *(piece(f"<0x{n:02X}>", 0, BYTE) for n in range(256))]
     pieces += [piece(spelling, score, NORMAL) for spelling, score in scores.items()]
     trainer = b"\x12\x03\x98\x02%c" % byte_fallback
-    spaces = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+    spaces = dict(add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True)
     normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc", **spaces).serialized_model_proto()
     path.write_bytes(b"".join(pieces) + normaliser + trainer)
     return str(path)
@@ -83,24 +83,27 @@ def test_the_query_on_the_sample(spark, data_dir, library):
     folder = str(data_dir / "sf0.01")
     texts = dict(rows(queries.read_corpus_table(spark, folder, "documents"), "doc_id", "text"))
     encoded = queries.sentencepiece_ids(spark, folder).collect()
-    assert {row.doc_id: row.ids for row in encoded} == {k: library.encode(v) for k, v in texts.items()}
+    expected = {key: library.encode(text) for key, text in texts.items()}
+    assert {row.doc_id: row.ids for row in encoded} == expected
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in encoded)
 
 
 def test_round_trip_of_odd_rows_with_clashing_columns(spark, transducer):
     texts = [*ODD_TEXTS * 2, "  two  spaces ", prose(random.Random(2), 200_000)]
-    docs = table(spark, [(None, text, "old") for text in texts], "doc_id long, text string, ids string")
+    made = [(None, text, "old") for text in texts]
+    docs = table(spark, made, "doc_id long, text string, ids string")
     back = decode_pieces(encode_pieces(docs, transducer, verify=True), transducer, text="decoded")
     same = F.col("text").eqNullSafe(F.col("decoded")) & F.col("round_trip")
     assert back.where(same).count() == len(texts)
-    assert not encode_pieces(texts_table(spark, ["a▁b"]), transducer, verify=True).first().round_trip
+    marked = texts_table(spark, ["a▁b"])
+    assert not encode_pieces(marked, transducer, verify=True).first().round_trip
     assert encode_pieces(texts_table(spark, [None]), transducer).first().ids is None
     assert encode_pieces(texts_table(spark, []), transducer).count() == 0
 
 
 def test_ids_that_stand_for_nothing_and_broken_bytes(spark, transducer, library):
     hello = library.encode("Hello world")
-    made = [(0, [1, *hello, 2]), (1, [None, -1, *hello, 32_000]), (2, [3 + 0xC3]), (3, []), (4, None)]
+    made = list(enumerate([[1, *hello, 2], [None, -1, *hello, 32_000], [3 + 0xC3], [], None]))
     decoded = decode_pieces(table(spark, made, "number int, ids array<int>"), transducer)
     assert [text for _, text in rows(decoded, "number", "text")] == [
         *["Hello world"] * 2,

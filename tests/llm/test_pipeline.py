@@ -24,7 +24,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     made += [(100 + n, junk(rng, 80, SYLLABLES[name]), name) for n, name in enumerate(languages)]
     made += [(200, None, "aa"), (201, "", None), (202, "123 456", "aa")]
     made += [(300, made[0][1], "aa"), (301, edited(rng, made[2][1], 2), "aa"), made[4]]
-    made += [(400, f"{prose(rng, 150)} password=abcdef12 ka", None), (None, prose(rng, 90_000), "aa")]
+    made += [(400, f"{prose(rng, 150)} password=abcdef12 ka", None)]
+    made += [(None, prose(rng, 90_000), "aa")]
     labels = [(n, int(n < 100)) for n in [*range(40), *range(100, 140)]]
     table(spark, labels, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     clashing = dict.fromkeys(["score", "findings", "document", "length", "odd.name"], F.lit("mine"))
@@ -47,10 +48,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids_of(corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))) == ids_of(docs)
 
 
-@pytest.mark.parametrize(
-    "name, count",
-    [("language_id", 2), ("quality_classifier", 4), ("near_duplicates", 3), ("secret_scan", 4), ("packing", 4)],
-)
+@pytest.mark.parametrize("name, count", list(zip(dict(corpus_pipeline.STAGES), [2, 4, 3, 4, 4])))
 def test_every_stage_takes_nulls_and_repeated_rows(spark, tmp_path, name, count):
     table(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     docs = table(spark, [(None, None), (1, ""), (2, "word"), (2, "word")], DOCUMENTS)

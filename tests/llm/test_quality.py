@@ -50,7 +50,8 @@ def test_the_gradient_matches_finite_differences():
 
     for name, slope in network.gradient(*batch, labels)._asdict().items():
         step = 1e-7 * rng.normal(size=slope.shape)
-        ahead, behind = (network._replace(**{name: getattr(network, name) + s}) for s in (step, -step))
+        moved = (getattr(network, name) + change for change in (step, -step))
+        ahead, behind = (network._replace(**{name: parameter}) for parameter in moved)
         assert (loss(ahead) - loss(behind)) / 2 == pytest.approx((slope * step).sum(), rel=1e-3)
 
 
@@ -84,7 +85,12 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark, network):
 
 @pytest.mark.parametrize(
     "labels, bound, expected",
-    [([], 9, 0.5), ([(0, 1), (1, 1)], 9, 0.75), ([(0, 1), (1, 1)], 1, 2 / 3), ([(0, 1), (0, 0)], 9, 1 / 3)],
+    [
+        ([], 9, 0.5),
+        ([(0, 1), (1, 1)], 9, 0.75),
+        ([(0, 1), (1, 1)], 1, 2 / 3),
+        ([(0, 1), (0, 0)], 9, 1 / 3),
+    ],
 )
 def test_without_both_labels_every_text_gets_the_base_rate(spark, labels, bound, expected):
     network = fit(spark, ["a", "b"], labels, max_documents=bound)

@@ -40,7 +40,8 @@ def brute_force(text: str | None) -> tuple:
 
 def test_the_query_equals_brute_force(spark, tmp_path):
     rng = random.Random(0)
-    tokens = ["ToKen", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "Z9" * 4, "0af3" * 3, "😀"]
+    tokens = ["ToKen", "api_key", "ſecret", "=", ": ", '"', " ", "\n"]
+    tokens += ["AKIA", "Z9" * 4, "0af3" * 3, "😀"]
     texts = ["".join(rng.choices(tokens, k=40)) for _ in range(500)]
     texts += [*ODD_TEXTS, "token=token: abcdefgh", "é " * 500_000 + "passwd=abcdef", "a" * 100_000]
     texts_table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -100,7 +101,8 @@ def test_added_kinds_and_overlapping_findings_are_redacted(spark, ledger):
 def test_hot_copies_clashing_columns_and_an_empty_table(spark, ledger):
     assert find_secrets(texts_table(spark, []), ledger).count() == 0
     made = [(None, "token=abcdef", "mine", "too", "old")] * 300
-    docs = table(spark, made, "doc_id long, text string, blob string, found string, findings string")
+    schema = "doc_id long, text string, blob string, found string, findings string"
+    docs = table(spark, made, schema)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = find_secrets(docs, ledger)
         assert rows(found.select("blob", "found", F.size("findings"))) == [("mine", "too", 1)] * 300

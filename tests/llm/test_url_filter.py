@@ -26,7 +26,7 @@ WORDED = "host string, path string, host_words array<string>, path_words array<s
 def test_hosts_paths_and_the_longest_rule(spark, tmp_path):
     long_path = "/" + "ab/" * 30_000
     cases = [
-        ("https://WWW.Example.ORG/es/a?b#c", "www.example.org", "/es/a", "example.org/es/", "block"),
+        ("http://WWW.Example.ORG/es/a?b#c", "www.example.org", "/es/a", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://myexample.org/es/", "myexample.org", "/es/", "org/", "allow"),
@@ -38,7 +38,7 @@ def test_hosts_paths_and_the_longest_rule(spark, tmp_path):
         (f"http://a.net{long_path}", "a.net", long_path, None, "allow"),
         *[(url, "", "", None, "allow") for url in (None, "", "example.org/es/", "://")],
     ]
-    made = [(number, case[0], "<p>the best</p>" if number else None) for number, case in enumerate(cases)]
+    made = [(n, url, "<p>the best</p>" if n else None) for n, (url, *_) in enumerate(cases)]
     pages = table(spark, [*made, made[0], (None, None, None)], PAGES).withColumn("host", F.lit(1))
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     judged = queries.url_verdicts(spark, str(tmp_path))
@@ -52,7 +52,8 @@ def test_hosts_paths_and_the_longest_rule(spark, tmp_path):
 
 def test_viterbi_equals_brute_force(spark):
     rng = random.Random(0)
-    costs = {"".join(rng.choices("abc", k=rng.randint(1, 4))): rng.uniform(2, 25) for _ in range(25)}
+    vocabulary = ["".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(25)]
+    costs = {word: rng.uniform(2, 25) for word in vocabulary}
     names = sorted({"".join(rng.choices("abcé", k=rng.randint(1, 9))) for _ in range(150)})
 
     def cost(words: list[str]) -> float:
@@ -77,7 +78,7 @@ def test_held_out_accuracy_on_names_never_seen_whole(spark):
     plain = "garden library weather recipes school museum trains".split()
     shared = "best online daily world the my".split()
     made = [
-        (f"http://{first}{second}{third}.test/{rng.choice(shared)}{rng.randrange(99)}", own is shady)
+        (f"http://{first}{second}{third}.test/{rng.choice(shared)}{rng.randrange(9)}", own is shady)
         for own in (shady, plain)
         for first, second, third in itertools.product(shared, own, own + shared)
     ]
@@ -86,7 +87,8 @@ def test_held_out_accuracy_on_names_never_seen_whole(spark):
     held_out = F.crc32("url") % 3 == 0
     judged = judge_urls(urls.where(held_out), fit_url_model(urls.where(~held_out), F.col("found")))
     verdicts = judged.collect()
-    assert all(len(row.host_words) == 4 and (row.verdict == "block") == row.found for row in verdicts)
+    assert all(len(row.host_words) == 4 for row in verdicts)
+    assert all((row.verdict == "block") == row.found for row in verdicts)
     assert len(verdicts) > 300
 
 

@@ -59,7 +59,8 @@ def test_the_sample_comes_back_byte_for_byte(spark, data_dir, tmp_path):
     pages = queries.read_corpus_table(spark, str(data_dir / "sf0.01"), "pages")
     write_warc(pages, str(tmp_path / "out"), CAPTURED, min_revisit_bytes=1 << 30, pages_per_file=40)
     captures = assemble_captures(read_warc(spark, str(tmp_path / "out")))
-    back = metadata_field("page_id").cast("long"), "target_uri", F.col("response.payload").cast("string")
+    html = F.col("response.payload").cast("string")
+    back = metadata_field("page_id").cast("long"), "target_uri", html
     assert rows(captures.select(*back)) == rows(pages)
 
 
