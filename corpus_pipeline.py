@@ -41,7 +41,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80 percent equal five-word shingles, keep the one with the least id."""
+    """Of documents linked by 80 percent equal five-word shingles, keep that with the least id."""
     return drop_near_duplicates(spread(docs))
 
 
