@@ -31,7 +31,7 @@ def _catalogue(purchases: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _pairs(histories: DataFrame, reach: int) -> DataFrame:
-    """How many ``times`` a ``rank`` is within ``reach`` of a ``partner`` in customers' histories."""
+    """How many ``times`` a ``rank`` is within ``reach`` of a ``partner`` in a history."""
     place = F.col("place") + 1
     first = F.greatest(place - reach, F.lit(1))
     around = F.slice("ranks", first, place + reach - first + 1)

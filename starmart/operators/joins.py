@@ -31,7 +31,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def _bloom_filtered(large: DataFrame, partner: DataFrame, key: str) -> DataFrame:
-    """Filter by a broadcast table of bounded size, in which each key sets three bits of one word."""
+    """Filter by a broadcast table of bounded size, where each key sets three bits of one word."""
     word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
     places = [F.shiftright(F.xxhash64(key), shift).bitwiseAND(63) for shift in (32, 40, 48)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), p.cast("int")) for p in places]

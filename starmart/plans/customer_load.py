@@ -109,7 +109,8 @@ def _merge_batch(
 
 def _completed_tasks(warehouse: Warehouse) -> Location:
     """The folder of the markers of the batch that is not yet recorded."""
-    return warehouse.root / "control/customer_tasks" / intake.next_batch(warehouse.customer_file_log)
+    batch = intake.next_batch(warehouse.customer_file_log)
+    return warehouse.root / "control/customer_tasks" / batch
 
 
 def customer_load_tasks(

@@ -36,9 +36,8 @@ def block_pairs(baskets: DataFrame, block: int) -> DataFrame:
     tasks = shuffle_width(baskets.sparkSession)
     starts = F.sequence(F.lit(1), F.array_size("products"), F.lit(block))
     parts = F.transform(starts, lambda start: F.slice("products", start, block))
-    blocks = baskets.select(
-        "basket", "copies", F.size(starts).alias("blocks"), F.posexplode(parts).alias("own", "items")
-    ).repartition(tasks, "basket", "own")
+    numbered = F.size(starts).alias("blocks"), F.posexplode(parts).alias("own", "items")
+    blocks = baskets.select("basket", "copies", *numbered).repartition(tasks, "basket", "own")
 
     def side(name: str, first: Column, last: Column) -> DataFrame:
         tiled = blocks.withColumn("other", F.explode(F.sequence(first, last)))

@@ -263,7 +263,7 @@ class MonthlyTable(Table):
                 self._rewrite(changed_bytes, changes, combine)
 
     def _rewrite(self, changed_bytes: dict[str, int], changes: DataFrame, combine: Combine) -> None:
-        """Rewrite these months. The least changed, whose keys can be broadcast, are not shuffled."""
+        """Rewrite the months. The least changed, whose keys fit a broadcast, are not shuffled."""
         months, stored_months = changed_bytes.keys(), self.month_folders().keys()
         lightest = sorted(months, key=changed_bytes.get)
         totals = accumulate(map(changed_bytes.get, lightest))

@@ -148,7 +148,8 @@ class OrphanRelease(StreamJob):
             released = (
                 lookup(waiting, registered, key, spread_by=spread_by, how="inner")
                 .where(F.isnull("released_at") | (F.col("known_since") < F.col("released_at")))
-                .select("transaction_id", key, "held_since", F.col("known_since").alias("released_at"))
+                .drop("released_at")
+                .withColumnRenamed("known_since", "released_at")
             )
             self.held.upsert_batch(batch, new.where(_had_to_wait()).unionByName(released))
             self.known.upsert_batch(batch, registered)

@@ -140,7 +140,8 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     yield totals
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
-    newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    newest_first = stages.iterator()
     while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 

@@ -17,7 +17,9 @@ OLD_YEAR, NEW_YEAR, DECEMBER = datetime(2023, 12, 31, 23, 59, 59), day(1, 1, 202
 FIRST_LOAD, SECOND_LOAD, THIRD_LOAD = datetime(2025, 1, 31, 23, 59, 59), day(1, 2), day(1, 3)
 DAY = 86_400
 
-FACT_COLUMNS = "customer_id product_id quantity price discount total_value region transaction_datetime"
+FACT_COLUMNS = (
+    "customer_id product_id quantity price discount total_value region transaction_datetime"
+)
 FACTS = {
     "T1": ("C1", "P1", 1, 1000, 0, 1000, "X", OLD_YEAR),
     "T2": ("C1", "P2", 1, "1010.11", "0.01", 1001, "X", NEW_YEAR),
@@ -85,7 +87,11 @@ EXPECTED = {
     "sales_by_customer_region": (
         "true",
         "*",
-        [(None, None, None, 3), ("A", "Audio", 1001.5, 1), ("A", "Optics", Decimal("1000.0089"), 2)],
+        [
+            (None, None, None, 3),
+            ("A", "Audio", 1001.5, 1),
+            ("A", "Optics", Decimal("1000.0089"), 2),
+        ],
     ),
     "top_product_names": ("true", "*", [("Kettle", Decimal("2001.5089"), 1)]),
     "monthly_sales_recomputed": (
@@ -170,7 +176,11 @@ EXPECTED = {
     "discount_response": (
         "true",
         "*",
-        [("P1", 2, approx(1), approx(4), approx(1)), ("P2", 1, *[None] * 3), ("P9", 1, *[None] * 3)],
+        [
+            ("P1", 2, approx(1), approx(4), approx(1)),
+            ("P2", 1, None, None, None),
+            ("P9", 1, None, None, None),
+        ],
     ),
     "fact_layout_correction": (
         "true",
@@ -284,10 +294,14 @@ def snapshot(tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", EXPECTED)
 def test_query_by_hand(spark, snapshot, name):
     condition, columns, expected = EXPECTED[name]
-    assert rows(named_queries()[name](spark, snapshot).where(condition), *columns.split()) == expected
+    result = named_queries()[name](spark, snapshot)
+    assert rows(result.where(condition), *columns.split()) == expected
 
 
 def test_the_usual_spelling_is_the_most_used_and_then_the_least(spark):
     regions = ["Lower Ombry", "Lower Ombry", "lower  ombry ", "b", "B", "Alone", None]
     facts = literal_table(spark, [fact(region=name) for name in regions], schemas.GOLD_TRANSACTIONS)
-    assert rows(region_spellings(facts)) == [("b", "B", 1, 10), ("lower  ombry ", "Lower Ombry", 1, 10)]
+    assert rows(region_spellings(facts)) == [
+        ("b", "B", 1, 10),
+        ("lower  ombry ", "Lower Ombry", 1, 10),
+    ]
