@@ -23,6 +23,7 @@ from starmart.runtime import Scratch, spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
+LETTER = r"\p{L}"
 
 NGRAM_BYTES = (2, 4)
 FEATURE_BITS = 16
@@ -98,17 +99,15 @@ class LanguageModel:
         return np.exp(-margins) @ for_plus.T + np.exp(margins) @ for_minus.T
 
 
-def _training_sample(examples: DataFrame, texts_per_language: int) -> tuple[list[str], DataFrame]:
-    """The languages, and about so many texts of each with its number in ``language``."""
-    sizes = sorted(examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+def _training_sample(examples: DataFrame, texts_per_language: int) -> DataFrame:
+    """About so many distinct texts with a letter of each language."""
+    sizes = examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    languages = [language for language, _ in sizes]
-    rates = F.lit([texts_per_language / size for _, size in sizes]).cast("array<double>")
-    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    rates = [F.when(F.col("lang") == name, texts_per_language / size) for name, size in sizes]
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
-    numbered = examples.select(number.cast("int").alias("language"), "text")
-    return languages, numbered.where(draw < F.get(rates, "language"))
+    drawn = examples.where(draw < F.coalesce(*rates, F.lit(0.0)))
+    return drawn.where(F.col("text").rlike(LETTER)).distinct()
 
 
 def _count_ngrams(sample: DataFrame, languages: int) -> np.ndarray:
@@ -174,18 +173,19 @@ def fit_language_model(
     """Learn the languages in ``label`` from whole texts.
 
     Each language contributes about ``texts_per_language`` rows, chosen by the hash of the text, or
-    all that it has. Rows without a label or without a letter teach nothing; repeated rows count
-    each time. With no usable row, the model knows no language.
+    all that it has. Rows without a label or without a letter teach nothing, and copies of a text
+    count once. With no usable row, the model knows no language.
     """
     examples = labelled.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
-    usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages, sample = _training_sample(usable, texts_per_language)
-    code = codewords(len(languages))
-    model = LanguageModel(tuple(languages), code, np.zeros((FEATURES, 0), np.float32), abs(code))
-    if len(languages) < 2:
-        return model
     with Scratch(labelled.sparkSession, "language-sample") as scratch:
-        sample = spread(scratch.store(sample))
+        drawn = scratch.store(_training_sample(examples.dropna(subset="lang"), texts_per_language))
+        languages = tuple(sorted(name for (name,) in drawn.select("lang").distinct().collect()))
+        code = codewords(len(languages))
+        model = LanguageModel(languages, code, np.zeros((FEATURES, 0), np.float32), abs(code))
+        if len(languages) < 2:
+            return model
+        number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
+        sample = spread(drawn.select(number.alias("language"), "text"))
         weights = _bit_weights(_count_ngrams(sample, len(languages)), code)
         return _calibrate(replace(model, weights=weights), sample)
 
@@ -207,7 +207,7 @@ def identify_languages(
     def decode(texts: pa.Array) -> list:
         nearness = np.zeros((len(texts), len(names)))
         nearness[:, :known] = 1 / (model.losses(model.margins(texts)) + 1e-30)
-        lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+        lettered = pc.match_substring_regex(texts, LETTER).fill_null(False)
         decided = lettered.to_numpy(zero_copy_only=False) & (known > 0)
         leaders = np.argsort(-nearness, axis=1, kind="stable")[:, :2]
         first, second = np.take_along_axis(nearness, leaders, axis=1).T
