@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.jaccard_join import drop_near_duplicates
-from starmart.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from starmart.llm.language import LETTER, UNDETERMINED, fit_language_model, identify_languages
 from starmart.llm.quality import fit_quality_network, score_quality
 from starmart.llm.queries import packing_plan, read_corpus_table
 from starmart.llm.secret_scan import BlobLedger, find_secrets, redacted
@@ -29,7 +29,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     model = fit_language_model(docs)
     judged = identify_languages(_wrapped(spread(docs)), model)
     identified = (F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")
-    kept = identified if model.languages else F.col("text").rlike(r"\p{L}")
+    kept = identified if model.languages else F.col("text").rlike(LETTER)
     return judged.where(kept).select("document.*")
 
 
