@@ -65,7 +65,9 @@ def gold_integrity(facts: DataFrame, customers: DataFrame, products: DataFrame)
         key_rule = bad_keys.agg(F.lit(f"{key}_key"), count_sum("occurrences"))
         return count_violations(rows, rules).union(key_rule)
 
-    flagged = gold.flag_orphans(facts, customers, products)
+    # A repeated dimension key must not multiply the facts that refer to it.
+    keys = customers.select("customer_id").distinct(), products.select("product_id").distinct()
+    flagged = gold.flag_orphans(facts, *keys)
     fact_rules = [*gold.fact_constraints(time="transaction_datetime"), *gold.foreign_key_rules()]
     checks = {
         "gold_transactions": check(flagged, "transaction_id", fact_rules),

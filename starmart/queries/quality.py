@@ -99,6 +99,12 @@ def gold_integrity_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return gold_integrity(*read_tables(spark, snapshot_dir, *GOLD))
 
 
+def restored_integrity_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How many rows break each constraint in a star that was put together from loose files."""
+    names = ("restored_transactions", "restored_customers", "restored_products")
+    return gold_integrity(*read_tables(spark, snapshot_dir, *names))
+
+
 def primary_key_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The null and repeated keys among raw sales, raw customers and the products in silver."""
     tables = read_tables(spark, snapshot_dir, "sales_raw", "customers_raw", "silver_sales")

@@ -13,9 +13,11 @@ WITH silver_sales AS (
            count(*) FILTER ('quantity_range' IN broken) AS quantity_range,
            count(*) FILTER ('discount_range' IN broken) AS discount_range,
            count(*) FILTER ('total_value_range' IN broken) AS total_value_range,
-           count(*) FILTER (customer_id NOT IN (SELECT customer_id FROM gold_customers))
+           count(*) FILTER (customer_id NOT IN (
+               SELECT customer_id FROM gold_customers WHERE customer_id IS NOT NULL))
                AS customer_id_unknown,
-           count(*) FILTER (product_id NOT IN (SELECT product_id FROM gold_products))
+           count(*) FILTER (product_id NOT IN (
+               SELECT product_id FROM gold_products WHERE product_id IS NOT NULL))
                AS product_id_unknown,
            count(*) FILTER (copies <> 1) AS transaction_id_key
     FROM (

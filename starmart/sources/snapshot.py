@@ -1,7 +1,7 @@
 """Snapshots: read-only exports of a warehouse, one ``<table>.parquet`` per table in one folder.
 
-Besides the eight tables, a snapshot holds the two landing folders as tables with a row per file.
-The root of a live warehouse can stand in for a snapshot, except for those two.
+Besides the eight tables, a snapshot holds the two landing folders as tables with a row per file,
+and may hold a second, restored star. The root of a live warehouse can stand in for the eight.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,9 @@ SNAPSHOT_SCHEMAS = {
     "gold_customers": schemas.GOLD_CUSTOMERS,
     "gold_products": schemas.GOLD_PRODUCTS,
     "gold_transactions": schemas.GOLD_TRANSACTIONS,
+    "restored_customers": schemas.GOLD_CUSTOMERS,
+    "restored_products": schemas.GOLD_PRODUCTS,
+    "restored_transactions": schemas.GOLD_TRANSACTIONS,
 }
 
 
