@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -123,27 +123,26 @@ def store_new_sales(
     """
     mark = read_watermark(warehouse.etl_metadata.read())
     new_rows = options.repaired(_raw_since(warehouse, mark, before))
-    if new_rows.isEmpty():
-        log.info("No raw sales after %s", mark)
-        return LoadCounts(0, 0, 0, 0, 0, None)
 
-    spark, observation = warehouse.spark, Observation()
-    valid = sales.split_sales(new_rows, options.extra_rules).passed
+    metrics = sales.load_metrics(new_rows, extra_rules=options.extra_rules).first().asDict()
+    counts = LoadCounts(**metrics)
+    log.info("Raw sales after %s: %s", mark, counts)
+    if not counts.input_rows:
+        return counts
+
+    spark = warehouse.spark
+    valid, invalid = sales.split_sales(new_rows, options.extra_rules)
     changes = stamp_audit(sales.collapse_batch(valid), run_time)
-    invalid = sales.counted_rejects(new_rows, observation, options.extra_rules)
     rejects = sales.reject_records(invalid, run_time)
     run_together(
         spark,
         lambda: warehouse.silver_sales.upsert(changes, sales.upsert_sales),
         lambda: warehouse.sales_rejects.write_batch(run_name(mark), rejects),
     )
-    metrics = observation.get
-    metrics["last_insert_date"] = datetime.fromisoformat(metrics["last_insert_date"])
-    log.info("Raw sales after %s: %s", mark, metrics)
     # The promotion takes this entry to mean that silver holds the load.
     entry = literal_table(spark, [{"run_time": run_time, **metrics}], schemas.LOAD_LOG)
     warehouse.sales_load_log.write_batch(run_name(mark), entry)
-    return LoadCounts(**metrics)
+    return counts
 
 
 def load_new_sales(
