@@ -23,12 +23,13 @@ def _fates(
     broken = error_text(sorted(fact_constraints(unit), key=lambda rule: rule.message))
     reason = F.coalesce(F.nullif(broken, F.lit("")), F.lit("orphan"))
     # A correction does not change a fact's customer or product, so those are not compared.
-    terms = ("quantity", "discount", "price", "region")
-    as_sold = F.struct(*[F.col("sent")[name].alias(name) for name in (*terms, "date")])
-    as_booked = F.struct(*terms, F.col("transaction_datetime").alias("date"))
+    sent = F.col("sent")
+    price = sent["price"].cast(schemas.GOLD_PRICE)
+    as_sold = F.struct(sent["quantity"], sent["discount"], price, sent["region"], sent["date"])
+    as_booked = F.struct("quantity", "discount", "price", "region", "transaction_datetime")
     outcome = (
-        F.when(~F.col("sent").eqNullSafe(F.col("in_silver")), PENDING)
-        .when(F.col("sent") == F.col("in_quarantine"), HELD)
+        F.when(~sent.eqNullSafe(F.col("in_silver")), PENDING)
+        .when(sent == F.col("in_quarantine"), HELD)
         .when(as_sold == F.col("in_gold"), BOOKED)
         .otherwise(PENDING)
     )
