@@ -94,9 +94,11 @@ def lookup(
 
     pieces_by_hash = F.create_map(*[F.lit(n).cast("long") for pair in hot.items() for n in pair])
     pieces = F.coalesce(F.try_element_at(pieces_by_hash, key_hash), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    # Longer than any of the caller's names, so that it replaces none.
+    salt = "_salt" + "_" * max(map(len, rows.columns))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), pieces))
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
 
 
 def with_group_value(
