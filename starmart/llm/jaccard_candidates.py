@@ -37,6 +37,17 @@ def needs(prints: np.ndarray, sizes: np.ndarray, bands: SizeBands) -> pa.Array:
     return list_array(entries, bounds_of(np.bincount(rows, minlength=len(sizes))))
 
 
+def count_unshared(entries: DataFrame, holder: str, name: str) -> DataFrame:
+    """For each ``holder``, the values of ``key`` that no other has. Hot keys collapse in tasks."""
+    return (
+        entries.groupBy("key")
+        .agg(F.min(holder).alias(holder), F.max(holder).alias("last"))
+        .where(F.col(holder) == F.col("last"))
+        .groupBy(holder)
+        .agg(F.count("*").alias(name))
+    )
+
+
 def free_units(texts: DataFrame, width: int, bands: SizeBands) -> DataFrame:
     """For each ``member``, the number of its subsets that no other set has: ``free``."""
 
@@ -50,15 +61,8 @@ def free_units(texts: DataFrame, width: int, bands: SizeBands) -> DataFrame:
                 keys = cut.signature[filled].view(np.int64)
                 yield pa.record_batch({"key": keys, "member": names[cut.segment_member[filled]]})
 
-    return (
-        texts.select("text")
-        .mapInArrow(subsets_of, "key long, member long")
-        .groupBy("key")
-        .agg(F.min("member").alias("member"), F.max("member").alias("last"))
-        .where(F.col("member") == F.col("last"))
-        .groupBy("member")
-        .agg(F.count("*").alias("free"))
-    )
+    subsets = texts.select("text").mapInArrow(subsets_of, "key long, member long")
+    return count_unshared(subsets, "member", "free")
 
 
 def _index_entries(sets: DataFrame, bands: SizeBands) -> DataFrame:

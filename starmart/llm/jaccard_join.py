@@ -5,7 +5,8 @@ compared. No link is lost and nothing is capped; shingles are compared as 64-bit
 
 Candidate groups are verified in tiles of bounded size, so a group of any size spreads over many
 tasks. To find components, a tile passes on only a spanning forest of its links. A large group is
-first verified block by block; what that has connected is not compared again across blocks.
+first verified block by block. Only the sets that this leaves outside its largest component, and that
+share enough shingles with other sets to have a link at all, are then compared across blocks.
 """
 
 from collections.abc import Callable
@@ -18,7 +19,13 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import binary_array, list_array, list_values
 from starmart.llm.frames import freeing_shuffles, unused_name, with_lookup, with_text_columns
-from starmart.llm.jaccard_candidates import NEEDS, candidate_groups, free_units, needs
+from starmart.llm.jaccard_candidates import (
+    NEEDS,
+    candidate_groups,
+    count_unshared,
+    free_units,
+    needs,
+)
 from starmart.llm.segments import SizeBands
 from starmart.llm.shingles import fingerprints, least_connected, shingle_sets, similar_sets
 from starmart.operators.components import connected_components
@@ -144,7 +151,7 @@ class _Join:
 
     def all_links(self) -> DataFrame:
         tiles = self._tiles(self.groups.withColumnRenamed("probing", "leading"))
-        return self._verify(tiles, forest=False).distinct()
+        return self._verify(tiles, forest=False).where(F.col("one") < F.col("other")).distinct()
 
     def components(self) -> DataFrame:
         """Each linked fingerprint, ``node``, with the least of its component, ``root``."""
@@ -165,32 +172,51 @@ class _Join:
         more = self._verify(self._tiles(unsettled), forest=True)
         return connected_components(more.union(roots), "one", "other")
 
+    def _reach(self, nodes: DataFrame) -> DataFrame:
+        """Per set, the ``reach``: the size of the largest set that could be similar to it.
+
+        Shingles that no other set has are in no intersection, and use up the allowed difference.
+        """
+        sets, least = self.sets.join(nodes, "node", "left_semi"), self.bands.least
+        own = count_unshared(sets.select("node", F.explode("shingles").alias("key")), "node", "own")
+        shared = F.col("size") - F.coalesce("own", F.lit(0))
+        together = F.floor(shared * (least.numerator + least.denominator) / least.numerator)
+        return (
+            sets.select("node", "fingerprint", F.size("shingles").alias("size"))
+            .join(own, "node", "left")
+            .select("node", "fingerprint", (together - F.col("size")).alias("reach"))
+        )
+
     def _unsettled(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """Mark as ``leading`` the members that must still be compared with their whole group.
 
         A missing link has a probing end, and an end outside the group's largest component. So
         either kind of member will do, and the lighter kind is taken.
         """
-        named = members.join(self.sets.select("node", "fingerprint"), "node")
+        members = self.scratch.store(members)
+        named = members.join(self._reach(members.select("node")), "node")
         labelled = self.scratch.store(
-            with_lookup(named, "root", F.col("fingerprint"), roots).select(
-                "anchor", "node", "size", "probing", F.coalesce("root", "fingerprint").alias("root")
-            )
+            named.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+            .withColumn("root", F.coalesce("root", "fingerprint"))
+            .drop("fingerprint")
         )
         cores = (
             labelled.groupBy("anchor", "root")
             .agg(
                 F.sum(_weight()).alias("weight"),
                 F.sum(F.when(F.col("probing"), _weight())).alias("probing"),
+                F.min("size").alias("smallest"),
             )
             .groupBy("anchor")
             .agg(
                 F.max_by("root", "weight").alias("core"),
                 (F.sum("probing") < F.sum("weight") - F.max("weight")).alias("few_probes"),
+                F.min("smallest").alias("smallest"),
             )
         )
         outside = F.col("root") != F.col("core")
-        leading = F.when(F.col("few_probes"), F.col("probing")).otherwise(outside)
+        open_ended = F.when(F.col("few_probes"), F.col("probing")).otherwise(outside)
+        leading = open_ended & (F.col("reach") >= F.col("smallest"))
         marked = lookup(labelled, self.scratch.store(cores), "anchor", spread_by="node")
         return marked.select("anchor", "node", "size", leading.alias("leading"))
 

@@ -16,7 +16,7 @@ from starmart.llm.jaccard_join import drop_near_duplicates, jaccard_components,
 from starmart.llm.segments import SizeBands, allocate
 from starmart.llm.shingles import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table, texts_table
-from tests.support import rows, settings
+from tests.support import counting_rows, rows, settings
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -149,5 +149,17 @@ def test_ties_null_and_repeated_keys_long_texts_and_clashing_columns(spark):
     assert rows(kept, "doc_id", "identity") == [(key, "mine") for key in (None, 1, 3, 7, 8, 9, 9)]
 
 
+def test_a_large_group_just_below_the_threshold_is_not_compared_across_blocks(spark):
+    template = prose(random.Random(4), 64)
+    texts = [f"{template} {' '.join(f'{n}w{i}' for i in range(8))}" for n in range(1500)]
+    shuffled = []
+    for block in (100_000, 3000):
+        with counting_rows(spark) as counted:
+            found = jaccard_components(texts_table(spark, texts), block_shingles=block)
+            assert found.where("doc_id != component_id").count() == 0
+        shuffled.append(counted["shuffled"])
+    assert shuffled[1] < 1.1 * shuffled[0]
+
+
 def test_an_empty_table(spark):
     assert jaccard_components(texts_table(spark, [])).count() == 0
