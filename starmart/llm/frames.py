@@ -25,6 +25,11 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def readable(text: Column | str) -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Spark allows but Python refuses."""
+    return F.make_valid_utf8(text)
+
+
 def unpack(rows: DataFrame, struct: str) -> DataFrame:
     """Turn a struct column into its fields, which replace any columns of the same names."""
     names = rows.schema[struct].dataType.names

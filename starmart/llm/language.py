@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import list_array, stretches, text_bytes
-from starmart.llm.frames import PORTION_BYTES, with_text_columns
+from starmart.llm.frames import PORTION_BYTES, readable, with_text_columns
 from starmart.runtime import Scratch, spread
 
 UNDETERMINED = "und"
@@ -56,20 +56,31 @@ def codewords(languages: int) -> np.ndarray:
     return max(tries, key=least_distance)
 
 
-def _ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of all texts, and their bounds. Case and ASCII non-letters are folded."""
+def _fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in lower case, between spaces and with spaces for ASCII non-letters; and bounds."""
     longest = max(NGRAM_BYTES)
     margins = [pa.scalar(spaces, texts.type) for spaces in (" ", " " * (longest - 1), "")]
     spaced = pc.binary_join_element_wise(margins[0], pc.utf8_lower(texts), *margins[1:])
     data, bounds = text_bytes(spaced)
     folded = np.full(len(data) + longest, ord(" "), np.uint8)
     np.copyto(folded[: len(data)], data, where=(data >= 0x80) | (data - ord("a") < 26))
-    windows = np.ndarray(len(data), "<u4", folded, strides=1).copy()
-    features = np.empty((len(data), len(NGRAM_BYTES)), np.intp)
-    for place, size in enumerate(NGRAM_BYTES):
-        ngrams = windows & np.uint32(256**size - 1)
-        features[:, place] = (ngrams * np.uint32(0x9E3779B1)) >> (32 - FEATURE_BITS)
-    return features.ravel(), bounds * len(NGRAM_BYTES)
+    return folded, bounds
+
+
+def _ngram_features(folded: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text's row with its hashed n-grams; those of a long text come in several parts."""
+    # An n-gram that started in the spaces after a text would reach into the next.
+    starts, stops = bounds[:-1], bounds[1:] - (max(NGRAM_BYTES) - 1)
+    for first in range(0, bounds[-1], PORTION_BYTES):
+        size = min(PORTION_BYTES, bounds[-1] - first)
+        windows = np.ndarray(size, "<u4", folded, first, strides=1).copy()
+        features = np.empty((size, len(NGRAM_BYTES)), np.intp)
+        for place, length in enumerate(NGRAM_BYTES):
+            ngrams = windows & np.uint32(256**length - 1)
+            features[:, place] = (ngrams * np.uint32(0x9E3779B1)) >> (32 - FEATURE_BITS)
+        low, high = ((ends - first).clip(0, size) for ends in (starts, stops))
+        for row in np.flatnonzero(low < high):
+            yield row, features[low[row] : high[row]].ravel()
 
 
 @dataclass(frozen=True)
@@ -83,14 +94,12 @@ class LanguageModel:
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The signed answer of every bit's classifier for every text."""
-        features, bounds = _ngram_features(texts)
+        folded, bounds = _fold(texts)
         evidence = np.zeros((len(texts), self.code.shape[1]))
-        ones = np.ones(1 << 15, np.float32)
-        for row, (start, stop) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            for first in range(start, stop, len(ones)):
-                found = self.weights.take(features[first : min(first + len(ones), stop)], axis=0)
-                evidence[row] += ones[: len(found)] @ found
-        return evidence / (np.diff(bounds) / len(NGRAM_BYTES) + NEUTRAL_BYTES)[:, None]
+        for row, features in _ngram_features(folded, bounds):
+            found = self.weights.take(features, axis=0)
+            evidence[row] += np.ones(len(found), np.float32) @ found
+        return evidence / (np.diff(bounds) + NEUTRAL_BYTES)[:, None]
 
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """The weighted exponential loss of every text against every codeword."""
@@ -118,9 +127,8 @@ def _count_ngrams(sample: DataFrame, languages: int) -> np.ndarray:
         for batch in batches:
             texts, numbers = batch["text"], batch["language"].to_numpy()
             for start, stop in stretches(text_bytes(texts)[1], PORTION_BYTES):
-                features, bounds = _ngram_features(texts[start:stop])
-                features += np.repeat(numbers[start:stop] * FEATURES, np.diff(bounds))
-                np.add.at(counts, features, 1)
+                for row, features in _ngram_features(*_fold(texts[start:stop])):
+                    np.add.at(counts, numbers[start + row] * FEATURES + features, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "times": counts[cells]})
 
@@ -133,7 +141,7 @@ def _count_ngrams(sample: DataFrame, languages: int) -> np.ndarray:
 
 def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
     """For each bit, the naive Bayes log odds of each feature. All languages weigh the same."""
-    blanks = _ngram_features(pa.array([""]))[0]
+    ((_, blanks),) = _ngram_features(*_fold(pa.array([""])))
     counts[:, blanks] = 0
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     noise = NOISE_SHARE * (shares.mean(axis=0) + 100 / FEATURES)[:, None]
@@ -176,7 +184,7 @@ def fit_language_model(
     all that it has. Rows without a label or without a letter teach nothing, and copies of a text
     count once. With no usable row, the model knows no language.
     """
-    examples = labelled.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
+    examples = labelled.select(F.col(label).cast("string"), readable(text)).toDF("lang", "text")
     with Scratch(labelled.sparkSession, "language-sample") as scratch:
         drawn = scratch.store(_training_sample(examples.dropna(subset="lang"), texts_per_language))
         languages = tuple(sorted(name for (name,) in drawn.select("lang").distinct().collect()))
@@ -219,4 +227,4 @@ def identify_languages(
         ]
 
     schema = "lang_pred string, score double, runner_up string, ambiguous boolean"
-    return with_text_columns(docs, text, decode, schema)
+    return with_text_columns(docs, readable(text), decode, schema)

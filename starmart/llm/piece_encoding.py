@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounds_of, list_array, list_values, stretches
-from starmart.llm.frames import PORTION_BYTES, with_text_columns
+from starmart.llm.frames import PORTION_BYTES, readable, with_text_columns
 from starmart.llm.piece_model import load_piece_model
 from starmart.llm.piece_transducer import PieceTransducer
 from starmart.llm.word_cache import TEXT_BYTES_AT_ONCE
@@ -49,7 +49,7 @@ def encode_pieces(
         return [lists, pc.equal(_decode(transducer, lists), texts).fill_null(True)]
 
     schema = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
-    return with_text_columns(docs, text, encode, schema, TEXT_BYTES_AT_ONCE // 4)
+    return with_text_columns(docs, readable(text), encode, schema, TEXT_BYTES_AT_ONCE // 4)
 
 
 def decode_pieces(

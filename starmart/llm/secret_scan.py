@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.llm.frames import freeing_shuffles, unused_name, with_lookup
+from starmart.llm.frames import freeing_shuffles, readable, unused_name, with_lookup
 from starmart.operators.joins import prefiltered
 from starmart.runtime import Scratch, materialize
 from starmart.sources.filesystem import Location
@@ -122,8 +122,8 @@ class BlobLedger:
         Copies of a text collapse before the shuffle. When few blobs are new, as on most nights,
         the other texts are not shuffled at all.
         """
-        spark, body = versions.sparkSession, F.coalesce(F.col(text), F.lit(""))
-        addressed = versions.select(blob_address(body).alias("blob"), body.alias("text"))
+        spark, body = versions.sparkSession, F.coalesce(readable(text), F.lit(""))
+        addressed = versions.select(blob_address(text).alias("blob"), body.alias("text"))
         with Scratch(spark, "unseen-blobs") as scratch, freeing_shuffles(spark):
             unseen = scratch.store(self.unseen(addressed.select("blob").distinct(), rules))
             if not unseen.isEmpty():
@@ -186,4 +186,4 @@ def redacted(text: Column, findings: Column, placeholder: str = "[REDACTED]") ->
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([without(*pair) if pair[1] else None for pair in pairs], pa.string())
 
-    return F.coalesce(redact(F.when(F.size(findings) > 0, text), findings), text)
+    return F.coalesce(redact(F.when(F.size(findings) > 0, readable(text)), findings), text)

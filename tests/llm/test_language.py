@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,11 @@ def test_an_even_mixture_is_ambiguous_and_the_whole_text_counts(spark, model):
     assert identify_languages(texts_table(spark, shares), model).where("ambiguous").count() > 0
 
 
+def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
+    alone, among = (model.margins(pa.array(texts)) for texts in (["ka"], ["ka", "schö", "ka"]))
+    assert among[0].tolist() == among[2].tolist() == alone[0].tolist()
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     assert model.languages == ("aa", "bb", "cc", "dd")
     judged = identify_languages(texts_table(spark, [None, "", " 12 ?! 😀"]), model)

@@ -55,6 +55,14 @@ def test_every_stage_takes_nulls_and_repeated_rows(spark, tmp_path, name, count)
     assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()) == count
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    broken = F.lit(b"caf\xe9 token=abcdef \xff").cast("string")
+    docs = table(spark, [(1, None, "aa"), (2, None, "bb")], DOCUMENTS).withColumn("text", broken)
+    table(spark, [(1, 1)], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    kept = [len(stage(spark, docs, str(tmp_path)).collect()) for _, stage in corpus_pipeline.STAGES]
+    assert kept == [0, 2, 1, 2, 2]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         table(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
