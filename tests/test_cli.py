@@ -42,10 +42,15 @@ def test_from_files_to_published_reports(spark, tmp_path, capsys):
     assert "|Varnmark|Cookware|1 " in capsys.readouterr().out
 
     main(["publish", *warehouse, "--to", str(tmp_path / "out"), "--register"])
-    assert len(list(tmp_path.glob("out/*/*/*/_SUCCESS"))) == 10
+    assert len(list(tmp_path.glob("out/*/*/*/_SUCCESS"))) == 12
     main(["sql", "FROM reports.top_products JOIN gold.products USING (product_id)", *warehouse])
     assert "|30.00 " in capsys.readouterr().out
 
+    main(["lookup", "customer_id", "C1", *warehouse])
+    assert "|T1 " in capsys.readouterr().out
+    main(["lineage", *warehouse, "--to", str(tmp_path / "trace"), "--repair-quantities"])
+    assert values(spark.read.parquet(f"{tmp_path}/trace/*/*"), "outcome") == ["booked"]
+
     written = stored_files(warehouse[1])
     main(["query", "gold_promotion", "--snapshot", warehouse[1]])
     assert "|T1 " in capsys.readouterr().out and stored_files(warehouse[1]) == written
@@ -77,6 +82,7 @@ def test_a_stream_follows_the_options_in_a_file(spark, tmp_path, capsys):
     options.write_text(
         f"--sales {sales} --customers {sales}  # this job reads no customers\n"
         "--day-first --repair-quantities --sales-rule 'Bulk order=quantity > 5'\n"
+        "--intake-rule err_region 'No region' \"region = ''\" --batch-bytes 1 --state-partitions 2"
     )
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
     main(["stream", "corrected_revenue", *warehouse, f"@{options}"])

@@ -102,11 +102,16 @@ def test_a_few_rows_are_looked_up_in_a_prefiltered_dimension(spark):
     assert rows(found, "id", "name") == [(1, -5), (2, -5), (3, None), (4, None)]
 
 
-def test_a_table_is_prefiltered_only_by_a_partner_that_fits_a_broadcast(spark):
+def test_a_partner_too_large_to_broadcast_prefilters_through_a_bounded_bloom_filter(spark):
     partner = numbers(spark, "id", [(1,), (1,), (None,), (-1,)])
-    for threshold, remaining in (("1kb", 1), ("10b", 1000)):
+    for threshold, through_filter in (("1kb", False), ("10b", True)):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-        assert prefiltered(spark.range(1000), partner, "id").count() == remaining
+        thinned = prefiltered(spark.range(1000), partner, "id")
+        assert rows(thinned) == [(1,)] and ("bit_or" in plan_of(thinned)) == through_filter
+    assert prefiltered(spark.range(1000), spark.range(500, 1500), "id").count() == 1000
+
+    thinned = prefiltered(spark.range(2_000_000), spark.range(500_000), "id")
+    assert thinned.where("id < 500000").count() == 500_000 and thinned.count() < 505_000
 
 
 def test_group_value_equals_a_window_but_splits_the_group(spark, draw):
