@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import unused_name, with_lookup, with_value_once
+from starmart.llm.frames import unused_name, with_value_once
 from starmart.llm.text_statistics import positions, with_text_statistics, words_of
 from starmart.operators.joins import lookup
 from starmart.runtime import Scratch, materialize
@@ -117,12 +117,12 @@ def apply_line_rules(
     one host. Rows that agree in id, text and host, null or not, count as one document, and each is
     returned. A line exactly at a limit stays. Columns with the added names are replaced.
     """
-    removed = unused_name(docs, "removed")
-    judged = with_lookup(
-        with_text_statistics(docs, text),
-        removed,
-        _document_key(key, text, host),
-        _removals(docs, key, text, host, limits),
+    document, removed = unused_name(docs, "document"), unused_name(docs, "removed")
+    # Only exact repeats of a row share this key, and Spark splits a skewed partition of those.
+    judged = (
+        with_text_statistics(docs.withColumn(document, _document_key(key, text, host)), text)
+        .join(_removals(docs, key, text, host, limits).toDF(document, removed), document, "left")
+        .drop(document)
     )
     zero = F.lit(0).cast("long")
     removed_words = F.aggregate(F.col(removed)["words"], zero, lambda total, words: total + words)

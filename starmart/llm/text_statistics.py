@@ -12,7 +12,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
-_POSITION_MASK = (1 << 31) - 1
+_POSITION_BITS = 31
 
 
 def words_of(text: Column) -> Column:
@@ -25,17 +25,17 @@ def positions(count: Column) -> Column:
     return F.slice(F.sequence(F.lit(0), count), 1, count)
 
 
-def _window(words: Column, start: Column) -> list[Column]:
-    return [words[start + step] for step in range(REPEAT_WINDOW)]
+def _after(entries: Column, skipped: int) -> Column:
+    return F.slice(entries, skipped + 1, F.size(entries))
 
 
 def _with_twin(ordered: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
-    """The entries of a sorted array that are the twin of a neighbour."""
-    return F.filter(
-        ordered,
-        lambda entry, place: are_twins(entry, F.get(ordered, place - 1))
-        | are_twins(entry, F.get(ordered, place + 1)),
-    )
+    """The entries of a sorted array that are the twin of a neighbour; twice if of both."""
+
+    def if_twins(one: Column, other: Column) -> Column:
+        return F.when(are_twins(one, other), F.array(one, other)).otherwise(F.array())
+
+    return F.flatten(F.zip_with(ordered, _after(ordered, 1), if_twins))
 
 
 def _with_repeat_words(docs: DataFrame, words: Column) -> DataFrame:
@@ -45,20 +45,24 @@ def _with_repeat_words(docs: DataFrame, words: Column) -> DataFrame:
     the position in its low bits, and only those that share a hash are then compared by their words.
     """
 
-    def hash_and_position(start: Column) -> Column:
-        return F.xxhash64(*_window(words, start)).bitwiseAND(~_POSITION_MASK).bitwiseOR(start)
+    def hash_and_position(window: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), _POSITION_BITS) + start
+
+    def share_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one, _POSITION_BITS) == F.shiftright(other, _POSITION_BITS)
 
     def words_and_position(entry: Column) -> Column:
-        start = entry.bitwiseAND(_POSITION_MASK).cast("int")
-        window = F.concat_ws(" ", *_window(words, start))
+        start = entry.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)])
         return F.struct(window.alias("window"), start.alias("start"))
 
-    by_hash, by_words, starts = (unused_name(docs, n) for n in ("by_hash", "by_words", "starts"))
-    windows = positions(F.size(words) - (REPEAT_WINDOW - 1))
-    docs = with_value_once(docs, by_hash, F.sort_array(F.transform(windows, hash_and_position)))
-    suspects = _with_twin(
-        F.col(by_hash), lambda one, other: F.shiftrightunsigned(one.bitwiseXOR(other), 31) == 0
-    )
+    steps = [unused_name(docs, name) for name in ("hashed", "by_hash", "by_words", "starts")]
+    hashed, by_hash, by_words, starts = steps
+    # The last windows are incomplete. Each has another number of words, so none has a twin.
+    windows = F.arrays_zip(*[_after(words, step) for step in range(REPEAT_WINDOW)])
+    docs = with_value_once(docs, hashed, F.transform(windows, hash_and_position))
+    docs = with_value_once(docs, by_hash, F.sort_array(hashed))
+    suspects = F.array_distinct(_with_twin(F.col(by_hash), share_hash))
     docs = with_value_once(docs, by_words, F.sort_array(F.transform(suspects, words_and_position)))
     repeats = _with_twin(F.col(by_words), lambda one, other: one["window"] == other["window"])
     docs = with_value_once(docs, starts, F.sort_array(repeats["start"]))
@@ -67,7 +71,7 @@ def _with_repeat_words(docs: DataFrame, words: Column) -> DataFrame:
         starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
     )
     total = F.aggregate(added, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
-    return docs.withColumn("n_repeat_words", total).drop(by_hash, by_words, starts)
+    return docs.withColumn("n_repeat_words", total).drop(*steps)
 
 
 def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
