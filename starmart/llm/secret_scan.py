@@ -30,15 +30,16 @@ _LEDGER_ROW = "blob binary, rules array<long>, hits array<struct<rule long, star
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The leftmost, non-overlapping matches of ``pattern``, whose ``group`` is the secret.
+    """Reports ``group`` of the leftmost, non-overlapping matches of ``pattern``.
 
-    A match with a secret under ``min_length`` is dropped. The pattern must suit both RE2, which
-    picks out the texts that have a match, and Python's ``re``, which then finds the positions.
+    A match whose ``value_group`` is under ``min_length`` is dropped. The pattern must suit both
+    RE2, which picks out the texts with a match, and Python's ``re``, which finds the positions.
     """
 
     kind: str
     pattern: str
     group: int = 0
+    value_group: int = 0
     min_length: int = 1
 
     @property
@@ -48,15 +49,18 @@ class SecretRule:
         return int.from_bytes(digest[:8], signed=True)
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in found if end - start >= self.min_length]
+        return [
+            match.span(self.group)
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if len(match[self.value_group]) >= self.min_length
+        ]
 
 
 BASE_RULES = (
     SecretRule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
+        value_group=2,
         min_length=6,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),

@@ -40,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert dropped == [{200, 201, 202}, set(range(100, 160)), {300, 301}, set()]
 
     survivors, texts = docs.collect(), {key: text for key, text, _ in made}
-    texts[400] = texts[400].replace("abcdef12", "[REDACTED]")
+    texts[400] = texts[400].replace("password=abcdef12", "[REDACTED]")
     assert len(survivors) == 62
     for row in survivors:
         assert row.text == texts[row.doc_id] and set(row[5:]) == {"mine"}

@@ -29,7 +29,7 @@ def brute_force(text: str | None) -> tuple:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -61,8 +61,8 @@ def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, ledg
     history = [("a.env", 1, "token=abcdef"), ("b.env", 1, "token=abcdef"), ("a.env", 2, "gone")]
     found = find_secrets(table(spark, history, VERSIONS), ledger, BASE_RULES)
     assert rows(found.select("path", "commit", F.inline("findings"))) == [
-        ("a.env", 1, "assign", 6, 12),
-        ("b.env", 1, "assign", 6, 12),
+        ("a.env", 1, "assign", 0, 12),
+        ("b.env", 1, "assign", 0, 12),
     ]
     files = stored_files(ledger.table.location)
     ledger.update(table(spark, history, VERSIONS), BASE_RULES)
@@ -73,7 +73,7 @@ def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, ledg
     stricter = [replace(BASE_RULES[0], min_length=8), *BASE_RULES[1:]]
     found = find_secrets(table(spark, history, VERSIONS), ledger, stricter)
     assert scanned_pairs(ledger) == [2 * 3, 1 * 3, 3 * 1]
-    assert rows(found.select("path", F.inline("findings"))) == [("c.env", "assign", 8, 18)]
+    assert rows(found.select("path", F.inline("findings"))) == [("c.env", "assign", 0, 18)]
 
 
 def test_a_stopped_update_is_done_again(spark, ledger, stop_before):
@@ -87,7 +87,7 @@ def test_a_stopped_update_is_done_again(spark, ledger, stop_before):
 
 def test_added_kinds_and_overlapping_findings_are_redacted(spark, ledger):
     cases = {
-        f'é token = "{"ab" * 20}" end': 'é token = "[REDACTED]" end',
+        f'é token = "{"ab" * 20}" end': 'é [REDACTED]" end',
         "see https://ann:hunter2@example.org/": "see https://ann:[REDACTED]@example.org/",
         "-----BEGIN PRIVATE KEY-----\nAAAA\n-----END PRIVATE KEY----- x": "[REDACTED] x",
         f"ghp_{'Z' * 36}, Bearer {'Y' * 30}": "[REDACTED], Bearer [REDACTED]",
