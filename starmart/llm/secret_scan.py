@@ -70,7 +70,8 @@ RULES = (
     *BASE_RULES,
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-[^-])*(?:-----END [A-Z ]*PRIVATE KEY-----)?",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:(?:[^-]|-[^-])*-----END [A-Z ]*PRIVATE KEY-----|(?:\s+[A-Za-z0-9+/=]{16,})+)",
     ),
     SecretRule("prefixed", r"\b(?:gh[opsur]_|xox[abprs]-|[rs]k_live_)[A-Za-z0-9-]{20,}"),
     SecretRule("bearer", r"(?i)\bbearer +([A-Za-z0-9._~+/-]{20,}=*)", group=1),

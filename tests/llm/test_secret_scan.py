@@ -90,6 +90,7 @@ def test_added_kinds_and_overlapping_findings_are_redacted(spark, ledger):
         f'é token = "{"ab" * 20}" end': 'é [REDACTED]" end',
         "see https://ann:hunter2@example.org/": "see https://ann:[REDACTED]@example.org/",
         "-----BEGIN PRIVATE KEY-----\nAAAA\n-----END PRIVATE KEY----- x": "[REDACTED] x",
+        f"-----BEGIN RSA PRIVATE KEY-----\n{'Q' * 64}\ncut off": "[REDACTED]\ncut off",
         f"ghp_{'Z' * 36}, Bearer {'Y' * 30}": "[REDACTED], Bearer [REDACTED]",
         "the password is safe": "the password is safe",
         None: None,
