@@ -69,8 +69,8 @@ class Normaliser:
         if len(self.units):
             texts = pa.array(map(self._rewrite, texts.to_pylist()), pa.large_binary())
         if self.squeezes:
-            texts = pc.replace_substring_regex(texts, b"  +", b" ")
-            texts = pc.utf8_rtrim(pc.utf8_ltrim(texts.cast(pa.large_string()), " "), f" {SPACE_MARK}")
+            texts = pc.replace_substring_regex(texts, b"  +", b" ").cast(pa.large_string())
+            texts = pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), f" {SPACE_MARK}")
             has_text = pc.greater(pc.binary_length(texts), 0)
         texts = pc.replace_substring(texts.cast(pa.large_binary()), SPACE_MARK.encode(), b" ")
         if self.adds_space:
@@ -139,7 +139,7 @@ class MergeGrammar:
         return self.histories[piece]
 
     def allows(self, left: int, right: int) -> bool:
-        """Whether merging the two pieces' text gives them back. Of equal ranks, the left is first."""
+        """Whether merging the two pieces' text gives them back. Of equal ranks, the left wins."""
         after = self._history(right)
         if after[-1][1] != self.spellings[right]:
             return False
@@ -156,7 +156,7 @@ class MergeGrammar:
             i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
 
     def allows_each(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """``allows`` for many pairs, through a cache of fixed size with the answer in the low bit."""
+        """``allows`` for many pairs, through a fixed-size cache with the answer in the low bit."""
         if self.cache is None:
             self.cache = np.full(1 << self._CACHE_BITS, -1)
         pairs = left << 24 | right
@@ -186,7 +186,7 @@ class PieceTransducer:
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of whole texts, and their bounds."""
 
-        def separable(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        def separable(first: np.ndarray, second: np.ndarray, _: np.ndarray) -> np.ndarray:
             return self.separable.take(first.astype(np.uint16) << 8 | second)
 
         def encode_words(data: np.ndarray, bounds: np.ndarray) -> Encoded:
@@ -199,7 +199,7 @@ class PieceTransducer:
             return np.concatenate(ids), bounds_of(np.concatenate(counts))
 
         normalised = text_bytes(self.normaliser(texts))
-        return encode_by_word(*normalised, separable, encode_words, cut_offset=1)
+        return encode_by_word(*normalised, separable, encode_words)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The texts of lists of valid ids. Bytes that are not UTF-8 become U+FFFD."""

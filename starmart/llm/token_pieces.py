@@ -12,20 +12,25 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.arrays import binary_array, bounds_of, ranges, row_of_each, stretches, text_bytes
+from starmart.llm.frames import readable
 from starmart.llm.word_cache import TEXT_BYTES_AT_ONCE, Encoded, encode_by_word
 
 WORDS_PER_CALL = 256
+WORD_ENDS = " \r\n.,;:!?)\""
+_ENDS_WORD = np.isin(np.arange(256), list(WORD_ENDS.encode()))
 # In UTF-8, every white space character beyond ASCII starts with one of these bytes.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _SURELY_VISIBLE = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _SPACE_LEADS)
 
 
-def _starts_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first == ord(" ")) & _SURELY_VISIBLE.take(second)
+def _starts_word(before: np.ndarray, byte: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """A space before a visible character, or punctuation that ends a run of letters."""
+    ends_letters = ((before | 0x20) - ord("a") < 26) & _ENDS_WORD.take(byte)
+    return ends_letters | (byte == ord(" ")) & _SURELY_VISIBLE.take(after)
 
 
 def _works_word_by_word(spec: dict) -> bool:
-    """Whether a space before a visible character always starts a token, and no byte is changed."""
+    """Whether every start of a word is the start of a token, and no byte is changed."""
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     return (
         splitter.get("type") == "ByteLevel"
@@ -33,7 +38,10 @@ def _works_word_by_word(spec: dict) -> bool:
         and not (splitter["add_prefix_space"] or spec["normalizer"])
         and model.get("type") == "BPE"
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in spec["added_tokens"])
+        and not any(
+            token["lstrip"] or token["rstrip"] or set(WORD_ENDS) & set(token["content"])
+            for token in spec["added_tokens"]
+        )
     )
 
 
@@ -64,12 +72,13 @@ def text_encoder(definition: str, word_by_word: bool) -> Callable[[pa.Array], En
     def encode_words(data: np.ndarray, bounds: np.ndarray) -> Encoded:
         """Encode runs of words as one text each, and tell the words apart by their bytes."""
         starts = bounds[:-1]
-        joins = _starts_word(data[starts], data.take(starts + 1, mode="clip"))
-        joins &= (np.diff(bounds) > 1) & (np.arange(len(starts)) % WORDS_PER_CALL > 0)
+        second = np.where(np.diff(bounds) > 1, data.take(starts + 1, mode="clip"), 0)
+        joins = _starts_word(data[starts - 1], data[starts], second)
+        joins[::WORDS_PER_CALL] = False
         ids, _ = encode_each(data, np.append(starts[~joins], len(data)))
         return ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds)
 
-    return lambda texts: encode_by_word(*text_bytes(texts), _starts_word, encode_words, cut_offset=0)
+    return lambda texts: encode_by_word(*text_bytes(texts), _starts_word, encode_words)
 
 
 def tokenize_into_pieces(
@@ -101,7 +110,7 @@ def tokenize_into_pieces(
                     keys = batch["key"][start + first : start + last]
                     yield _pieces(keys, closed, np.diff(ends, prepend=0) + 1, capacity)
 
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), readable(text).alias("text"))
     schema = f"key {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(cut, schema).withColumnRenamed("key", key)
 

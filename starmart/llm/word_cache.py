@@ -16,21 +16,20 @@ Encoded = tuple[np.ndarray, np.ndarray]
 def encode_by_word(
     data: np.ndarray,
     bounds: np.ndarray,
-    may_cut: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    may_cut: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
     encode: Callable[[np.ndarray, np.ndarray], Encoded],
-    *,
-    cut_offset: int,
 ) -> Encoded:
     """The ids of texts and their bounds.
 
-    ``may_cut`` judges pairs of adjacent bytes; where it agrees, a word starts ``cut_offset`` bytes
-    into the pair. ``encode`` gets the bytes and bounds of the distinct words and returns their ids
-    and bounds.
+    ``may_cut`` gets bytes between the bytes before and after them, and tells which start a word.
+    ``encode`` gets the bytes and bounds of the distinct words, and returns their ids and bounds.
     """
     is_edge = np.zeros(len(data) + 1, bool)
-    for start in range(0, len(data), 1 << 18):
-        part = data[start : start + (1 << 18) + 1]
-        is_edge[start + cut_offset :][: len(part) - 1] = may_cut(part[:-1], part[1:])
+    for start in range(0, len(data) - 2, 1 << 18):
+        part = data[start : start + (1 << 18) + 2]
+        is_edge[start + 1 : start + len(part) - 1] = may_cut(part[:-2], part[1:-1], part[2:])
+    # What follows a text's last byte belongs to the next text, and must not decide a cut.
+    is_edge[bounds[1:] - 1] = False
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     words: pa.DictionaryArray = binary_array(data, edges).dictionary_encode()
