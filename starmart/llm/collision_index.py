@@ -18,8 +18,9 @@ import numpy as np
 PROJECTIONS = 128
 # A window reaches this many search radii to either side.
 HALF_WIDTH = 1.6
-FIRST_RADIUS = 0.25
-RADIUS_GROWTH = 1.19
+LEAST_RADIUS = 0.05
+RADIUS_GROWTH = 1.1
+PILOT_QUERIES = 12
 # Window ends are rounded outwards to one of this many steps of a sorted array.
 STEPS = 128
 
@@ -30,6 +31,8 @@ THRESHOLD = math.floor(
     - math.sqrt(PROJECTIONS * _COLLISION_CHANCE * (1 - _COLLISION_CHANCE))
 )
 
+Nearest = tuple[np.ndarray, np.ndarray]
+
 
 def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Unlike a matrix product, this rounds equal vectors equally wherever they lie."""
@@ -70,16 +73,18 @@ class CollisionIndex:
         self.vectors, self.verified = vectors, 0
         scaled = vectors / np.abs(vectors).max()
         squares = (scaled * scaled).sum(axis=1)
-        points = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-        self.directions = _directions(points.shape[1])
-        projected = self.directions @ points.T / math.sqrt(squares.max())
+        lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
+        self.points = lifted / math.sqrt(squares.max())
+        self.directions = _directions(self.points.shape[1])
+        projected = self.directions @ self.points.T
         order = np.argsort(projected, axis=1)
         self.sorted = np.take_along_axis(projected, order, axis=1)
 
         # For each projection and step, a bitmap of the vectors before it; two give a window.
         self.step = math.ceil(len(vectors) / STEPS)
         self.before = np.zeros((PROJECTIONS, STEPS + 1, math.ceil(len(vectors) / 64)), np.uint64)
-        cells = np.arange(PROJECTIONS)[:, None], np.arange(len(vectors)) // self.step + 1, order >> 6
+        next_step = np.arange(len(vectors)) // self.step + 1
+        cells = np.arange(PROJECTIONS)[:, None], next_step, order >> 6
         flat = np.ravel_multi_index(cells, self.before.shape).ravel()
         np.add.at(self.before.ravel(), flat, (1 << (order & 63)).view(np.uint64).ravel())
         np.cumsum(self.before, axis=1, out=self.before)
@@ -99,20 +104,25 @@ class CollisionIndex:
             frequent[part] = set_in_at_least(windows, THRESHOLD)
         return frequent
 
-    def search(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    def search(self, queries: np.ndarray, k: int) -> list[Nearest]:
         """For each query, ``k`` rows and their inner products, best first and ties by row.
 
-        A query's windows widen until its ``k`` best verified vectors lie within the radius.
+        A few pilot queries start at the least radius. The others skip the radii that proved too
+        small for most of those, which can only add to the vectors that they verify.
         """
+        piloted, radii = self._widen(queries[:PILOT_QUERIES], k, LEAST_RADIUS)
+        promising = max(np.quantile(radii, 0.25), LEAST_RADIUS)
+        return piloted + self._widen(queries[PILOT_QUERIES:], k, promising)[0]
+
+    def _widen(self, queries: np.ndarray, k: int, first: float) -> tuple[list[Nearest], np.ndarray]:
+        """Widen each query's windows until its ``k`` best verified lie within the radius."""
         scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
         units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
         centres = self.directions[:, :-1] @ units.T
-        peak = np.abs(self.vectors).max()
-        longest = np.linalg.norm(self.vectors / peak, axis=1).max()
 
         best = [(np.zeros(0, np.intp), np.zeros(0))] * len(queries)
         seen = np.zeros((len(queries), self.before.shape[2]), np.uint64)
-        radius, needed = np.full(len(queries), FIRST_RADIUS), np.full(len(queries), np.inf)
+        radius, needed = np.full(len(queries), first), np.full(len(queries), np.inf)
         active = np.arange(len(queries))
         while len(active):
             fresh = self._frequent(centres[:, active], radius[active]) & ~seen[active]
@@ -121,13 +131,13 @@ class CollisionIndex:
             for query, bitmap in zip(active[has_fresh], fresh[has_fresh]):
                 new = np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
                 self.verified += len(new)
-                rows = np.append(best[query][0], new)
-                scores = np.append(best[query][1], inner_products(self.vectors[new], queries[query]))
+                products = inner_products(self.vectors[new], queries[query])
+                rows, scores = np.append(best[query][0], new), np.append(best[query][1], products)
                 leaders = np.lexsort((rows, -scores))[:k]
                 best[query] = rows[leaders], scores[leaders]
                 if len(leaders) == min(k, len(self.vectors)):
-                    cosine = self.vectors[rows[leaders[-1]]] / peak @ units[query] / longest
+                    cosine = self.points[rows[leaders[-1]], :-1] @ units[query]
                     needed[query] = math.sqrt(max(2 - 2 * cosine, 0))
             active = active[needed[active] > radius[active]]
             radius[active] = np.minimum(radius[active] * RADIUS_GROWTH, needed[active])
-        return best
+        return best, needed

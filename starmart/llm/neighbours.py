@@ -10,18 +10,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import list_values
-from starmart.llm.collision_index import CollisionIndex, inner_products
+from starmart.llm.collision_index import CollisionIndex, Nearest, inner_products
 from starmart.operators.ordering import top_k_per_group
 from starmart.runtime import materialize, shuffle_width
 
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 2048
 
-Search = Callable[[np.ndarray, np.ndarray, int], list[tuple[np.ndarray, np.ndarray]]]
+Search = Callable[[np.ndarray, np.ndarray, int], list[Nearest]]
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -45,18 +45,19 @@ def _search_in_tiles(
     }
     tasks = min(math.prod(parts.values()), shuffle_width(vectors.sparkSession))
 
-    def tiled(rows: DataFrame, own: str, every: str):
+    def tiled(rows: DataFrame, own: str, every: str) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts[own]))).withColumn(
             every, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts[every] - 1)))
         )
-        tile = (F.col("shard") * parts["block"] + F.col("block")).alias("tile")
+        tile = (F.col("shard") * parts["block"] + F.col("block")).cast("int").alias("tile")
         keyed = placed.select(tile, F.size("vector").alias("dimensions"), "id", "vector")
-        return keyed.repartition(tasks, "tile", "dimensions").groupBy("tile", "dimensions")
+        # Hashing the tile numbers would give some tasks several tiles and others none.
+        return keyed.repartitionById(tasks, "tile").groupBy("tile", "dimensions")
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(shard) and len(block):
-            shard = shard.sort_by("id")
+            shard, block = shard.sort_by("id"), block.sort_by("id")
             ids = shard["id"].to_numpy()
             matrices = (
                 list_values(side["vector"])[0].astype(np.float64).reshape(len(side), -1)
@@ -92,7 +93,7 @@ def nearest_neighbours(
     the same length are compared. An empty table gives no rows, and other columns are ignored.
     """
 
-    def by_collisions(shard: np.ndarray, block: np.ndarray, wanted: int) -> list:
+    def by_collisions(shard: np.ndarray, block: np.ndarray, wanted: int) -> list[Nearest]:
         return CollisionIndex(shard).search(block, wanted)
 
     sides = (_usable(rows, key, vector) for rows in (vectors, queries))
@@ -110,8 +111,8 @@ def measure_recall(
 ) -> float:
     """The share of these queries' true ``k`` nearest, by brute force, that ``found`` holds."""
 
-    def exhaustively(shard: np.ndarray, block: np.ndarray, wanted: int) -> list:
-        def best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def exhaustively(shard: np.ndarray, block: np.ndarray, wanted: int) -> list[Nearest]:
+        def best(scores: np.ndarray) -> Nearest:
             rows = np.argsort(-scores, kind="stable")[:wanted].copy()
             return rows, scores[rows]
 
