@@ -15,6 +15,8 @@ from starmart.operators.joins import lookup
 from starmart.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# The words of a longer URL together weigh only this much, or a single one could sway the model.
+FULL_WEIGHT_WORDS = 32
 
 # Words that mark a host as gambling, adult, pharmacy spam, advertising or abuse.
 UNWANTED_WORDS = (
@@ -62,10 +64,18 @@ def fit_url_model(examples: DataFrame, blocked: Column, *, smoothing: float = 0.
     word evidence for the smaller class. If a class has no words, all URLs get the prior.
     """
     labelled = examples.select(blocked.alias("blocked"), _words().alias("words")).dropna()
-    both = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
-    bad_urls, good_urls = labelled.agg(*both).first()
-    occurrences = labelled.select("blocked", F.explode("words").alias("word"))
-    counts = materialize(occurrences.groupBy("word").agg(*both), "url-word-counts")
+    is_bad, is_good = F.col("blocked"), ~F.col("blocked")
+    bad_urls, good_urls = labelled.agg(F.count_if(is_bad), F.count_if(is_good)).first()
+    share = FULL_WEIGHT_WORDS / F.greatest(F.size("words"), F.lit(FULL_WEIGHT_WORDS))
+    counts = materialize(
+        labelled.select("blocked", share.alias("share"), F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(
+            F.sum(F.col("share") * is_bad.cast("int")).alias("bad"),
+            F.sum(F.col("share") * is_good.cast("int")).alias("good"),
+        ),
+        "url-word-counts",
+    )
     totals = counts.agg(F.sum("bad"), F.sum("good"), F.count("*"))
     bad_words, good_words, vocabulary = totals.first()
 
