@@ -1,11 +1,12 @@
 """The filter of the Jaccard join: which sets have to be compared. See ``segments`` for the method.
 
-It works in two rounds. The first indexes only the subsets of all documents, and clears every set
+It works in two passes. The first indexes only the subsets of all documents, and clears every set
 that has an allocation of single units without any candidate. The second builds the full index,
 with one-deletion neighbourhoods, for the remaining *contested* sets.
 
 Candidates are never listed as pairs. Every list of the index is named after its least set, its
-*anchor*, and the result is which sets belong to each anchor's group.
+*anchor*, and the result is which sets belong to each anchor's group. Near copies of one text would
+meet under many anchors, so a group is merged into the least one that any of its probing sets has.
 """
 
 from collections.abc import Iterator
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounds_of, list_array, list_values, stretches, text_bytes
 from starmart.llm.frames import PORTION_BYTES
-from starmart.llm.segments import SizeBands, allocate
+from starmart.llm.segments import SizeBands, allocate, segment_names
 from starmart.llm.shingles import fingerprints, shingle_sets
+from starmart.operators.joins import lookup
 from starmart.runtime import Scratch
 
 NEEDS = "array<struct<member long, units long>>"
+# Sets that share no token meet in the lists of an empty subset, so those are the last resort.
+EMPTY_SUBSET_SURCHARGE = 1e9
 
 
 def _member_names(prints: np.ndarray, rows: np.ndarray, bands: np.ndarray) -> np.ndarray:
@@ -101,6 +105,7 @@ def _choose_probes(members: pa.RecordBatch, bands: SizeBands) -> pa.RecordBatch:
     Returns the lists that a member probes, and those in which others may find it. A key has two
     lists: of whole subsets, named ``key``, and of deletions, named ``~key``. Every link is found
     from both of its ends, so a member that probes nothing has no link and is not listed at all.
+    A member's ``home`` is the least anchor that it probes.
     """
     hits, row = members["hits"].flatten(), members["hits"].value_parent_indices().to_numpy()
     key, anchor, deleted, number, whole, reduced = (
@@ -110,10 +115,12 @@ def _choose_probes(members: pa.RecordBatch, bands: SizeBands) -> pa.RecordBatch:
     names, sizes = members["member"].to_numpy(), members["size"].to_numpy()
     band = bands.band_of(sizes) - (names & 1)
     segments, segment = np.unique(row << 32 | number, return_inverse=True)
+    is_empty = key == segment_names(band[row], number).view(np.int64)
+    rate = np.where(is_empty, EMPTY_SUBSET_SURCHARGE, 1)
     units = allocate(
         segments >> 32,
-        np.bincount(segment, np.where(deleted, 0, whole - 1)),
-        np.bincount(segment, np.where(deleted, whole, reduced)),
+        np.bincount(segment, rate * np.where(deleted, 0, whole - 1)),
+        np.bincount(segment, rate * np.where(deleted, whole, reduced)),
         2 * bands.segments[band] - bands.units(sizes, band),
     )[segment]
 
@@ -124,12 +131,15 @@ def _choose_probes(members: pa.RecordBatch, bands: SizeBands) -> pa.RecordBatch:
     findable = np.isin(row, row[probes]) & ~np.isin(group, group[probes])
     roles = [(probes_whole, key), (probes_deleted, ~key), (findable, np.where(deleted, ~key, key))]
     chosen = np.concatenate([np.flatnonzero(mask) for mask, _ in roles])
+    home = np.full(len(members), np.iinfo(np.int64).max)
+    np.minimum.at(home, row[probes], anchor[probes])
     columns = {
         "list": np.concatenate([lists[mask] for mask, lists in roles]),
         "anchor": anchor[chosen],
         "node": names[row[chosen]] >> 1,
         "size": sizes[row[chosen]],
         "probing": probes[chosen],
+        "home": home[row[chosen]],
     }
     return pa.record_batch(columns)
 
@@ -138,7 +148,7 @@ def candidate_groups(sets: DataFrame, bands: SizeBands, scratch: Scratch) -> Dat
     """Rows of ``anchor``, ``node``, ``size`` and ``probing`` for stored sets of ``shingles``.
 
     Any two similar sets are together in some anchor's group, with at least one of them probing.
-    Both joins here are plain shuffle joins of narrow rows, whose hot keys Spark splits.
+    The joins on lists are plain shuffle joins of narrow rows, whose hot keys Spark splits.
     """
     entries = _index_entries(sets, bands)
     lists = scratch.store(
@@ -158,14 +168,20 @@ def candidate_groups(sets: DataFrame, bands: SizeBands, scratch: Scratch) -> Dat
         .agg(F.collect_list(hit).alias("hits"))
         .mapInArrow(
             lambda batches: (_choose_probes(batch, bands) for batch in batches),
-            "list long, anchor long, node long, size long, probing boolean",
+            "list long, anchor long, node long, size long, probing boolean, home long",
         )
     )
     probes = listed.where("probing")
     probed = scratch.store(probes.select("list").distinct())
     found = listed.where(~F.col("probing")).join(probed, "list", "left_semi")
-    return scratch.store(
+    members = scratch.store(
         probes.unionByName(found)
         .groupBy("anchor", "node", "size")
-        .agg(F.bool_or("probing").alias("probing"))
+        .agg(F.min(F.when(F.col("probing"), F.col("home"))).alias("home"))
+    )
+    mergers = scratch.store(members.groupBy("anchor").agg(F.min("home").alias("merged")))
+    return scratch.store(
+        lookup(members, mergers, "anchor", spread_by="node")
+        .groupBy(F.col("merged").alias("anchor"), "node", "size")
+        .agg(F.bool_or(F.isnotnull("home")).alias("probing"))
     )

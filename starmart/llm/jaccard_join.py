@@ -5,8 +5,8 @@ compared. No link is lost and nothing is capped; shingles are compared as 64-bit
 
 Candidate groups are verified in tiles of bounded size, so a group of any size spreads over many
 tasks. To find components, a tile passes on only a spanning forest of its links. A large group is
-first verified block by block. Only the sets that this leaves outside its largest component, and that
-share enough shingles with other sets to have a link at all, are then compared across blocks.
+first verified block by block. Only the sets that this leaves outside its largest component, and
+that share enough shingles with other sets to have a link at all, are then compared across blocks.
 """
 
 from collections.abc import Callable
@@ -29,7 +29,7 @@ from starmart.llm.jaccard_candidates import (
 from starmart.llm.segments import SizeBands
 from starmart.llm.shingles import fingerprints, least_connected, shingle_sets, similar_sets
 from starmart.operators.components import connected_components
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, prefiltered
 from starmart.runtime import Scratch, materialize
 
 # A tile compares two blocks of about this many shingles each.
@@ -98,7 +98,7 @@ class _Join:
             .select("row")
         )
         hashed = texts.withColumn("text_hash", F.xxhash64("text")).select(row, "text")
-        contested = hashed.join(wanted, "row", "left_semi")
+        contested = prefiltered(hashed, wanted, "row").join(wanted, "row", "left_semi")
         schema = "fingerprint binary, shingles array<long>"
         return (
             with_text_columns(contested, "text", shingle, schema)
@@ -276,18 +276,19 @@ def drop_near_duplicates(
     that rows equal in key and text always count once.
     """
     rows = _grouped(_texts(docs, key, text), shingle_words, similarity, BLOCK_SHINGLES)
-    identity = F.struct("doc_id", "text_hash")
+    identity = F.concat_ws(":", "text_hash", "doc_id")
     alone = F.when(F.col("group").isNull(), identity)
     name, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
     kept = rows.groupBy("group", alone).agg(
-        F.min_by(identity, F.struct(F.isnull("doc_id"), identity)).alias(name)
+        F.min_by(identity, F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias(name)
     )
-    own = F.struct(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    # A plain string as the key lets one shuffle of the texts serve both the window and the join.
+    own = F.concat_ws(":", F.xxhash64(text), key)
     return (
         docs.withColumn(name, own)
         .withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(key)))
         .where(F.col(copy) == 1)
-        .join(kept.select(name), name, "left_semi")
+        .join(kept.select(name), name)
         .drop(name, copy)
     )
 

@@ -33,6 +33,11 @@ class Subsets(NamedTuple):
     token_segment: np.ndarray
 
 
+def segment_names(bands: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The signatures of these segments' empty subsets."""
+    return mix(((bands + 1 << 40) + numbers).view(np.uint64))
+
+
 class SizeBands:
     """Ranges of set sizes, each with its own number of segments.
 
@@ -76,8 +81,7 @@ class SizeBands:
         token_segment = np.repeat(firsts[:-1], sizes) + within
         filled = np.bincount(token_segment, minlength=firsts[-1])
         member, number = row_of_each(segments), ranges(0, segments)
-        names = mix(((bands[member] + 1 << 40) + number).view(np.uint64))
-        signature = row_sums(tokens, bounds_of(filled)) + names
+        signature = row_sums(tokens, bounds_of(filled)) + segment_names(bands[member], number)
         return Subsets(rows, bands, member, number, filled, signature, tokens, token_segment)
 
 
