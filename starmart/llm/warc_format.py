@@ -1,12 +1,12 @@
 """The WARC record format (ISO 28500): framing, identifiers and digests."""
 
 import base64
-import gzip
 import hashlib
 import io
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -14,6 +14,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _GZIP_MAGIC = b"\x1f\x8b"
 # A Spark value holds less than 2 GB.
 _MAX_BLOCK_BYTES = (1 << 31) - 1
+# So many compressed bytes are inflated at a time. They cannot grow to more than 9 MB.
+_INFLATE_BYTES = 1 << 13
 
 
 class Record(NamedTuple):
@@ -64,11 +66,47 @@ def _read_record(stream: BinaryIO) -> Record:
     return Record(headers, block) if len(block) == int(length) else Record([], b"", "cut off")
 
 
-def parse_archive(content: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped archive. After damage, it goes on at the next record."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+def _inflated(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The data of consecutive gzip members, with less work per member than in ``gzip``."""
+    member = None
+    for part in parts:
+        for start in range(0, len(part), _INFLATE_BYTES):
+            rest = part[start : start + _INFLATE_BYTES]
+            # Zero bytes may pad the space after a member.
+            while rest := rest if member else rest.lstrip(b"\0"):
+                member = member or zlib.decompressobj(wbits=31)
+                yield member.decompress(rest)
+                rest, member = member.unused_data, None if member.eof else member
+    if member:
+        raise EOFError
+
+
+class _Joined(io.RawIOBase):
+    """Consecutive parts, read as one file."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self.parts, self.rest = filter(None, parts), b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        part = self.rest or memoryview(next(self.parts, b""))
+        size = min(len(buffer), len(part))
+        buffer[:size], self.rest = part[:size], part[size:]
+        return size
+
+
+def parse_archive(parts: Iterator[bytes]) -> Iterator[Record]:
+    """The records of a plain or gzipped archive, which is read in ``parts`` as they are needed.
+
+    After damage, it goes on at the next record.
+    """
+    first = next(parts, b"")
+    parts = chain([first], parts)
+    if first.startswith(_GZIP_MAGIC):
+        parts = _inflated(parts)
+    stream = io.BufferedReader(_Joined(parts))
     damaged = False
     try:
         while line := stream.readline():
@@ -79,5 +117,5 @@ def parse_archive(content: bytes) -> Iterator[Record]:
             elif line.strip() and not damaged:
                 damaged = True
                 yield Record([], b"", "text outside a record")
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield Record([], b"", "broken compression")

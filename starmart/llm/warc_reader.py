@@ -3,6 +3,8 @@
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,29 +53,44 @@ def _row(archive: str, position: int, record: Record, payloads: bool) -> dict:
     }
 
 
-def read_warc(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
+def _archive_parts(spark: SparkSession, path: str, part_bytes: int) -> DataFrame:
+    """Each file's ``path`` with one ``part`` after another, all in the task that reads it."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("content"), F.lit(1)), F.lit(part_bytes))
+    return (
+        spark.read.format("binaryFile")
+        .load(path)
+        .select("path", "content", F.explode(starts).alias("start"))
+        .select("path", F.substring("content", F.col("start"), part_bytes).alias("part"))
+    )
+
+
+def read_warc(
+    spark: SparkSession, path: str, *, payloads: bool = True, part_bytes: int = _BATCH_BYTES
+) -> DataFrame:
     """One row of ``RECORDS`` for each record of the plain or gzipped archives at ``path``.
 
     The payload is the block after any HTTP head, as sent. Its size and base32 SHA-1 are measured,
     even if ``payloads`` are not wanted. Damage gives a row with just a place and a ``problem``, and
-    spares the records around it. A task holds one file at a time, so files must be under 2 GB.
+    spares the records around it.
+
+    Spark holds one file at a time in a task, so files must be under 2 GB. Python gets them in
+    parts of ``part_bytes``, and needs memory for the largest record but not for the whole file.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for position, record in enumerate(parse_archive(content.as_py())):
-                    rows.append(_row(archive, position, record, payloads))
-                    held += len(record.block) + 1000
-                    if held >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
+        parts = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["part"]))
+        for archive, own in groupby(parts, itemgetter(0)):
+            for position, record in enumerate(parse_archive(part.as_py() for _, part in own)):
+                rows.append(_row(archive, position, record, payloads))
+                held += len(record.block) + 1000
+                if held >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(parse, RECORDS)
+    return _archive_parts(spark, path, part_bytes).mapInArrow(parse, RECORDS)
 
 
 def _captures_of_companions(records: DataFrame, scratch: Scratch) -> DataFrame:

@@ -6,6 +6,7 @@ All pages and archives are made up for the tests, and some are damaged on purpos
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from datetime import datetime
 
@@ -114,6 +115,18 @@ def test_damage_is_reported_and_spares_its_neighbours(spark, tmp_path):
     ]
 
 
+def test_records_and_gzip_members_may_span_the_parts_of_a_file(spark, tmp_path):
+    blocks = [random.Random(size).randbytes(size) for size in (0, 1, 20_000, 5, 9_000)]
+    made = [record("resource", str(place), block=block) for place, block in enumerate(blocks)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(made))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(made)))
+    (tmp_path / "padded.warc.gz").write_bytes(b"".join(gzip.compress(r) + bytes(9) for r in made))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    for part_bytes in (2, 7, 10_000):
+        found = read_warc(spark, str(tmp_path), part_bytes=part_bytes)
+        assert rows(found, "position", "payload") == sorted([*enumerate(blocks)] * 3)
+
+
 def test_an_empty_table(spark, tmp_path):
     table(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.warc_round_trip(spark, str(tmp_path)).count() == 0
