@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import queries
+from starmart.llm.__main__ import main
 from starmart.llm.expected import corpus_sql
 from tests.llm.corpus import ODD_TEXTS, edited, prose
+from tests.support import rows
 
 # These credentials and addresses are made up for the test.
 LEAKS = [
@@ -86,3 +88,9 @@ def test_a_query_returns_what_its_sql_states(spark, request, query, corpus):
         expected = database.sql(corpus_sql(query.__name__))
         assert result.columns == expected.columns
         assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall())
+
+
+def test_the_command_line_writes_a_query_result(spark, odd_corpus, tmp_path):
+    main(["secret_scan", "--corpus", str(odd_corpus), "--output", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert rows(written) == rows(queries.secret_scan(spark, str(odd_corpus)))
