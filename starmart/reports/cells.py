@@ -1,6 +1,8 @@
 """One pass over the facts from which every standard report and dashboard visual follows."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
@@ -8,11 +10,19 @@ from starmart.functions.measures import cell_measures, discount_parts, sales_mea
 from starmart.reports import standard
 
 
-def sales_cells(facts: DataFrame, *also_by: Column) -> DataFrame:
-    """The additive measures per region, ``month`` and product."""
-    month = month_start("transaction_datetime").alias("month")
-    cells = facts.groupBy("region", month, "product_id", *also_by)
-    return cells.agg(*cell_measures(), *discount_parts())
+def sales_cells(
+    facts: DataFrame, *also_by: str, product_keys: Sequence[str] = ("region", "product_id")
+) -> DataFrame:
+    """The additive measures per region and ``month``, and once more ``by_product``.
+
+    Nothing shows products by month, and such cells would be nearly as many as the facts.
+    """
+    breakdowns = [["region", "month", *also_by], [*product_keys, *also_by]]
+    return (
+        facts.withColumn("month", month_start("transaction_datetime"))
+        .groupingSets(breakdowns, "region", "month", "product_id", *also_by)
+        .agg((F.grouping("month") == 1).alias("by_product"), *cell_measures(), *discount_parts())
+    )
 
 
 def as_sales(cells: DataFrame) -> DataFrame:
@@ -28,13 +38,13 @@ def as_sales(cells: DataFrame) -> DataFrame:
 
 def standard_reports(cells: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """The five standard reports, by name."""
-    revenue = as_sales(cells)
+    months, revenue = cells.where(~F.col("by_product")), as_sales(cells.where("by_product"))
     return {
         "sales_by_region_category": standard.sales_by_region_category(revenue, products),
         "top_products": standard.top_products(revenue, products),
-        "monthly_sales_trend": standard.monthly_sales_trend(revenue),
-        "avg_discount_by_region": standard.mean_discounts(cells),
-        "high_value_transactions": cells.agg(*sales_measures()).select(
+        "monthly_sales_trend": standard.monthly_sales_trend(as_sales(months)),
+        "avg_discount_by_region": standard.mean_discounts(months),
+        "high_value_transactions": months.agg(*sales_measures()).select(
             "high_value_transactions", "high_value_sales"
         ),
     }

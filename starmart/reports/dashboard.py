@@ -181,17 +181,18 @@ def dashboard_cells(
     Under filters they name that year in ``current_year``. Without any, it is their own latest.
     """
     if filters == NO_FILTERS:
-        cells, year = sales_cells(facts).withColumn("shown", F.lit(True)), F.lit(None).cast("int")
+        needed, year = facts, F.lit(None).cast("int")
     else:
         needed = filters.with_year_to_date().select(facts, products)
-        cells = sales_cells(needed, filters.matches(facts).alias("shown"))
         year = F.year(F.lit(filters.last_day) if filters.last_day else _latest_sale(facts))
+    marked = needed.withColumn("shown", filters.matches(facts))
+    cells = sales_cells(marked, "shown", product_keys=["product_id"])
     return cells.withColumn("current_year", year)
 
 
 def visuals(cells: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """The five visuals from ``dashboard_cells``. Filters leave the customer figures alone."""
-    shown = cells.where("shown")
+    shown, sold = cells.where("shown AND NOT by_product"), cells.where("shown AND by_product")
     current_year = F.coalesce("current_year", cells.agg(F.year(F.max("month"))).scalar())
     this_year = cells.where(F.year("month") == current_year)
     parts = shown.unionByName(
@@ -200,7 +201,7 @@ def visuals(cells: DataFrame, customers: DataFrame, products: DataFrame) -> dict
     return {
         "region_bar": shown.groupBy("region").agg(*sales_measures()),
         "month_line": monthly_sales_trend(as_sales(shown)),
-        "product_table": top_products(as_sales(shown), products),
+        "product_table": top_products(as_sales(sold), products),
         "loyalty_donut": loyalty_share_by_region(customers),
         "cards": _cards(parts, customers, money_sum("year_part")),
     }
