@@ -20,9 +20,10 @@ from starmart.runtime import Scratch, materialize
 class LineLimits:
     """When a line is boilerplate, and when a document is rejected."""
 
-    # A line goes if more documents of its host have it than both of these allow.
+    # A line goes if more documents of its host have it than this, whatever the size of the host.
     max_documents: int = 10
-    max_host_percent: float = 1.0
+    # If given, a line within this share of its host's documents stays, however many those are.
+    max_host_percent: float | None = None
     # A document that lost a line is depleted if it keeps fewer words than either of these.
     min_words_left: int = 20
     min_percent_left: int = 50
@@ -59,16 +60,18 @@ def _hashed_lines(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
 
 
 def _frequent_lines(lines: DataFrame, limits: LineLimits, scratch: Scratch) -> DataFrame:
-    """The ``line`` hashes above both limits. Both counts collapse hot keys before they shuffle."""
+    """The ``line`` hashes above the limits. Both counts collapse hot keys before they shuffle."""
     documents = F.count_distinct("document")
-    hosts = lines.groupBy("host").agg(documents.alias("host_documents"))
-    recurring = (
+    recurring = scratch.store(
         lines.groupBy("host", "line")
         .agg(documents.alias("documents"))
         .where(F.col("documents") > limits.max_documents)
     )
+    if limits.max_host_percent is None:
+        return recurring.select("line")
+    hosts = lines.groupBy("host").agg(documents.alias("host_documents"))
     return (
-        lookup(scratch.store(recurring), scratch.store(hosts), "host", spread_by="line")
+        lookup(recurring, scratch.store(hosts), "host", spread_by="line")
         .where(100 * F.col("documents") > limits.max_host_percent * F.col("host_documents"))
         .select("line")
     )

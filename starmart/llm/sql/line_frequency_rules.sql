@@ -17,11 +17,10 @@ lines AS (
     FROM (SELECT row_no, document, host, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE len(words) > 0
 ),
-hosts AS (SELECT host, count(DISTINCT document) AS size FROM lines GROUP BY host),
 frequencies AS (
-    SELECT host, normalised, count(DISTINCT document) > greatest(10, size / 100) AS frequent
-    FROM lines JOIN hosts USING (host)
-    GROUP BY host, normalised, size
+    SELECT host, normalised, count(DISTINCT document) > 10 AS frequent
+    FROM lines
+    GROUP BY host, normalised
 ),
 line_counts AS (
     SELECT

@@ -81,6 +81,20 @@ def test_a_line_at_the_host_share_stays_and_one_above_it_goes(spark):
     assert rows(judged.where("n_removed_lines > 0"), "doc_id") == [(n,) for n in range(5, 11)]
 
 
+def test_a_shared_passage_goes_on_a_small_and_on_a_hot_host(spark):
+    # The passage and the pages around it are made up for the test.
+    rng = random.Random(2)
+    passage, at_the_limit = prose(rng, 80), prose(rng, 80)
+    made = []
+    for host, size in (("small", 30), ("hot", 3000)):
+        shared = [passage] * 11 + [at_the_limit] * 10 + [""] * (size - 21)
+        made += [(number, f"{prose(rng, 60)}\n{line}", host) for number, line in enumerate(shared)]
+    judged = apply_line_rules(table(spark, made, HOSTED)).where("n_removed_lines > 0 OR NOT kept")
+    assert rows(judged, "source", "doc_id", "n_removed_words", "depleted", "kept") == [
+        (host, number, 80, True, False) for host in ("hot", "small") for number in range(11)
+    ]
+
+
 def test_very_many_lines_clashing_columns_and_an_empty_table(spark):
     made = [(number, "menu\n" * 50_000 + "ab"[number], "a", "x", "y", "z") for number in range(2)]
     docs = table(spark, made, f"{HOSTED}, words string, removed string, kept string")
