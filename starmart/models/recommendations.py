@@ -1,9 +1,9 @@
 """Product recommendations from what the buyers of a product go on to buy, or bought before.
 
-Every purchase is paired with the customer's next few, so the work grows in proportion to the
-purchases however much one customer buys. A product's *neighbours* are the products that it is
-paired with most, beyond what their popularity explains. A customer is offered the neighbours of
-what they own, and then best sellers.
+Every two products of a customer are a pair. A product's *neighbours* are all the products that it
+is paired with more often than their popularity explains. A customer is offered the neighbours of
+what they own, by the sum of their affinities, and then best sellers. The work grows with the square
+of a history's length, so a long history is shared out among many tasks.
 
 Every product and purchase takes part. The model is a table: nothing of the size of the catalogue
 is collected, and it is broadcast only if it passes the size check of ``lookup``.
@@ -16,12 +16,16 @@ from starmart.functions.dates import day_of
 from starmart.models.holdout import holdout_start
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows, top_k_per_group
-from starmart.runtime import Scratch, materialize
+from starmart.runtime import Scratch, materialize, shuffle_width
 
 # How much of a partner's share of all pairs is put down to its popularity and not counted.
 POPULARITY_DISCOUNT = 0.8
 # Affinities are whole multiples of one in this many, so that their sums do not depend on order.
 AFFINITY_SCALE = 10**9
+# A history is paired in slices, and scored against blocks of the catalogue, of so many products.
+# Both only divide the work; the result does not depend on them.
+SLICE_PRODUCTS = 64
+BLOCK_PRODUCTS = 128
 
 
 def _catalogue(purchases: DataFrame, scratch: Scratch) -> DataFrame:
@@ -30,22 +34,26 @@ def _catalogue(purchases: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(number_rows(buyers, "rank", [F.desc("count"), "product_id"]).drop("count"))
 
 
-def _pairs(histories: DataFrame, reach: int) -> DataFrame:
-    """How many ``times`` a ``rank`` is within ``reach`` of a ``partner`` in a history."""
-    place = F.col("place") + 1
-    first = F.greatest(place - reach, F.lit(1))
-    around = F.slice("ranks", first, place + reach - first + 1)
+def _block(rank: str) -> Column:
+    return F.floor(F.col(rank) / BLOCK_PRODUCTS).alias("block")
+
+
+def _pairs(histories: DataFrame) -> DataFrame:
+    """How many ``times`` a ``rank`` and a ``partner`` are in the same history."""
+    starts = F.sequence(F.lit(1), F.size("ranks"), F.lit(SLICE_PRODUCTS))
     return (
-        histories.select("ranks", F.posexplode("ranks").alias("place", "rank"))
-        .select("rank", F.explode(around).alias("partner"))
+        histories.withColumn("start", F.explode(starts))
+        .repartition(shuffle_width(histories.sparkSession), "customer_id", "start")
+        .select("ranks", F.explode(F.slice("ranks", F.col("start"), SLICE_PRODUCTS)).alias("rank"))
+        .select("rank", F.explode("ranks").alias("partner"))
         .where(F.col("rank") != F.col("partner"))
         .groupBy("rank", "partner")
         .agg(F.count("*").alias("times"))
     )
 
 
-def _neighbours(pairs: DataFrame, per_product: int, scratch: Scratch) -> DataFrame:
-    """For each ``rank``, its ``neighbours``: the partners with the greatest ``affinity``."""
+def _neighbours(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``rank``, all its ``partners`` with positive ``affinities``, in ``blocks``."""
     totals = scratch.store(pairs.groupBy("rank").agg(F.sum("times").alias("total")))
     (all_pairs,) = totals.agg(F.sum("total")).first()
     with_own = lookup(pairs, totals, "rank", spread_by="partner")
@@ -54,60 +62,63 @@ def _neighbours(pairs: DataFrame, per_product: int, scratch: Scratch) -> DataFra
     affinity = ((F.col("times") / F.col("total") - by_chance) * AFFINITY_SCALE).cast("long")
     related = with_both.select("rank", "partner", affinity.alias("affinity")).where("affinity > 0")
     return (
-        top_k_per_group(related, ["rank"], per_product, [F.desc("affinity"), "partner"])
+        related.groupBy("rank", _block("partner"))
+        .agg(F.collect_list(F.struct("partner", "affinity")).alias("links"))
+        .withColumns({"partners": F.col("links.partner"), "affinities": F.col("links.affinity")})
         .groupBy("rank")
-        .agg(F.collect_list(F.struct("partner", "affinity")).alias("neighbours"))
+        .agg(F.collect_list(F.struct("block", "partners", "affinities")).alias("blocks"))
     )
 
 
 def _picks(histories: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
-    """Each customer's best ``count`` ranks. Offers are added up before they are shuffled."""
+    """Each customer's best ``count`` ranks. Offers are shuffled in blocks, not one by one."""
+
+    def each(ranks: Column) -> DataFrame:
+        return histories.select("customer_id", F.explode(ranks).alias("rank"))
 
-    def offers(ranks: Column, owned: bool) -> DataFrame:
-        facts = F.lit(0).alias("affinity"), F.lit(owned).alias("owned")
-        return histories.select("customer_id", F.explode(ranks).alias("rank"), *facts)
+    def offers(ranks: DataFrame, owned: bool) -> DataFrame:
+        alone = _block("rank"), F.array("rank"), F.array(F.lit(0).cast("long"))
+        return ranks.select("customer_id", *alone, F.lit(owned))
 
-    bought = offers(F.col("ranks"), owned=True)
+    bought = each(F.col("ranks"))
     enough_best_sellers = F.sequence(F.lit(1).cast("long"), F.size("ranks") + count)
-    best_sellers = F.slice(F.array_except(enough_best_sellers, "ranks"), 1, count)
+    best_sellers = each(F.slice(F.array_except(enough_best_sellers, "ranks"), 1, count))
     related = lookup(bought, neighbours, "rank", spread_by="customer_id", how="inner").select(
-        "customer_id", F.inline("neighbours"), F.lit(False)
+        "customer_id", F.inline("blocks"), F.lit(False).alias("owned")
     )
+    links = F.inline(F.arrays_zip("partners", "affinities")).alias("rank", "affinity")
     candidates = (
-        bought.union(related)
+        related.union(offers(bought, owned=True))
         .union(offers(best_sellers, owned=False))
-        .groupBy("customer_id", "rank")
+        .repartition(shuffle_width(histories.sparkSession), "customer_id", "block")
+        .select("customer_id", "block", "owned", links)
+        .groupBy("customer_id", "block", "rank")
         .agg(F.sum("affinity").alias("score"), F.bool_or("owned").alias("owned"))
         .where(~F.col("owned"))
     )
     return top_k_per_group(candidates, ["customer_id"], count, [F.desc("score"), "rank"])
 
 
-def product_recommendations(
-    facts: DataFrame, count: int = 5, holdout_days: int = 90, reach: int = 16, neighbours: int = 20
-) -> DataFrame:
+def product_recommendations(facts: DataFrame, count: int = 5, holdout_days: int = 90) -> DataFrame:
     """For each buyer, the ``count`` best products that they have not bought, best first.
 
-    Two of a customer's products are a pair if at most ``reach`` purchases apart, and each product
-    has so many ``neighbours``. The last ``holdout_days`` are not learned from, so that the result
-    can be checked against them.
+    The last ``holdout_days`` are not learned from, so that the result can be checked against them.
     """
     start = holdout_start(facts, "transaction_datetime", holdout_days)
     with Scratch(facts.sparkSession, "recommendations") as scratch:
         purchases = scratch.store(
             facts.where(day_of("transaction_datetime") < F.lit(start))
-            .groupBy("customer_id", "product_id")
-            .agg(F.max("transaction_datetime").alias("last_bought"))
+            .select("customer_id", "product_id")
+            .distinct()
         )
         catalogue = _catalogue(purchases, scratch)
-        in_order = F.sort_array(F.collect_list(F.struct("last_bought", "rank")))["rank"]
         # A history is no longer than the catalogue, however many sales the customer has.
         histories = scratch.store(
             lookup(purchases, catalogue, "product_id", spread_by="customer_id")
             .groupBy("customer_id")
-            .agg(in_order.alias("ranks"))
+            .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
         )
-        model = _neighbours(scratch.store(_pairs(histories, reach)), neighbours, scratch)
+        model = _neighbours(scratch.store(_pairs(histories)), scratch)
         picks = scratch.store(_picks(histories, scratch.store(model), count))
         # Ranks beyond the catalogue come last for a customer who has too few others, and drop out.
         named = lookup(picks, catalogue, "rank", spread_by="customer_id", how="inner")

@@ -1,8 +1,9 @@
 """The learned models: accuracy on held-out days, no peeking at them, and degenerate inputs."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from starmart.models.recommendations import product_recommendations
 from starmart.models.segments import TRAITS, customer_segments
 from starmart.runtime import literal_table
 from starmart.sources.snapshot import read_table, read_tables
-from tests.support import day, fact, product, rows, values
+from tests.support import day, fact, product, rows, settings, values
 
 SIZES = ["sf0.01", "sf0.1"]
 
@@ -174,6 +175,59 @@ def test_the_least_popular_of_many_products_is_suggested_where_peers_buy_it(spar
     assert ("player", 1, "reed") in rows(picks.where("customer_id = 'player'"))
 
 
+def suggestions(spark, histories: dict[str, list[str]]):
+    """The recommendations for customers who bought these products, one an hour."""
+    made = [
+        fact(customer_id=name, product_id=item, transaction_datetime=day(1) + timedelta(hours=hour))
+        for name, items in histories.items()
+        for hour, item in enumerate(items)
+    ]
+    made.append(fact(transaction_datetime=day(1, 12)))
+    return product_recommendations(made_facts(spark, made))
+
+
+def brute_force_suggestions(histories: dict[str, list[str]]) -> list[tuple]:
+    buyers = Counter(item for items in histories.values() for item in items)
+    pairs = Counter(pair for items in histories.values() for pair in permutations(items, 2))
+    totals, all_pairs = Counter(item for item, _ in pairs.elements()), pairs.total()
+
+    def affinity(item: str, partner: str) -> int:
+        share = pairs[item, partner] / max(totals[item], 1)
+        return max(int((share - 0.8 * totals[partner] / all_pairs) * 10**9), 0)
+
+    expected = []
+    for name, owned in histories.items():
+        scores = {p: sum(affinity(item, p) for item in owned) for p in buyers.keys() - owned}
+        best = sorted(scores, key=lambda p: (-scores[p], -buyers[p], p))[:5]
+        expected += [(name, place, item) for place, item in enumerate(best, 1)]
+    return sorted(expected)
+
+
+def test_a_weak_partner_of_everything_owned_beats_the_strong_partners_of_each(spark):
+    histories = {"owner": list("ABC"), "stranger": [f"other{n}" for n in range(100)]}
+    for item in "ABC":
+        histories |= {f"{item}-strong{n}": [item, f"{item}{n % 25}"] for n in range(75)}
+        histories |= {f"{item}-weak{n}": [item, "shared"] for n in range(2)}
+    assert ("owner", 1, "shared") in rows(suggestions(spark, histories))
+
+
+def test_the_two_ends_of_a_long_history_are_paired(spark):
+    between = [f"P{n}" for n in range(40)]
+    histories = {"peer": ["oboe", *between, "reed"], "player": ["oboe"], "mender": ["reed"]}
+    histories |= {stranger: [f"other{n}" for n in range(20)] for stranger in "XYZ"}
+    assert ("player", 1, "reed") in rows(suggestions(spark, histories))
+
+
+@pytest.mark.parametrize("broadcast", ["10mb", "-1"])
+def test_recommendations_equal_brute_force(spark, broadcast):
+    rng = random.Random(0)
+    items = [f"P{n}" for n in range(300)]
+    sizes = [298, 129, 128, 65, 64, 1, *rng.choices(range(2, 40), k=60)]
+    histories = {f"C{number}": rng.sample(items, size) for number, size in enumerate(sizes)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        assert rows(suggestions(spark, histories)) == brute_force_suggestions(histories)
+
+
 def test_lapse_risk_learns_from_all_periods_unless_told_otherwise(spark):
     made = [fact(transaction_datetime=day(1, 6) - timedelta(ago)) for ago in (0, 90 * 8)]
     assert values(customer_lapse_risk(made_facts(spark, made)), "risk") == [8 / 9]
