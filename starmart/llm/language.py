@@ -110,13 +110,16 @@ class LanguageModel:
 
 def _training_sample(examples: DataFrame, texts_per_language: int) -> DataFrame:
     """About so many distinct texts with a letter of each language."""
-    sizes = examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    digest, lettered = F.xxhash64("text"), F.col("text").rlike(LETTER)
+    usable = examples.groupBy("lang").agg(F.count_distinct(F.when(lettered, digest)))
+    sizes = usable.limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    rates = [F.when(F.col("lang") == name, texts_per_language / size) for name, size in sizes]
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
-    drawn = examples.where(draw < F.coalesce(*rates, F.lit(0.0)))
-    return drawn.where(F.col("text").rlike(LETTER)).distinct()
+    rates = [
+        F.when(F.col("lang") == name, texts_per_language / size) for name, size in sizes if size
+    ]
+    draw = F.pmod(digest, F.lit(1 << 52)) / (1 << 52)
+    return examples.where(draw < F.coalesce(*rates, F.lit(0.0))).where(lettered).distinct()
 
 
 def _count_ngrams(sample: DataFrame, languages: int) -> np.ndarray:

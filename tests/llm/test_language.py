@@ -47,6 +47,20 @@ def test_many_related_languages_get_a_sparse_code(spark):
     assert np.mean([row.lang == row.lang_pred for row in judged.collect()]) > 0.97
 
 
+@pytest.mark.parametrize("filler", ["copies", "letterless"])
+@pytest.mark.parametrize("texts_per_language", [20, 50])
+def test_useless_rows_do_not_shrink_the_sample(spark, filler, texts_per_language):
+    # The texts and the rows that crowd them are made up for the test.
+    made = examples(5, SYLLABLES, 40, 30)
+    crowd = [made[0] if filler == "copies" else (str(number), "aa") for number in range(5000)]
+    plain, crowded = (
+        fit_language_model(table(spark, labelled, LABELLED), texts_per_language=texts_per_language)
+        for labelled in (made, made + crowd)
+    )
+    assert crowded.languages == plain.languages == tuple(SYLLABLES)
+    assert np.allclose(crowded.weights, plain.weights)
+
+
 @pytest.mark.parametrize("languages", [4, 5, 6, 7, 30])
 def test_any_one_wrong_bit_is_corrected(languages):
     code = codewords(languages)
