@@ -6,13 +6,18 @@ what they own, by the sum of their affinities, and then best sellers. The work g
 of a history's length, so a long history is shared out among many tasks.
 
 Every product and purchase takes part. The model is a table: nothing of the size of the catalogue
-is collected, and it is broadcast only if it passes the size check of ``lookup``.
+is collected. Scores are summed in tiles, a group of customers against a shard of the model, and
+only each customer's best leave a tile.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from starmart import schemas
 from starmart.functions.dates import day_of
+from starmart.functions.measures import count_sum
 from starmart.models.holdout import holdout_start
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows, top_k_per_group
@@ -22,10 +27,13 @@ from starmart.runtime import Scratch, materialize, shuffle_width
 POPULARITY_DISCOUNT = 0.8
 # Affinities are whole multiples of one in this many, so that their sums do not depend on order.
 AFFINITY_SCALE = 10**9
-# A history is paired in slices, and scored against blocks of the catalogue, of so many products.
-# Both only divide the work; the result does not depend on them.
+# These sizes only divide the work; the result does not depend on them. A history is paired in
+# slices, by tasks that each see enough pairs to add up the repeated ones before the shuffle.
 SLICE_PRODUCTS = 64
-BLOCK_PRODUCTS = 128
+TASK_PAIRS = 2**24
+# A tile holds about so many purchases, and so many links between products.
+TILE_PURCHASES = 2**19
+TILE_LINKS = 2**22
 
 
 def _catalogue(purchases: DataFrame, scratch: Scratch) -> DataFrame:
@@ -34,16 +42,12 @@ def _catalogue(purchases: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(number_rows(buyers, "rank", [F.desc("count"), "product_id"]).drop("count"))
 
 
-def _block(rank: str) -> Column:
-    return F.floor(F.col(rank) / BLOCK_PRODUCTS).alias("block")
-
-
-def _pairs(histories: DataFrame) -> DataFrame:
+def _pairs(histories: DataFrame, tasks: int) -> DataFrame:
     """How many ``times`` a ``rank`` and a ``partner`` are in the same history."""
     starts = F.sequence(F.lit(1), F.size("ranks"), F.lit(SLICE_PRODUCTS))
     return (
         histories.withColumn("start", F.explode(starts))
-        .repartition(shuffle_width(histories.sparkSession), "customer_id", "start")
+        .repartition(tasks, "customer_id", "start")
         .select("ranks", F.explode(F.slice("ranks", F.col("start"), SLICE_PRODUCTS)).alias("rank"))
         .select("rank", F.explode("ranks").alias("partner"))
         .where(F.col("rank") != F.col("partner"))
@@ -53,48 +57,79 @@ def _pairs(histories: DataFrame) -> DataFrame:
 
 
 def _neighbours(pairs: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each ``rank``, all its ``partners`` with positive ``affinities``, in ``blocks``."""
+    """Every ``rank`` and ``partner`` with a positive ``affinity``."""
     totals = scratch.store(pairs.groupBy("rank").agg(F.sum("times").alias("total")))
     (all_pairs,) = totals.agg(F.sum("total")).first()
     with_own = lookup(pairs, totals, "rank", spread_by="partner")
     with_both = lookup(with_own, totals.toDF("partner", "of_partner"), "partner", spread_by="rank")
     by_chance = POPULARITY_DISCOUNT * F.col("of_partner") / F.lit(all_pairs)
     affinity = ((F.col("times") / F.col("total") - by_chance) * AFFINITY_SCALE).cast("long")
-    related = with_both.select("rank", "partner", affinity.alias("affinity")).where("affinity > 0")
-    return (
-        related.groupBy("rank", _block("partner"))
-        .agg(F.collect_list(F.struct("partner", "affinity")).alias("links"))
-        .withColumns({"partners": F.col("links.partner"), "affinities": F.col("links.affinity")})
-        .groupBy("rank")
-        .agg(F.collect_list(F.struct("block", "partners", "affinities")).alias("blocks"))
-    )
+    return with_both.select("rank", "partner", affinity.alias("affinity")).where("affinity > 0")
 
 
-def _picks(histories: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
-    """Each customer's best ``count`` ranks. Offers are shuffled in blocks, not one by one."""
+def _best_offers(
+    histories: DataFrame, neighbours: DataFrame, count: int, groups: int, shards: int
+) -> DataFrame:
+    """Each customer's best ``count`` neighbours in every shard, with their whole ``score``.
 
-    def each(ranks: Column) -> DataFrame:
-        return histories.select("customer_id", F.explode(ranks).alias("rank"))
+    A shard has all links to its partners, and a group gets those of the products that it bought.
+    """
+
+    def score_tile(customers: pa.Table, model: pa.Table) -> pa.Table:
+        lists = zip(model["rank"].to_pylist(), model["partners"], model["affinities"])
+        links = {rank: (p.values.to_numpy(), a.values.to_numpy()) for rank, p, a in lists}
+        partners = np.unique(np.concatenate([p for p, _ in links.values()] or [[]]))
+        links = {rank: (partners.searchsorted(p), a) for rank, (p, a) in links.items()}
+        places = {rank: place for place, rank in enumerate(partners.tolist())}
+        sums = np.zeros(len(partners), np.int64)
+        rows, ranks, scores = [], [], []
+        for row, owned in enumerate(customers["ranks"].to_pylist()):
+            if offers := [links[rank] for rank in owned if rank in links]:
+                offered, affinities = map(np.concatenate, zip(*offers))
+                np.add.at(sums, offered, affinities)
+                sums[[places[rank] for rank in owned if rank in places]] = 0
+                found = np.unique(offered) if len(offered) < len(sums) else np.arange(len(sums))
+                totals = sums[found]
+                sums[found] = 0
+                least = np.partition(totals, -count)[-count] if len(totals) > count else 0
+                leading = np.flatnonzero(totals >= max(least, 1))
+                best = leading[np.argsort(-totals[leading], kind="stable")[:count]]
+                rows += [row] * len(best)
+                ranks += partners[found[best]].tolist()
+                scores += totals[best].tolist()
+        rows, ranks, scores = (pa.array(column, pa.int64()) for column in (rows, ranks, scores))
+        names = customers["customer_id"].take(rows)
+        return pa.table({"customer_id": names, "rank": ranks, "score": scores})
+
+    def in_tiles(rows: DataFrame) -> GroupedData:
+        tiled = rows.withColumn("tile", (F.col("group") * shards + F.col("shard")).cast("int"))
+        return tiled.drop("group", "shard").repartitionById(groups * shards, "tile").groupBy("tile")
+
+    grouped = histories.withColumn("group", F.pmod(F.xxhash64("customer_id"), F.lit(groups)))
+    bought = grouped.select("group", F.explode("ranks").alias("rank")).distinct()
+    model = (
+        neighbours.repartition(shuffle_width(histories.sparkSession), "rank")
+        .groupBy("rank", (F.col("partner") % shards).alias("shard"))
+        .agg(F.collect_list(F.struct("partner", "affinity")).alias("links"))
+        .withColumns({"partners": F.col("links.partner"), "affinities": F.col("links.affinity")})
+        .drop("links")
+        .join(bought, "rank")
+    )
+    customers = grouped.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    named = histories.select("customer_id").schema
+    schema = schemas.extend(named, rank=schemas.COUNT, score=schemas.COUNT)
+    return in_tiles(customers).cogroup(in_tiles(model)).applyInArrow(score_tile, schema)
 
-    def offers(ranks: DataFrame, owned: bool) -> DataFrame:
-        alone = _block("rank"), F.array("rank"), F.array(F.lit(0).cast("long"))
-        return ranks.select("customer_id", *alone, F.lit(owned))
 
-    bought = each(F.col("ranks"))
+def _picks(histories: DataFrame, offers: DataFrame, count: int) -> DataFrame:
+    """Each customer's best ``count`` ranks: those offered, and then best sellers."""
     enough_best_sellers = F.sequence(F.lit(1).cast("long"), F.size("ranks") + count)
-    best_sellers = each(F.slice(F.array_except(enough_best_sellers, "ranks"), 1, count))
-    related = lookup(bought, neighbours, "rank", spread_by="customer_id", how="inner").select(
-        "customer_id", F.inline("blocks"), F.lit(False).alias("owned")
-    )
-    links = F.inline(F.arrays_zip("partners", "affinities")).alias("rank", "affinity")
+    unowned = F.slice(F.array_except(enough_best_sellers, "ranks"), 1, count)
     candidates = (
-        related.union(offers(bought, owned=True))
-        .union(offers(best_sellers, owned=False))
-        .repartition(shuffle_width(histories.sparkSession), "customer_id", "block")
-        .select("customer_id", "block", "owned", links)
-        .groupBy("customer_id", "block", "rank")
-        .agg(F.sum("affinity").alias("score"), F.bool_or("owned").alias("owned"))
-        .where(~F.col("owned"))
+        offers.union(histories.select("customer_id", F.explode(unowned), F.lit(0)))
+        .repartition("customer_id")
+        .groupBy("customer_id", "rank")
+        .agg(F.max("score").alias("score"))
     )
     return top_k_per_group(candidates, ["customer_id"], count, [F.desc("score"), "rank"])
 
@@ -118,8 +153,14 @@ def product_recommendations(facts: DataFrame, count: int = 5, holdout_days: int
             .groupBy("customer_id")
             .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
         )
-        model = _neighbours(scratch.store(_pairs(histories)), scratch)
-        picks = scratch.store(_picks(histories, scratch.store(model), count))
+        length = F.size("ranks").cast("long")
+        bought, paired = histories.agg(count_sum(length), count_sum(length * length)).first()
+        cores = facts.sparkSession.sparkContext.defaultParallelism
+        pairs = scratch.store(_pairs(histories, max(cores, paired // TASK_PAIRS + 1)))
+        model = scratch.store(_neighbours(pairs, scratch))
+        groups, shards = max(cores, bought // TILE_PURCHASES + 1), model.count() // TILE_LINKS + 1
+        offers = _best_offers(histories, model, count, groups, shards)
+        picks = scratch.store(_picks(histories, offers, count))
         # Ranks beyond the catalogue come last for a customer who has too few others, and drop out.
         named = lookup(picks, catalogue, "rank", spread_by="customer_id", how="inner")
         return materialize(named.select("customer_id", "row_no", "product_id"), "suggestions")

@@ -134,7 +134,10 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the block's stages have ``read`` from files and ``shuffled``."""
+    """Count the rows that the block's stages have ``read`` from files and ``shuffled``.
+
+    ``shuffled_bytes`` and ``collected_bytes`` are what their tasks wrote to shuffles and returned.
+    """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     first, totals = context.dagScheduler().nextStageId(), Counter()
     yield totals
@@ -144,6 +147,7 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     newest_first = stages.iterator()
     while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        totals.update(shuffled_bytes=stage.shuffleWriteBytes(), collected_bytes=stage.resultSize())
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from starmart.models.recommendations import product_recommendations
 from starmart.models.segments import TRAITS, customer_segments
 from starmart.runtime import literal_table
 from starmart.sources.snapshot import read_table, read_tables
-from tests.support import day, fact, product, rows, settings, values
+from tests.support import counting_rows, day, fact, product, rows, settings, values
 
 SIZES = ["sf0.01", "sf0.1"]
 
@@ -228,6 +228,26 @@ def test_recommendations_equal_brute_force(spark, broadcast):
         assert rows(suggestions(spark, histories)) == brute_force_suggestions(histories)
 
 
+def test_recommendations_do_not_depend_on_the_tiles(spark, monkeypatch):
+    monkeypatch.setattr("starmart.models.recommendations.TILE_LINKS", 400)
+    rng = random.Random(1)
+    items = [f"P{n}" for n in range(50)]
+    histories = {f"C{n}": rng.sample(items, rng.randint(1, 12)) for n in range(30)}
+    histories["loner"] = ["unpaired"]
+    assert rows(suggestions(spark, histories)) == brute_force_suggestions(histories)
+
+
+def test_the_partners_of_a_product_are_not_shuffled_for_each_of_its_buyers(spark):
+    crowd = spark.range(100_000).select(
+        F.format_string("C%d", F.col("id") % 10_000).alias("customer_id"),
+        F.format_string("P%d", F.pmod(F.xxhash64("id"), F.lit(200))).alias("product_id"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("transaction_datetime"),
+    )
+    with counting_rows(spark) as counted:
+        assert product_recommendations(crowd, holdout_days=0).count() == 50_000
+    assert counted["shuffled_bytes"] < 150 * 100_000
+
+
 def test_lapse_risk_learns_from_all_periods_unless_told_otherwise(spark):
     made = [fact(transaction_datetime=day(1, 6) - timedelta(ago)) for ago in (0, 90 * 8)]
     assert values(customer_lapse_risk(made_facts(spark, made)), "risk") == [8 / 9]
