@@ -8,11 +8,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField
 
 from starmart.runtime import materialize, shuffle_width
 
 Order = Sequence[Column | str]
 
+# Spark collects a sample of the sort keys to find the ranges, so texts join them only this far.
+TIE_BREAK_LENGTH = 64
+
 
 def ordered_report(report: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a finished report and number its lines from 1 in ``row_no``.
@@ -59,11 +63,17 @@ def _so_far_in_range() -> WindowSpec:
     return in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _tie_break(column: StructField) -> Column:
+    """What parts rows with one hash of their whole values, as when only their nulls are shifted."""
+    is_text = isinstance(column.dataType, StringType | BinaryType)
+    return F.substring(column.name, 1, TIE_BREAK_LENGTH) if is_text else F.col(column.name)
+
+
 def number_rows(rows: DataFrame, name: str, order: Order = ()) -> DataFrame:
     """Number a table of any size from 1, by ``order`` and then by the rows' values alone."""
     # Equal rows are interchangeable, so the partition they came from may split a long run of them.
     tagged = rows.withColumns({"_hash": F.xxhash64("*"), "_origin": F.spark_partition_id()})
-    ranged = _cut_into_ranges(tagged, [*order, "_hash", *rows.columns, "_origin"])
+    ranged = _cut_into_ranges(tagged, [*order, "_hash", *map(_tie_break, rows.schema), "_origin"])
     rows_before = F.coalesce(F.sum("size").over(_earlier_ranges()), F.lit(0))
     shifts = (
         ranged.groupBy("_range")

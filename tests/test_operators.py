@@ -19,7 +19,7 @@ from starmart.operators.quantiles import exact_percentiles
 from starmart.operators.rules import Rule, split_by_rules
 from starmart.reports.baskets import product_pairs
 from starmart.runtime import literal_table
-from tests.support import day, fact, plan_of, rows, settings
+from tests.support import counting_rows, day, fact, plan_of, rows, settings
 
 
 @pytest.fixture(autouse=True)
@@ -217,3 +217,14 @@ def test_pairs_do_not_depend_on_which_baskets_count_as_wide(spark, draw, narrow_
     pairs = product_pairs(literal_table(spark, made, schemas.GOLD_TRANSACTIONS), narrow_basket)
     expected = sorted((*pair, count) for pair, count in shared.items() if count >= 2)
     assert rows(pairs, "product_a", "product_b", "baskets") == expected
+
+
+def test_numbering_does_not_collect_long_texts(spark):
+    body = F.repeat(F.sha1(F.col("id").cast("string")), 1000)
+    files = spark.range(500).select((F.col("id") % 400).alias("name"), body.alias("body"))
+    with counting_rows(spark) as counted:
+        numbered = number_rows(files, "number", ["name"])
+    assert counted["collected_bytes"] < 500 * 40_000 / 10
+    names = sorted(number % 400 for number in range(500))
+    expected = [(number, name, 40_000) for number, name in enumerate(names, 1)]
+    assert rows(numbered.select("number", "name", F.length("body"))) == expected
