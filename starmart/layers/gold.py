@@ -130,6 +130,14 @@ def upsert_facts(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return merge(stored, changes, "transaction_id", keep)
 
 
+def unbooked_ids(sales: DataFrame, facts: DataFrame) -> DataFrame:
+    """The ids of the sales without a fact that agrees in all that a correction can change."""
+    sold = sales.select("transaction_id", "quantity", "discount", "price", "region", "date")
+    booked = facts.withColumnRenamed("transaction_datetime", "date").select(*sold.columns)
+    same = [F.col(f"sold.{name}").eqNullSafe(F.col(f"booked.{name}")) for name in sold.columns]
+    return sold.alias("sold").join(booked.alias("booked"), same, "anti").select("transaction_id")
+
+
 def misbooked_facts(facts: DataFrame, unit: DiscountUnit = DiscountUnit.FRACTION) -> DataFrame:
     """The facts whose booked value disagrees with quantity, price and discount, and why."""
     booked = F.col("total_value")

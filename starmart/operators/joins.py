@@ -12,8 +12,9 @@ from starmart.runtime import shuffle_width
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
-# A Bloom filter has at most this many 64-bit words, which is enough for ten million keys.
+# A Bloom filter has at most this many 64-bit words, which is enough for this many keys.
 FILTER_WORDS = 1 << 20
+FILTER_KEYS = 10_000_000
 
 
 def _estimated_bytes(frame: DataFrame) -> int:
@@ -30,15 +31,26 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
-def _bloom_filtered(large: DataFrame, partner: DataFrame, key: str) -> DataFrame:
-    """Filter by a broadcast table of bounded size, where each key sets three bits of one word."""
+def _bloom_filter(partner: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A table of bounded size, where each key sets three bits of one word, and how to join it."""
     word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
     places = [F.shiftright(F.xxhash64(key), shift).bitwiseAND(63) for shift in (32, 40, 48)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), p.cast("int")) for p in places]
     mask = reduce(Column.bitwiseOR, bits)
     words = partner.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return large.join(F.broadcast(words), may_match, "left_semi")
+    return words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+
+
+def sift(rows: DataFrame, partner: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may match ``partner`` and all others.
+
+    The split is exact for a partner that passes the size check. Otherwise a Bloom filter puts some
+    rows without a match in the first part, and many once there are more than ``FILTER_KEYS``.
+    """
+    keys = partner.select(key)
+    sieve, on = (keys, key) if fits_broadcast(partner) else _bloom_filter(keys, key)
+    may_match, others = (rows.join(F.broadcast(sieve), on, how) for how in ("semi", "anti"))
+    return may_match.select(*rows.columns), others.select(*rows.columns)
 
 
 def prefiltered(large: DataFrame, partner: DataFrame, key: str) -> DataFrame:
@@ -53,7 +65,7 @@ def prefiltered(large: DataFrame, partner: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(partner):
         return large.join(F.broadcast(partner.select(key)), key, "left_semi")
     if 2 * _estimated_bytes(partner.select(key)) < _estimated_bytes(large.select(key)):
-        return _bloom_filtered(large, partner, key)
+        return sift(large, partner, key)[0]
     return large
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.dates import time_literal
-from starmart.functions.money import DiscountUnit
+from starmart.functions.money import DiscountUnit, total_value
 from starmart.layers import gold
 from starmart.layers.audit import stamp_audit
 from starmart.layers.customers import upsert_customers
+from starmart.operators.joins import fits_broadcast, sift
 from starmart.operators.merge import change_set
 from starmart.operators.rules import ERRORS, any_broken
 from starmart.runtime import Scratch, literal_table, materialize, run_together
@@ -53,6 +54,27 @@ def promote_products(warehouse: Warehouse, sales: DataFrame, run_time: datetime)
     warehouse.gold_products.upsert(gold.build_products(sales, run_time), gold.upsert_products)
 
 
+def _to_book(
+    sales: DataFrame, facts: DataFrame, run_time: datetime, unit: DiscountUnit
+) -> DataFrame:
+    """``sales``, less most of those whose stored fact equals what the upsert would write.
+
+    That takes the same run time, as in the rounds of a backfill or in a rerun. A sale first loaded
+    after all such facts is passed on without a comparison.
+    """
+    if fits_broadcast(sales):
+        return sales
+    is_valued = F.col("total_value").eqNullSafe(total_value(unit))
+    current = facts.where((F.col("update_date") == time_literal(run_time)) & is_valued)
+    (last_load,) = current.agg(F.max("insert_date")).first()
+    if last_load is None:
+        return sales
+    is_earlier = (F.col("insert_date") <= time_literal(last_load)).eqNullSafe(True)
+    earlier = sales.where(is_earlier)
+    differing, _ = sift(earlier, gold.unbooked_ids(earlier, current), "transaction_id")
+    return sales.where(~is_earlier).union(differing)
+
+
 def promote_transactions(
     warehouse: Warehouse, sales: DataFrame, run_time: datetime, options: PromotionOptions = STANDARD
 ) -> None:
@@ -61,18 +83,14 @@ def promote_transactions(
     That list replaces the previous one only after the facts are stored, so a stop cannot make a
     released sale vanish from both.
     """
-    unfit = gold.held_sales(
-        sales,
-        warehouse.gold_transactions.read(),
-        warehouse.gold_customers.read(),
-        warehouse.gold_products.read(),
-        options.discount_unit,
-    )
+    facts, unit = warehouse.gold_transactions.read(), options.discount_unit
+    dimensions = warehouse.gold_customers.read(), warehouse.gold_products.read()
+    unfit = gold.held_sales(sales, facts, *dimensions, unit)
     with warehouse.sales_quarantine.staged(unfit) as held:
         if options.fail_on_violation and (sale := held.first()):
             raise ConstraintViolation(f"Sale {sale.transaction_id}: {sale[ERRORS]}")
-        accepted = sales.join(held, "transaction_id", "left_anti")
-        changes = gold.build_fact(accepted, run_time, options.discount_unit)
+        accepted = _to_book(sales, facts, run_time, unit).join(held, "transaction_id", "left_anti")
+        changes = gold.build_fact(accepted, run_time, unit)
         warehouse.gold_transactions.upsert(changes, gold.upsert_facts)
 
 

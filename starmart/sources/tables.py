@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from starmart import schemas
 from starmart.functions.dates import month_label
-from starmart.operators.joins import broadcast_limit, fits_broadcast, prefiltered
+from starmart.operators.joins import FILTER_KEYS, fits_broadcast, prefiltered, sift
 from starmart.runtime import Scratch, literal_table
 from starmart.sources.filesystem import Location
 
@@ -30,8 +30,6 @@ _PREFIX = "version="
 _MARKER = "_SUCCESS"
 # The label of a version that replaces all before it.
 _FULL = "full"
-# The bytes that a broadcast key takes beyond its own.
-_ROW_OVERHEAD = 16
 
 
 @dataclass(frozen=True)
@@ -256,31 +254,30 @@ class MonthlyTable(Table):
             return
         with Scratch(self.location.spark, "changes") as scratch:
             changes = scratch.store(changes)
-            key_bytes = (F.octet_length(self.key) + _ROW_OVERHEAD).alias("bytes")
-            origins = self.locate(changes.select(self.key)).select(STORED_MONTH, key_bytes)
-            touched = origins.union(changes.select(month_label(self.time), F.lit(0)))
-            if changed_bytes := dict(touched.groupBy(STORED_MONTH).sum("bytes").collect()):
-                self._rewrite(changed_bytes, changes, combine)
-
-    def _rewrite(self, changed_bytes: dict[str, int], changes: DataFrame, combine: Combine) -> None:
-        """Rewrite the months. The least changed, whose keys fit a broadcast, are not shuffled."""
-        months, stored_months = changed_bytes.keys(), self.month_folders().keys()
-        lightest = sorted(months, key=changed_bytes.get)
-        totals = accumulate(map(changed_bytes.get, lightest))
-        limit = broadcast_limit(self.location.spark)
-        light = [month for month, total in zip(lightest, totals) if total <= limit]
-        stored, unchanged = self.read_with_month(months), None
+            origins = scratch.store(self.locate(changes.select(self.key)))
+            touched = origins.select(STORED_MONTH, F.lit(1).alias("keys"))
+            touched = touched.union(changes.select(month_label(self.time), F.lit(0)))
+            if matches := dict(touched.groupBy(STORED_MONTH).sum("keys").collect()):
+                self._rewrite(matches, origins, changes, combine)
+
+    def _rewrite(
+        self, matches: dict[str, int], origins: DataFrame, changes: DataFrame, combine: Combine
+    ) -> None:
+        """Rewrite the months. New rows, and the rest of the least changed months, skip the join."""
+        months, stored_months = matches.keys(), self.month_folders().keys()
+        lightest = sorted(months, key=matches.get)
+        totals = accumulate(map(matches.get, lightest))
+        light = [month for month, total in zip(lightest, totals) if total <= FILTER_KEYS]
+        stored, unchanged, new = self.read_with_month(months), None, changes.limit(0)
         if light and not fits_broadcast(stored):
-            is_light = F.col(self.month).isin(light)
-            copied, keys = stored.where(is_light), changes.select(self.key)
-            if not fits_broadcast(keys):
-                present = prefiltered(copied.select(self.key), keys, self.key)
-                keys = keys.join(present, self.key, "left_semi")
-            unchanged = copied.join(F.broadcast(keys), self.key, "left_anti")
-            matched = copied.join(F.broadcast(keys), self.key, "left_semi")
+            is_light, keys = F.col(self.month).isin(light), origins.toDF(self.key, self.month)
+            matched, unchanged = sift(stored.where(is_light), keys.where(is_light), self.key)
             stored = stored.where(~is_light).unionByName(matched)
+        if not fits_broadcast(changes):
+            changes, new = sift(changes, origins, self.key)
+        merged = combine(stored.drop(self.month), changes).union(combine(self._no_rows(), new))
         with self._new_version(_FULL if months >= stored_months else "months") as folder:
-            self._save(combine(stored.drop(self.month), changes), folder, copied=unchanged)
+            self._save(merged, folder, copied=unchanged)
             # A month that loses its last row still needs a folder, to hide the earlier one.
             for month in (months & stored_months).difference(self._months(folder)):
                 (folder / f"{self.month}={month}").make_folder()

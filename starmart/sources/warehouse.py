@@ -13,6 +13,9 @@ from starmart.sources.tables import BatchTable, MonthlyTable, Table
 
 GOLD = ("gold_transactions", "gold_customers", "gold_products")
 
+# Upserts write these tables again and again, and every version stays until housekeeping.
+UPSERTED_OPTIONS = {"compression": "zstd"}
+
 # Rejects are evidence, so both formats are set to give back exactly what was written.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 CSV_OPTIONS = {
@@ -53,16 +56,23 @@ class Warehouse:
             folder / "silver/sales",
             schemas.SILVER_SALES,
             seed("silver_sales"),
+            options=UPSERTED_OPTIONS,
             key="transaction_id",
             time="insert_date",
             month="load_month",
         )
         self.silver_customers = Table(
-            folder / "silver/customers", schemas.SILVER_CUSTOMERS, seed("silver_customers")
+            folder / "silver/customers",
+            schemas.SILVER_CUSTOMERS,
+            seed("silver_customers"),
+            options=UPSERTED_OPTIONS,
         )
 
         self.gold_customers = Table(
-            folder / "gold/customers", schemas.GOLD_CUSTOMERS, seed("gold_customers")
+            folder / "gold/customers",
+            schemas.GOLD_CUSTOMERS,
+            seed("gold_customers"),
+            options=UPSERTED_OPTIONS,
         )
         self.gold_products = Table(
             folder / "gold/products", schemas.GOLD_PRODUCTS, seed("gold_products")
@@ -71,7 +81,7 @@ class Warehouse:
             folder / "gold/transactions",
             schemas.GOLD_TRANSACTIONS,
             seed("gold_transactions"),
-            options=LOOKUP_OPTIONS,
+            options=UPSERTED_OPTIONS | LOOKUP_OPTIONS,
             key="transaction_id",
             time="transaction_datetime",
             month="sales_month",
