@@ -9,7 +9,7 @@ from starmart import schemas
 from starmart.functions.money import DiscountUnit
 from starmart.layers.gold import fact_constraints
 from starmart.layers.sales import validate_sales
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, sift
 from starmart.operators.rules import ERRORS, Rule, error_text
 
 REJECTED, SUPERSEDED, HELD, BOOKED, PENDING = "rejected", "superseded", "held", "booked", "pending"
@@ -57,16 +57,21 @@ def trace_sales_records(
     """
     arrival = F.struct("insert_date", *schemas.ARRIVAL_ORDER)
     judged = validate_sales(raw, extra_rules).withColumn("arrival", arrival)
+    records = judged.where(F.isnotnull("file_name")).select("transaction_id", "arrival", ERRORS)
+
+    def traced(table: DataFrame) -> DataFrame:
+        return sift(table, records, "transaction_id")[0]
+
     winners = (
-        judged.where(F.col(ERRORS) == "")
+        traced(judged)
+        .where(F.col(ERRORS) == "")
         .groupBy("transaction_id")
         .agg(
             F.max("arrival").alias("winner"),
             F.max_by(F.struct(*schemas.SALE_ATTRIBUTES), "arrival").alias("sent"),
         )
     )
-    records = judged.where(F.isnotnull("file_name")).select("transaction_id", "arrival", ERRORS)
-    fates = _fates(winners, silver, held, facts, unit)
+    fates = _fates(winners, traced(silver), traced(held), traced(facts), unit)
     outcome = (
         F.when(F.col(ERRORS) != "", REJECTED)
         .when(F.col("arrival") != F.col("winner"), SUPERSEDED)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.money import DiscountUnit
 from starmart.layers.gold import build_fact, upsert_facts
+from starmart.monitoring.lineage import trace_sales_records
 from starmart.plans.promotion import PromotionOptions, promote_transactions
 from starmart.runtime import literal_table
 from tests.support import (
@@ -63,3 +64,20 @@ def test_another_run_time_or_unit_renews_an_unchanged_sale(spark, warehouse, run
     facts.write(build_fact(sales, RUN_TIME))
     promote_transactions(warehouse, sales, run_time, PromotionOptions(unit))
     assert rows(facts.read()) == rows(build_fact(sales, run_time, unit).to(facts.schema))
+
+
+def test_a_trace_shuffles_only_the_sales_that_came_in_files(spark, warehouse):
+    sales = many_sales(spark)
+    origin = {"file_name": "a.json", "received_at": day(1)}
+    landed = [
+        sale("T1", record_no=1, insert_date=day(1), **origin),
+        sale("T2", record_no=2, insert_date=day(3), **origin),
+        sale(None, record_no=3, **origin),
+    ]
+    raw = literal_table(spark, landed, schemas.LANDED_SALES).union(sales.to(schemas.LANDED_SALES))
+    held = warehouse.sales_quarantine.read()
+    facts = build_fact(sales, RUN_TIME).to(schemas.GOLD_TRANSACTIONS)
+    with counting_rows(spark) as counted:
+        trace = rows(trace_sales_records(raw, sales, held, facts), "record_no", "outcome")
+    assert trace == [(1, "superseded"), (2, "booked"), (3, "rejected")]
+    assert counted["shuffled"] < SALES / 10
