@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import DiscountUnit, total_value, value_overflows
 from starmart.layers.audit import stamp_audit
-from starmart.operators.joins import lookup, prefiltered
+from starmart.operators.joins import lookup, prefiltered, sift
 from starmart.operators.merge import latest_per_key, merge
 from starmart.operators.rules import (
     ERRORS,
@@ -90,6 +90,25 @@ def foreign_key_rules() -> list[Rule]:
     ]
 
 
+def doubtful_sales(
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    unit: DiscountUnit = DiscountUnit.FRACTION,
+) -> DataFrame:
+    """All sales that break a constraint or lack a dimension row, and a few others.
+
+    Only the distinct customer and product ids are shuffled to find them.
+    """
+    is_unfit = any_broken(fact_constraints(unit))
+    doubtful, others = sales.where(is_unfit), sales.where(~is_unfit)
+    for key, dimension in (("customer_id", customers), ("product_id", products)):
+        unknown = sales.select(key).distinct().join(dimension.select(key), key, "anti")
+        orphans, others = sift(others, unknown, key)
+        doubtful = doubtful.union(orphans)
+    return doubtful
+
+
 def held_sales(
     sales: DataFrame,
     facts: DataFrame,

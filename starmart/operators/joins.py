@@ -69,6 +69,14 @@ def prefiltered(large: DataFrame, partner: DataFrame, key: str) -> DataFrame:
     return large
 
 
+def without_matches(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An anti join that shuffles only the ``rows`` that may have a match."""
+    if fits_broadcast(few):
+        return rows.join(few, key, "anti").select(*rows.columns)
+    may_match, others = sift(rows, few, key)
+    return others.unionByName(may_match.join(few, key, "anti"))
+
+
 def _total_pieces(rows: DataFrame) -> int:
     return PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
 

@@ -12,7 +12,7 @@ from starmart.functions.money import DiscountUnit, total_value
 from starmart.layers import gold
 from starmart.layers.audit import stamp_audit
 from starmart.layers.customers import upsert_customers
-from starmart.operators.joins import fits_broadcast, sift
+from starmart.operators.joins import fits_broadcast, prefiltered, sift, without_matches
 from starmart.operators.merge import change_set
 from starmart.operators.rules import ERRORS, any_broken
 from starmart.runtime import Scratch, literal_table, materialize, run_together
@@ -85,13 +85,17 @@ def promote_transactions(
     """
     facts, unit = warehouse.gold_transactions.read(), options.discount_unit
     dimensions = warehouse.gold_customers.read(), warehouse.gold_products.read()
-    unfit = gold.held_sales(sales, facts, *dimensions, unit)
-    with warehouse.sales_quarantine.staged(unfit) as held:
-        if options.fail_on_violation and (sale := held.first()):
-            raise ConstraintViolation(f"Sale {sale.transaction_id}: {sale[ERRORS]}")
-        accepted = _to_book(sales, facts, run_time, unit).join(held, "transaction_id", "left_anti")
-        changes = gold.build_fact(accepted, run_time, unit)
-        warehouse.gold_transactions.upsert(changes, gold.upsert_facts)
+    with Scratch(warehouse.spark, "doubtful") as scratch:
+        doubtful = sales
+        if not fits_broadcast(sales):
+            doubtful = scratch.store(gold.doubtful_sales(sales, *dimensions, unit))
+        unfit = gold.held_sales(doubtful, facts, *dimensions, unit)
+        with warehouse.sales_quarantine.staged(unfit) as held:
+            if options.fail_on_violation and (sale := held.first()):
+                raise ConstraintViolation(f"Sale {sale.transaction_id}: {sale[ERRORS]}")
+            due = _to_book(sales, facts, run_time, unit)
+            changes = gold.build_fact(without_matches(due, held, "transaction_id"), run_time, unit)
+            warehouse.gold_transactions.upsert(changes, gold.upsert_facts)
 
 
 def _versions(table: Table) -> dict[str, str]:
@@ -145,7 +149,8 @@ def _promote_changes(warehouse: Warehouse, run_time: datetime, options: Promotio
             return
         run_together(spark, *steps)
         # Held sales join in only here: their product descriptions are older than the dimension's.
-        held = _held_sales(warehouse).join(sales, "transaction_id", "left_anti")
+        held, key = _held_sales(warehouse), "transaction_id"
+        held = held.join(prefiltered(sales, held, key), key, "left_anti")
         promote_transactions(warehouse, sales.unionByName(held), run_time, options)
 
     times = filter(None, [latest, promoted and promoted.last_update_date])

@@ -81,3 +81,19 @@ def test_a_trace_shuffles_only_the_sales_that_came_in_files(spark, warehouse):
         trace = rows(trace_sales_records(raw, sales, held, facts), "record_no", "outcome")
     assert trace == [(1, "superseded"), (2, "booked"), (3, "rejected")]
     assert counted["shuffled"] < SALES / 10
+
+
+def test_sound_sales_are_not_shuffled_to_hold_back_the_others(spark, warehouse):
+    unfit = [sale("A", customer_id="C9"), sale("B", product_id="P9"), sale("C", quantity=None)]
+    unfit.append(sale("D", customer_id="C9", product_id="P9"))
+    warehouse.silver_sales.write(many_sales(spark).union(made_sales(spark, *unfit)))
+    with counting_rows(spark) as counted:
+        promote_transactions(warehouse, warehouse.silver_sales.read(), RUN_TIME)
+    assert rows(warehouse.sales_quarantine.read(), "transaction_id", "dq_errors") == [
+        ("A", "customer_id_unknown"),
+        ("B", "product_id_unknown"),
+        ("C", "quantity_null"),
+        ("D", "customer_id_unknown; product_id_unknown"),
+    ]
+    assert warehouse.gold_transactions.read().count() == SALES
+    assert counted["shuffled"] < 1.1 * SALES
