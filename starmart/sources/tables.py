@@ -207,7 +207,8 @@ class MonthlyTable(Table):
     """A keyed table with a folder per month of the non-null ``time`` column.
 
     A version may hold just some months; each month is read from the latest version that has it.
-    Rows follow ``sort_by`` and then the key, so that file statistics can serve as an index.
+    Rows follow ``sort_by`` and then the key, so that file statistics can serve as an index. Without
+    ``sort_by``, each task writes the rows that it has, and only each file is in key order.
     """
 
     key: str
@@ -314,7 +315,7 @@ class MonthlyTable(Table):
         labelled = rows.to(self.schema).withColumn(self.month, month_label(self.time))
         order = [self.month, *self.sort_by, self.key]
         # Even ranges split a large month over many files that do not overlap, and pack small ones.
-        arranged = labelled.repartitionByRange(*order)
+        arranged = labelled.repartitionByRange(*order) if self.sort_by else labelled
         if copied is not None:
             arranged = arranged.unionByName(copied)
         writer = arranged.sortWithinPartitions(*order).write.partitionBy(self.month)

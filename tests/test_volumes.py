@@ -8,6 +8,7 @@ from starmart.functions.money import DiscountUnit
 from starmart.layers.gold import build_fact, upsert_facts
 from starmart.monitoring.lineage import trace_sales_records
 from starmart.plans.promotion import PromotionOptions, promote_transactions
+from starmart.plans.sales_load import load_new_sales
 from starmart.runtime import literal_table
 from tests.support import (
     RUN_TIME,
@@ -97,3 +98,11 @@ def test_sound_sales_are_not_shuffled_to_hold_back_the_others(spark, warehouse):
     ]
     assert warehouse.gold_transactions.read().count() == SALES
     assert counted["shuffled"] < 1.1 * SALES
+
+
+def test_a_load_shuffles_each_new_sale_once(spark, warehouse):
+    warehouse.sales_raw.write_batch("a", many_sales(spark))
+    with counting_rows(spark) as counted:
+        load_new_sales(warehouse, day(2))
+    assert rows(warehouse.silver_sales.read()) == rows(many_sales(spark))
+    assert counted["shuffled"] < 1.1 * SALES
